@@ -1,5 +1,17 @@
-"""The error that ends a job with a failure status."""
+"""How jobs fail."""
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
+# What Spark raises when a query cannot be planned or its tasks fail.
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 
 class JobFailed(RuntimeError):
     """A job could not do its work, or one of its checks did not hold."""
+
+
+def reason(error: Exception) -> str:
+    """The first line of an error's message, without any stack trace."""
+    message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    return message.strip().partition("\n")[0]

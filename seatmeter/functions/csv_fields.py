@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from seatmeter.schema import AMOUNT, COUNT, TEXT
 
-LINE_END = r"\r?\n"
+# A file may be cut off between the two characters of a line end.
+LINE_END = r"\r?\n|\r\z"
 NUMBER_SHAPES = {COUNT: r"^-?[0-9]++\z", AMOUNT: r"^-?[0-9]++(?:\.[0-9]++)?\z"}
 
 # The quantifiers are possessive, so matching takes linear time and no stack, however long a field is.
 _FIELD = r'(?:"((?:[^"]++|"")*+)"|([^",]*+))'
+_BYTE_ORDER_MARK = r"\x{FEFF}"
 
 
 def split_fields(line: Column) -> Column:
@@ -28,11 +30,11 @@ def split_fields(line: Column) -> Column:
 
 def header_names(csv_text: Column | str) -> Column:
     """A file's column names, in lower case and without a byte-order mark."""
-    first_line = F.regexp_replace(F.substring_index(csv_text, "\n", 1), r"^﻿|\r\z", "")
+    first_line = F.regexp_replace(F.substring_index(csv_text, "\n", 1), rf"^{_BYTE_ORDER_MARK}|\r\z", "")
     return split_fields(F.lower(first_line))
 
 
 def typed_field_sql(field: str, sql_type: str) -> str:
     """SQL that reads a field's text as ``sql_type``. Empty, malformed and oversized values are null."""
-    readable = f"{field} != ''" if sql_type == TEXT else f"{field} RLIKE r'{NUMBER_SHAPES[sql_type]}'"
+    readable = f"{field} RLIKE r'{NUMBER_SHAPES[sql_type]}'" if sql_type in NUMBER_SHAPES else f"{field} != ''"
     return f"CASE WHEN {readable} THEN try_cast({field} AS {sql_type}) END"

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from seatmeter.schema import Family
 
 WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
-SECONDS_PER_DAY = 86_400
+WORKING_DAYS_PER_WEEK = 5
+
+_SECONDS_PER_DAY = 86_400
+_EPOCH_WEEKDAY = WEEKDAY_NAMES.index("Thursday")
 
 
 def report_day_sql(family: Family, strict: bool = False) -> str:
@@ -46,16 +49,21 @@ def week_start(day: Column | str) -> Column:
     return F.trunc(day, "week")
 
 
+def week_number(day: Column | str) -> Column:
+    """A day's week, from Monday to Sunday, as a running number."""
+    return F.floor((F.unix_date(day) + _EPOCH_WEEKDAY) / 7).cast("int")
+
+
 def month_number(day: Column | str) -> Column:
     """A day's month as a running number, so that consecutive months differ by one."""
     return F.year(day) * 12 + F.month(day) - 1
 
 
-def month_label(month: str) -> Column:
-    """The ``YYYY-MM`` text of a column that holds a :func:`month_number`."""
-    return F.expr(year_month_sql(f"make_date({month} DIV 12, {month} % 12 + 1, 1)"))
+def year_month(month: str = "month") -> Column:
+    """The ``year_month`` column, ``YYYY-MM``, for a column that holds a :func:`month_number`."""
+    return F.expr(year_month_sql(f"make_date({month} DIV 12, {month} % 12 + 1, 1)")).alias("year_month")
 
 
 def utc_day(instant: Column | str) -> Column:
     """The UTC calendar day of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

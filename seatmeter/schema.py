@@ -9,9 +9,13 @@ COUNT = "bigint"
 AMOUNT = "decimal(18,2)"
 AMOUNT_TOTAL = "decimal(28,2)"
 
+DIRECTORY_TABLE = "user_directory"
 MAPPING_TABLE = "user_mapping"
 CREDIT_REPORTING_START = date(2026, 2, 10)
 
+# The last partition column of a table that is appended to: the load that added the row.
+LOAD_ID = "load_id"
+
 # A report is meant to hold one row for each combination of these columns. Nothing enforces that.
 REPORT_KEY = ("account_id", "cloud_region", "profileid", "date", "userid", "client_type")
 
@@ -36,6 +40,36 @@ FEATURE_COUNTERS = tuple(
     f"{feature}_{measure}" for feature, measures in FEATURE_MEASURES.items() for measure in measures
 )
 
+# For each feature, the counter of how often it was used and, if it has one, of how often that was accepted.
+FEATURE_USES = {
+    "chat": "chat_messagessent",
+    "inline": "inline_suggestionscount",
+    "codefix": "codefix_generationeventcount",
+    "codereview": "codereview_succeededeventcount",
+    "dev": "dev_generationeventcount",
+    "testgeneration": "testgeneration_generatedtests",
+    "inlinechat": "inlinechat_totaleventcount",
+    "docgeneration": "docgeneration_eventcount",
+    "transformation": "transformation_eventcount",
+}
+FEATURE_ACCEPTANCES = {
+    "chat": "chat_messagesinteracted",
+    "inline": "inline_acceptancecount",
+    "codefix": "codefix_acceptanceeventcount",
+    "dev": "dev_acceptanceeventcount",
+    "testgeneration": "testgeneration_acceptedtests",
+    "inlinechat": "inlinechat_acceptanceeventcount",
+}
+
+# The five kinds of request that make up most use, with the counter of each.
+REQUEST_COUNTERS = {
+    "message": "chat_messagessent",
+    "suggestion": "inline_suggestionscount",
+    "dev_event": "dev_generationeventcount",
+    "review": "codereview_succeededeventcount",
+    "test_event": "testgeneration_eventcount",
+}
+
 # Counters that are delivered and stored, but that no analysis reads.
 AUXILIARY_COUNTERS = (
     "chat_filesattached",
@@ -58,6 +92,7 @@ class Family:
     Attributes:
         name: The family's folder name, and its label in results.
         table: The name of its report table.
+        archive: The name of the table that keeps its raw files.
         date_layout: How its ``date`` text is written.
         messages: The column that counts its messages.
         columns: The SQL type of each column that its files are known to have.
@@ -65,6 +100,7 @@ class Family:
 
     name: str
     table: str
+    archive: str
     date_layout: str
     messages: str
     columns: Mapping[str, str]
@@ -73,6 +109,7 @@ class Family:
 ACTIVITY = Family(
     name="activity",
     table="activity_report",
+    archive="activity_files",
     date_layout="MM-DD-YYYY",
     messages="chat_messagessent",
     columns={
@@ -84,6 +121,7 @@ ACTIVITY = Family(
 CREDITS = Family(
     name="credits",
     table="credit_report",
+    archive="credit_files",
     date_layout="YYYY-MM-DD",
     messages="total_messages",
     columns={

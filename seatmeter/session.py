@@ -4,10 +4,14 @@ import inspect
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -19,6 +23,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_SETTINGS_LOCK = RLock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master, the memory and the catalog are left to ``spark-submit``."""
@@ -29,14 +35,25 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of ``settings`` that the session's owner has not chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    with _SETTINGS_LOCK:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Within the block, compute ``rows`` only once. Lost parts are recomputed from their lineage."""
+    rows.persist()
     try:
-        yield
+        yield rows
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        rows.unpersist()
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -46,6 +63,13 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iter
         return [run.result() for run in runs]
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A few rows of Python values as a DataFrame that needs no Python task to be read."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+
+
 def shipped(task: Callable[..., Result]) -> Callable[..., Result]:
     """Send ``task`` to the executors with its code, so that they need not have this package installed.
 

@@ -6,8 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from seatmeter.functions.quoting import identifier, literal
-from seatmeter.storage.folders import Folders
-from seatmeter.storage.scratch import unique_name
+from seatmeter.storage.folders import Folder, unique_name
 
 
 class Database:
@@ -20,9 +19,9 @@ class Database:
     def __init__(self, spark: SparkSession, name: str, folder: str) -> None:
         self.spark = spark
         self.name = name
-        self.folder = Folders(spark, folder).root
+        self.folder = Folder(spark, folder).location
         in_memory = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-        self._scripts = Folders(spark, f"{self.folder}/_definitions/{name}") if in_memory else None
+        self._scripts = Folder(spark, f"{self.folder}/_definitions/{name}") if in_memory else None
         if not spark.catalog.databaseExists(identifier(name)):
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} LOCATION {literal(self.folder)}")
             self._restore_definitions()
@@ -39,9 +38,9 @@ class Database:
         """The rows of a table or view."""
         return self.spark.table(self.qualified(name))
 
-    def describe(self, name: str) -> dict[str, Any]:
-        """What the catalog knows about a table or view: its type, location, columns and so on."""
-        description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)} AS JSON")
+    def describe(self, name: str, partition_clause: str = "") -> dict[str, Any]:
+        """What the catalog knows about a table, partition or view: its type, location, columns and so on."""
+        description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)} {partition_clause} AS JSON")
         return json.loads(description.first()[0])
 
     def create_view(self, name: str, select: str) -> None:
@@ -50,7 +49,7 @@ class Database:
 
     def register_parquet(self, name: str, location: str) -> None:
         """Offer existing Parquet data as an external table, without copying it."""
-        root = Folders(self.spark, location).root
+        root = Folder(self.spark, location).location
         self.define(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION {literal(root)}")
 
     def define(self, *statements: str) -> None:

@@ -1,4 +1,9 @@
-"""Small operations on any file system that the cluster can reach. Nothing here deletes."""
+"""Small operations on any file system that the cluster can reach."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -6,45 +11,71 @@ from pyspark.sql import SparkSession
 from seatmeter.session import shipped
 
 
-class Folders:
-    """Metadata access through the session's Hadoop configuration, and so with its credentials."""
+def unique_name() -> str:
+    """A name that is never given twice. Later names sort after earlier ones."""
+    return f"{datetime.now(UTC):%Y%m%dt%H%M%S%f}_{uuid4().hex[:8]}"
+
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
-        self.root: str = self._system.makeQualified(self._path(root)).toString()
+class Folder:
+    """A folder, reached through the session's Hadoop configuration and so with its credentials."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location: str = self._system.makeQualified(self._path(location)).toString()
 
     def exists(self) -> bool:
-        """Whether the root is there."""
-        return self._system.exists(self._path(self.root))
+        """Whether the folder is there."""
+        return self._system.exists(self._path(self.location))
 
     def create(self) -> None:
-        """Make the root folder if it is missing."""
-        self._system.mkdirs(self._path(self.root))
+        """Make the folder if it is missing."""
+        self._system.mkdirs(self._path(self.location))
+
+    def make_temporary(self, prefix: str) -> str:
+        """Make a new subfolder with a unique name, which lasts until the application ends."""
+        location = f"{self.location}/{prefix}_{unique_name()}"
+        self._system.mkdirs(self._path(location))
+        self._system.deleteOnExit(self._path(location))
+        return location
+
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Make a new subfolder with a unique name, which lasts until the block ends."""
+        location = self.make_temporary(prefix)
+        try:
+            yield location
+        finally:
+            self._system.delete(self._path(location), True)
+            self._system.cancelDeleteOnExit(self._path(location))
 
     def matching(self, pattern: str) -> list[str]:
-        """The paths below the root that match a glob pattern, relative to the root and sorted."""
-        found = self._system.globStatus(self._path(f"{self.root}/{pattern}")) or []
-        return sorted(status.getPath().toString().removeprefix(f"{self.root}/") for status in found)
+        """The paths below the folder that match a glob pattern, relative to the folder and sorted."""
+        found = self._system.globStatus(self._path(f"{self.location}/{pattern}")) or []
+        return sorted(status.getPath().toString().removeprefix(f"{self.location}/") for status in found)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that is still free."""
+        if not self._system.rename(self._path(f"{self.location}/{name}"), self._path(f"{self.location}/{new_name}")):
+            raise OSError(f"Could not move {name} to {new_name} in {self.location}")
 
     def read_text(self, name: str) -> str:
-        """The content of a small file below the root."""
-        stream = self._system.open(self._path(f"{self.root}/{name}"))
+        """The content of a small file in the folder."""
+        stream = self._system.open(self._path(f"{self.location}/{name}"))
         try:
             return stream.readAllBytes().decode()
         finally:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
-        """Add a small file to the root. It gets its name only once it is complete."""
-        draft = self._path(f"{self.root}/.{name}.draft")
-        stream = self._system.create(draft, False)
+        """Add a small file to the folder. It gets its name only once it is complete."""
+        draft = f".{name}.draft"
+        stream = self._system.create(self._path(f"{self.location}/{draft}"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(draft, self._path(f"{self.root}/{name}")):
-            raise OSError(f"Could not add {name} to {self.root}")
+        self.move(draft, name)
 
 
 @shipped

@@ -2,47 +2,63 @@
 
 import re
 import tempfile
-from datetime import UTC, datetime
-from functools import cache
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seatmeter.errors import JobFailed
+from seatmeter.storage.folders import Folder, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def unique_name() -> str:
-    """A name that is never given twice. Later names sort after earlier ones."""
-    return f"{datetime.now(UTC):%Y%m%dt%H%M%S%f}_{uuid4().hex[:8]}"
+def output_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path for the results of a run that was given no place for them. They stay after the run."""
+    return f"{_shared_folder(spark)}/seatmeter/{purpose}_{unique_name()}"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path that every executor can reach and that outlives any of them."""
-    return f"{_shared_folder(spark).rstrip('/')}/seatmeter/{purpose}_{unique_name()}"
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder that every executor can reach and that lasts until the application ends."""
+    return _working_root(spark).make_temporary(purpose)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder, and return them as read from there.
+    """Compute ``rows`` once, into a :func:`working_folder`, and return them as read from there.
 
     This cuts the lineage, survives the loss of executors and tells the planner the true size.
     """
-    folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return save(rows, f"{working_folder(rows.sparkSession, purpose)}/rows")
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but only for the block, so that a stream does not pile up files batch by batch.
+
+    The rows are read back by ``spark``. That takes a batch out of its stream's copy of the session, in which
+    adaptive execution may be off.
+    """
+    with _working_root(spark).temporary("staged") as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def save(rows: DataFrame, new_folder: str) -> DataFrame:
+    """Write ``rows`` as Parquet to a folder that must not exist yet, and return them as read from there."""
+    rows.write.parquet(new_folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(new_folder)
+
+
+def _working_root(spark: SparkSession) -> Folder:
+    return Folder(spark, f"{_shared_folder(spark)}/seatmeter")
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
-        return named
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        return named.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise JobFailed(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return _single_machine_folder().name
-
-
-@cache
-def _single_machine_folder() -> tempfile.TemporaryDirectory:
-    """The stand-in for a local session without the setting. It lasts as long as the process."""
-    return tempfile.TemporaryDirectory(prefix="seatmeter-", ignore_cleanup_errors=True)
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="seatmeter-"))
+    return context.getCheckpointDir()

@@ -5,32 +5,42 @@ Readers keep seeing the old rows until then, a job may read the table that it is
 is ever overwritten or deleted. The tables are ordinary external tables that any engine can query.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Self
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from seatmeter.errors import JobFailed
 from seatmeter.functions.quoting import identifier, literal
+from seatmeter.schema import LOAD_ID
 from seatmeter.storage.database import Database
-from seatmeter.storage.folders import Folders
-from seatmeter.storage.scratch import unique_name
-
-# The last partition column of an appended table: the write that added the row.
-LOAD_ID = "load_id"
+from seatmeter.storage.folders import Folder, unique_name
+from seatmeter.storage.scratch import output_folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, and how its files are laid out."""
+    """A table's name, and how its files are laid out.
+
+    Attributes:
+        name: The unqualified name.
+        partition_by: The partition columns.
+        sort_by: The order of rows within each file.
+        gather: Whether rows are shuffled to their partitions, so that each gets few files.
+        file_format: The Spark data source.
+        options: Its options, for reading and writing alike.
+    """
 
     name: str
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
+    gather: bool = True
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -38,6 +48,19 @@ class Table:
 class Warehouse(Database):
     """A database together with the folder that holds its tables, models and stream checkpoints."""
 
+    @classmethod
+    def fresh(cls, spark: SparkSession, purpose: str) -> Self:
+        """An empty warehouse with a unique name, in the cluster's shared folder."""
+        folder = output_folder(spark, purpose)
+        return cls(spark, folder.rpartition("/")[2], folder)
+
+    def ensure(self, table: Table, schema: StructType) -> None:
+        """Create the table without rows, unless it exists."""
+        if not self.has(table.name):
+            folder = self.new_folder(table.name)
+            Folder(self.spark, folder).create()
+            self.define(_create_table(self.qualified(table.name), table, schema, folder))
+
     def replace(self, table: Table, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> None:
         """Create the table from ``rows``, or replace all of its rows and its definition.
 
@@ -49,7 +72,7 @@ class Warehouse(Database):
         if self._differs_only_in_location(table, rows):
             self.define(f"ALTER TABLE {self.qualified(table.name)} SET LOCATION {literal(folder)}")
         else:
-            self._define_anew(table, rows.schema.fields, folder)
+            self._define_anew(table, rows.schema, folder)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall, each in one step, and leave the others.
@@ -58,7 +81,7 @@ class Warehouse(Database):
         """
         folder = self._write(table, rows)
         if not self.has(table.name):
-            self._define_anew(table, rows.schema.fields, folder)
+            self._define_anew(table, rows.schema, folder)
             return
         name = self.qualified(table.name)
         stored_columns = set(self.table(table.name).columns)
@@ -73,27 +96,59 @@ class Warehouse(Database):
         ]
         self.define(*statements)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` as new partitions of a table whose last partition column is :data:`LOAD_ID`."""
+    def append(self, table: Table, rows: DataFrame, load_id: str) -> None:
+        """Add ``rows`` to a table whose last partition column is ``load_id``.
+
+        Repeating a load under the same id replaces its rows instead of doubling them.
+        """
         if table.partition_by[-1:] != (LOAD_ID,):
             raise ValueError(f"{table.name} has to be partitioned by {LOAD_ID} to be appended to")
-        self.replace_partitions(table, rows.withColumn(LOAD_ID, F.lit(unique_name())))
+        self.replace_partitions(table, rows.withColumn(LOAD_ID, F.lit(load_id)))
+
+    def upsert(self, table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Put ``changes`` in place of the rows with the same non-null ``keys``, rewriting only their partitions."""
+        unchanged = self.rows_beside(table, changes).join(changes, list(keys), "anti")
+        self.replace_partitions(table, unchanged.unionByName(changes))
+
+    def rows_beside(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a value of the first partition column with ``rows``. No others are read."""
+        column = table.partition_by[0]
+        values = [value for (value,) in rows.select(F.col(column).cast("string")).distinct().collect()]
+        is_touched = F.coalesce(F.col(column).cast("string").isin(values), F.isnull(column) & F.lit(None in values))
+        return self.table(table.name).where(is_touched)
 
     def partitions(self, name: str) -> list[str]:
         """The ``column=value`` paths of a partitioned table."""
         return [row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()]
 
+    def new_folder(self, name: str) -> str:
+        """A path that nothing has used yet, for one write of the table, model or result called ``name``."""
+        return f"{self.folder}/{name}/{unique_name()}"
+
+    def superseded_folders(self, name: str) -> list[str]:
+        """The folders of a table's rows that it no longer reads. They can be expired while no job is writing."""
+        stored = self.describe(name)
+        columns = stored.get("partition_columns", [])
+        in_use = {stored["location"]}
+        if columns:
+            in_use = {self.describe(name, _partition_spec(path))["location"] for path in self.partitions(name)}
+        writes = Folder(self.spark, f"{self.folder}/{name}")
+        pattern = "/".join(["*", *(f"{column}=*" for column in columns)])
+        return sorted({f"{writes.location}/{path}" for path in writes.matching(pattern)} - in_use)
+
     def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = f"{self.folder}/{table.name}/{unique_name()}"
-        if table.partition_by:
+        folder = self.new_folder(table.name)
+        if table.partition_by and table.gather:
             # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", *table.partition_by)
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
         rows.write.partitionBy(*table.partition_by).save(folder, table.file_format, **table.options)
         return folder
 
     def _partitions_in(self, table: Table, folder: str) -> list[str]:
         pattern = "/".join(f"{column}=*" for column in table.partition_by)
-        return Folders(self.spark, folder).matching(pattern) if pattern else []
+        return Folder(self.spark, folder).matching(pattern) if pattern else []
 
     def _differs_only_in_location(self, table: Table, rows: DataFrame) -> bool:
         if table.partition_by or not self.has(table.name):
@@ -106,26 +161,26 @@ class Warehouse(Database):
             and self.table(table.name).dtypes == rows.dtypes
         )
 
-    def _define_anew(self, table: Table, columns: Sequence[StructField], folder: str) -> None:
+    def _define_anew(self, table: Table, schema: StructType, folder: str) -> None:
         """Build the definition under a draft name, so that the real name never shows half a table."""
         name, draft = self.qualified(table.name), self.qualified(f"{table.name}_{unique_name()}")
         replacing = self.has(table.name)
         if replacing and self.describe(table.name)["type"] != "EXTERNAL":
             raise JobFailed(f"{name} is not an external table, so replacing it would destroy what it holds")
         self.define(
-            _create_table(draft, table, columns, folder),
+            _create_table(draft, table, schema, folder),
             *_add_partitions(draft, folder, self._partitions_in(table, folder)),
             *([f"DROP TABLE {name}"] if replacing else []),
             f"ALTER TABLE {draft} RENAME TO {name}",
         )
 
 
-def _column_list(columns: Sequence[StructField]) -> str:
+def _column_list(columns: Iterable[StructField]) -> str:
     return ", ".join(f"{identifier(column.name)} {column.dataType.simpleString()}" for column in columns)
 
 
-def _create_table(name: str, table: Table, columns: Sequence[StructField], folder: str) -> str:
-    clauses = [f"CREATE TABLE {name} ({_column_list(columns)}) USING {table.file_format}"]
+def _create_table(name: str, table: Table, schema: StructType, folder: str) -> str:
+    clauses = [f"CREATE TABLE {name} ({_column_list(schema)}) USING {table.file_format}"]
     if table.options:
         options = ", ".join(f"{literal(key)} {literal(value)}" for key, value in table.options.items())
         clauses.append(f"OPTIONS ({options})")
