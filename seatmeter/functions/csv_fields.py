@@ -1,37 +1,36 @@
-"""The reports' CSV dialect, as column expressions.
+"""The reports' CSV dialect, as SQL expressions.
 
 Spark's CSV reader applies one schema by position to every file of a scan, and it repairs open quotes
 silently. Report files differ in their headers and may be cut off, so their lines are split here.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from seatmeter.schema import AMOUNT, COUNT
 
-from seatmeter.schema import AMOUNT, COUNT, TEXT
-
-# A file may be cut off between the two characters of a line end.
-LINE_END = r"\r?\n|\r\z"
 NUMBER_SHAPES = {COUNT: r"^-?[0-9]++\z", AMOUNT: r"^-?[0-9]++(?:\.[0-9]++)?\z"}
 
-# The quantifiers are possessive, so matching takes linear time and no stack, however long a field is.
-_FIELD = r'(?:"((?:[^"]++|"")*+)"|([^",]*+))'
-_BYTE_ORDER_MARK = r"\x{FEFF}"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
+
+def lines_sql(csv_text: str) -> str:
+    """SQL for a file's lines without their ends, followed by empty ones. The last end may be cut off or missing."""
+    return rf"split(replace({csv_text} || '\n', '\r\n', '\n'), '\n')"
 
 
-def split_fields(line: Column) -> Column:
-    """A line's fields without their quoting, or null if its quotes do not close."""
-    # No field spans lines, so a line feed is free to stand in for the commas between fields.
-    unwrapped = F.regexp_replace(F.concat(F.lit(","), line), f",{_FIELD}", "\n$1$2")
-    unescaped = F.replace(F.substr(unwrapped, F.lit(2)), F.lit('""'), F.lit('"'))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z"), F.split(unescaped, "\n")
-    )
+def fields_sql(line: str) -> str:
+    """SQL for a line's fields without their quoting, or null if its quotes do not close."""
+    # Cut at its quotes, a line alternates between pieces outside and inside of quoting. An empty piece outside is
+    # a doubled quote; line feeds at both ends keep the first and the last piece from passing for one.
+    pieces = rf"""split('\n' || {line} || '\n', '"')"""
+    # No field spans lines, so a line feed is also free to stand in for the commas between fields.
+    unquoted = rf"""transform({pieces}, (piece, number) -> CASE
+        WHEN number % 2 = 1 THEN piece WHEN piece = '' THEN '"' ELSE replace(replace(piece, '\n'), ',', '\n') END)"""
+    return rf"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
+                     WHEN size({pieces}) % 2 = 1 THEN split(array_join({unquoted}, ''), '\n') END"""
 
 
-def header_names(csv_text: Column | str) -> Column:
-    """A file's column names, in lower case and without a byte-order mark."""
-    first_line = F.regexp_replace(F.substring_index(csv_text, "\n", 1), rf"^{_BYTE_ORDER_MARK}|\r\z", "")
-    return split_fields(F.lower(first_line))
+def header_sql(first_line: str) -> str:
+    """SQL for a file's column names, in lower case and without a byte-order mark."""
+    return fields_sql(f"lower(trim(LEADING '{_BYTE_ORDER_MARK}' FROM {first_line}))")
 
 
 def typed_field_sql(field: str, sql_type: str) -> str:

@@ -10,6 +10,7 @@ from seatmeter.schema import Family
 WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 WORKING_DAYS_PER_WEEK = 5
 
+_ISO_ORDER = {"YYYY-MM-DD": "date", "MM-DD-YYYY": "concat(substr(date, 7), '-', substr(date, 1, 5))"}
 _SECONDS_PER_DAY = 86_400
 _EPOCH_WEEKDAY = WEEKDAY_NAMES.index("Thursday")
 
@@ -21,8 +22,7 @@ def report_day_sql(family: Family, strict: bool = False) -> str:
     """
     layout = family.date_layout
     shape = re.sub("[YMD]", "[0-9]", layout.replace("YYYY", "(?!0000)YYYY"))
-    parts = ", ".join(f"substr(date, {layout.index(part) + 1}, {len(part)})" for part in ("YYYY", "MM", "DD"))
-    day = f"CASE WHEN date RLIKE r'^{shape}\\z' THEN try_cast(concat_ws('-', {parts}) AS DATE) END"
+    day = f"CASE WHEN date RLIKE r'^{shape}\\z' THEN try_cast({_ISO_ORDER[layout]} AS DATE) END"
     if not strict:
         return day
     failure = f"raise_error('Malformed date, expected {layout}: ' || date)"

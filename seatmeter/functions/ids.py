@@ -19,17 +19,19 @@ _WHITE_SPACE_RANGES = (
 WHITE_SPACE = "".join(chr(point) for first, last in _WHITE_SPACE_RANGES for point in range(first, last + 1))
 
 
-def clean_id(userid: Column | str = "userid") -> Column:
-    """A reported id as the directory spells it; empty for a placeholder.
+def clean_id() -> Column:
+    """A row's ``userid`` as the directory spells it; empty for a placeholder.
 
     Outer quotes go first and outer white space second, so quotes behind white space stay.
     """
-    return F.btrim(F.btrim(userid, F.lit('"')), F.lit(WHITE_SPACE))
+    # Trimming by a set of characters is slow, and needless for an id with plain ASCII at both ends.
+    is_tidy = F.expr("userid BETWEEN '0' AND '~' AND substr(binary(userid), -1) BETWEEN binary('0') AND binary('~')")
+    return F.when(is_tidy, F.col("userid")).otherwise(F.btrim(F.btrim("userid", F.lit('"')), F.lit(WHITE_SPACE)))
 
 
-def is_blank_id(userid: Column | str = "userid") -> Column:
-    """Whether a reported id is missing, or nothing but quotes and white space."""
-    return F.coalesce(clean_id(userid) == "", F.lit(True))
+def is_blank_id() -> Column:
+    """Whether a row's ``userid`` is missing, or nothing but quotes and white space."""
+    return F.coalesce(clean_id() == "", F.lit(True))
 
 
 def directory_name() -> Column:

@@ -7,5 +7,5 @@ def identifier(name: str) -> str:
 
 
 def literal(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``text`` as a SQL string literal. Dollar signs are escaped too, or Spark would expand ``${variables}``."""
+    return "'" + text.replace("\\", r"\\").replace("'", r"\'").replace("$", r"\044") + "'"

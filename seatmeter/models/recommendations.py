@@ -4,7 +4,7 @@ A person's peers for a feature are those who use exactly the same of the other e
 allow only 512 combinations, so people are compared by combination and never in pairs.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatmeter.functions.ids import clean_id
@@ -18,8 +18,8 @@ _FEATURE_BITS = {feature: 1 << position for position, feature in enumerate(FEATU
 def feature_recommendations(activity: DataFrame, places: int = 3, prior_peers: int = 20) -> DataFrame:
     """For each person, the features they have never used that their peers are most likely to use.
 
-    ``score`` is the share of the ``peers`` who are ``adopters``. It is drawn towards the feature's overall
-    share as if by ``prior_peers`` further people, so that a handful of peers cannot decide it.
+    ``score`` is the share of the ``peers`` who are ``adopters``. So that a handful of peers cannot decide it,
+    it is drawn, as if by ``prior_peers`` further people, towards the share among everyone with some feature in common.
     """
     used = sum(F.when(F.col(FEATURE_USES[feature]) > 0, bit).otherwise(0) for feature, bit in _FEATURE_BITS.items())
     people = materialize(
@@ -35,14 +35,22 @@ def _scores(people: DataFrame, prior_peers: int) -> DataFrame:
     """The score of every feature for every combination of ``adopted`` features that lacks it."""
     bits = F.create_map(*(F.lit(item) for pair in _FEATURE_BITS.items() for item in pair))
     feature = Window.partitionBy("feature")
-    overall_share = F.sum("adopters").over(feature) / F.sum("peers").over(feature)
+
+    def once_per_shared_feature(count: str) -> Column:
+        uses = [F.col("others").bitwiseAND(bit) != 0 for bit in _FEATURE_BITS.values()]
+        return sum(F.when(use, F.sum(F.when(use, F.col(count))).over(feature)).otherwise(0) for use in uses)
+
+    wider_share = F.coalesce(
+        F.try_divide(once_per_shared_feature("adopters"), once_per_shared_feature("peers")),
+        F.sum("adopters").over(feature) / F.sum("peers").over(feature),
+    )
     return (
         people.groupBy("adopted")
         .agg(F.count("*").alias("people"))
         .select("*", F.explode(bits).alias("feature", "bit"))
         .groupBy("feature", F.expr("adopted & ~bit AS others"))
         .agg(F.sum("people").alias("peers"), F.expr("sum(if(adopted & bit != 0, people, 0)) AS adopters"))
-        .withColumn("score", (F.col("adopters") + overall_share * prior_peers) / (F.col("peers") + prior_peers))
+        .withColumn("score", (F.col("adopters") + wider_share * prior_peers) / (F.col("peers") + prior_peers))
         .where("score > 0")
         .withColumnRenamed("others", "adopted")
     )

@@ -200,6 +200,27 @@ def client_overlap(credits: DataFrame) -> DataFrame:
     )
 
 
+def client_version_adoption(activity: DataFrame) -> DataFrame:
+    """Week by week, the users of each client version and their share of that client's users.
+
+    Whoever updates during a week counts for both versions, so the shares can add up to more than 100.
+    """
+    client_week = ["week_start", "client_type"]
+    counts = (
+        dated_user_rows(activity, ACTIVITY)
+        .withColumn("week_start", week_start("report_day"))
+        .groupingSets([client_week, [*client_week, "client_version"]], *client_week, "client_version")
+        .agg(F.count_distinct("userid").alias("users"), (F.grouping("client_version") == 1).alias("is_total"))
+    )
+    counts = materialize(counts, "version_users")
+    totals = counts.where("is_total").selectExpr("week_start AS week", "client_type AS client", "users AS client_users")
+    return (
+        counts.where("NOT is_total")
+        .join(totals, F.expr("week_start = week AND client_type <=> client"))
+        .select(*client_week, "client_version", "users", percent("users", "client_users").alias("share_pct"))
+    )
+
+
 def _active_periods(activity: DataFrame, period: Column, *keys: str) -> DataFrame:
     """For each key, the distinct non-null values of ``period`` in ascending order, as the array ``periods``."""
     return dated_user_rows(activity, ACTIVITY).groupBy(*keys).agg(F.sort_array(F.collect_set(period)).alias("periods"))

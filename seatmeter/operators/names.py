@@ -70,6 +70,31 @@ def unresolved_users(ids: DataFrame, mapping: DataFrame, directory: DataFrame) -
     )
 
 
+def id_spellings(ids: DataFrame, directory: DataFrame) -> DataFrame:
+    """The :func:`reported_ids` that are quoted, padded or in another letter case than the directory's.
+
+    The views count each of them as a user of its own. ``listed_id`` is the directory's spelling, if it has one.
+    A sync cleans quotes and padding away, but it cannot name an id that differs in case.
+    """
+    alike = directory.groupBy(F.lower("user_id").alias("folded_id")).agg(F.max("user_id").alias("similar_id"))
+    listed_id = F.coalesce("same_id", "similar_id")
+    unquoted = F.btrim("userid", F.lit('"'))
+    return (
+        ids.join(directory.select("user_id", F.col("user_id").alias("same_id")), "user_id", "left")
+        .join(alike, F.lower("user_id") == F.col("folded_id"), "left")
+        .select(
+            "userid",
+            "user_id",
+            listed_id.alias("listed_id"),
+            (unquoted != F.col("userid")).alias("quoted"),
+            (unquoted != F.col("user_id")).alias("padded"),
+            (F.coalesce(listed_id, "user_id") != F.col("user_id")).alias("other_case"),
+            "report_rows",
+        )
+        .where("quoted OR padded OR other_case")
+    )
+
+
 def shared_usernames(mapping: DataFrame, credits: DataFrame) -> DataFrame:
     """The names that several ids share, with the number of people behind them and the credits pooled."""
     require_unique_ids(mapping)

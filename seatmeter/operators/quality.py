@@ -154,6 +154,34 @@ def reconcile_reports(activity: DataFrame, credits: DataFrame, since: date = CRE
     )
 
 
+def restated_days(report: DataFrame, new_records: DataFrame, family: Family) -> DataFrame:
+    """The days already in a report whose totals new records would change, and how much of that is only repetition.
+
+    A new record is ``repeated`` if the report or an earlier new record has its key, and ``late`` otherwise.
+    """
+    messages = F.coalesce(family.messages, F.lit(0))
+    new = materialize(dated_rows(new_records, family).select(*REPORT_KEY, messages.alias("new")), "new_records")
+    # The calendar bounds the touched days, and the rest of the history is not shuffled.
+    old = report.join(F.broadcast(new.select("date").distinct()), "date", "semi")
+    keys = (
+        stack([old.select(*REPORT_KEY, messages.alias("old")), new])
+        .groupBy(*REPORT_KEY)
+        .agg(*(F.expr(f"{total}({side}) AS {total}_{side}") for total in ("count", "sum") for side in ("old", "new")))
+    )
+    days = keys.groupBy("date").agg(
+        F.sum("count_old").alias("rows_before"),
+        F.count_if(F.col("count_old") == 0).alias("late_rows"),
+        (F.sum("count_new") - F.count_if(F.col("count_old") == 0)).alias("repeated_rows"),
+        F.sum("sum_old").alias("messages_before"),
+        F.sum("sum_new").alias("messages_added"),
+    )
+    return (
+        dated_rows(days, family)
+        .where("rows_before > 0")
+        .select(F.lit(family.name).alias("family"), "report_day", *days.columns[1:])
+    )
+
+
 def early_credit_outliers(credits: DataFrame, since: date = CREDIT_REPORTING_START, percent: int = 99) -> DataFrame:
     """For each day, the ``PRO`` rows above the exact ``percent`` percentile of all ``PRO_PLUS`` rows.
 

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatmeter.functions.dates import report_day
+from seatmeter.functions.evaluation import once
 from seatmeter.schema import ACTIVITY, CREDITS, Family
 
 
 def dated_rows(report: DataFrame, family: Family) -> DataFrame:
     """The rows whose ``date`` is a real day, with that day as ``report_day``."""
-    return report.withColumn("report_day", report_day(family)).where("report_day IS NOT NULL")
+    return report.withColumn("report_day", once(report_day(family))).where("report_day IS NOT NULL")
 
 
 def dated_user_rows(report: DataFrame, family: Family) -> DataFrame:

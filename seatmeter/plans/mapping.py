@@ -23,6 +23,7 @@ PUBLISHED_MAPPING = Table(
         "header": "true",
         "encoding": "UTF-8",
         "escape": '"',
+        "chartoescapequoteescaping": '"',
         "quoteall": "true",
         "multiline": "true",
         "linesep": "\n",

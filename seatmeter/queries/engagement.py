@@ -189,3 +189,18 @@ CLIENT_OVERLAP_SQL = f"""
           FROM {USER_CREDITS} WINDOW own AS (PARTITION BY userid, year_month))
     GROUP BY ALL
 """
+
+
+def client_version_adoption(spark: SparkSession, folder: str) -> DataFrame:
+    """Week by week, how many users run each version of each client, to follow a rollout and find stragglers."""
+    return engagement.client_version_adoption(Snapshot(spark, folder).activity)
+
+
+CLIENT_VERSION_ADOPTION_SQL = f"""
+    SELECT week_start, client_type, client_version, count(DISTINCT userid) AS users,
+           100 * users / any_value(client_users) AS share_pct
+    FROM (SELECT *, date_trunc('week', report_day)::DATE AS week_start,
+                 count(DISTINCT userid) OVER (PARTITION BY week_start, client_type) AS client_users
+          FROM {USER_ACTIVITY})
+    GROUP BY week_start, client_type, client_version
+"""

@@ -72,6 +72,26 @@ MAPPING_CHANGES_SQL = f"""
 """
 
 
+def id_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """The quoted, padded and miscased ids that the views count as users of their own."""
+    snapshot = Snapshot(spark, folder)
+    return names.id_spellings(names.reported_ids(snapshot.activity, snapshot.credits), snapshot.directory)
+
+
+ID_SPELLINGS_SQL = f"""
+    SELECT userid, clean_id AS user_id,
+           (SELECT first(user_id ORDER BY user_id = clean_id DESC, user_id DESC) FROM user_directory
+            WHERE lower(user_id) = lower(clean_id)) AS listed_id,
+           userid LIKE '"%' OR userid LIKE '%"' AS quoted, trim(userid, '"') != clean_id AS padded,
+           clean_id NOT IN (SELECT user_id FROM user_directory)
+               AND lower(clean_id) IN (SELECT lower(user_id) FROM user_directory) AS other_case,
+           report_rows
+    FROM (SELECT userid, {CLEAN_ID} AS clean_id, count(*) AS report_rows
+          FROM (SELECT userid FROM activity_report UNION ALL SELECT userid FROM credit_report) GROUP BY ALL)
+    WHERE clean_id != '' AND (quoted OR padded OR other_case)
+"""
+
+
 def shared_usernames(spark: SparkSession, folder: str) -> DataFrame:
     """The names under which the dashboard merges several ids, and the credits pooled that way."""
     snapshot = Snapshot(spark, folder)

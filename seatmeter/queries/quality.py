@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seatmeter.operators import quality
-from seatmeter.queries.sql_terms import CLEAN_ID, dated, day_of, of_both_families
-from seatmeter.schema import ACTIVITY, CREDITS, REPORT_KEY, Family
+from seatmeter.operators.rows import stack
+from seatmeter.queries.sql_terms import CLEAN_ID, dated, day_of, of_both_families, records_of
+from seatmeter.schema import ACTIVITY, CREDITS, FAMILIES, REPORT_KEY, Family
 from seatmeter.sources.snapshot import Snapshot
 
 
@@ -118,6 +119,34 @@ RECONCILIATION_SQL = f"""
 """
 
 
+def restated_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The days already reported that the new files would change, by late rows and by mere repeats."""
+    snapshot = Snapshot(spark, folder)
+    return stack(
+        quality.restated_days(snapshot.report(family), snapshot.deliveries(family).records(), family)
+        for family in FAMILIES
+    )
+
+
+def _old_and_new_rows_sql(family: Family) -> str:
+    return f"""
+        SELECT {day_of(family)} AS report_day, file_path IS NOT NULL AS is_new, coalesce({family.messages}, 0) AS sent,
+               row_number() OVER (PARTITION BY {", ".join(REPORT_KEY)} ORDER BY is_new) = 1 AS is_first
+        FROM (FROM {family.table} UNION ALL BY NAME FROM {records_of(family)})
+    """
+
+
+RESTATED_DAYS_SQL = f"""
+    SELECT family, report_day, count(*) FILTER (NOT is_new) AS rows_before,
+           count(*) FILTER (is_new AND is_first) AS late_rows,
+           count(*) FILTER (is_new AND NOT is_first) AS repeated_rows,
+           (sum(sent) FILTER (NOT is_new))::BIGINT AS messages_before,
+           (sum(sent) FILTER (is_new))::BIGINT AS messages_added
+    FROM {of_both_families(_old_and_new_rows_sql)} WHERE report_day IS NOT NULL
+    GROUP BY family, report_day HAVING count(DISTINCT is_new) = 2
+"""
+
+
 def early_credit_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Day by day, the oversized PRO credits, measured against the sound PRO_PLUS figures."""
     return quality.early_credit_outliers(Snapshot(spark, folder).credits)

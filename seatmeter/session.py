@@ -1,10 +1,11 @@
 """Building a Spark session, and running work on one."""
 
 import inspect
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from threading import RLock
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -21,9 +22,14 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One automation id can hold a large share of a report, so splitting it is worth a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile longer methods, and the activity report is wide enough to generate some.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python call site of every column costs more than building the column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_SETTINGS_LOCK = RLock()
+_BORROWED: Counter[tuple[SparkSession, str]] = Counter()
+_BORROWED_LOCK = Lock()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -34,16 +40,24 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of ``settings`` that the session's owner has not chosen."""
-    with _SETTINGS_LOCK:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
+    """Within the block, apply those of ``settings`` that the session's owner has not chosen.
+
+    Blocks may overlap in different threads. A setting is withdrawn when the last block that wants it ends.
+    """
+    with _BORROWED_LOCK:
+        borrowed = [key for key in settings if _BORROWED[spark, key] or spark.conf.get(key, None) is None]
+        for key in borrowed:
+            _BORROWED[spark, key] += 1
             spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    try:
+        yield
+    finally:
+        with _BORROWED_LOCK:
+            for key in borrowed:
+                _BORROWED[spark, key] -= 1
+                if not _BORROWED[spark, key]:
+                    del _BORROWED[spark, key]
+                    spark.conf.unset(key)
 
 
 @contextmanager

@@ -8,12 +8,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatmeter.errors import JobFailed
-from seatmeter.functions.csv_fields import LINE_END, header_names, split_fields, typed_field_sql
+from seatmeter.functions.csv_fields import fields_sql, header_sql, lines_sql, typed_field_sql
 from seatmeter.functions.dates import report_day
+from seatmeter.functions.evaluation import once
 from seatmeter.functions.ids import is_blank_id
 from seatmeter.functions.paths import folder_day, folder_name
 from seatmeter.functions.quoting import identifier, literal
@@ -52,14 +53,8 @@ class Deliveries:
     @classmethod
     def of_texts(cls, family: Family, files: DataFrame) -> Self:
         """The files in a table with one ``file_path``, ``delivered_at`` and ``csv_text`` per file."""
-        chunks = files.select(
-            "file_path",
-            "delivered_at",
-            header_names("csv_text").alias("header"),
-            F.lit(1).cast("bigint").alias("first_line"),
-            F.split("csv_text", LINE_END).alias("lines"),
-        )
-        return cls(family, chunks)
+        chunks = files.selectExpr("file_path", "delivered_at", "1L AS first_line", f"{lines_sql('csv_text')} AS lines")
+        return cls(family, chunks.withColumn("header", F.expr(header_sql("lines[0]"))))
 
     def without(self, file_paths: DataFrame) -> Self:
         """The files other than those in a table of ``file_path`` values."""
@@ -93,72 +88,94 @@ class Deliveries:
 
         They have the family's columns, any ``extra_columns`` with the given SQL types, and those of their file.
         """
-        columns = {**self.family.columns, **(extra_columns or {})}
-        return (
-            self._split_lines(_positions(columns))
-            .where("size(fields) = size(header)")
-            .selectExpr(*_typed_fields(columns), *DELIVERY_COLUMNS, *FILE_COLUMNS)
-        )
+        columns = _TypedColumns({**self.family.columns, **(extra_columns or {})})
+        lines = self._split_lines(*columns.positions()).where("size(fields) = size(header)")
+        return lines.selectExpr("*", *columns.values()).selectExpr(*columns.named(), *DELIVERY_COLUMNS, *FILE_COLUMNS)
 
     def checked_lines(self, extra_columns: Mapping[str, str] | None = None) -> DataFrame:
         """Every data line, like :meth:`records` but with its ``line_number`` and its first ``line_fault``, if any.
 
         Faulty lines also keep their ``line_text``.
         """
-        columns = {**self.family.columns, **(extra_columns or {})}
-        numbers = {name: index for index, name in enumerate(self.family.columns) if columns[name] != TEXT}
-        filled_numbers = " + ".join(f"if({_field_sql(index)} != '', 1, 0)" for index in numbers.values())
-        readable_numbers = " + ".join(f"if({name} IS NULL, 0, 1)" for name in numbers)
-        typed = self._split_lines(_positions(columns)).selectExpr(
-            *_typed_fields(columns),
-            *DELIVERY_COLUMNS,
-            *FILE_COLUMNS,
-            "line_number",
-            f"""struct(fields IS NULL AS is_open, size(fields) != size(header) AS is_ragged,
-                       {filled_numbers} AS filled_numbers) AS line_fault""",
-            "line_text",
+        columns = _TypedColumns({**self.family.columns, **(extra_columns or {})})
+        flaws = f"""struct(fields IS NULL AS is_open, size(fields) != size(header) AS is_ragged,
+                           {columns.has_unreadable_number()} AS has_bad_number)"""
+        typed = (
+            self._split_lines(*columns.positions())
+            .selectExpr("*", *columns.values())
+            .withColumn("line_fault", F.expr(flaws))
+            .selectExpr(*columns.named(), *DELIVERY_COLUMNS, *FILE_COLUMNS, *VERDICT_COLUMNS)
         )
-        line = F.col("line_fault")
         fault = (
-            F.when(line["is_open"], "open_quote")
-            .when(line["is_ragged"], "field_count")
+            F.when(F.col("line_fault.is_open"), "open_quote")
+            .when(F.col("line_fault.is_ragged"), "field_count")
             .when(report_day(self.family).isNull(), "bad_date")
             .when(is_blank_id(), "blank_userid")
-            .when(line["filled_numbers"] != F.expr(readable_numbers), "bad_number")
+            .when(F.col("line_fault.has_bad_number"), "bad_number")
         )
-        return typed.withColumn("line_fault", fault).withColumn("line_text", F.nvl2(line, "line_text", F.lit(None)))
+        return typed.withColumn("line_fault", fault).withColumn("line_text", F.expr("nvl2(line_fault, line_text, NULL)"))
 
-    def _split_lines(self, *per_file: Column) -> DataFrame:
+    def _split_lines(self, *per_file_sql: str) -> DataFrame:
         """The non-empty lines after the headers. Whatever is the same for a whole file is worked out only once."""
         files = self.chunks.select(
             "*",
             *(folder_name(level).alias(level) for level in ("account_id", "cloud_region", "log_root")),
             folder_day().alias("path_day"),
-            *per_file,
+            *map(F.expr, per_file_sql),
         )
-        lines = (
-            files.select("*", F.posexplode("lines").alias("index", "line_text"))
-            .withColumn("line_number", F.col("first_line") + F.col("index"))
+        return (
+            files.selectExpr("*", "posexplode(lines) AS (index, line_text)")
+            .withColumn("line_number", F.expr("first_line + index"))
             .where("line_number > 1 AND line_text != ''")
+            .withColumn("fields", once(F.expr(fields_sql("line_text"))))
         )
-        # As a generated column, the fields are not split over again for every filter that looks at them.
-        return lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
 
 
-def _positions(columns: Mapping[str, str]) -> Column:
-    """Where each of ``columns`` is in a file's header, from 0; -1 if it is absent."""
-    names = ", ".join(map(literal, columns))
-    return F.expr(f"transform(array({names}), name -> int(array_position(header, name)) - 1) AS positions")
+class _TypedColumns:
+    """SQL that takes named, typed columns out of a line's fields.
 
+    All columns of a type are read by one loop. An expression for each would make the generated code too long
+    for the JVM to compile.
+    """
 
-def _field_sql(index: int) -> str:
-    return f"get(fields, get(positions, {index}))"
+    def __init__(self, types: Mapping[str, str]) -> None:
+        self._types = types
+        self._names = {sql_type: [name for name in types if types[name] == sql_type] for sql_type in types.values()}
+
+    def positions(self) -> list[str]:
+        """For each type, where its columns are in the ``header``, from 0; -1 for absent ones."""
+        return [
+            f"""transform(array({", ".join(map(literal, names))}), name -> int(array_position(header, name)) - 1)
+                AS `{sql_type} positions`"""
+            for sql_type, names in self._names.items()
+        ]
+
+    def values(self) -> list[str]:
+        """For each type, the values of the ``fields`` at its :meth:`positions`."""
+        return [
+            f"""transform(`{sql_type} positions`, at -> {typed_field_sql("get(fields, at)", sql_type)})
+                AS `{sql_type} values`"""
+            for sql_type in self._names
+        ]
+
+    def named(self) -> list[str]:
+        """The :meth:`values` as columns."""
+        return [
+            f"get(`{sql_type} values`, {self._names[sql_type].index(name)}) AS {identifier(_column_name(name))}"
+            for name, sql_type in self._types.items()
+        ]
+
+    def has_unreadable_number(self) -> str:
+        """Whether a numeric field is filled but gave none of the :meth:`values`."""
+        return " OR ".join(
+            f"size(filter(`{sql_type} positions`, at -> get(fields, at) != '')) > size(array_compact(`{sql_type} values`))"
+            for sql_type in self._names
+            if sql_type != TEXT
+        )
 
 
-def _typed_fields(columns: Mapping[str, str]) -> list[str]:
-    """SQL for each column's value. One that is named like a column of ours is kept with the prefix ``csv_``."""
-    reserved = (*BOOKKEEPING_COLUMNS, *VERDICT_COLUMNS)
-    return [
-        f"{typed_field_sql(_field_sql(index), sql_type)} AS {identifier(f'csv_{name}' if name in reserved else name)}"
-        for index, (name, sql_type) in enumerate(columns.items())
-    ]
+def _column_name(header_name: str) -> str:
+    """A header's name, unless the loader needs that for itself or Spark's SQL would take it for a variable."""
+    if header_name in (*BOOKKEEPING_COLUMNS, *VERDICT_COLUMNS):
+        return f"csv_{header_name}"
+    return header_name.replace("${", "$_{")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatmeter.errors import JobFailed
-from seatmeter.functions.csv_fields import header_names
+from seatmeter.functions.csv_fields import header_sql
 from seatmeter.functions.paths import report_path
 from seatmeter.schema import Family
 from seatmeter.session import default_settings, shipped, small_table
@@ -133,9 +133,10 @@ def _line_chunks(spark: SparkSession, paths: list[str]) -> DataFrame:
         .select(
             "file_path",
             "block",
-            header_names(F.first("top").over(so_far)).alias("header"),
+            F.first("top").over(so_far).alias("header"),
             (F.sum("size").over(so_far) - F.col("last_serial")).alias("shift"),
-        ),
+        )
+        .withColumn("header", F.expr(header_sql("header"))),
         "large_file_blocks",
     )
     return lines.join(blocks, ["file_path", "block"]).selectExpr(

@@ -1,12 +1,14 @@
 """Loading report files as they land."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from seatmeter.plans.loading import add_files, ensure_report_table
 from seatmeter.schema import FAMILIES, Family
-from seatmeter.session import cached, side_by_side
-from seatmeter.sources.report_folder import as_deliveries, watch_files
+from seatmeter.session import cached, default_settings
+from seatmeter.sources.report_folder import as_deliveries, listing_settings, watch_files
 from seatmeter.storage.warehouse import Warehouse
 from seatmeter.streaming.jobs import start_job
 
@@ -28,10 +30,15 @@ def load_arriving_files(
     return start_job(warehouse, family.table, files, store, every, "append")
 
 
-def pick_up_new_files(warehouse: Warehouse, report_folder: str) -> None:
-    """Load what has been delivered for both families since the last time, and return when that is done."""
-    side_by_side(
-        warehouse.spark,
-        lambda family: load_arriving_files(warehouse, report_folder, family).awaitTermination(),
-        FAMILIES,
-    )
+def pick_up_new_files(warehouse: Warehouse, report_folder: str, every: str | None = None) -> None:
+    """Load what has been delivered for both families since the last time. With ``every``, go on doing so.
+
+    If either family fails, the other is stopped too.
+    """
+    with default_settings(warehouse.spark, listing_settings(warehouse.spark)), ExitStack() as running:
+        jobs = []
+        for family in FAMILIES:
+            jobs.append(load_arriving_files(warehouse, report_folder, family, every))
+            running.callback(jobs[-1].stop)
+        while jobs:
+            jobs = [job for job in jobs if not job.awaitTermination(timeout=1)]

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seatmeter.schema import LOAD_ID
 from seatmeter.session import default_settings
-from seatmeter.sources.report_folder import listing_settings
 from seatmeter.storage.warehouse import Table, Warehouse
 
 # State grows with the users and, since no row is too late, with the days. RocksDB keeps it off the heap.
@@ -45,7 +44,7 @@ def start_job(
         .foreachBatch(store)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with default_settings(warehouse.spark, _STATE_SETTINGS | listing_settings(warehouse.spark)):
+    with default_settings(warehouse.spark, _STATE_SETTINGS):
         return writer.start()
 
 
