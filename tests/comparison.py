@@ -1,4 +1,4 @@
-"""Comparing a Spark result with the same result as DuckDB computes it."""
+"""Comparing Spark results with each other, and with what DuckDB computes."""
 
 import math
 from pathlib import Path
@@ -30,6 +30,17 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
         assert row == expected_row or all(map(_close, row, expected_row)), f"{row} is not {expected_row}"
 
 
+def rows_of(result: DataFrame) -> list[tuple]:
+    """The result's rows as tuples, sorted with nulls last."""
+    return sorted(map(tuple, result.collect()), key=lambda row: [(value is None, value) for value in row])
+
+
+def assert_same_rows(result: DataFrame, expected: DataFrame) -> None:
+    """Both have exactly the same rows, in any order, and there are some."""
+    rows = rows_of(result)
+    assert rows and rows == rows_of(expected)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(column.name, column.type) for column in table.schema]
 
