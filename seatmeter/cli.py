@@ -36,9 +36,9 @@ def _nightly(warehouse: Warehouse, reports: str, directory: str) -> dict:
     return asdict(deployment.nightly_refresh(warehouse, reports, warehouse.spark.read.parquet(directory)))
 
 
-def _load(warehouse: Warehouse, reports: str, every: str | None) -> None:
+def _load(warehouse: Warehouse, reports: str, every: str | None, account_prefix: str) -> None:
     """Load the new files, once or for as long as the job runs."""
-    pick_up_new_files(warehouse, reports, every)
+    pick_up_new_files(warehouse, reports, every, account_prefix)
 
 
 def _crawl(warehouse: Warehouse, reports: str) -> None:
@@ -158,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
         "from_step": {"type": steps, "choices": list(steps), "default": steps.LOAD, "help": "the step to start from"},
         "strict_dates": {"action": "store_true", "help": "make the views fail on a malformed date"},
         "every": {"help": "keep looking for files at this interval, such as '10 minutes'"},
+        "account_prefix": {"default": "", "help": "load only the accounts that start with these digits"},
         "version": {"type": int, "required": True, "help": "the version's number"},
         "results": {"required": True, "help": "the folder under which results are saved"},
         "as_of": {"type": date.fromisoformat, "help": "the day to count back from (default: today)"},

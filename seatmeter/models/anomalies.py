@@ -5,9 +5,10 @@ the credits per message. A signal is surprising only as far as it departs from b
 direction. So a steadily heavy user is not flagged, and neither is a holiday on which everybody is quiet.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatmeter.functions.evaluation import once
 from seatmeter.functions.numbers import non_negative
 from seatmeter.operators.rows import dated_user_rows, stack
 from seatmeter.schema import ACTIVITY, CREDITS, FEATURE_USES
@@ -29,35 +30,41 @@ def unusual_usage_days(
     ``min_history_days`` earlier days are compared with their peers alone.
     """
     days = materialize(_signals(activity, credits), "usage_signals")
-    # One row per calendar day.
-    peers = days.groupBy("report_day").agg(
-        *(F.expr(f"{moment}({signal}) AS peer_{moment}_{signal}") for signal in SIGNALS for moment in ("avg", "stddev"))
-    )
     own_past = "OVER (PARTITION BY userid ORDER BY report_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    deviations = days.join(F.broadcast(peers), "report_day").selectExpr(
+    with_past = days.selectExpr(
         "userid",
         "report_day",
         "credits_used",
         f"count(*) {own_past} AS history_days",
-        *(f"{_deviation(x, f'avg({x}) {own_past}', f'stddev({x}) {own_past}')} AS own_{x}" for x in SIGNALS),
-        *(f"{_deviation(x, f'peer_avg_{x}', f'peer_stddev_{x}')} AS peer_{x}" for x in SIGNALS),
+        f"{_of_each_signal('{}')} AS value",
+        f"{_of_each_signal('avg({}) ' + own_past)} AS own_mean",
+        f"{_of_each_signal('stddev({}) ' + own_past)} AS own_spread",
+    )
+    # One row per calendar day.
+    peers = days.groupBy("report_day").agg(
+        F.expr(_of_each_signal("avg({})")).alias("peer_mean"),
+        F.expr(_of_each_signal("stddev({})")).alias("peer_spread"),
     )
 
-    def surprise(signal: str) -> str:
-        peer = f"nvl(peer_{signal}, 0)"
-        own = f"if(history_days >= {min_history_days:d}, nvl(own_{signal}, {peer}), {peer})"
-        return f"greatest(0, least({own}, {peer}), -greatest({own}, {peer})) AS {signal}"
+    def surprise(from_own: Column, from_peers: Column) -> Column:
+        from_own = F.when(F.col("history_days") >= min_history_days, from_own)
+        return F.greatest(F.lit(0.0), F.least(from_own, from_peers), -F.greatest(from_own, from_peers))
 
-    score = F.sqrt(sum(F.col(signal) * F.col(signal) for signal in SIGNALS))
-    strongest = F.greatest(*(F.struct(F.col(x).alias("surprise"), F.lit(x).alias("name")) for x in SIGNALS))
-    return deviations.selectExpr("*", *map(surprise, SIGNALS)).select(
-        "userid",
-        "report_day",
-        score.alias("score"),
-        (score > threshold).alias("is_unusual"),
-        F.when(score > 0, strongest["name"]).alias("main_signal"),
-        "history_days",
-        "credits_used",
+    surprises = F.zip_with(_deviations("own"), _deviations("peer"), surprise)
+    strongest = F.array_position("surprises", F.array_max("surprises")).cast("int")
+    return (
+        with_past.join(F.broadcast(peers), "report_day")
+        .withColumn("surprises", once(surprises))
+        .withColumn("score", F.sqrt(F.aggregate("surprises", F.lit(0.0), lambda squares, x: squares + x * x)))
+        .select(
+            "userid",
+            "report_day",
+            "score",
+            (F.col("score") > threshold).alias("is_unusual"),
+            F.when(F.col("score") > 0, F.element_at(F.lit(list(SIGNALS)), strongest)).alias("main_signal"),
+            "history_days",
+            "credits_used",
+        )
     )
 
 
@@ -86,5 +93,12 @@ def _signals(activity: DataFrame, credits: DataFrame) -> DataFrame:
     )
 
 
-def _deviation(value: str, mean: str, spread: str) -> str:
-    return f"({value} - {mean}) / greatest({spread}, {_LEAST_SPREAD}D)"
+def _of_each_signal(expression: str) -> str:
+    """SQL for an array of ``expression``, with each signal in turn in place of its ``{}``."""
+    return f"array({', '.join(map(expression.format, SIGNALS))})"
+
+
+def _deviations(yardstick: str) -> Column:
+    """How many spreads each signal lies above the yardstick's mean; null where either is unknown."""
+    spread = f"greatest({yardstick}_spread[index], {_LEAST_SPREAD}D)"
+    return F.expr(f"transform(value, (signal, index) -> (signal - {yardstick}_mean[index]) / {spread})")

@@ -28,13 +28,12 @@ def clipped_credit_baseline(credits: DataFrame, deviations: float = 3.0) -> Data
         (F.sum(F.col("rows") * F.col("log_credits")) / F.sum("rows")).alias("center"),
         F.lit(float("inf")).alias("reach"),
     )
+    # With no limit yet, the first pass removes nothing and only measures the spread.
     tiers = _clip(amounts, tiers, deviations)
     while True:
         tiers = materialize(_clip(amounts, tiers, deviations), "tier_ranges")
         if tiers.where("lost_rows").isEmpty():
-            return tiers.selectExpr(
-                "tier AS subscription_tier", "row_count", "rounds", "kept_rows", "lowest_kept", "highest_kept", "mean_kept"
-            )
+            return tiers.withColumnRenamed("tier", "subscription_tier").drop("lost_rows", "center", "reach")
 
 
 def _clip(amounts: DataFrame, tiers: DataFrame, deviations: float) -> DataFrame:
@@ -43,6 +42,7 @@ def _clip(amounts: DataFrame, tiers: DataFrame, deviations: float) -> DataFrame:
     offset, rows = F.col("log_credits") - F.col("center"), F.col("rows")
     shift = F.sum(rows * offset) / F.sum(rows)
     variance = F.greatest(F.sum(rows * offset * offset) / F.sum(rows) - shift * shift, F.lit(0.0))
+    reach = F.sqrt(variance) * deviations * _ROUNDING_ALLOWANCE
     all_equal = F.min("log_credits") == F.max("log_credits")
     lost_rows = F.sum(rows) < F.first("kept_rows")
     return (
@@ -57,6 +57,6 @@ def _clip(amounts: DataFrame, tiers: DataFrame, deviations: float) -> DataFrame:
             F.max("credits_used").alias("highest_kept"),
             ratio("sum(credits_used * rows)", "sum(rows)").alias("mean_kept"),
             (F.first("center") + shift).alias("center"),
-            F.when(all_equal, float("inf")).otherwise(F.sqrt(variance) * deviations * _ROUNDING_ALLOWANCE).alias("reach"),
+            F.when(all_equal, float("inf")).otherwise(reach).alias("reach"),
         )
     )

@@ -25,7 +25,8 @@ def credit_forecast(credits: DataFrame, cutoff: date, days: int = 14) -> DataFra
 
     The forecast sees only days before the cutoff, so the same call serves for planning and for a backtest.
     """
-    calendar = _account_calendar(credits, cutoff, cutoff - timedelta(weeks=len(WEEK_WEIGHTS)), cutoff + timedelta(days - 1))
+    first_day, last_day = cutoff - timedelta(weeks=len(WEEK_WEIGHTS)), cutoff + timedelta(days - 1)
+    calendar = _account_calendar(credits, cutoff, first_day, last_day)
     past = calendar.where(F.col("report_day") < cutoff)
     pattern = F.broadcast(_weekly_pattern(past))
     weeks_ago = F.floor((F.datediff(F.lit(cutoff), "report_day") - 1) / 7).cast("int")
@@ -40,18 +41,15 @@ def credit_forecast(credits: DataFrame, cutoff: date, days: int = 14) -> DataFra
         calendar.where(F.col("report_day") >= cutoff)
         .join(pattern, "weekday", "left")
         .join(levels, "account_id", "left")
-        .selectExpr(
-            "account_id", "report_day", "greatest(weekly_credits * share, 0) AS forecast_credits", "credits AS actual_credits"
-        )
+        .withColumn("forecast_credits", F.expr("greatest(weekly_credits * share, 0)"))
+        .selectExpr("account_id", "report_day", "forecast_credits", "credits AS actual_credits")
     )
 
 
 def _account_calendar(credits: DataFrame, cutoff: date, first_day: date, last_day: date) -> DataFrame:
     """The credits of every day in a range, 0 without rows, for the accounts with a row before the cutoff."""
-    daily = materialize(
-        dated_rows(credits, CREDITS).groupBy("account_id", "report_day").agg(F.sum("credits_used").alias("credits")),
-        "account_days",
-    )
+    totals = credits.groupBy("account_id", "date").agg(F.sum("credits_used").alias("credits"))
+    daily = materialize(dated_rows(totals, CREDITS).drop("date"), "account_days")
     expected = (
         daily.where(F.col("report_day") < cutoff)
         .select("account_id", F.lit(True).alias("expected"))

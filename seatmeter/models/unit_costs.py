@@ -31,7 +31,8 @@ def observations(activity: DataFrame, credits: DataFrame) -> DataFrame:
         *_SEAT_DAY, *(f"nvl({counter}, 0) AS {request}" for request, counter in REQUEST_COUNTERS.items())
     )
     charges = dated_rows(credits, CREDITS).selectExpr(
-        *_SEAT_DAY, *(f"if(subscription_tier = '{tier}', double(nvl(credits_used, 0)), NULL) AS {tier}" for tier in _TIERS)
+        *_SEAT_DAY,
+        *(f"if(subscription_tier = '{tier}', double(nvl(credits_used, 0)), NULL) AS {tier}" for tier in _TIERS),
     )
     return (
         stack([requests, charges])
@@ -45,13 +46,14 @@ def observations(activity: DataFrame, credits: DataFrame) -> DataFrame:
 
 def credit_cost_model(activity: DataFrame, credits: DataFrame) -> DataFrame:
     """The intercept, the credits per request and the error of each fit; all null if the fit is not unique."""
+    pairs = combinations_with_replacement(_VARIABLES, 2)
     moments = (
         observations(activity, credits)
         .groupBy("subscription_tier", month_number("report_day").alias("month"))
         .agg(
             F.count("*").alias("observations"),
             *(F.expr(f"avg({x}) AS mean_{x}") for x in _VARIABLES),
-            *(F.expr(f"covar_pop({x}, {y}) AS {_covariance(x, y)}") for x, y in combinations_with_replacement(_VARIABLES, 2)),
+            *(F.expr(f"covar_pop({x}, {y}) AS {_covariance(x, y)}") for x, y in pairs),
         )
     )
     explained_mean = " + ".join(f"{_cell(x, _TARGET)} * mean_{x}" for x in _INPUTS)

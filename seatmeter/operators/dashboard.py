@@ -9,6 +9,7 @@ from seatmeter.functions.quoting import literal
 from seatmeter.operators.datasets import ACTIVITY_DATASET, CREDIT_DATASET, Dataset
 from seatmeter.operators.rows import stack
 from seatmeter.operators.visuals import MAX_GROUPS, Measure, Shape, Statistic, Visual, compute_together
+from seatmeter.schema import AMOUNT_TOTAL
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,10 @@ class Dashboard:
         return list(dict.fromkeys(visual.dataset for visual in self.visuals))
 
     def cells(self, dataset: Dataset, dataset_rows: DataFrame) -> DataFrame:
-        """One row per group and measure of every visual that reads ``dataset``."""
+        """One row per group and measure of every visual that reads ``dataset``.
+
+        ``value`` is a double, ready to be drawn. Sums, counts and maxima also have a decimal ``exact_value``.
+        """
         results = compute_together([visual for visual in self.visuals if visual.dataset == dataset], dataset_rows)
         return stack(
             _as_cells(sheet, visual, results[visual])
@@ -46,14 +50,17 @@ class Dashboard:
 def _as_cells(sheet: str, visual: Visual, result: DataFrame) -> DataFrame:
     labels = {"sheet": sheet, "visual": visual.name, "title": visual.title, "shape": visual.shape.value}
     groups = [*visual.groups, *["NULL"] * (MAX_GROUPS - len(visual.groups))]
-    values = ", ".join(
-        f"{literal(measure.column)}, {literal(measure.statistic.value)}, double({measure.name})"
-        for measure in visual.measures
-    )
+
+    def cell(measure: Measure) -> str:
+        exact = "NULL" if measure.statistic is Statistic.MEAN else measure.name
+        label = f"{literal(measure.column)}, {literal(measure.statistic.value)}"
+        return f"{label}, double({measure.name}), CAST({exact} AS {AMOUNT_TOTAL})"
+
+    cells = ", ".join(map(cell, visual.measures))
     return result.selectExpr(
         *(f"{literal(text)} AS {column}" for column, text in labels.items()),
         *(f"string({group}) AS group{number}" for number, group in enumerate(groups, start=1)),
-        f"stack({len(visual.measures)}, {values}) AS (measure, statistic, value)",
+        f"stack({len(visual.measures)}, {cells}) AS (measure, statistic, value, exact_value)",
     )
 
 

@@ -74,16 +74,16 @@ def loaded_partitions(activity: DataFrame, credits: DataFrame) -> DataFrame:
     """Each family, account, region and day that the reports have rows for, with their number as ``known_rows``."""
 
     def partitions(report: DataFrame, family: Family) -> DataFrame:
-        return dated_rows(report, family).groupBy(*DAY_PARTITION[1:]).agg(F.count("*").alias("known_rows"))
+        counts = report.groupBy("account_id", "cloud_region", "date").agg(F.count("*").alias("known_rows"))
+        return dated_rows(counts, family).select(*DAY_PARTITION[1:], "known_rows")
 
     return for_both_families(activity, credits, partitions)
 
 
 def partition_changes(known: DataFrame, found_files: DataFrame) -> DataFrame:
     """The ``known`` partitions and those of the found ``file_path`` values: ``added``, ``updated`` or ``kept``."""
-    found = found_files.select(
-        *(folder_name(level).alias(level) for level in DAY_PARTITION[:-1]), folder_day().alias("report_day"), "file_path"
-    )
+    levels = (folder_name(level).alias(level) for level in DAY_PARTITION[:-1])
+    found = found_files.select(*levels, folder_day().alias("report_day"), "file_path")
     status = F.when(F.count("known_rows") == 0, "added").when(F.count("file_path") > 0, "updated").otherwise("kept")
     return (
         stack([known.select(*DAY_PARTITION, "known_rows"), found])

@@ -106,10 +106,10 @@ def missing_report_days(activity: DataFrame, credits: DataFrame) -> DataFrame:
     """The runs of days without rows in each feed, from its first day to the latest day of its family."""
 
     def reported_days(report: DataFrame, family: Family) -> DataFrame:
-        return dated_rows(report, family).select("account_id", "cloud_region", "report_day")
+        return dated_rows(report.select("account_id", "cloud_region", "date").distinct(), family).drop("date")
 
     feed = ["family", "account_id", "cloud_region"]
-    days = materialize(for_both_families(activity, credits, reported_days).distinct(), "feed_days")
+    days = materialize(for_both_families(activity, credits, reported_days), "feed_days")
     family_ends = days.groupBy("family").agg(F.max("report_day").alias("family_end"))
     next_day = F.lead("report_day").over(Window.partitionBy(*feed).orderBy("report_day"))
     gap_end = F.coalesce(F.date_sub("next_day", 1), "family_end")

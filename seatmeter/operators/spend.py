@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatmeter.functions.dates import month_number, report_day, year_month
-from seatmeter.functions.numbers import ai_codelines, amount_sum, amount_sum_or_zero, percent, ratio, sum_or_zero
+from seatmeter.functions.numbers import AI_CODELINES_SQL, amount_sum, amount_sum_or_zero, percent, ratio, sum_or_zero
 from seatmeter.functions.policy import STANDARD_POLICY, Policy
 from seatmeter.operators.ranking import leaders, standings
 from seatmeter.operators.rows import dated_user_rows, stack
@@ -43,21 +43,25 @@ def credit_cube(credits: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFra
 
     ``rolled_up`` adds 4, 2 and 1 for those of the three that a row totals over, which tells totals from nulls.
     """
-    dimensions = ["year_month", "subscription_tier", "client_type"]
-    # The cube copies its input eight times, so it gets each user's monthly totals rather than their rows.
-    return (
-        credits.groupBy(month_number(report_day(CREDITS)).alias("month"), "subscription_tier", "client_type", "userid")
-        .agg(*(F.sum(column).alias(column) for column in ("credits_used", "total_messages", "overage_credits_used")))
-        .select("*", year_month())
-        .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.count_distinct("userid").alias("users"),
-            amount_sum("credits_used").alias("credits"),
-            F.sum("total_messages").alias("messages"),
-            policy.overage_cost("sum(overage_credits_used)").alias("overage_cost_usd"),
-        )
-        .select("rolled_up", *dimensions, "users", "credits", "messages", "overage_cost_usd")
+    dimensions = {"month": 4, "subscription_tier": 2, "client_type": 1}
+    sums = [F.sum(column).alias(column) for column in ("credits_used", "total_messages", "overage_credits_used")]
+    # ``cube`` would shuffle eight copies of its input to count users. Here each user's few monthly totals are brought
+    # together first, so they are copied and counted in place.
+    users = (
+        credits.withColumn("month", month_number(report_day(CREDITS)))
+        .groupBy("userid", *dimensions)
+        .agg(*sums)
+        .repartition("userid")
+        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(dimensions.values())))))
+        .withColumns({name: F.expr(f"if(rolled_up & {bit} = 0, {name}, NULL)") for name, bit in dimensions.items()})
+        .groupBy("userid", "rolled_up", *dimensions)
+        .agg(*sums)
+    )
+    return users.groupBy("rolled_up", year_month(), "subscription_tier", "client_type").agg(
+        F.count("userid").alias("users"),
+        amount_sum("credits_used").alias("credits"),
+        F.sum("total_messages").alias("messages"),
+        policy.overage_cost("sum(overage_credits_used)").alias("overage_cost_usd"),
     )
 
 
@@ -86,8 +90,8 @@ def top_spenders_with_rest(credits: DataFrame, mapping: DataFrame, places: int =
 def credits_per_code_line(activity: DataFrame, credits: DataFrame) -> DataFrame:
     """The credits that a line of AI code costs each account per month, over user-days in both reports."""
     user_day = ["account_id", "userid", "report_day"]
-    used = dated_user_rows(activity, ACTIVITY).select(*user_day, F.lit(True).alias("used"), ai_codelines().alias("lines"))
-    billed = dated_user_rows(credits, CREDITS).select(*user_day, F.lit(True).alias("billed"), "credits_used")
+    used = dated_user_rows(activity, ACTIVITY).selectExpr(*user_day, "true AS used", f"{AI_CODELINES_SQL} AS lines")
+    billed = dated_user_rows(credits, CREDITS).selectExpr(*user_day, "true AS billed", "credits_used")
     per_line = F.when(F.col("ai_codelines") > 0, ratio("credits", "ai_codelines"))
     return (
         stack([used, billed])

@@ -84,6 +84,5 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     built += [definition.name for definition in (*analysis_views(), *DATASETS)]
     counts = sizes(warehouse, built).replace({ACTIVITY.table: "activity_table", CREDITS.table: "credit_table"})
     kpis = warehouse.table(USAGE_DASHBOARD.name).where(F.col("shape") == Shape.KPI.value)
-    return counts.selectExpr("name AS item", f"CAST(row_count AS {AMOUNT_TOTAL}) AS value").union(
-        kpis.selectExpr("visual", f"CAST(value AS {AMOUNT_TOTAL})")
-    )
+    items = counts.selectExpr("name AS item", f"CAST(row_count AS {AMOUNT_TOTAL}) AS value")
+    return items.unionByName(kpis.selectExpr("visual AS item", "exact_value AS value"))

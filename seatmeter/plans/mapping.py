@@ -64,12 +64,9 @@ def sync_user_mapping(
     named = with_directory_names(reported_ids(*ids.values()), directory)
     named = materialize(named.select("userid", "username", "is_named"), "mapping")
     mapping = named.select("userid", "username").orderBy("userid")
-
-    def require_same_first_rows(written: DataFrame) -> None:
-        if written.orderBy("userid").take(CHECKED_ROWS) != mapping.take(CHECKED_ROWS):
-            raise JobFailed("The mapping files do not read back as they were written")
-
-    warehouse.replace(PUBLISHED_MAPPING, mapping, require_same_first_rows)
+    warehouse.replace(PUBLISHED_MAPPING, mapping)
+    if warehouse.table(MAPPING_TABLE).orderBy("userid").take(CHECKED_ROWS) != mapping.take(CHECKED_ROWS):
+        raise JobFailed("The mapping table does not read back as it was written")
     users, named_users = named.agg(F.count("*"), F.count_if("is_named")).first()
     log.info("Mapped %d users, of whom the directory names %d", users, named_users)
     return SyncOutcome(tuple(ids), skipped, users, named_users)

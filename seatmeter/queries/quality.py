@@ -93,7 +93,8 @@ MISSING_REPORT_DAYS_SQL = f"""
                              unnest(generate_series(min(report_day), family_end, INTERVAL 1 DAY))::DATE AS report_day,
                              family_end
                       FROM reported GROUP BY family, account_id, cloud_region, family_end),
-         missing AS (SELECT *, row_number() OVER (PARTITION BY family, account_id, cloud_region ORDER BY report_day) AS n
+         missing AS (SELECT *,
+                            row_number() OVER (PARTITION BY family, account_id, cloud_region ORDER BY report_day) AS n
                      FROM (FROM expected EXCEPT FROM reported))
     SELECT family, account_id, cloud_region, min(report_day) AS gap_start, max(report_day) AS gap_end,
            count(*)::INT AS gap_days, bool_or(report_day = family_end) AS ongoing

@@ -40,7 +40,8 @@ def mapping_of(*reports: str) -> str:
     """The mapping that a sync of these reports gives, with each id's ``user_id`` and whether it ``is_named``."""
     ids = " UNION ALL ".join(f"SELECT userid FROM {report}" for report in reports)
     return f"""(
-        SELECT userid, user_id, coalesce({DIRECTORY_NAME}, user_id) AS username, {DIRECTORY_NAME} IS NOT NULL AS is_named
+        SELECT userid, user_id, coalesce({DIRECTORY_NAME}, user_id) AS username,
+               {DIRECTORY_NAME} IS NOT NULL AS is_named
         FROM (SELECT DISTINCT userid, {CLEAN_ID} AS user_id FROM ({ids})) LEFT JOIN user_directory USING (user_id)
         WHERE user_id != ''
     )"""

@@ -17,17 +17,21 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SESSION_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+PLAN_SETTINGS = {
     # One automation id can hold a large share of a report, so splitting it is worth a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM does not compile longer methods, and the activity report is wide enough to generate some.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+SESSION_SETTINGS = {
+    **PLAN_SETTINGS,
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ELASTIC_CLUSTER_SLOTS = 200
 _BORROWED: Counter[tuple[SparkSession, str]] = Counter()
 _BORROWED_LOCK = Lock()
 
@@ -38,6 +42,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("seatmeter").config(map=config).getOrCreate()
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks to plan for: the cluster's cores, with room to spare if it can still grow."""
+    cores = spark.sparkContext.defaultParallelism
+    can_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true"
+    return max(cores, _ELASTIC_CLUSTER_SLOTS) if can_grow else cores
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of ``settings`` that the session's owner has not chosen.

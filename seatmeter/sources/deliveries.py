@@ -113,7 +113,8 @@ class Deliveries:
             .when(is_blank_id(), "blank_userid")
             .when(F.col("line_fault.has_bad_number"), "bad_number")
         )
-        return typed.withColumn("line_fault", fault).withColumn("line_text", F.expr("nvl2(line_fault, line_text, NULL)"))
+        text_if_faulty = F.when(F.isnotnull("line_fault"), F.col("line_text"))
+        return typed.withColumn("line_fault", fault).withColumn("line_text", text_if_faulty)
 
     def _split_lines(self, *per_file_sql: str) -> DataFrame:
         """The non-empty lines after the headers. Whatever is the same for a whole file is worked out only once."""
@@ -168,7 +169,8 @@ class _TypedColumns:
     def has_unreadable_number(self) -> str:
         """Whether a numeric field is filled but gave none of the :meth:`values`."""
         return " OR ".join(
-            f"size(filter(`{sql_type} positions`, at -> get(fields, at) != '')) > size(array_compact(`{sql_type} values`))"
+            f"size(filter(`{sql_type} positions`, at -> get(fields, at) != ''))"
+            f" > size(array_compact(`{sql_type} values`))"
             for sql_type in self._names
             if sql_type != TEXT
         )

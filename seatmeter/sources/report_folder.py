@@ -1,6 +1,7 @@
 """The folder into which the service delivers its CSV files: reading it, watching it and listing it.
 
-A file's ``delivered_at`` is its modification time.
+A file's ``delivered_at`` is its modification time. Spark keeps the names of a scan's files in one process, so a
+folder with tens of millions of files is best read in parts, by the first digits of the account.
 """
 
 import re
@@ -9,6 +10,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,13 +18,14 @@ from seatmeter.errors import JobFailed
 from seatmeter.functions.csv_fields import header_sql
 from seatmeter.functions.paths import report_path
 from seatmeter.schema import Family
-from seatmeter.session import default_settings, shipped, small_table
+from seatmeter.session import default_settings, shipped, small_table, task_slots
 from seatmeter.sources.deliveries import Deliveries
 from seatmeter.storage.folders import Folder, task_file_system
 from seatmeter.storage.scratch import materialize
 
 # A file up to this size is read in one piece. A larger one is spread over several tasks.
 WHOLE_FILE_BYTES = 32 * 2**20
+FILES_PER_BATCH = 100_000
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _NESTED_CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
@@ -30,33 +33,36 @@ _ANY_AGE = "36500d"
 
 
 def read_deliveries(
-    spark: SparkSession, report_folder: str, family: Family, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> Deliveries:
-    """All files of a family, from every account and log root."""
-    folder = _existing(spark, report_folder)
-    locations = [f"{folder.location}/{path}" for path in folder.matching(_family_pattern(family))]
-    with default_settings(spark, listing_settings(spark)):
-        scan = spark.read.load(locations, "binaryFile", _FILE_SCHEMA, **_NESTED_CSV_FILES)
-    return as_deliveries(family, _found_files(scan, whole_file_bytes))
-
-
-def watch_files(
     spark: SparkSession,
     report_folder: str,
     family: Family,
-    files_per_batch: int = 100_000,
+    account_prefix: str = "",
     whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
+) -> Deliveries:
+    """A family's files from every log root of the accounts that start with ``account_prefix``."""
+    pattern = _family_pattern(spark, report_folder, family, account_prefix)
+    reader = spark.read.format("binaryFile").schema(_FILE_SCHEMA).options(**_NESTED_CSV_FILES)
+    try:
+        with default_settings(spark, listing_settings(spark)):
+            scan = reader.load(pattern)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        scan = reader.load([])
+    return as_deliveries(family, _found_files(scan, whole_file_bytes))
+
+
+def watch_files(spark: SparkSession, report_folder: str, family: Family, account_prefix: str = "") -> DataFrame:
     """A stream of a family's files as they land, however old they are. Its batches suit :func:`as_deliveries`."""
     scan = spark.readStream.load(
-        f"{_existing(spark, report_folder).location}/{_family_pattern(family)}",
+        _family_pattern(spark, report_folder, family, account_prefix),
         "binaryFile",
         _FILE_SCHEMA,
-        maxFilesPerTrigger=files_per_batch,
+        maxFilesPerTrigger=FILES_PER_BATCH,
         maxFileAge=_ANY_AGE,
         **_NESTED_CSV_FILES,
     )
-    return _found_files(scan, whole_file_bytes)
+    return _found_files(scan, WHOLE_FILE_BYTES)
 
 
 def as_deliveries(family: Family, found_files: DataFrame) -> Deliveries:
@@ -84,7 +90,7 @@ def list_files(spark: SparkSession, report_folder: str) -> DataFrame:
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:
     """Settings under which Spark lists folders with one task per core, rather than one per folder."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark))}
 
 
 def _existing(spark: SparkSession, report_folder: str) -> Folder:
@@ -94,8 +100,12 @@ def _existing(spark: SparkSession, report_folder: str) -> Folder:
     return folder
 
 
-def _family_pattern(family: Family) -> str:
-    return f"*/*/{family.name}"
+def _family_pattern(spark: SparkSession, report_folder: str, family: Family, account_prefix: str) -> str:
+    return f"{_without_wildcards(_existing(spark, report_folder).location)}/{account_prefix}*/*/{family.name}"
+
+
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def _found_files(scan: DataFrame, whole_file_bytes: int) -> DataFrame:
@@ -113,11 +123,10 @@ def _found_files(scan: DataFrame, whole_file_bytes: int) -> DataFrame:
 
 def _line_chunks(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Large files, read block by block, with every line as a chunk that knows its header and its number."""
-    exact_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
     location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     # The serial numbers rise by one within a block. Storing the lines pins them down for both uses below.
     lines = materialize(
-        spark.read.text(exact_paths, lineSep="\n", recursiveFileLookup=True).select(
+        spark.read.text(list(map(_without_wildcards, paths)), lineSep="\n", recursiveFileLookup=True).select(
             report_path(location).alias("file_path"),
             F.col("_metadata.file_modification_time").alias("delivered_at"),
             F.col("_metadata.file_block_start").alias("block"),

@@ -51,6 +51,8 @@ class Database:
         """Offer existing Parquet data as an external table, without copying it."""
         root = Folder(self.spark, location).location
         self.define(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION {literal(root)}")
+        if self.describe(name).get("partition_columns"):
+            self.define(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
 
     def define(self, *statements: str) -> None:
         """Run statements that together make one change to the database's definitions."""

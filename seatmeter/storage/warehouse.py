@@ -17,6 +17,7 @@ from pyspark.sql.types import StructField, StructType
 from seatmeter.errors import JobFailed
 from seatmeter.functions.quoting import identifier, literal
 from seatmeter.schema import LOAD_ID
+from seatmeter.session import PLAN_SETTINGS, default_settings
 from seatmeter.storage.database import Database
 from seatmeter.storage.folders import Folder, unique_name
 from seatmeter.storage.scratch import output_folder
@@ -143,7 +144,8 @@ class Warehouse(Database):
             rows = rows.hint("rebalance", *table.partition_by)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*table.partition_by, *table.sort_by)
-        rows.write.partitionBy(*table.partition_by).save(folder, table.file_format, **table.options)
+        with default_settings(rows.sparkSession, PLAN_SETTINGS):
+            rows.write.partitionBy(*table.partition_by).save(folder, table.file_format, **table.options)
         return folder
 
     def _partitions_in(self, table: Table, folder: str) -> list[str]:

@@ -14,23 +14,26 @@ from seatmeter.streaming.jobs import start_job
 
 
 def load_arriving_files(
-    warehouse: Warehouse, report_folder: str, family: Family, every: str | None = None
+    warehouse: Warehouse, report_folder: str, family: Family, every: str | None = None, account_prefix: str = ""
 ) -> StreamingQuery:
     """Append the records of each new file to its family's report table, whatever its header and its day.
 
     The checkpoint spares later runs from opening old files. The table itself guards against loading one twice.
+    Jobs with account prefixes that do not overlap can share the work.
     """
-    files = watch_files(warehouse.spark, report_folder, family)
+    files = watch_files(warehouse.spark, report_folder, family, account_prefix)
     ensure_report_table(warehouse, family)
 
     def store(batch: DataFrame, _: int) -> None:
         with cached(batch):
             add_files(warehouse, as_deliveries(family, batch))
 
-    return start_job(warehouse, family.table, files, store, every, "append")
+    return start_job(warehouse, family.table + account_prefix, files, store, every, "append")
 
 
-def pick_up_new_files(warehouse: Warehouse, report_folder: str, every: str | None = None) -> None:
+def pick_up_new_files(
+    warehouse: Warehouse, report_folder: str, every: str | None = None, account_prefix: str = ""
+) -> None:
     """Load what has been delivered for both families since the last time. With ``every``, go on doing so.
 
     If either family fails, the other is stopped too.
@@ -38,7 +41,7 @@ def pick_up_new_files(warehouse: Warehouse, report_folder: str, every: str | Non
     with default_settings(warehouse.spark, listing_settings(warehouse.spark)), ExitStack() as running:
         jobs = []
         for family in FAMILIES:
-            jobs.append(load_arriving_files(warehouse, report_folder, family, every))
+            jobs.append(load_arriving_files(warehouse, report_folder, family, every, account_prefix))
             running.callback(jobs[-1].stop)
         while jobs:
             jobs = [job for job in jobs if not job.awaitTermination(timeout=1)]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seatmeter.schema import LOAD_ID
-from seatmeter.session import default_settings
+from seatmeter.session import default_settings, task_slots
 from seatmeter.storage.warehouse import Table, Warehouse
 
 # State grows with the users and, since no row is too late, with the days. RocksDB keeps it off the heap.
@@ -44,7 +44,8 @@ def start_job(
         .foreachBatch(store)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with default_settings(warehouse.spark, _STATE_SETTINGS):
+    state_partitions = {"spark.sql.shuffle.partitions": str(task_slots(warehouse.spark))}
+    with default_settings(warehouse.spark, _STATE_SETTINGS | state_partitions):
         return writer.start()
 
 

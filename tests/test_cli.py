@@ -49,7 +49,7 @@ def test_a_failed_deployment_stops_and_another_process_can_finish_it(warehouse,
         timeout=600,
     )
     assert run.returncode == 0, run.stderr
-    cells = warehouse.spark.read.option("recursiveFileLookup", True).parquet(f"{warehouse.folder}/usage_dashboard_versions")
+    cells = warehouse.spark.read.parquet(f"{warehouse.folder}/usage_dashboard_versions/*")
     assert rows_of(cells.where("visual = 'top_credits'").select("group1", "value")) == [("First", 1.5)]
 
 
@@ -65,7 +65,8 @@ def test_nightly_runs_add_each_file_once_even_after_a_stop(warehouse, inputs, tm
         assert main(arguments(warehouse, "nightly", *inputs)) == 1
 
     assert run("nightly", *inputs)["users"] == 2
-    assert rows_of(warehouse.table("credit_dataset").select("username", "credits_used")) == [("First", 1.5), ("Second", 2)]
+    named = warehouse.table("credit_dataset").select("username", "credits_used")
+    assert rows_of(named) == [("First", 1.5), ("Second", 2)]
     assert run("validate") == {ACTIVITY.table: 1, CREDITS.table: 2}
     assert run("publish") == {"version": 2}
     assert run("recent-credits", "--results", f"{tmp_path}/results", "--as-of", "2026-05-07") == {"rows": 2}

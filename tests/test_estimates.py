@@ -64,7 +64,8 @@ class TestSketches:
 
     def test_heavy_users(self, spark, snapshot_folder):
         statement = "SELECT userid, count(*) FROM activity_report WHERE userid IS NOT NULL GROUP BY ALL"
-        assert_heavy_users(estimates.approx_heavy_users(spark, snapshot_folder), dict(exact(statement, snapshot_folder)))
+        counts = dict(exact(statement, snapshot_folder))
+        assert_heavy_users(estimates.approx_heavy_users(spark, snapshot_folder), counts)
 
 
 def assert_heavy_users(result, counts):
@@ -76,20 +77,23 @@ def assert_heavy_users(result, counts):
 
 
 def test_heavy_users_are_found_among_far_more_ids_than_the_sketch_has_counters(spark):
-    userid = "CASE WHEN id % 3 = 1 THEN 'busy' WHEN id % 999 = 0 THEN 'just' WHEN id % 2100 = 2 THEN 'not' ELSE string(id) END"
+    userid = """CASE WHEN id % 3 = 1 THEN 'busy' WHEN id % 999 = 0 THEN 'just enough'
+                     WHEN id % 2100 = 2 THEN 'too rare' ELSE string(id) END"""
     activity = spark.range(300_000, numPartitions=7).selectExpr(f"{userid} AS userid")
     assert_heavy_users(sketches.approx_heavy_users(activity), dict(activity.groupBy("userid").count().collect()))
 
 
 def test_sketches_can_be_added_to_with_overlapping_rows(spark, warehouse):
     for users in (["", "u1"], ["u1", "u2"]):
-        stored = store_user_sketches(warehouse, activity_rows(spark, *({"date": "04-01-2026", "userid": u} for u in users)))
+        activity = activity_rows(spark, *({"date": "04-01-2026", "userid": userid} for userid in users))
+        stored = store_user_sketches(warehouse, activity)
     assert {row.approx_users for row in sketches.approx_active_users(stored).collect()} == {3}
 
 
 def test_clipping_matches_a_plain_loop(spark, snapshot_folder):
     expected = {}
-    statement = "SELECT subscription_tier, list(credits_used::DOUBLE) FROM credit_report WHERE credits_used > 0 GROUP BY 1"
+    statement = """SELECT subscription_tier, list(credits_used::DOUBLE)
+                   FROM credit_report WHERE credits_used > 0 GROUP BY ALL"""
     for tier, values in exact(statement, snapshot_folder):
         kept, removals = np.array(values), 0
         while (far := np.abs(np.log(kept) - np.log(kept).mean()) > 3 * np.log(kept).std()).any():
@@ -164,7 +168,7 @@ def test_unit_costs_are_null_unless_they_are_unique(spark):
     flaws = {
         1: lambda row: row,
         2: lambda row: row | {"testgeneration_eventcount": 7},
-        3: lambda row: row | {"dev_generationeventcount": 3 * row["chat_messagessent"] + row["inline_suggestionscount"]},
+        3: lambda row: row | {"dev_generationeventcount": row["chat_messagessent"] + row["inline_suggestionscount"]},
         4: lambda row: row,
     }
     activity, credits = [], []
@@ -229,7 +233,8 @@ def test_a_saved_churn_model_gives_the_same_risks_with_or_without_the_future(spa
 
 def test_nobody_is_recommended_what_they_already_use(spark, snapshot_folder):
     statement = " UNION ".join(
-        f"SELECT {CLEAN_ID}, '{feature}' FROM activity_report WHERE {uses} > 0" for feature, uses in FEATURE_USES.items()
+        f"SELECT {CLEAN_ID}, '{feature}' FROM activity_report WHERE {uses} > 0"
+        for feature, uses in FEATURE_USES.items()
     )
     found = estimates.feature_recommendations(spark, snapshot_folder).toPandas().sort_values("place")
     assert len(found) and found.score.between(0, 1).all()

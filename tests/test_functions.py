@@ -118,7 +118,8 @@ def test_usage_status_at_its_boundaries(evaluate):
     expected = {
         tuple(amount and Decimal(amount) for amount in pair): status for status in cases for pair in cases[status]
     }
-    assert evaluate(STANDARD_POLICY.usage_status(), f"credits_used {AMOUNT}, overage_cap {AMOUNT}", expected) == expected
+    columns = f"credits_used {AMOUNT}, overage_cap {AMOUNT}"
+    assert evaluate(STANDARD_POLICY.usage_status(), columns, expected) == expected
 
 
 def test_any_text_can_be_a_name_or_a_value_in_sql(spark):

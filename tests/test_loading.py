@@ -54,8 +54,8 @@ def test_quarantine_gives_the_first_reason_and_passes_on_the_rest(warehouse, fil
 
     assert loading.load_with_quarantine(warehouse, deliveries) == {CREDITS: LoadOutcome(1, 5)}
 
-    faults = warehouse.table(loading.QUARANTINE.name).select("line_number", "reason")
-    assert dict(rows_of(faults)) == {2: "open_quote", 4: "field_count", 5: "bad_date", 6: "blank_userid", 7: "bad_number"}
+    faults = dict(rows_of(warehouse.table(loading.QUARANTINE.name).select("line_number", "reason")))
+    assert faults == {2: "open_quote", 4: "field_count", 5: "bad_date", 6: "blank_userid", 7: "bad_number"}
     assert rows_of(warehouse.table(CREDITS.table).select("userid", "credits_used")) == [("u2", Decimal("1.01"))]
 
 
@@ -65,7 +65,7 @@ def test_quarantine_fails_if_a_line_is_in_neither_output(warehouse, files, monke
         loading.load_with_quarantine(warehouse, files(CREDITS, IDE_1="date,userid\n2026-04-30,u1"))
 
 
-def test_an_upsert_keeps_the_newest_version_whole_and_can_be_finished_after_a_stop(spark, warehouse, files, monkeypatch):
+def test_an_upsert_keeps_the_newest_version_and_can_be_finished_after_a_stop(spark, warehouse, files, monkeypatch):
     days = ("2026-04-29", "2026-04-30", "unknown")
     stored = ({"date": day, "userid": "u1", "total_messages": 1, "subscription_tier": "PRO"} for day in days)
     redelivery.start_current_credits(warehouse, credit_rows(spark, *stored))
@@ -118,8 +118,8 @@ def test_registering_folders_twice_lists_each_once(warehouse, tmp_path):
     deliver(tmp_path, file_path(CREDITS, "CLI_1"), "")
     deliver(tmp_path, "reports/notes.txt", "not a report")
     for _ in range(2):
-        partitions = crawling.register_folders(warehouse, str(tmp_path / "reports"))
-        assert rows_of(partitions) == [("001", "current_logs", "credits", "north-1", "2026", "04", "30", "00", 2, 10, 1)]
+        partitions = rows_of(crawling.register_folders(warehouse, str(tmp_path / "reports")))
+        assert partitions == [("001", "current_logs", "credits", "north-1", "2026", "04", "30", "00", 2, 10, 1)]
 
 
 def test_a_partition_whose_files_are_gone_is_logged_and_kept(spark, warehouse, files):

@@ -18,7 +18,8 @@ from tests.samples import AWKWARD_NAMES, credit_rows, table
 
 
 def store_ids(warehouse, family, *ids):
-    warehouse.replace(Table(family.table), table(warehouse.spark, family.table, *({"userid": userid} for userid in ids)))
+    rows = table(warehouse.spark, family.table, *({"userid": userid} for userid in ids))
+    warehouse.replace(Table(family.table), rows)
 
 
 def local_files(warehouse, name):

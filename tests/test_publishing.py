@@ -85,9 +85,11 @@ def test_a_rerun_replaces_its_months_statements_and_no_others(spark, warehouse):
     def charge(day, profile, credits):
         return {"date": day, "profileid": profile, "credits_used": Decimal(credits)}
 
-    publishing.write_statements(warehouse, credit_rows(spark, charge("2026-03-01", "a", 1), charge("2026-04-01", "a", 2)))
+    both_months = credit_rows(spark, charge("2026-03-01", "a", 1), charge("2026-04-01", "a", 2))
+    publishing.write_statements(warehouse, both_months)
     statements = publishing.write_statements(warehouse, credit_rows(spark, charge("2026-04-01", "b", 3)))
-    assert rows_of(statements.select("year_month", "profileid", "credits")) == [("2026-03", "a", 1), ("2026-04", "b", 3)]
+    billed = statements.select("year_month", "profileid", "credits")
+    assert rows_of(billed) == [("2026-03", "a", 1), ("2026-04", "b", 3)]
     assert warehouse.partitions(publishing.STATEMENTS.name) == ["year_month=2026-03", "year_month=2026-04"]
 
 

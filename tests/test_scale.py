@@ -122,5 +122,6 @@ def test_standings_are_exact_across_signs_magnitudes_and_ties(spark):
     values = [*range(-3, 4), *range(10**6, 10**6 + 3000, 7), *[0] * 500, 2**63 - 1, 2**63 - 2, -(2**63)]
     found = standings(small_table(spark, [(value,) for value in [*values, None]], "value bigint"), "value")
     assert rows_of(found) == [
-        (value, values.count(value), sum(other > value for other in values), len(values)) for value in sorted(set(values))
+        (value, values.count(value), sum(other > value for other in values), len(values))
+        for value in sorted(set(values))
     ]

@@ -67,7 +67,9 @@ def feed_in_disorder(spark, tmp_path, crash_after_next_write):
     ],
     ids=["summary", "leaders", "balances", "distinct"],
 )
-def test_a_table_ends_up_as_if_computed_at_once(warehouse, odd_snapshot, feed_in_disorder, job, family, table_name, statement):
+def test_a_table_ends_up_as_if_computed_at_once(
+    warehouse, odd_snapshot, feed_in_disorder, job, family, table_name, statement
+):
     feed_in_disorder(partial(job, warehouse), Snapshot(warehouse.spark, odd_snapshot).report(family))
     columns = run_sql(statement, odd_snapshot).column_names
     assert_matches_sql(warehouse.table(table_name).select(*columns), statement, odd_snapshot)
@@ -82,7 +84,8 @@ def test_no_alert_is_lost_or_raised_twice(spark, warehouse, odd_snapshot, feed_i
 def test_the_live_mapping_keeps_each_id_once(spark, warehouse, odd_snapshot, feed_in_disorder):
     snapshot = Snapshot(spark, odd_snapshot)
     names.start_live_mapping(warehouse, snapshot.mapping)
-    feed_in_disorder(partial(names.keep_mapping_current, warehouse, snapshot.directory), *map(snapshot.report, FAMILIES))
+    start = partial(names.keep_mapping_current, warehouse, snapshot.directory)
+    feed_in_disorder(start, *map(snapshot.report, FAMILIES))
     result = merge_outcomes(snapshot.mapping, warehouse.table(MAPPING_TABLE))
     assert_matches_sql(result, streams.LIVE_MAPPING_SQL, odd_snapshot)
 
@@ -102,7 +105,8 @@ def test_matching_reaches_across_batches_and_forgets_old_rows(spark, warehouse):
         seat = {"userid": "u1", "profileid": "p1", "client_type": "IDE"}
         return {"date": day, "delivered_at": DELIVERY + timedelta(hours=hours), **seat, **values}
 
-    activity = activity_rows(spark, *(row("04-30-2026", hours, chat_messagessent=hours) for hours in (0, 500, 900, 1300)))
+    activity_hours = (0, 500, 900, 1300)
+    activity = activity_rows(spark, *(row("04-30-2026", hours, chat_messagessent=hours) for hours in activity_hours))
     credit_hours = (-72.001, -72, 72, 72.001, 700, 1100, 1500)
     credits = credit_rows(spark, *(row("2026-04-30", hours, subscription_tier=str(hours)) for hours in credit_hours))
     runs = []
