@@ -15,15 +15,27 @@ from pyspark.sql import DataFrame, SparkSession
 from seatmeter import queries
 from seatmeter.errors import SPARK_ERRORS, JobFailed, reason
 from seatmeter.operators.views import analysis_views, recent_credits
-from seatmeter.plans import catalog, compaction, crawling, deployment, mapping, publishing
+from seatmeter.plans import catalog, compaction, crawling, deployment, loading, mapping, publishing, redelivery
 from seatmeter.schema import ACTIVITY, CREDITS, FAMILIES
 from seatmeter.session import build_session
-from seatmeter.sources.report_folder import read_deliveries
+from seatmeter.sources.deliveries import Deliveries
+from seatmeter.sources.report_folder import read_deliveries, watch_records
 from seatmeter.storage.warehouse import Warehouse
+from seatmeter.streaming import feeds, names, summaries
 from seatmeter.streaming.files import pick_up_new_files
 
 log = logging.getLogger("seatmeter")
 
+# Each streaming job by its table, with the families whose records it takes.
+_STREAMING_JOBS = {
+    summaries.LIVE_DAILY_SUMMARY.name: (summaries.keep_daily_summary, ACTIVITY),
+    summaries.WEEKLY_LEADERS.name: (summaries.keep_weekly_leaders, ACTIVITY),
+    summaries.MONTHLY_BALANCES.name: (summaries.keep_monthly_balances, CREDITS),
+    feeds.DISTINCT_CREDITS: (feeds.pass_on_distinct_credits, CREDITS),
+    feeds.USAGE_ALERTS: (feeds.raise_usage_alerts, CREDITS),
+    feeds.MATCHED_REPORTS: (feeds.match_reports, ACTIVITY, CREDITS),
+}
+
 
 def _deploy(warehouse: Warehouse, reports: str, directory: str, from_step: deployment.Step, strict_dates: bool) -> None:
     """Build tables, views, mapping, datasets and dashboard from the delivered files."""
@@ -41,9 +53,38 @@ def _load(warehouse: Warehouse, reports: str, every: str | None, account_prefix:
     pick_up_new_files(warehouse, reports, every, account_prefix)
 
 
+def _reload(warehouse: Warehouse, reports: str, quarantine: bool) -> dict:
+    """Build both report tables anew from the delivered files."""
+    deliveries = _both_families(warehouse.spark, reports)
+    if quarantine:
+        outcomes = loading.load_with_quarantine(warehouse, *deliveries)
+    else:
+        outcomes = {files.family: loading.load_files(warehouse, files) for files in deliveries}
+    return {family.name: asdict(outcome) for family, outcome in outcomes.items()}
+
+
+def _merge(warehouse: Warehouse, reports: str) -> None:
+    """Merge the delivered files into the tables that keep only the latest figures."""
+    redelivery.merge_redeliveries(warehouse, *_both_families(warehouse.spark, reports))
+
+
+def _follow(warehouse: Warehouse, reports: str, job: str, every: str | None) -> None:
+    """Keep a summary or a feed current as files land."""
+    start, *families = _STREAMING_JOBS[job]
+    streams = [watch_records(warehouse.spark, reports, family) for family in families]
+    start(warehouse, *streams, every=every).awaitTermination()
+
+
+def _follow_names(warehouse: Warehouse, reports: str, directory: str, every: str | None) -> None:
+    """Keep the name mapping current as files land."""
+    people = warehouse.spark.read.parquet(directory)
+    streams = [watch_records(warehouse.spark, reports, family) for family in FAMILIES]
+    names.keep_mapping_current(warehouse, people, *streams, every=every).awaitTermination()
+
+
 def _crawl(warehouse: Warehouse, reports: str) -> None:
     """Store the delivered files' combined schemas and their partitions."""
-    crawling.discover_schemas(warehouse, *(read_deliveries(warehouse.spark, reports, family) for family in FAMILIES))
+    crawling.discover_schemas(warehouse, *_both_families(warehouse.spark, reports))
     crawling.register_folders(warehouse, reports)
 
 
@@ -104,6 +145,10 @@ COMMANDS: dict[str, Callable[..., dict | None]] = {
     "deploy": _deploy,
     "nightly": _nightly,
     "load": _load,
+    "reload": _reload,
+    "merge": _merge,
+    "follow": _follow,
+    "follow-names": _follow_names,
     "crawl": _crawl,
     "validate": _validate,
     "views": _views,
@@ -148,6 +193,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _both_families(spark: SparkSession, reports: str) -> list[Deliveries]:
+    return [read_deliveries(spark, reports, family) for family in FAMILIES]
+
+
 def _parser() -> argparse.ArgumentParser:
     steps = deployment.Step
     options = {
@@ -159,6 +208,8 @@ def _parser() -> argparse.ArgumentParser:
         "strict_dates": {"action": "store_true", "help": "make the views fail on a malformed date"},
         "every": {"help": "keep looking for files at this interval, such as '10 minutes'"},
         "account_prefix": {"default": "", "help": "load only the accounts that start with these digits"},
+        "quarantine": {"action": "store_true", "help": "set lines with bad dates, ids or numbers aside"},
+        "job": {"required": True, "choices": list(_STREAMING_JOBS), "help": "the table to keep current"},
         "version": {"type": int, "required": True, "help": "the version's number"},
         "results": {"required": True, "help": "the folder under which results are saved"},
         "as_of": {"type": date.fromisoformat, "help": "the day to count back from (default: today)"},

@@ -12,8 +12,8 @@ from seatmeter.functions.numbers import sum_or_zero
 from seatmeter.functions.paths import file_client
 from seatmeter.functions.quoting import identifier
 from seatmeter.operators.rows import stack
-from seatmeter.schema import ACTIVITY, CREDITS, REPORT_KEY
-from seatmeter.sources.deliveries import FILE_COLUMNS, Deliveries
+from seatmeter.schema import ACTIVITY, CREDITS, REPORT_KEY, Family
+from seatmeter.sources.deliveries import DELIVERY_COLUMNS, FILE_COLUMNS, Deliveries
 from seatmeter.storage.scratch import materialize
 from seatmeter.storage.warehouse import Table, Warehouse
 
@@ -27,6 +27,20 @@ ONE_REPORT = ("account_id", "cloud_region", "report_day", "client")
 _CREDIT_PRECEDENCE = ("delivered_at", "credits_used", "overage_credits_used", "total_messages")
 
 
+def merge_redeliveries(warehouse: Warehouse, activity_files: Deliveries, credit_files: Deliveries) -> None:
+    """Merge files into both current tables. One that does not exist yet starts from the imported history."""
+
+    def history(family: Family) -> DataFrame:
+        return warehouse.table(family.table).where("file_path IS NULL").select(*family.columns, *DELIVERY_COLUMNS)
+
+    if not warehouse.has(CURRENT_ACTIVITY.name):
+        start_current_activity(warehouse, history(ACTIVITY))
+    if not warehouse.has(CURRENT_CREDITS.name):
+        start_current_credits(warehouse, history(CREDITS))
+    replace_redelivered_activity(warehouse, activity_files)
+    upsert_credits(warehouse, credit_files)
+
+
 def start_current_credits(warehouse: Warehouse, credits: DataFrame) -> None:
     """Store the latest version of each of the report's rows as ``current_credits``."""
     versions = credits.withColumns({"report_day": report_day(CREDITS), "outcome": F.lit("kept")})

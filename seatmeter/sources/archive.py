@@ -22,8 +22,9 @@ _REPORT_PATH = rf"^{PATH_PREFIX}(?:[^./][^/]*/){{{len(FOLDER_LEVELS)}}}[^./][^/]
 def restore_files(archive: DataFrame, report_folder: str) -> int:
     """Have the executors write each archived file to its place in ``report_folder``, and count the files.
 
-    A file appears under its name only when it is complete, so the folder may be watched meanwhile and tasks
-    may be repeated. Where the file system allows it, a file's modification time is its ``delivered_at``.
+    A file appears under its name only when it is complete, and one that is already there is left alone. So the
+    folder may be watched meanwhile, and tasks may be repeated. Where the file system allows it, a file's
+    modification time is its ``delivered_at``.
     """
     folder = Folder(archive.sparkSession, report_folder)
     folder.create()
@@ -45,12 +46,15 @@ def _write_files(location: str, batches: Iterable[pa.RecordBatch]) -> Iterator[p
     system, root = task_file_system(location)
     for batch in batches:
         for path, micros, content in zip(*batch.columns, strict=True):
-            parent, _, name = f"{root}/{path.as_py()}".rpartition("/")
+            target = f"{root}/{path.as_py()}"
+            if system.get_file_info(target).is_file:
+                continue
+            parent = target.rpartition("/")[0]
             draft = f"{parent}/.{uuid4().hex}"
             system.create_dir(parent)
             with system.open_output_stream(draft) as stream:
                 stream.write(content.as_buffer())
             if isinstance(system, fs.LocalFileSystem):
                 os.utime(draft, ns=(micros.as_py() * 1000,) * 2)
-            system.move(draft, f"{parent}/{name}")
+            system.move(draft, target)
         yield pa.record_batch({"files": [batch.num_rows]})

@@ -54,15 +54,13 @@ def read_deliveries(
 
 def watch_files(spark: SparkSession, report_folder: str, family: Family, account_prefix: str = "") -> DataFrame:
     """A stream of a family's files as they land, however old they are. Its batches suit :func:`as_deliveries`."""
-    scan = spark.readStream.load(
-        _family_pattern(spark, report_folder, family, account_prefix),
-        "binaryFile",
-        _FILE_SCHEMA,
-        maxFilesPerTrigger=FILES_PER_BATCH,
-        maxFileAge=_ANY_AGE,
-        **_NESTED_CSV_FILES,
-    )
-    return _found_files(scan, WHOLE_FILE_BYTES)
+    return _found_files(_watch(spark, _family_pattern(spark, report_folder, family, account_prefix)), WHOLE_FILE_BYTES)
+
+
+def watch_records(spark: SparkSession, report_folder: str, family: Family) -> DataFrame:
+    """A stream of a family's typed records in order of delivery. Each file is read in one piece."""
+    files = _with_text(_watch(spark, _family_pattern(spark, report_folder, family, "")))
+    return Deliveries.of_texts(family, files).records()
 
 
 def as_deliveries(family: Family, found_files: DataFrame) -> Deliveries:
@@ -108,15 +106,23 @@ def _without_wildcards(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _found_files(scan: DataFrame, whole_file_bytes: int) -> DataFrame:
-    """Small files with their text and large ones without. Both filters are decided from the listing."""
-    size = F.col("_metadata.file_size")
-    small = scan.where(size <= whole_file_bytes).select(
-        F.lit(False).alias("is_large"),
+def _watch(spark: SparkSession, pattern: str) -> DataFrame:
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**_NESTED_CSV_FILES)
+    return reader.load(pattern, maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge=_ANY_AGE)
+
+
+def _with_text(scan: DataFrame) -> DataFrame:
+    return scan.select(
         report_path("path").alias("file_path"),
         F.col("modificationTime").alias("delivered_at"),
         F.col("content").cast("string").alias("csv_text"),
     )
+
+
+def _found_files(scan: DataFrame, whole_file_bytes: int) -> DataFrame:
+    """Small files with their text and large ones without. Both filters are decided from the listing."""
+    size = F.col("_metadata.file_size")
+    small = _with_text(scan.where(size <= whole_file_bytes)).withColumn("is_large", F.lit(False))
     large = scan.where(size > whole_file_bytes).select(F.lit(True).alias("is_large"), "path")
     return small.unionByName(large, allowMissingColumns=True)
 

@@ -16,18 +16,17 @@ LIVE_MAPPING = Table(MAPPING_TABLE, partition_by=("id_bucket",))
 ID_BUCKETS = 16
 
 
-def start_live_mapping(warehouse: Warehouse, mapping: DataFrame) -> None:
-    """Store a mapping as ``user_mapping`` in the layout that :func:`keep_mapping_current` merges into."""
-    warehouse.replace(LIVE_MAPPING, _in_buckets(mapping), require_unique_ids)
-
-
 def keep_mapping_current(
     warehouse: Warehouse, directory: DataFrame, *reports: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Insert or refresh the name of every id that arrives in the ``reports``. No id is ever removed.
 
-    A batch brings each id once, and that row takes the place of the stored one, so ids stay unique.
+    The job starts from the warehouse's ``user_mapping``, which has to hold each id once. A batch brings each id
+    once too, and that row takes the place of the stored one, so ids stay unique.
     """
+    stored = warehouse.table(MAPPING_TABLE)
+    if "id_bucket" not in stored.columns:
+        warehouse.replace(LIVE_MAPPING, _in_buckets(stored), require_unique_ids)
 
     def store(batch: DataFrame, _: int) -> None:
         arrived = _in_buckets(fresh_mapping(reported_ids(batch), directory))

@@ -26,6 +26,17 @@ def inputs(tmp_path) -> list[str]:
     return ["--reports", f"{tmp_path}/reports", "--directory", f"{tmp_path}/{DIRECTORY_TABLE}.parquet"]
 
 
+@pytest.fixture
+def run(warehouse, capsys):
+    """Runs a command that has to succeed, and returns what it printed."""
+
+    def run(command, *options):
+        assert main(arguments(warehouse, command, *options)) == 0
+        return json.loads(capsys.readouterr().out)
+
+    return run
+
+
 def arguments(warehouse: Warehouse, command: str, *options: str) -> list[str]:
     return [command, "--database", warehouse.name, "--warehouse", warehouse.folder, *options]
 
@@ -41,23 +52,19 @@ def test_a_failed_deployment_stops_and_another_process_can_finish_it(warehouse,
     assert warehouse.has("tier_summary") and not warehouse.has("credit_dataset")
 
     restart = arguments(warehouse, "deploy", *inputs, "--reports", "/not/needed/again", "--from-step", "mapping")
-    run = subprocess.run(
+    process = subprocess.run(
         [sys.executable, "-m", "seatmeter", *restart],
         cwd=Path(seatmeter.__file__).parents[1],
         capture_output=True,
         text=True,
         timeout=600,
     )
-    assert run.returncode == 0, run.stderr
+    assert process.returncode == 0, process.stderr
     cells = warehouse.spark.read.parquet(f"{warehouse.folder}/usage_dashboard_versions/*")
     assert rows_of(cells.where("visual = 'top_credits'").select("group1", "value")) == [("First", 1.5)]
 
 
-def test_nightly_runs_add_each_file_once_even_after_a_stop(warehouse, inputs, tmp_path, monkeypatch, capsys):
-    def run(command, *options):
-        assert main(arguments(warehouse, command, *options)) == 0
-        return json.loads(capsys.readouterr().out)
-
+def test_nightly_runs_add_each_file_once_even_after_a_stop(warehouse, inputs, tmp_path, monkeypatch, run):
     run("deploy", *inputs)
     deliver(tmp_path, file_path(CREDITS, "IDE_2"), "userid,date,bonus,credits_used\nu2,2026-04-30,x,2\n")
     with monkeypatch.context() as outage:
@@ -76,6 +83,26 @@ def test_nightly_runs_add_each_file_once_even_after_a_stop(warehouse, inputs, tm
         run(*command)
 
 
+def test_streams_and_merges_run_straight_from_the_report_folder(warehouse, inputs, tmp_path, run):
+    seat, values = "userid,profileid,client_type", "u2,p1,IDE"
+    reports = inputs[:2]
+    assert run("reload", *reports)["credits"] == {"records": 1, "lines_left_out": 0}
+    run("sync-mapping", *inputs[2:])
+    deliver(tmp_path, file_path(ACTIVITY, "IDE_2"), f"date,{seat}\n04-30-2026,{values}\nnever,{values}")
+    deliver(tmp_path, file_path(CREDITS, "IDE_2"), f"date,{seat},credits_used,overage_cap\n2026-04-30,{values},9,5")
+
+    run("follow-names", *inputs)
+    run("follow", *reports, "--job", "usage_alerts")
+    run("follow", *reports, "--job", "matched_reports")
+    run("merge", *reports)
+
+    assert rows_of(warehouse.table("usage_alerts").select("username", "usage_status")) == [("Second", "Over Limit")]
+    assert rows_of(warehouse.table("matched_reports").select("userid", "credits_used")) == [("u2", 9)]
+    assert rows_of(warehouse.table("current_activity").select("userid")) == [("u2",), ("u2",)]
+    assert rows_of(warehouse.table("current_credits").select("userid", "credits_used")) == [("u1", 1.5), ("u2", 9)]
+    assert run("reload", *reports, "--quarantine")["activity"] == {"records": 2, "lines_left_out": 1}
+
+
 def test_validation_of_an_empty_database_ends_with_a_failure_status(warehouse):
     assert main(arguments(warehouse, "validate")) == 1
 

@@ -51,7 +51,9 @@ def test_only_the_partitions_with_new_rows_are_replaced(warehouse, rows):
 
 def test_an_upsert_reads_and_writes_only_its_partitions(warehouse, rows):
     warehouse.replace(PARTITIONED, rows((1, "a"), (2, "b"), (3, "b"), (4, None)))
-    assert rows_of(warehouse.rows_beside(PARTITIONED, rows((0, "a"), (0, None)))) == [(1, "a"), (4, None)]
+    touched = warehouse.rows_beside(PARTITIONED, rows((0, "a"), (0, None)))
+    assert rows_of(touched) == [(1, "a"), (4, None)]
+    assert not any("part=b" in file for file in touched.inputFiles())
 
     warehouse.upsert(PARTITIONED, rows((3, "b"), (5, "b")), ["id"])
     assert rows_of(warehouse.table(PARTITIONED.name)) == [(1, "a"), (2, "b"), (3, "b"), (4, None), (5, "b")]
@@ -74,6 +76,12 @@ def test_the_folder_in_use_is_never_listed_as_superseded(spark, tmp_path, rows):
     assert rows_of(spark.read.parquet(superseded)) == [(1, "a")]
 
 
+def test_partitioned_data_is_registered_with_its_partitions(warehouse, rows, tmp_path):
+    rows((1, "a"), (2, "b")).write.partitionBy("part").parquet(f"{tmp_path}/data")
+    warehouse.register_parquet("registered", f"{tmp_path}/data")
+    assert rows_of(warehouse.table("registered")) == [(1, "a"), (2, "b")]
+
+
 def test_a_managed_table_is_not_replaced(warehouse, rows):
     rows((1, "a")).write.saveAsTable(warehouse.qualified(PLAIN.name))
     with pytest.raises(JobFailed, match="not an external table"):

@@ -77,13 +77,14 @@ def test_a_table_ends_up_as_if_computed_at_once(
 
 def test_no_alert_is_lost_or_raised_twice(spark, warehouse, odd_snapshot, feed_in_disorder):
     snapshot = Snapshot(spark, odd_snapshot)
-    feed_in_disorder(partial(feeds.raise_usage_alerts, warehouse, mapping=snapshot.mapping), snapshot.credits)
+    warehouse.register_parquet(MAPPING_TABLE, snapshot.location(MAPPING_TABLE))
+    feed_in_disorder(partial(feeds.raise_usage_alerts, warehouse), snapshot.credits)
     assert_matches_sql(warehouse.table(feeds.USAGE_ALERTS).drop(LOAD_ID), streams.USAGE_ALERTS_SQL, odd_snapshot)
 
 
 def test_the_live_mapping_keeps_each_id_once(spark, warehouse, odd_snapshot, feed_in_disorder):
     snapshot = Snapshot(spark, odd_snapshot)
-    names.start_live_mapping(warehouse, snapshot.mapping)
+    warehouse.register_parquet(MAPPING_TABLE, snapshot.location(MAPPING_TABLE))
     start = partial(names.keep_mapping_current, warehouse, snapshot.directory)
     feed_in_disorder(start, *map(snapshot.report, FAMILIES))
     result = merge_outcomes(snapshot.mapping, warehouse.table(MAPPING_TABLE))
