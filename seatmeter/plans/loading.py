@@ -16,7 +16,7 @@ from seatmeter.functions.quoting import identifier, literal
 from seatmeter.operators.rows import stack
 from seatmeter.schema import LOAD_ID, TEXT, Family
 from seatmeter.session import side_by_side
-from seatmeter.sources.deliveries import BOOKKEEPING_COLUMNS, DELIVERY_COLUMNS, VERDICT_COLUMNS, Contents, Deliveries
+from seatmeter.sources.deliveries import BOOKKEEPING_COLUMNS, FILE_COLUMNS, VERDICT_COLUMNS, Contents, Deliveries
 from seatmeter.storage.folders import unique_name
 from seatmeter.storage.scratch import materialize
 from seatmeter.storage.warehouse import Table, Warehouse
@@ -42,9 +42,7 @@ def report_table(family: Family) -> Table:
 
 def ensure_report_table(warehouse: Warehouse, family: Family) -> None:
     """Create the family's report table without rows, unless it exists."""
-    columns = {**family.columns, **DELIVERY_COLUMNS, **BOOKKEEPING_COLUMNS}
-    schema = StructType.fromDDL(", ".join(f"{name} {sql_type}" for name, sql_type in columns.items()))
-    warehouse.ensure(report_table(family), schema)
+    warehouse.ensure(report_table(family), StructType.fromDDL(family.schema(**BOOKKEEPING_COLUMNS)))
 
 
 def load_files(warehouse: Warehouse, deliveries: Deliveries) -> LoadOutcome:
@@ -75,10 +73,9 @@ def add_files(warehouse: Warehouse, deliveries: Deliveries) -> LoadOutcome:
 
 
 def import_history(warehouse: Warehouse, family: Family, report: DataFrame) -> None:
-    """Start the report table with rows that were loaded elsewhere. They belong to no file and no folder day."""
-    no_file = ("string(NULL) AS log_root", "string(NULL) AS file_path", "date(NULL) AS path_day")
-    rows = report.selectExpr("*", *no_file, f"{literal(HISTORY_LOAD)} AS {LOAD_ID}")
-    warehouse.replace(replace(report_table(family), gather=False), rows)
+    """Give the report table the rows that were loaded elsewhere. They belong to no file and no folder day."""
+    rows = report.withColumns({name: F.lit(None).cast(sql_type) for name, sql_type in FILE_COLUMNS.items()})
+    warehouse.append(replace(report_table(family), gather=False), rows, HISTORY_LOAD)
 
 
 def column_growth(warehouse: Warehouse, family: Family, history_columns: list[str]) -> DataFrame:

@@ -12,8 +12,8 @@ from seatmeter.functions.numbers import sum_or_zero
 from seatmeter.functions.paths import file_client
 from seatmeter.functions.quoting import identifier
 from seatmeter.operators.rows import stack
-from seatmeter.schema import ACTIVITY, CREDITS, REPORT_KEY, Family
-from seatmeter.sources.deliveries import DELIVERY_COLUMNS, FILE_COLUMNS, Deliveries
+from seatmeter.schema import ACTIVITY, CREDITS, DELIVERY_COLUMNS, REPORT_KEY, Family
+from seatmeter.sources.deliveries import FILE_COLUMNS, Deliveries
 from seatmeter.storage.scratch import materialize
 from seatmeter.storage.warehouse import Table, Warehouse
 

@@ -63,7 +63,9 @@ LOG_ROOT_SPLIT_SQL = f"""
 def evolve_activity_table(spark: SparkSession, folder: str) -> DataFrame:
     """Append files with changed headers to the activity history, and count each column's values before and after."""
     snapshot = Snapshot(spark, folder)
-    warehouse, history = snapshot.warehouse("evolution"), snapshot.activity
+    warehouse = snapshot.warehouse("evolution")
+    # With its stored columns rather than the declared ones, since it may have gained some before.
+    history = spark.read.parquet(snapshot.location(ACTIVITY.table))
     loading.import_history(warehouse, ACTIVITY, history)
     loading.add_files(warehouse, snapshot.deliveries(ACTIVITY))
     return loading.column_growth(warehouse, ACTIVITY, history.columns)

@@ -16,6 +16,9 @@ CREDIT_REPORTING_START = date(2026, 2, 10)
 # The last partition column of a table that is appended to: the load that added the row.
 LOAD_ID = "load_id"
 
+# The columns that every report row takes from the file that it came in.
+DELIVERY_COLUMNS = {"account_id": TEXT, "cloud_region": TEXT, "delivered_at": "timestamp"}
+
 # A report is meant to hold one row for each combination of these columns. Nothing enforces that.
 REPORT_KEY = ("account_id", "cloud_region", "profileid", "date", "userid", "client_type")
 
@@ -105,6 +108,11 @@ class Family:
     messages: str
     columns: Mapping[str, str]
 
+    def schema(self, **further_columns: str) -> str:
+        """The report's columns and their types as SQL, followed by any others."""
+        columns = {**self.columns, **DELIVERY_COLUMNS, **further_columns}
+        return ", ".join(f"{name} {sql_type}" for name, sql_type in columns.items())
+
 
 ACTIVITY = Family(
     name="activity",

@@ -5,7 +5,7 @@ a single plan, without a shuffle and without leaving the JVM.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -18,14 +18,15 @@ from seatmeter.functions.evaluation import once
 from seatmeter.functions.ids import is_blank_id
 from seatmeter.functions.paths import folder_day, folder_name
 from seatmeter.functions.quoting import identifier, literal
-from seatmeter.schema import LOAD_ID, TEXT, Family
+from seatmeter.schema import DELIVERY_COLUMNS, LOAD_ID, TEXT, Family
 
-# The report columns that a record takes from its file, and the columns that only keep track of that file.
-DELIVERY_COLUMNS = {"account_id": TEXT, "cloud_region": TEXT, "delivered_at": "timestamp"}
+# The columns that only keep track of where a record came from, and of what is wrong with a line.
 FILE_COLUMNS = {"log_root": TEXT, "file_path": TEXT, "path_day": "date"}
 BOOKKEEPING_COLUMNS = {**FILE_COLUMNS, LOAD_ID: TEXT}
 VERDICT_COLUMNS = ("line_number", "line_fault", "line_text")
 
+# A file up to this size is parsed by one task. A larger one is spread over several.
+WHOLE_FILE_BYTES = 16 * 2**20
 MAX_COLUMNS = 2000
 
 
@@ -56,9 +57,20 @@ class Deliveries:
         chunks = files.selectExpr("file_path", "delivered_at", "1L AS first_line", f"{lines_sql('csv_text')} AS lines")
         return cls(family, chunks.withColumn("header", F.expr(header_sql("lines[0]"))))
 
+    def spread_out(self, lines_per_chunk: int = 10_000) -> Self:
+        """The same files, cut into short chunks and shuffled, so that no task has to parse a large one alone."""
+        pieces = f"""inline(transform(sequence(0, size(lines) - 1, {lines_per_chunk:d}), skipped ->
+            struct(first_line + skipped AS first_line, slice(lines, skipped + 1, {lines_per_chunk:d}) AS lines)))"""
+        chunks = self.chunks.selectExpr("file_path", "delivered_at", "header", pieces)
+        return replace(self, chunks=chunks.repartition("file_path", "first_line"))
+
+    def plus(self, others: Self) -> Self:
+        """These files together with others of the same family."""
+        return replace(self, chunks=self.chunks.unionByName(others.chunks))
+
     def without(self, file_paths: DataFrame) -> Self:
         """The files other than those in a table of ``file_path`` values."""
-        return type(self)(self.family, self.chunks.join(file_paths, "file_path", "anti"))
+        return replace(self, chunks=self.chunks.join(file_paths, "file_path", "anti"))
 
     def files(self) -> DataFrame:
         """Each file's ``file_path``, ``path_day`` and ``header``."""
@@ -81,7 +93,7 @@ class Deliveries:
 
     def record_fields(self) -> DataFrame:
         """One row per record with its ``file_path``, and its ``header`` and ``fields`` as arrays of text."""
-        return self._split_lines().where("size(fields) = size(header)").select("file_path", "header", "fields")
+        return self._split_lines().where("size(fields) = width").select("file_path", "header", "fields")
 
     def records(self, extra_columns: Mapping[str, str] | None = None) -> DataFrame:
         """The lines with closed quotes and as many fields as their header, as typed rows.
@@ -89,7 +101,7 @@ class Deliveries:
         They have the family's columns, any ``extra_columns`` with the given SQL types, and those of their file.
         """
         columns = _TypedColumns({**self.family.columns, **(extra_columns or {})})
-        lines = self._split_lines(*columns.positions()).where("size(fields) = size(header)")
+        lines = self._split_lines(*columns.positions()).where("size(fields) = width")
         return lines.selectExpr("*", *columns.values()).selectExpr(*columns.named(), *DELIVERY_COLUMNS, *FILE_COLUMNS)
 
     def checked_lines(self, extra_columns: Mapping[str, str] | None = None) -> DataFrame:
@@ -98,7 +110,7 @@ class Deliveries:
         Faulty lines also keep their ``line_text``.
         """
         columns = _TypedColumns({**self.family.columns, **(extra_columns or {})})
-        flaws = f"""struct(fields IS NULL AS is_open, size(fields) != size(header) AS is_ragged,
+        flaws = f"""struct(fields IS NULL AS is_open, size(fields) != width AS is_ragged,
                            {columns.has_unreadable_number()} AS has_bad_number)"""
         typed = (
             self._split_lines(*columns.positions())
@@ -122,6 +134,7 @@ class Deliveries:
             "*",
             *(folder_name(level).alias(level) for level in ("account_id", "cloud_region", "log_root")),
             folder_day().alias("path_day"),
+            F.size("header").alias("width"),
             *map(F.expr, per_file_sql),
         )
         return (

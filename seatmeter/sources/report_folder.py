@@ -19,12 +19,10 @@ from seatmeter.functions.csv_fields import header_sql
 from seatmeter.functions.paths import report_path
 from seatmeter.schema import Family
 from seatmeter.session import default_settings, shipped, small_table, task_slots
-from seatmeter.sources.deliveries import Deliveries
+from seatmeter.sources.deliveries import WHOLE_FILE_BYTES, Deliveries
 from seatmeter.storage.folders import Folder, task_file_system
 from seatmeter.storage.scratch import materialize
 
-# A file up to this size is read in one piece. A larger one is spread over several tasks.
-WHOLE_FILE_BYTES = 32 * 2**20
 FILES_PER_BATCH = 100_000
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -58,9 +56,11 @@ def watch_files(spark: SparkSession, report_folder: str, family: Family, account
 
 
 def watch_records(spark: SparkSession, report_folder: str, family: Family) -> DataFrame:
-    """A stream of a family's typed records in order of delivery. Each file is read in one piece."""
-    files = _with_text(_watch(spark, _family_pattern(spark, report_folder, family, "")))
-    return Deliveries.of_texts(family, files).records()
+    """A stream of a family's typed records, in order of delivery. No file may exceed 2 GB."""
+    scan = _watch(spark, _family_pattern(spark, report_folder, family, ""))
+    small = Deliveries.of_texts(family, _with_text(scan.where(F.col("length") <= WHOLE_FILE_BYTES)))
+    large = Deliveries.of_texts(family, _with_text(scan.where(F.col("length") > WHOLE_FILE_BYTES)))
+    return small.plus(large.spread_out()).records()
 
 
 def as_deliveries(family: Family, found_files: DataFrame) -> Deliveries:
@@ -70,7 +70,7 @@ def as_deliveries(family: Family, found_files: DataFrame) -> Deliveries:
     large_files = [row.path for row in found_files.where("is_large").select("path").collect()]
     if not large_files:
         return small
-    return Deliveries(family, small.chunks.unionByName(_line_chunks(found_files.sparkSession, large_files)))
+    return small.plus(Deliveries(family, _line_chunks(found_files.sparkSession, large_files)))
 
 
 def list_files(spark: SparkSession, report_folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from seatmeter.schema import ACTIVITY, CREDITS, DIRECTORY_TABLE, MAPPING_TABLE, Family
-from seatmeter.sources.archive import restore_files
+from seatmeter.sources.archive import read_archive, restore_files
 from seatmeter.sources.deliveries import Deliveries
 from seatmeter.storage.scratch import working_folder
 from seatmeter.storage.warehouse import Warehouse
@@ -25,15 +25,15 @@ class Snapshot:
 
     def report(self, family: Family) -> DataFrame:
         """The rows of a family that have been loaded so far."""
-        return self._read(family.table)
+        return self._read(family.table, family.schema())
 
     def archive(self, family: Family) -> DataFrame:
-        """A family's raw deliveries, one row per file: ``file_path``, ``delivered_at`` and ``csv_text``."""
-        return self._read(family.archive)
+        """A family's raw deliveries, one row per file."""
+        return self._read(family.archive, "file_path string, delivered_at timestamp, csv_text string")
 
     def deliveries(self, family: Family) -> Deliveries:
         """A family's archived files, read in place."""
-        return Deliveries.of_texts(family, self.archive(family))
+        return read_archive(self.archive(family), family)
 
     @property
     def activity(self) -> DataFrame:
@@ -47,13 +47,13 @@ class Snapshot:
 
     @property
     def directory(self) -> DataFrame:
-        """The identity directory: ``user_id``, ``display_name`` and ``user_name``."""
-        return self._read(DIRECTORY_TABLE)
+        """The identity directory as it is today."""
+        return self._read(DIRECTORY_TABLE, "user_id string, display_name string, user_name string")
 
     @property
     def mapping(self) -> DataFrame:
-        """The name mapping as it was last synced: ``userid`` and ``username``."""
-        return self._read(MAPPING_TABLE)
+        """The name mapping as it was last synced."""
+        return self._read(MAPPING_TABLE, "userid string, username string")
 
     def warehouse(self, purpose: str, *tables: str) -> Warehouse:
         """A new warehouse in which the given tables of the snapshot are registered, without being copied."""
@@ -68,5 +68,5 @@ class Snapshot:
         restore_files(reduce(DataFrame.unionByName, map(self.archive, families)), folder)
         return folder
 
-    def _read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.location(table))
+    def _read(self, table: str, columns: str) -> DataFrame:
+        return self.spark.read.schema(columns).parquet(self.location(table))

@@ -4,6 +4,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,53 +13,53 @@ from seatmeter.storage.folders import Folder, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_BATCH_FOLDER: ContextVar[str | None] = ContextVar("batch_folder", default=None)
+
 
 def output_folder(spark: SparkSession, purpose: str) -> str:
     """A new path for the results of a run that was given no place for them. They stay after the run."""
-    return f"{_shared_folder(spark)}/seatmeter/{purpose}_{unique_name()}"
+    return f"{_own_folder(spark)}/{purpose}_{unique_name()}"
 
 
 def working_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that every executor can reach and that lasts until the application ends."""
-    return _working_root(spark).make_temporary(purpose)
-
+    """A new place that every executor can reach. It lasts until the application or the :func:`batch_scope` ends."""
+    if batch_folder := _BATCH_FOLDER.get():
+        return f"{batch_folder}/{purpose}_{unique_name()}"
+    return Folder(spark, _own_folder(spark)).make_temporary(purpose)
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once, into a :func:`working_folder`, and return them as read from there.
 
-    This cuts the lineage, survives the loss of executors and tells the planner the true size.
-    """
-    return save(rows, f"{working_folder(rows.sparkSession, purpose)}/rows")
+@contextmanager
+def batch_scope(spark: SparkSession) -> Iterator[None]:
+    """Let the working folders made within the block end with it, so that a stream does not pile them up."""
+    with Folder(spark, _own_folder(spark)).temporary("batch") as folder:
+        token = _BATCH_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _BATCH_FOLDER.reset(token)
 
 
-@contextmanager
-def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but only for the block, so that a stream does not pile up files batch by batch.
+def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once, into a :func:`working_folder`, and return them as read from there.
 
-    The rows are read back by ``spark``. That takes a batch out of its stream's copy of the session, in which
-    adaptive execution may be off.
+    This cuts the lineage, survives the loss of executors and tells the planner the true size. A ``reader`` takes
+    a batch out of its stream's copy of the session, in which adaptive execution is off if the stream has state.
     """
-    with _working_root(spark).temporary("staged") as folder:
-        rows.write.parquet(f"{folder}/rows")
-        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    return save(rows, f"{working_folder(rows.sparkSession, purpose)}/rows", reader)
 
 
-def save(rows: DataFrame, new_folder: str) -> DataFrame:
+def save(rows: DataFrame, new_folder: str, reader: SparkSession | None = None) -> DataFrame:
     """Write ``rows`` as Parquet to a folder that must not exist yet, and return them as read from there."""
     rows.write.parquet(new_folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(new_folder)
-
-
-def _working_root(spark: SparkSession) -> Folder:
-    return Folder(spark, f"{_shared_folder(spark)}/seatmeter")
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(new_folder)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def _own_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if named:
-        return named.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise JobFailed(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="seatmeter-"))
-    return context.getCheckpointDir()
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise JobFailed(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="seatmeter-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/seatmeter"

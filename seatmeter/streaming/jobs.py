@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seatmeter.schema import LOAD_ID
 from seatmeter.session import default_settings, task_slots
+from seatmeter.storage.scratch import batch_scope
 from seatmeter.storage.warehouse import Table, Warehouse
 
 # State grows with the users and, since no row is too late, with the days. RocksDB keeps it off the heap.
@@ -37,11 +38,16 @@ def start_job(
 
     With ``every``, such as ``"10 minutes"``, the job keeps running. Without, it ends when it has caught up.
     """
+
+    def store_and_tidy_up(batch: DataFrame, batch_number: int) -> None:
+        with batch_scope(warehouse.spark):
+            store(batch, batch_number)
+
     writer = (
         stream.writeStream.queryName(f"{warehouse.name}_{name}")
         .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.folder}/_checkpoints/{name}")
-        .foreachBatch(store)
+        .foreachBatch(store_and_tidy_up)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     state_partitions = {"spark.sql.shuffle.partitions": str(task_slots(warehouse.spark))}

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from seatmeter.operators.names import fresh_mapping, reported_ids, require_unique_ids
 from seatmeter.operators.rows import stack
 from seatmeter.schema import MAPPING_TABLE
-from seatmeter.storage.scratch import staged
+from seatmeter.storage.scratch import materialize
 from seatmeter.storage.warehouse import Table, Warehouse
 from seatmeter.streaming.jobs import start_job
 
@@ -31,8 +31,7 @@ def keep_mapping_current(
     def store(batch: DataFrame, _: int) -> None:
         arrived = _in_buckets(fresh_mapping(reported_ids(batch), directory))
         new_or_renamed = arrived.join(warehouse.table(LIVE_MAPPING.name), ["userid", "username"], "anti")
-        with staged(warehouse.spark, new_or_renamed) as changes:
-            warehouse.upsert(LIVE_MAPPING, changes, ["userid"])
+        warehouse.upsert(LIVE_MAPPING, materialize(new_or_renamed, "changes"), ["userid"])
 
     ids = stack(report.select("userid") for report in reports)
     return start_job(warehouse, LIVE_MAPPING.name, ids, store, every, "append")

@@ -16,7 +16,7 @@ from seatmeter.operators.rows import dated_user_rows, stack
 from seatmeter.operators.tiers import latest_tier
 from seatmeter.operators.views import DAILY_TOTALS
 from seatmeter.schema import ACTIVITY, CREDITS
-from seatmeter.storage.scratch import staged
+from seatmeter.storage.scratch import materialize
 from seatmeter.storage.warehouse import Table, Warehouse
 from seatmeter.streaming.jobs import running_totals, start_job
 
@@ -77,9 +77,9 @@ def keep_weekly_leaders(
     warehouse.ensure(WEEKLY_LEADERS, totals.withColumn("place", F.lit(1)).schema)
 
     def store(batch: DataFrame, _: int) -> None:
-        with staged(warehouse.spark, batch) as changes:
-            warehouse.upsert(WEEKLY_CODELINES, changes, ["week_start", "userid"])
-            touched_weeks = warehouse.rows_beside(WEEKLY_CODELINES, changes)
+        changes = materialize(batch, "changes", warehouse.spark)
+        warehouse.upsert(WEEKLY_CODELINES, changes, ["week_start", "userid"])
+        touched_weeks = warehouse.rows_beside(WEEKLY_CODELINES, changes)
         ranked = leaders(touched_weeks, "week_start", [F.desc("ai_codelines"), F.asc("userid")], places)
         warehouse.replace_partitions(WEEKLY_LEADERS, ranked)
 
@@ -104,7 +104,7 @@ def keep_monthly_balances(
     warehouse.ensure(MONTHLY_BALANCES, balances.schema)
 
     def store(batch: DataFrame, _: int) -> None:
-        with staged(warehouse.spark, batch) as changes:
-            warehouse.upsert(MONTHLY_BALANCES, changes, ["userid", "year_month"])
+        changes = materialize(batch, "changes", warehouse.spark)
+        warehouse.upsert(MONTHLY_BALANCES, changes, ["userid", "year_month"])
 
     return start_job(warehouse, MONTHLY_BALANCES.name, balances, store, every)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seatmeter.errors import SPARK_ERRORS, JobFailed
 from seatmeter.schema import ACTIVITY, CREDITS, TEXT
-from seatmeter.sources.archive import restore_files
+from seatmeter.sources.archive import read_archive, restore_files
 from seatmeter.sources.deliveries import MAX_COLUMNS, Contents
 from seatmeter.sources.report_folder import list_files, read_deliveries
 from seatmeter.sources.snapshot import Snapshot
@@ -57,6 +57,18 @@ def test_large_files_are_split_over_tasks_and_read_the_same(spark, odd_snapshot,
     assert_same_rows(split.checked_lines(), whole.checked_lines())
 
 
+def test_a_large_archived_file_is_cut_into_chunks_and_reads_the_same(spark):
+    lines = "".join(f"u{number}\n" if number % 1000 else "\n" for number in range(25_000))
+    texts = {"IDE_1": f"userid\n{lines}", "IDE_2": "userid\nsmall"}
+    files = ({"file_path": file_path(CREDITS, name), "csv_text": text} for name, text in texts.items())
+    archive = table(spark, CREDITS.archive, *files)
+    whole, split = read_archive(archive, CREDITS), read_archive(archive, CREDITS, whole_file_bytes=100)
+
+    assert (whole.chunks.count(), split.chunks.count(), split.files().count()) == (2, 4, 2)
+    assert split.contents() == whole.contents()
+    assert_same_rows(split.checked_lines(), whole.checked_lines())
+
+
 def test_a_family_without_files_is_empty_but_a_missing_folder_fails(spark, tmp_path):
     deliver(tmp_path, file_path(CREDITS, "IDE_1"), "userid\nu1\n")
     assert read_deliveries(spark, str(tmp_path / "reports"), ACTIVITY).records().isEmpty()

@@ -89,9 +89,9 @@ def test_a_managed_table_is_not_replaced(warehouse, rows):
     assert rows_of(warehouse.table(PLAIN.name)) == [(1, "a")]
 
 
-def test_working_files_go_to_the_shared_folder_and_staged_ones_do_not_last(spark, rows):
-    with scratch.staged(spark, rows((1, "a"))) as staged:
-        file = Path(urlparse(staged.inputFiles()[0]).path)
+def test_working_files_go_to_the_shared_folder_and_end_with_their_batch(spark, rows):
+    with scratch.batch_scope(spark):
+        file = Path(urlparse(scratch.materialize(rows((1, "a")), "test").inputFiles()[0]).path)
         assert file.is_relative_to(spark.conf.get(scratch.SHARED_FOLDER_SETTING))
         assert file.exists()
     assert not file.exists()
