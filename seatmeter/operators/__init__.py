@@ -1 +1,4 @@
-"""Analyses as functions from DataFrames to a DataFrame."""
+"""Analyses as functions from DataFrames to a DataFrame.
+
+One that needs an aggregate twice stores it in the shared folder when it is called, rather than scan a report again.
+"""

@@ -1,18 +1,22 @@
 """Estimates from summaries of fixed size, which take one scan and never shuffle rows or ids."""
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatmeter.functions.dates import month_number, week_start, year_month
 from seatmeter.operators.rows import dated_rows, dated_user_rows
-from seatmeter.schema import ACTIVITY, CREDITS
+from seatmeter.schema import ACTIVITY, AMOUNT, COUNT, CREDITS
 
 # 2^14 registers take 8 KB and give a standard error of 0.8%.
 _LOG_REGISTERS = 14
 # A frequent-items sketch with m counters misses a count by at most 3.5 / m of all rows.
 _COUNT_ERROR_TIMES_COUNTERS = 3.5
+# A KLL sketch of this size misses a rank by about 0.02% of its rows at most.
+_QUANTILE_SKETCH_SIZE = 16_384
+_LANES = 512
 
 
 def daily_user_sketches(activity: DataFrame) -> DataFrame:
@@ -42,15 +46,22 @@ def approx_active_users(daily_sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_credit_percentiles(credits: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """The median, 90th and 99th percentile of credits per row, off by at most 1 / ``accuracy`` of the rows."""
+def approx_credit_percentiles(credits: DataFrame) -> DataFrame:
+    """The median, 90th and 99th percentile of credits per row, by month and tier. Each is a value that occurs."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    estimates = F.percentile_approx("credits_used", list(quantiles.values()), accuracy)
+    # The sketch holds whole hundredths, so no amount is rounded on its way through.
+    hundredths = (F.col("credits_used") * 100).cast(COUNT)
+    estimates = (
+        (F.kll_sketch_get_quantile_bigint("sketch", F.lit(quantile)) * Decimal("0.01")).cast(AMOUNT).alias(name)
+        for name, quantile in quantiles.items()
+    )
     return (
-        dated_rows(credits.where("credits_used IS NOT NULL"), CREDITS)
-        .groupBy(month_number("report_day").alias("month"), "subscription_tier")
-        .agg(F.count("*").alias("row_count"), *(estimates[index].alias(name) for index, name in enumerate(quantiles)))
-        .select(year_month(), "subscription_tier", "row_count", *quantiles)
+        _in_lanes(dated_rows(credits.where("credits_used IS NOT NULL"), CREDITS))
+        .groupBy(month_number("report_day").alias("month"), "subscription_tier", "lane")
+        .agg(F.count("*").alias("rows"), F.kll_sketch_agg_bigint(hundredths, _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .groupBy("month", "subscription_tier")
+        .agg(F.sum("rows").alias("row_count"), F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .select(year_month(), "subscription_tier", "row_count", *estimates)
     )
 
 
@@ -60,9 +71,18 @@ def approx_heavy_users(activity: DataFrame, share: float = 0.001) -> DataFrame:
     reported_share = share - error
     counters = math.ceil(_COUNT_ERROR_TIMES_COUNTERS / error)
     most_that_can_qualify = math.ceil(1 / (reported_share - error))
+    frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_that_can_qualify})"
     return (
-        activity.where("userid IS NOT NULL")
-        .selectExpr(f"approx_top_k(userid, {most_that_can_qualify}, {counters}) AS frequent", "count(*) AS total_rows")
+        _in_lanes(activity.select("userid").dropna())
+        .groupBy("lane")
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(userid, {counters}) AS sketch"))
+        .groupBy(F.lit("all lanes"))
+        .agg(F.expr(frequent).alias("frequent"), F.sum("rows").alias("total_rows"))
         .select(F.inline("frequent").alias("userid", "approx_rows"), "total_rows")
         .where(F.col("approx_rows") >= F.col("total_rows") * reported_share)
     )
+
+
+def _in_lanes(rows: DataFrame) -> DataFrame:
+    """Give each task's rows a ``lane``. Merging within lanes first spares any one task the sketches of all others."""
+    return rows.withColumn("lane", F.spark_partition_id() % _LANES)

@@ -135,7 +135,7 @@ def tier_average_credits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TIER_AVERAGE_CREDITS_SQL = """
-    SELECT subscription_tier, avg(credits_used::DOUBLE) AS avg_cr, avg(overage_cap::DOUBLE) AS avg_cap
+    SELECT subscription_tier, avg(credits_used) AS avg_cr, avg(overage_cap) AS avg_cap
     FROM credit_report GROUP BY ALL
 """
 

@@ -118,7 +118,7 @@ CREDIT_SPIKES_SQL = f"""
     WITH daily AS (SELECT userid, report_day, coalesce(sum(credits_used), 0)::DECIMAL(28,2) AS credits
                    FROM {USER_CREDITS} GROUP BY ALL)
     SELECT userid, today.report_day, username, today.credits, count(*) AS baseline_days,
-           avg(earlier.credits::DOUBLE) AS baseline_mean
+           avg(earlier.credits) AS baseline_mean
     FROM daily AS today JOIN daily AS earlier USING (userid) LEFT JOIN user_mapping USING (userid)
     WHERE today.report_day - earlier.report_day BETWEEN 1 AND 28
     GROUP BY 1, 2, 3, 4

@@ -83,6 +83,21 @@ def test_heavy_users_are_found_among_far_more_ids_than_the_sketch_has_counters(s
     assert_heavy_users(sketches.approx_heavy_users(activity), dict(activity.groupBy("userid").count().collect()))
 
 
+def test_percentiles_keep_every_digit_of_the_largest_amounts(spark):
+    amount = Decimal("9999999999999999.99")
+    credits = credit_rows(spark, {"date": "2026-04-01", "credits_used": amount})
+    assert rows_of(sketches.approx_credit_percentiles(credits)) == [("2026-04", None, 1, amount, amount, amount)]
+
+
+def test_percentiles_stay_accurate_when_many_full_sketches_are_merged(spark):
+    count = 2_000_000
+    credits = spark.range(count, numPartitions=20).selectExpr(
+        "'2026-04-01' AS date", "'PRO' AS subscription_tier", f"decimal(id * 7919 % {count} + 1) AS credits_used"
+    )
+    (found,) = rows_of(sketches.approx_credit_percentiles(credits).select("p50", "p90", "p99"))
+    assert [float(position) / count for position in found] == pytest.approx([0.5, 0.9, 0.99], abs=0.0005)
+
+
 def test_sketches_can_be_added_to_with_overlapping_rows(spark, warehouse):
     for users in (["", "u1"], ["u1", "u2"]):
         activity = activity_rows(spark, *({"date": "04-01-2026", "userid": userid} for userid in users))
