@@ -1,6 +1,7 @@
 """The usage dashboard: three sheets with sixteen visuals, and their results as one table of cells."""
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,13 +9,13 @@ from pyspark.sql import DataFrame
 from seatmeter.functions.quoting import literal
 from seatmeter.operators.datasets import ACTIVITY_DATASET, CREDIT_DATASET, Dataset
 from seatmeter.operators.rows import stack
-from seatmeter.operators.visuals import MAX_GROUPS, Measure, Shape, Statistic, Visual, compute_together
+from seatmeter.operators.visuals import MAX_GROUPS, Measure, Shape, Statistic, Visual, combined, compute_together
 from seatmeter.schema import AMOUNT_TOTAL
 
 
 @dataclass(frozen=True)
 class Dashboard:
-    """Visuals, arranged on named sheets."""
+    """Visuals, arranged on named sheets. Those that show the same groups are aggregated together."""
 
     name: str
     sheets: Mapping[str, tuple[Visual, ...]]
@@ -38,32 +39,29 @@ class Dashboard:
 
         ``value`` is a double, ready to be drawn. Sums, counts and maxima also have a decimal ``exact_value``.
         """
-        results = compute_together([visual for visual in self.visuals if visual.dataset == dataset], dataset_rows)
-        return stack(
-            _as_cells(sheet, visual, results[visual])
-            for sheet, visuals in self.sheets.items()
-            for visual in visuals
-            if visual in results
+        alike = defaultdict(list)
+        for visual in self.visuals:
+            if visual.dataset == dataset:
+                alike[visual.selection].append(visual)
+        results = compute_together([combined(visuals) for visuals in alike.values()], dataset_rows)
+        return stack(self._as_cells(visuals, results[combined(visuals)]) for visuals in alike.values())
+
+    def _as_cells(self, visuals: Sequence[Visual], result: DataFrame) -> DataFrame:
+        def cell(visual: Visual, measure: Measure) -> str:
+            sheet = next(sheet for sheet, shown in self.sheets.items() if visual in shown)
+            labels = (sheet, visual.name, visual.title, visual.shape, measure.column, measure.statistic)
+            exact = "NULL" if measure.statistic is Statistic.MEAN else measure.name
+            return f"{', '.join(map(literal, labels))}, double({measure.name}), CAST({exact} AS {AMOUNT_TOTAL})"
+
+        cells = [cell(visual, measure) for visual in visuals for measure in visual.measures]
+        groups = [*visuals[0].groups, *["NULL"] * MAX_GROUPS][:MAX_GROUPS]
+        return result.selectExpr(
+            *(f"string({group}) AS group{number}" for number, group in enumerate(groups, start=1)),
+            f"""stack({len(cells)}, {", ".join(cells)})
+                AS (sheet, visual, title, shape, measure, statistic, value, exact_value)""",
         )
 
 
-def _as_cells(sheet: str, visual: Visual, result: DataFrame) -> DataFrame:
-    labels = {"sheet": sheet, "visual": visual.name, "title": visual.title, "shape": visual.shape.value}
-    groups = [*visual.groups, *["NULL"] * (MAX_GROUPS - len(visual.groups))]
-
-    def cell(measure: Measure) -> str:
-        exact = "NULL" if measure.statistic is Statistic.MEAN else measure.name
-        label = f"{literal(measure.column)}, {literal(measure.statistic.value)}"
-        return f"{label}, double({measure.name}), CAST({exact} AS {AMOUNT_TOTAL})"
-
-    cells = ", ".join(map(cell, visual.measures))
-    return result.selectExpr(
-        *(f"{literal(text)} AS {column}" for column, text in labels.items()),
-        *(f"string({group}) AS group{number}" for number, group in enumerate(groups, start=1)),
-        f"stack({len(visual.measures)}, {cells}) AS (measure, statistic, value, exact_value)",
-    )
-
-
 def _kpi(name: str, title: str, dataset: Dataset, measure: Measure) -> Visual:
     return Visual(name=name, title=title, shape=Shape.KPI, dataset=dataset, measures=(measure,))
 

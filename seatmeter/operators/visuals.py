@@ -5,7 +5,7 @@ names, and lets any number of visuals share one pass over their dataset.
 """
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import StrEnum, auto
 
 from pyspark.sql import Column, DataFrame
@@ -87,8 +87,13 @@ class Visual:
     def __post_init__(self) -> None:
         if len(self.groups) not in _GROUP_COUNTS[self.shape]:
             raise ValueError(f"{self.name}: a {self.shape} visual cannot have {len(self.groups)} groups")
-        if not self.measures:
-            raise ValueError(f"{self.name}: a visual needs a measure")
+        if not self.measures or len({measure.name for measure in self.measures}) != len(self.measures):
+            raise ValueError(f"{self.name}: a visual needs measures, each with a name of its own")
+
+    @property
+    def selection(self) -> tuple:
+        """Everything that decides which groups the visual shows."""
+        return self.dataset, self.groups, self.top, None if self.top is None else self.measures[0]
 
     @property
     def grain(self) -> frozenset[str]:
@@ -97,6 +102,14 @@ class Visual:
         return frozenset((*self.groups, *counted))
 
 
+def combined(visuals: Sequence[Visual]) -> Visual:
+    """One visual with the measures of several that show the same groups, such as a sheet's KPIs."""
+    first, *others = visuals
+    if any(other.selection != first.selection for other in others):
+        raise ValueError("Only visuals that show the same groups can be combined")
+    return replace(first, measures=tuple(dict.fromkeys(measure for visual in visuals for measure in visual.measures)))
+
+
 def compute(visual: Visual, report: DataFrame, mapping: DataFrame | None = None) -> DataFrame:
     """One visual, straight from its report. The ``mapping`` is needed only if the visual shows names.
 
@@ -110,13 +123,6 @@ def compute(visual: Visual, report: DataFrame, mapping: DataFrame | None = None)
     return _finish(visual, by_id.join(mapping.select("userid", "username"), "userid", "left"))
 
 
-def compute_kpis(kpis: Sequence[Visual], report: DataFrame) -> DataFrame:
-    """Several KPIs of one report side by side in a single row, from one scan."""
-    measures = [measure for kpi in kpis for measure in kpi.measures]
-    subtotals = _subtotals(report, {column for kpi in kpis for column in kpi.grain}, measures)
-    return subtotals.agg(*(measure.from_subtotals(subtotals.schema) for measure in measures))
-
-
 def compute_together(visuals: Sequence[Visual], dataset_rows: DataFrame) -> dict[Visual, DataFrame]:
     """Several visuals of one dataset, from a single pass over its rows.
 

@@ -54,8 +54,8 @@ def sync_user_mapping(
     ids, skipped = {}, {}
     for source in sources:
         try:
-            ids[source] = materialize(warehouse.table(source).select("userid").distinct(), "reported_ids")
-        except SPARK_ERRORS as error:
+            ids[source] = _distinct_ids(warehouse, source)
+        except (JobFailed, *SPARK_ERRORS) as error:
             skipped[source] = reason(error)
             log.warning("Skipping %s: %s", source, skipped[source])
     if not ids:
@@ -70,3 +70,10 @@ def sync_user_mapping(
     users, named_users = named.agg(F.count("*"), F.count_if("is_named")).first()
     log.info("Mapped %d users, of whom the directory names %d", users, named_users)
     return SyncOutcome(tuple(ids), skipped, users, named_users)
+
+
+def _distinct_ids(warehouse: Warehouse, source: str) -> DataFrame:
+    """A source's ids, read at once so that damaged files fail this source alone."""
+    if not warehouse.has(source):
+        raise JobFailed(f"not found in the database {warehouse.name}")
+    return materialize(warehouse.table(source).select("userid").distinct(), "reported_ids")

@@ -34,7 +34,7 @@ CREDIT_DATASET_SQL = f"""
 
 def overview_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The overview sheet's headline figures: active users, credits, overage credits and messages."""
-    return visuals.compute_kpis(dashboard.OVERVIEW_KPIS, Snapshot(spark, folder).credits)
+    return visuals.compute(visuals.combined(dashboard.OVERVIEW_KPIS), Snapshot(spark, folder).credits)
 
 
 OVERVIEW_KPIS_SQL = """
@@ -77,7 +77,7 @@ TIER_USER_COUNTS_SQL = "SELECT subscription_tier, count(DISTINCT userid) AS tier
 
 def behavior_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The behavior sheet's headline figures: chat code lines, inline code lines and chat messages."""
-    return visuals.compute_kpis(dashboard.BEHAVIOR_KPIS, Snapshot(spark, folder).activity)
+    return visuals.compute(visuals.combined(dashboard.BEHAVIOR_KPIS), Snapshot(spark, folder).activity)
 
 
 BEHAVIOR_KPIS_SQL = """

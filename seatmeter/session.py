@@ -39,7 +39,10 @@ _BORROWED_LOCK = Lock()
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master, the memory and the catalog are left to ``spark-submit``."""
     config = {**SESSION_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("seatmeter").config(map=config).getOrCreate()
+    spark = SparkSession.builder.appName("seatmeter").config(map=config).getOrCreate()
+    for key, value in listing_settings(spark).items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def task_slots(spark: SparkSession) -> int:
@@ -49,6 +52,11 @@ def task_slots(spark: SparkSession) -> int:
     return max(cores, _ELASTIC_CLUSTER_SLOTS) if can_grow else cores
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings under which Spark lists folders with one task per core, rather than one per folder."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark))}
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of ``settings`` that the session's owner has not chosen.

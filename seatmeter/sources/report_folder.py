@@ -18,7 +18,7 @@ from seatmeter.errors import JobFailed
 from seatmeter.functions.csv_fields import header_sql
 from seatmeter.functions.paths import report_path
 from seatmeter.schema import Family
-from seatmeter.session import default_settings, shipped, small_table, task_slots
+from seatmeter.session import default_settings, listing_settings, shipped, small_table
 from seatmeter.sources.deliveries import WHOLE_FILE_BYTES, Deliveries
 from seatmeter.storage.folders import Folder, task_file_system
 from seatmeter.storage.scratch import materialize
@@ -86,11 +86,6 @@ def list_files(spark: SparkSession, report_folder: str) -> DataFrame:
     )
 
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings under which Spark lists folders with one task per core, rather than one per folder."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark))}
-
-
 def _existing(spark: SparkSession, report_folder: str) -> Folder:
     folder = Folder(spark, report_folder)
     if not folder.exists():

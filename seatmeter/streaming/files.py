@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seatmeter.plans.loading import add_files, ensure_report_table
 from seatmeter.schema import FAMILIES, Family
-from seatmeter.session import cached, default_settings
-from seatmeter.sources.report_folder import as_deliveries, listing_settings, watch_files
+from seatmeter.session import cached, default_settings, listing_settings
+from seatmeter.sources.report_folder import as_deliveries, watch_files
 from seatmeter.storage.warehouse import Warehouse
 from seatmeter.streaming.jobs import start_job
 

@@ -53,6 +53,8 @@ def test_impossible_definitions_are_refused(spark):
         replace(EVERY_STATISTIC, shape=Shape.BAR)
     with pytest.raises(ValueError, match="a name of its own"):
         Dashboard("twice", {"first": (EVERY_STATISTIC,), "second": (EVERY_STATISTIC,)})
+    with pytest.raises(ValueError, match="the same groups"):
+        visuals.combined([EVERY_STATISTIC, replace(EVERY_STATISTIC, top=3)])
     with pytest.raises(ValueError, match="needs a mapping"):
         visuals.compute(EVERY_STATISTIC, credit_rows(spark))
 
