@@ -2,8 +2,11 @@
 
 import inspect
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from operator import itemgetter
 
 import pytest
+from pyspark.sql import SparkSession
 
 from seatmeter.cli import snapshot_queries
 from seatmeter.queries import estimates
@@ -30,20 +33,33 @@ def test_only_estimates_go_without_a_statement():
     assert {inspect.getmodule(QUERIES[name]) for name in QUERIES.keys() - STATEMENTS.keys()} == {estimates}
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, odd_snapshot, name):
-    assert_matches_sql(QUERIES[name](spark, odd_snapshot), STATEMENTS[name], odd_snapshot)
+def check(spark: SparkSession, name: str, folder: str) -> None:
+    result = QUERIES[name](spark, folder)
+    if name in STATEMENTS:
+        assert_matches_sql(result, STATEMENTS[name], folder)
+    else:
+        assert result.isEmpty()
+
+
+@pytest.fixture(scope="module")
+def checks(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected checks, running several at a time. On small tables a single query leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (snapshot, name): pool.submit(check, spark, name, request.getfixturevalue(snapshot))
+        for snapshot, name in map(itemgetter("snapshot", "name"), cases)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_realistic_rows(spark, small_snapshot, name):
-    assert_matches_sql(QUERIES[name](spark, small_snapshot), STATEMENTS[name], small_snapshot)
+@pytest.mark.parametrize("snapshot", ["odd_snapshot", "small_snapshot", "empty_snapshot"])
+def test_a_query_matches_its_statement(checks, snapshot, name):
+    checks[snapshot, name].result()
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_snapshot, name):
-    result = QUERIES[name](spark, empty_snapshot)
-    if name in STATEMENTS:
-        assert_matches_sql(result, STATEMENTS[name], empty_snapshot)
-    else:
-        assert result.isEmpty()
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
+@pytest.mark.parametrize("snapshot", ["empty_snapshot"])
+def test_nothing_is_estimated_from_nothing(checks, snapshot, name):
+    checks[snapshot, name].result()

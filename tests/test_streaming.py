@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from seatmeter.operators.names import merge_outcomes
 from seatmeter.queries import streams
 from seatmeter.schema import ACTIVITY, CREDITS, FAMILIES, LOAD_ID, MAPPING_TABLE
+from seatmeter.sources import report_folder
 from seatmeter.sources.snapshot import Snapshot
 from seatmeter.streaming import feeds, names, summaries
 from seatmeter.streaming.backfill import replay_reports
@@ -141,6 +142,16 @@ def test_each_file_is_loaded_once_however_old_it_is(warehouse, tmp_path, crash_a
     assert not warehouse.spark.streams.active
 
 
+def test_jobs_can_share_a_folder_by_account_and_take_large_files(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(report_folder, "WHOLE_FILE_BYTES", 12)
+    base = tmp_path / "[not a pattern]"
+    deliver(base, file_path(CREDITS, "IDE_1", account="100"), "userid\nu1\n")
+    deliver(base, file_path(CREDITS, "IDE_1", account="200"), "userid\nu2\nu3\nu4\n")
+    for prefix, users in (("1", 1), ("2", 4), ("", 4)):
+        pick_up_new_files(warehouse, str(base / "reports"), account_prefix=prefix)
+        assert warehouse.table(CREDITS.table).count() == users
+
+
 def test_a_running_job_picks_up_files_as_they_land(warehouse, tmp_path):
     (tmp_path / "reports").mkdir()
     job = load_arriving_files(warehouse, str(tmp_path / "reports"), CREDITS, every="1 second")
