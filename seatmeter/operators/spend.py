@@ -167,6 +167,7 @@ def credit_concentration(credits: DataFrame, bands: int = 100) -> DataFrame:
             F.min("spent").alias("lowest_total"),
         )
     )
+    # These windows span one row per band.
     return per_band.withColumn("cumulative_pct", percent("sum(credits) OVER (ORDER BY band)", "sum(credits) OVER ()"))
 
 

@@ -28,6 +28,8 @@ FILES_PER_BATCH = 100_000
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _NESTED_CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 _ANY_AGE = "36500d"
+# Otherwise Spark takes the pattern for a folder that a stream may have written, and warns that it is missing.
+_NO_SINK_LOG = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
 
 
 def read_deliveries(
@@ -41,7 +43,7 @@ def read_deliveries(
     pattern = _family_pattern(spark, report_folder, family, account_prefix)
     reader = spark.read.format("binaryFile").schema(_FILE_SCHEMA).options(**_NESTED_CSV_FILES)
     try:
-        with default_settings(spark, listing_settings(spark)):
+        with default_settings(spark, listing_settings(spark) | _NO_SINK_LOG):
             scan = reader.load(pattern)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":

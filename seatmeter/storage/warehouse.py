@@ -164,7 +164,10 @@ class Warehouse(Database):
         )
 
     def _define_anew(self, table: Table, schema: StructType, folder: str) -> None:
-        """Build the definition under a draft name, so that the real name never shows half a table."""
+        """Build the definition under a draft name, so that the real name never shows half a table.
+
+        The name is missing for the moment between the last two statements. A rerun makes up for a stop there.
+        """
         name, draft = self.qualified(table.name), self.qualified(f"{table.name}_{unique_name()}")
         replacing = self.has(table.name)
         if replacing and self.describe(table.name)["type"] != "EXTERNAL":
