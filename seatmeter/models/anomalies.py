@@ -15,8 +15,8 @@ from seatmeter.schema import ACTIVITY, CREDITS, FEATURE_USES
 from seatmeter.storage.scratch import materialize
 
 SIGNALS = (*FEATURE_USES, "code_lines", "credits", "credits_per_message")
+LINE_COUNTERS = ("chat_aicodelines", "inline_aicodelines", "dev_generatedlines", "transformation_linesgenerated")
 
-_LINE_COUNTERS = ("chat_aicodelines", "inline_aicodelines", "dev_generatedlines", "transformation_linesgenerated")
 # No spread counts as less than this, a factor of about two, or the first use of a feature would be an alarm.
 _LEAST_SPREAD = 0.7
 
@@ -74,7 +74,7 @@ def _signals(activity: DataFrame, credits: DataFrame) -> DataFrame:
         "userid",
         "report_day",
         *(non_negative(uses).alias(feature) for feature, uses in FEATURE_USES.items()),
-        sum(non_negative(counter).cast("double") for counter in _LINE_COUNTERS).alias("code_lines"),
+        sum(non_negative(counter).cast("double") for counter in LINE_COUNTERS).alias("code_lines"),
     )
     billed = dated_user_rows(credits, CREDITS).select(
         "userid", "report_day", "credits_used", non_negative("total_messages").alias("messages")

@@ -1,8 +1,9 @@
-"""Sketches and models, against exact answers, brute force and held-out data."""
+"""Sketches and models, against exact answers, brute force and held-out data. Built rows are made up."""
 
 import random
 from datetime import date, timedelta
 from decimal import Decimal
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -258,6 +259,26 @@ def test_nobody_is_recommended_what_they_already_use(spark, snapshot_folder):
         assert list(own.place) == [1, 2, 3][: len(own)] and own.score.is_monotonic_decreasing
 
 
+def test_recommendation_scores_match_a_comparison_of_all_pairs(spark):
+    chance = random.Random(1)
+    people = {f"u{number}": set(chance.sample(list(FEATURE_USES)[:5], chance.randrange(4))) for number in range(80)}
+    rows = [{"userid": f'"{person}"', "chat_messagessent": -1} for person in people]
+    rows += [{"userid": person, FEATURE_USES[feature]: 1} for person in people for feature in people[person]]
+    rows += [{"userid": placeholder, "transformation_eventcount": 9} for placeholder in (None, " ")]
+
+    def score(own, feature):
+        peers = [feature in other for other in people.values() if other - {feature} == own]
+        likeness = [len(own & other) if own else 1 for other in people.values()]
+        wider_share = np.average([feature in other for other in people.values()], weights=likeness)
+        return (sum(peers) + 20 * wider_share) / (len(peers) + 20)
+
+    expected = {(person, new): score(own, new) for person, own in people.items() for new in FEATURE_USES.keys() - own}
+    found = recommendations.feature_recommendations(activity_rows(spark, *rows), places=9).collect()
+    assert {(row.user_id, row.feature): row.score for row in found} == pytest.approx(
+        {key: value for key, value in expected.items() if value > 0}
+    )
+
+
 def test_a_held_out_feature_is_recommended_ahead_of_more_popular_ones(spark):
     def user(name, *features):
         return {"userid": name} | {FEATURE_USES[feature]: 1 for feature in features}
@@ -285,6 +306,32 @@ def test_a_day_is_unusual_only_if_it_is_unlike_both_the_own_past_and_the_peers(s
     assert flagged[0][2].startswith("credits")
 
 
+def test_anomaly_scores_match_pandas(spark, odd_snapshot):
+    uses = ", ".join(f"ln(1 + sum(greatest({counter}, 0))) AS {feature}" for feature, counter in FEATURE_USES.items())
+    lines = " + ".join(f"greatest({counter}, 0)" for counter in anomalies.LINE_COUNTERS)
+    statement = f"""
+        FROM (SELECT userid, report_day, {uses}, ln(1 + sum({lines})) AS code_lines FROM {USER_ACTIVITY} GROUP BY ALL)
+        FULL JOIN (SELECT userid, report_day, sign(sum(credits_used)) * ln(1 + abs(sum(credits_used))) AS credits,
+                          credits - ln(1 + sum(greatest(total_messages, 0))) AS credits_per_message
+                   FROM {USER_CREDITS} GROUP BY userid, report_day) USING (userid, report_day)
+    """
+    days = run_sql(statement, odd_snapshot).to_pandas().set_index(["userid", "report_day"]).sort_index()
+
+    def deviations(level, moment):
+        groups = days.groupby(level)
+        mean, spread = (groups.transform(partial(moment, name=name)) for name in ("mean", "std"))
+        return (days - mean) / spread.fillna(0).clip(lower=0.7)
+
+    from_peers = deviations("report_day", lambda values, name: values.agg(name))
+    from_own = deviations("userid", lambda values, name: values.shift().expanding().agg(name))
+    from_own = from_own[days.groupby("userid").cumcount() >= 5].reindex(days.index).fillna(from_peers)
+    surprises = np.minimum(from_own.abs(), from_peers.abs()).where(from_own * from_peers > 0, 0)
+
+    found = estimates.unusual_usage_days(spark, odd_snapshot).collect()
+    expected = np.sqrt((surprises**2).sum(axis=1)).to_dict()
+    assert {(row.userid, row.report_day): row.score for row in found} == pytest.approx(expected, abs=1e-9)
+
+
 def test_the_early_metering_fault_scores_high_and_few_days_are_flagged(spark, medium_snapshot):
     statement = f"""SELECT userid, report_day, sum(credits_used) > 30 * (sum(total_messages) + 10) AS faulty
                     FROM {USER_CREDITS} GROUP BY ALL HAVING faulty IS NOT NULL"""
