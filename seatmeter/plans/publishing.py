@@ -50,11 +50,29 @@ def publish_dashboard(warehouse: Warehouse, dashboard: Dashboard = USAGE_DASHBOA
 
 def roll_back_dashboard(warehouse: Warehouse, version: int, dashboard: Dashboard = USAGE_DASHBOARD) -> None:
     """Publish an earlier version again."""
-    if version not in stored_versions(warehouse, dashboard):
-        raise JobFailed(f"{dashboard.name} has no version {version}")
+    _require_version(warehouse, dashboard, version)
     _show_version(warehouse, dashboard, version)
 
 
+def version_changes(warehouse: Warehouse, old: int, new: int, dashboard: Dashboard = USAGE_DASHBOARD) -> DataFrame:
+    """The cells that were ``added``, ``removed`` or ``changed`` from one version of a dashboard to another."""
+    for version in (old, new):
+        _require_version(warehouse, dashboard, version)
+    in_old, in_new = F.col("version") == old, F.col("version") == new
+    change = F.when(~F.bool_or(in_old), "added").when(~F.bool_or(in_new), "removed").otherwise("changed")
+    return (
+        warehouse.table(versions_table(dashboard).name)
+        .where(in_old | in_new)
+        .groupBy("visual", "group1", "group2", "group3", "measure", "statistic")
+        .agg(
+            change.alias("change_type"),
+            F.max(F.when(in_old, F.col("value"))).alias("old_value"),
+            F.max(F.when(in_new, F.col("value"))).alias("new_value"),
+        )
+        .where("change_type != 'changed' OR old_value IS DISTINCT FROM new_value")
+    )
+
+
 def write_statements(warehouse: Warehouse, credits: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Replace the statements of the months in ``credits``, one folder each, and return all stored statements."""
     statements = monthly_statements(credits, policy)
@@ -83,6 +101,11 @@ def save_result(result: DataFrame, results_folder: str, name: str) -> DataFrame:
     return saved
 
 
+def _require_version(warehouse: Warehouse, dashboard: Dashboard, version: int) -> None:
+    if version not in stored_versions(warehouse, dashboard):
+        raise JobFailed(f"{dashboard.name} has no version {version}")
+
+
 def _show_version(warehouse: Warehouse, dashboard: Dashboard, version: int) -> None:
     versions = warehouse.qualified(versions_table(dashboard).name)
     warehouse.create_view(dashboard.name, f"SELECT * FROM {versions} WHERE version = {version:d}")

@@ -6,6 +6,8 @@ from seatmeter.operators import dashboard, visuals
 from seatmeter.operators.datasets import ACTIVITY_DATASET, CREDIT_DATASET, Dataset
 from seatmeter.plans import publishing
 from seatmeter.plans.catalog import create_datasets
+from seatmeter.plans.mapping import sync_user_mapping
+from seatmeter.queries.sql_terms import FRESH_MAPPING
 from seatmeter.schema import ACTIVITY, CREDITS, MAPPING_TABLE
 from seatmeter.sources.snapshot import Snapshot
 
@@ -163,12 +165,6 @@ def publish_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return published.select("visual", "group1", "group2", "group3", "measure", "value")
 
 
-def _created(dataset: Dataset, snapshot: Snapshot) -> DataFrame:
-    database = snapshot.warehouse("datasets", dataset.family.table, MAPPING_TABLE)
-    create_datasets(database, [dataset])
-    return database.table(dataset.name)
-
-
 def _cells_sql(statement: str, *shown: visuals.Visual) -> str:
     return " UNION ALL ".join(
         f"""SELECT '{visual.name}', {", ".join([*visual.groups, *["NULL::VARCHAR"] * 3][:3])},
@@ -192,3 +188,32 @@ DASHBOARD_CELLS_SQL = f"""
           UNION ALL {_cells_sql(USER_CREDIT_DETAIL_SQL, dashboard.USER_CREDIT_DETAIL)}
     ) AS cells(visual, group1, group2, group3, measure, value)
 """
+
+
+def dashboard_version_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the dashboard before and after a name sync, and list the cells that its readers see change."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = snapshot.warehouse("dashboard", ACTIVITY.table, CREDITS.table, MAPPING_TABLE)
+    create_datasets(warehouse)
+    before = publishing.publish_dashboard(warehouse)
+    sync_user_mapping(warehouse, snapshot.directory)
+    return publishing.version_changes(warehouse, before, publishing.publish_dashboard(warehouse)).drop("statistic")
+
+
+DASHBOARD_CHANGES_SQL = f"""
+    WITH stale AS (SELECT *, [visual, group1, group2, group3, measure] AS cell FROM ({DASHBOARD_CELLS_SQL})),
+         synced AS (WITH user_mapping AS {FRESH_MAPPING}
+                    SELECT *, [visual, group1, group2, group3, measure] AS cell FROM ({DASHBOARD_CELLS_SQL}))
+    SELECT cell[1] AS visual, cell[2] AS group1, cell[3] AS group2, cell[4] AS group3, cell[5] AS measure,
+           CASE WHEN stale.cell IS NULL THEN 'added' WHEN synced.cell IS NULL THEN 'removed' ELSE 'changed' END
+               AS change_type,
+           stale.value AS old_value, synced.value AS new_value
+    FROM stale FULL JOIN synced USING (cell)
+    WHERE change_type != 'changed' OR old_value IS DISTINCT FROM new_value
+"""
+
+
+def _created(dataset: Dataset, snapshot: Snapshot) -> DataFrame:
+    database = snapshot.warehouse("datasets", dataset.family.table, MAPPING_TABLE)
+    create_datasets(database, [dataset])
+    return database.table(dataset.name)
