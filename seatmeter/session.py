@@ -32,6 +32,7 @@ SESSION_SETTINGS = {
 }
 
 _ELASTIC_CLUSTER_SLOTS = 200
+_SHUFFLE_PARTITIONS_PER_SLOT = 8
 _BORROWED: Counter[tuple[SparkSession, str]] = Counter()
 _BORROWED_LOCK = Lock()
 
@@ -40,7 +41,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master, the memory and the catalog are left to ``spark-submit``."""
     config = {**SESSION_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName("seatmeter").config(map=config).getOrCreate()
-    for key, value in listing_settings(spark).items():
+    sized_to_cluster = listing_settings(spark)
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        # Adaptive execution merges shuffle partitions that turn out small, but it cannot add any.
+        partitions = task_slots(spark) * _SHUFFLE_PARTITIONS_PER_SLOT
+        sized_to_cluster["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(partitions)
+    for key, value in sized_to_cluster.items():
         spark.conf.set(key, spark.conf.get(key, value))
     return spark
 

@@ -124,6 +124,12 @@ def test_matching_reaches_across_batches_and_forgets_old_rows(spark, warehouse):
     assert runs[-1].lastProgress["stateOperators"][0]["numRowsRemoved"] > 0
 
 
+def test_splitting_keys_into_lanes_gives_the_same_pairs(spark, warehouse, odd_snapshot):
+    reports = (Snapshot(spark, odd_snapshot).report(family).repartition(4) for family in FAMILIES)
+    replay_reports(partial(feeds.match_reports, warehouse, lanes=3), *reports)
+    assert_matches_sql(warehouse.table(feeds.MATCHED_REPORTS).drop(LOAD_ID), streams.MATCHED_REPORTS_SQL, odd_snapshot)
+
+
 def test_each_file_is_loaded_once_however_old_it_is(warehouse, tmp_path, crash_after_next_write):
     folder = str(tmp_path / "reports")
     deliver(tmp_path, file_path(CREDITS, "IDE_1"), "userid\nu1\n")
