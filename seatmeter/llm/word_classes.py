@@ -17,6 +17,7 @@ from seatmeter.llm.arrays import bounds_of, lists, members, run_bounds, squeeze,
 from seatmeter.llm.tasks import (
     Results,
     Slices,
+    gathered,
     map_partitions,
     map_shards,
     map_slices,
@@ -30,7 +31,7 @@ BOUNDARY = 0
 PAIR_PACKET = "shard int, steps binary, counts binary"
 
 _CELLS_PER_SHARD = 2**22
-_PAIRS_PER_FLUSH = 3_000_000
+_PAIRS_PER_FLUSH = 2_000_000
 _SIDES = ("after", "before")
 
 
@@ -43,13 +44,9 @@ class PairCounter:
 
     def packets(self, sequences: Iterator[np.ndarray]) -> Results:
         """Partial counts of the neighbours in some sequences of units, for rows of ``PAIR_PACKET``."""
-        pending: list[np.ndarray] = []
-        for sequence in sequences:
-            pending.append(sequence[:-1] * self.units + sequence[1:])
-            if sum(map(len, pending)) >= _PAIRS_PER_FLUSH:
-                yield from self._flush(pending)
-        if pending:
-            yield from self._flush(pending)
+        pairs = (sequence[:-1] * self.units + sequence[1:] for sequence in sequences)
+        for pending in gathered(pairs, _PAIRS_PER_FLUSH):
+            yield from self._flush(np.concatenate(pending))
 
     def neighbours(self, shard: int, packets: Slices) -> Results:
         """Add up one shard's packets."""
@@ -66,9 +63,7 @@ class PairCounter:
             result |= {name: lists(bounds, neighbour), f"{name}_counts": lists(bounds, counts[row, side, neighbour])}
         yield result
 
-    def _flush(self, pending: list[np.ndarray]) -> Results:
-        pairs = np.concatenate(pending)
-        pending.clear()
+    def _flush(self, pairs: np.ndarray) -> Results:
         for side in range(len(_SIDES)):
             if side:
                 pairs = pairs % self.units * self.units + pairs // self.units
@@ -146,7 +141,8 @@ def move_gains(pairs: np.ndarray, own: int, after: np.ndarray, before: np.ndarra
     for cells, added in ((rest, after), (rest.T, before)):
         touched = cells[:, added > 0]
         gains += (_f(touched + added[added > 0]) - _f(touched)).sum(axis=1)
-    within, sizes = rest.diagonal(), rest.sum(axis=1)
+    within, sizes = rest.diagonal(), pairs.sum(axis=1)
+    sizes[own] -= count
     gains += _f(within + after + before + loops) - _f(within + after) - _f(within + before) + _f(within)
     gains -= 2 * (_f(sizes + count) - _f(sizes))
     return gains - gains[own]
