@@ -14,11 +14,10 @@ from itertools import groupby
 from operator import itemgetter
 from urllib.parse import unquote_plus
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatmeter.llm.tasks import Results, Slices, map_partitions
+from seatmeter.llm.tasks import Results, Slices, gathered, map_partitions
 
 TURNS_PER_PART = 1024
 
@@ -193,7 +192,11 @@ def _segments(template: ChatTemplate) -> Column:
 
 
 def _digest_conversations(pieces: Slices, template: ChatTemplate) -> Results:
-    rows = []
+    for rows in gathered(_digests(pieces, template), 10_000, size=lambda _: 1):
+        yield {name: [row[name] for row in rows] for name in rows[0]}
+
+
+def _digests(pieces: Slices, template: ChatTemplate) -> Iterator[dict]:
     for conv_id, parts in groupby((part for piece in pieces for part in piece.to_pylist()), itemgetter("conv_id")):
         row = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "fault": None}
         turns, loss = hashlib.sha256(), hashlib.sha256()
@@ -206,9 +209,4 @@ def _digest_conversations(pieces: Slices, template: ChatTemplate) -> Results:
                 row["loss_chars"] += len(text)
             row["formatted_chars"] += len(part["text"])
             row["fault"] = row["fault"] or part["fault"]
-        rows.append(row | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()})
-        if len(rows) == 10_000:
-            yield pa.RecordBatch.from_pylist(rows).to_pydict()
-            rows = []
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows).to_pydict()
+        yield row | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}

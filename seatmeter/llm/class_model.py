@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from seatmeter.llm.arrays import bounds_of, lists
 from seatmeter.llm.documents import unwrapped, utf8, without_text
-from seatmeter.llm.tasks import Results, Slices, computed, map_partitions, share, stored
+from seatmeter.llm.tasks import Results, Slices, computed, gathered, map_partitions, share, stored
 from seatmeter.llm.word_classes import BOUNDARY, count_neighbours, exchange
 from seatmeter.llm.words import LOWER_CASE, Words
 
@@ -184,20 +184,12 @@ def _ending_units(words: pa.BinaryArray) -> np.ndarray:
 
 
 def _count_words(texts: Slices) -> Results:
-    def merged(parts: list[pa.StructArray]) -> dict:
+    slice_counts = (Words(piece["text"].to_pylist(), LOWER_CASE).to_arrow().value_counts() for piece in texts)
+    for parts in gathered(slice_counts, _PARTIAL_COUNTS_PER_FLUSH):
         counts = pa.Table.from_struct_array(pa.concat_arrays(parts))
         sums = counts.group_by("values", use_threads=False).aggregate([("counts", "sum")])
         words = sums["values"].combine_chunks()
-        return {"word": words, "ending": _ending_units(words), "n": sums["counts_sum"].combine_chunks()}
-
-    pending = []
-    for piece in texts:
-        pending.append(Words(piece["text"].to_pylist(), LOWER_CASE).to_arrow().value_counts())
-        if sum(map(len, pending)) >= _PARTIAL_COUNTS_PER_FLUSH:
-            yield merged(pending)
-            pending = []
-    if pending:
-        yield merged(pending)
+        yield {"word": words, "ending": _ending_units(words), "n": sums["counts_sum"].combine_chunks()}
 
 
 def _score_in_memory(texts: pa.BinaryArray, lexicon: Lexicon, classes: np.ndarray, steps: np.ndarray) -> pa.StructArray:

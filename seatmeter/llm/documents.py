@@ -7,6 +7,8 @@ together with a hash of the text. Other columns travel in a struct, where no wor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatmeter.functions.quoting import identifier
+
 ROW_KEY = ["doc_key", "variant"]
 ROW_KEY_COLUMNS = "doc_key long, variant long"
 
@@ -40,7 +42,7 @@ def wrapped(docs: DataFrame) -> DataFrame:
 
 def without_text(docs: DataFrame) -> Column:
     """The struct ``document`` of all columns but the text, for results that have no need to carry it."""
-    others = [docs[place] for place, name in enumerate(docs.columns) if name.lower() != "text"]
+    others = [F.col(identifier(name)) for name in docs.columns if name.lower() != "text"]
     if not others:
         raise ValueError("The rows need a column beside their text, by which to tell their results apart")
     return F.struct(*others).alias("document")

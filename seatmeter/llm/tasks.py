@@ -4,7 +4,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
-from typing import Any
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from seatmeter.llm.arrays import run_bounds
 from seatmeter.session import default_settings
 from seatmeter.storage.scratch import materialize
 
+Item = TypeVar("Item")
 Slices = Iterator[pa.RecordBatch]
 # What a task yields: some rows at a time, as one array or list per column.
 Results = Iterable[Mapping[str, Any]]
@@ -102,6 +103,19 @@ def whole_groups(pieces: Slices, key: str) -> Slices:
         yield held
 
 
+def gathered(items: Iterable[Item], limit: int, size: Callable[[Item], int] = len) -> Iterator[list[Item]]:
+    """Consecutive items in lists, each of which ends as soon as their sizes add up to ``limit``."""
+    pending, total = [], 0
+    for item in items:
+        pending.append(item)
+        total += size(item)
+        if total >= limit:
+            yield pending
+            pending, total = [], 0
+    if pending:
+        yield pending
+
+
 def computed(function: Callable[..., Any], result_type: str, *arguments: Column) -> Column:
     """A column that ``function`` computes from one Arrow array per argument, a slice at a time."""
     data_type = DataType.fromDDL(result_type)
