@@ -10,7 +10,7 @@ copies therefore costs a million steps, and two places that agree with each othe
 Equal hashes within a slice of documents are settled on the spot, and only one of them is shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 from typing import NamedTuple, Self
@@ -28,6 +28,7 @@ from seatmeter.llm.tasks import (
     Results,
     Slices,
     computed,
+    gathered,
     map_shards,
     map_slices,
     shards_for,
@@ -36,14 +37,14 @@ from seatmeter.llm.tasks import (
 )
 from seatmeter.llm.words import SPACES, Words, word_starts
 
-# What one task holds at a time: the blocks of so much text, or so many extensions.
+# What one task holds at a time: the blocks of so much text, or so many places.
 TEXT_BYTES_PER_SHARD = 64 * 2**20
-EXTENSIONS_PER_SHARD = 500_000
+PLACES_PER_SHARD = 500_000
 
 # The kinds of packets, in the order in which a shard reads them.
 _INDEXED, _PROBE, _SETTLED = range(3)
 _PACKET = "shard int, kind int, hashes binary, places array<binary>"
-_FOUND = f"{ROW_KEY_COLUMNS}, positions array<int>"
+_FOUND = "shard int, places array<binary>"
 _SPANS = "array<struct<start: int, stop: int>>"
 
 _BYTE_HASHES = np.array([xxhash.xxh3_64_intdigest(bytes([byte])) for byte in range(256)], np.uint64)
@@ -86,15 +87,13 @@ def repeated_spans(docs: DataFrame, window: int = 35) -> DataFrame:
     text_bytes = texts.agg(F.sum(F.length("text"))).first()[0]
     shards = max(partitions, shards_for(text_bytes, TEXT_BYTES_PER_SHARD))
     probes = map_slices(texts, partial(_blocks_and_probes, block=block, shards=shards), _PACKET)
-    hits = map_shards(probes, shards, _probe_blocks, _FOUND, order_by=["kind"])
-    window_starts = stored(_spans_around(hits, before=window - block, after=1), "anchor_hits")
+    window_starts = stored(_spans_found(probes, shards, _probe_blocks, before=window - block, after=1), "anchor_hits")
 
     windows = window_starts.select(F.inline("spans")).agg(F.sum(F.col("stop") - F.col("start"))).first()[0]
-    shards = max(partitions, shards_for(windows, EXTENSIONS_PER_SHARD))
+    shards = max(partitions, shards_for(windows, PLACES_PER_SHARD))
     extend = partial(_extend_hits, window=window, shards=shards)
     extensions = map_slices(texts.join(window_starts, ROW_KEY), extend, _PACKET)
-    confirmed = map_shards(extensions, shards, _confirm_extensions, _FOUND, order_by=["kind"])
-    return stored(_spans_around(confirmed, before=0, after=window), "repeated_spans")
+    return stored(_spans_found(extensions, shards, _confirm_extensions, before=0, after=window), "repeated_spans")
 
 
 class _Places(NamedTuple):
@@ -128,11 +127,6 @@ class _Places(NamedTuple):
     def at(self, chosen: np.ndarray) -> Self:
         return self._make(column[chosen] for column in self)
 
-    def by_document(self) -> dict:
-        bounds = run_bounds(self.doc_key, self.variant)
-        firsts = self.at(bounds[:-1])
-        return {"doc_key": firsts.doc_key, "variant": firsts.variant, "positions": lists(bounds, self.position)}
-
 
 def _blocks_and_probes(docs: pa.RecordBatch, block: int, shards: int) -> Results:
     """Send 32 bits of each rolling hash to its shard. A chance hit is harmless, since its extensions fail."""
@@ -205,7 +199,7 @@ def _read_index(packets: Slices) -> tuple[bytes, _Places, Iterator[dict]]:
     return b"".join(hashes), _Places.joined(places), unread
 
 
-def _probe_blocks(_: int, packets: Slices) -> Results:
+def _probe_blocks(packets: Slices) -> Iterator[_Places]:
     """Stream a shard's probes past its blocks, and yield both sides of every match."""
     hashes, blocks, others = _read_index(packets)
     entry, distinct = pd.factorize(np.frombuffer(hashes, np.uint32))
@@ -216,34 +210,56 @@ def _probe_blocks(_: int, packets: Slices) -> Results:
             found = index.get_indexer(np.frombuffer(packet["hashes"], np.uint32))
             is_hit[found[found >= 0]] = True
             places = places.at(found >= 0)
-        yield places.by_document()
-    yield blocks.at(is_hit[entry]).by_document()
+        yield places
+    yield blocks.at(is_hit[entry])
 
 
-def _confirm_extensions(_: int, packets: Slices) -> Results:
+def _confirm_extensions(packets: Slices) -> Iterator[_Places]:
     digests, windows, settled = _read_index(packets)
     group = _digest_array(digests).dictionary_encode().indices.to_numpy()
-    yield windows.at(np.bincount(group)[group] > 1).by_document()
+    yield windows.at(np.bincount(group)[group] > 1)
     for packet in settled:
-        yield _Places.unpacked(packet["places"]).by_document()
+        yield _Places.unpacked(packet["places"])
 
 
 def _digest_array(digests: bytes) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(16), len(digests) // 16, [None, pa.py_buffer(digests)])
 
 
-def _spans_around(found: DataFrame, before: int, after: int) -> DataFrame:
-    """Each document's maximal spans that reach from ``before`` words before a found position to ``after`` it."""
-
-    def chained(positions: pa.ListArray) -> pa.ListArray:
-        row, position = positions.value_parent_indices().to_numpy(), positions.flatten().to_numpy()
-        opens = run_starts(row) | (np.diff(position, prepend=0) > before + after)
-        start, stop = np.maximum(position[opens] - before, 0), position[np.roll(opens, -1)] + after
-        spans = pa.StructArray.from_arrays([start, stop], ["start", "stop"])
-        return lists(bounds_of(np.bincount(row[opens], minlength=len(positions))), spans)
-
-    documents = found.groupBy(*ROW_KEY).agg(F.sort_array(F.flatten(F.collect_list("positions"))).alias("positions"))
-    return documents.select(*ROW_KEY, computed(chained, _SPANS, F.col("positions")).alias("spans"))
+def _spans_found(
+    packets: DataFrame, shards: int, find: Callable[[Slices], Iterator[_Places]], before: int, after: int
+) -> DataFrame:
+    """Search each shard, and chain the spans from ``before`` words before each found place to ``after`` it."""
+
+    def send_home(_: int, pieces: Slices) -> Results:
+        for parts in gathered(find(pieces), PLACES_PER_SHARD, lambda places: len(places.position)):
+            found = _Places.joined(parts)
+            homes = dict(members(_mixed((found.doc_key ^ found.variant).view(np.uint64)) % shards))
+            yield {"shard": list(homes), "places": [found.at(chosen).packed() for chosen in homes.values()]}
+
+    def chain_at_home(_: int, pieces: Slices) -> Results:
+        spans = np.empty((4, 0), np.int64)
+        arrivals = (_Places.unpacked(packed) for piece in pieces for packed in piece["places"].to_pylist())
+        for parts in gathered(arrivals, PLACES_PER_SHARD, lambda places: len(places.position)):
+            *document, position = _Places.joined(parts)
+            spans = _chained(np.hstack([spans, [*document, np.maximum(position - before, 0), position + after]]))
+        bounds = run_bounds(*spans[:2])
+        yield {
+            **dict(zip(ROW_KEY, spans[:2, bounds[:-1]], strict=True)),
+            "spans": lists(bounds, pa.StructArray.from_arrays(list(spans[2:]), ["start", "stop"])),
+        }
+
+    replies = map_shards(packets, shards, send_home, _FOUND, order_by=["kind"])
+    return map_shards(replies, shards, chain_at_home, f"{ROW_KEY_COLUMNS}, spans {_SPANS}")
+
+
+def _chained(spans: np.ndarray) -> np.ndarray:
+    """Merge the spans of a document that touch. The four rows are the row key, the starts and the stops."""
+    spans = spans[:, np.lexsort(spans[2::-1])]
+    document = np.cumsum(run_starts(*spans[:2])) << 32
+    reach = np.maximum.accumulate(document + spans[3])
+    opens = np.append(True, (document + spans[2])[1:] > reach[:-1])
+    return np.vstack([spans[:3, opens], (reach - document)[np.roll(opens, -1)]])
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array, single_spaces: bool) -> list[tuple[bytes, int, int]]:
