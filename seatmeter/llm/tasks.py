@@ -23,11 +23,14 @@ Slices = Iterator[pa.RecordBatch]
 # What a task yields: some rows at a time, as one array or list per column.
 Results = Iterable[Mapping[str, Any]]
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2_500_000
 
 _STORE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark's usual batches suit short rows. Of whole documents, they take hundreds of megabytes for each core.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
 }
 
 
