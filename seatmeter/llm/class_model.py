@@ -27,7 +27,7 @@ from seatmeter.llm.words import LOWER_CASE, Words
 _HALF = 0.5
 _ENDINGS = 4093
 _LONGEST_BROADCAST_WORD = 64
-_PARTIAL_COUNTS_PER_FLUSH = 1_000_000
+_PARTIAL_COUNTS_PER_FLUSH = 400_000
 
 
 @dataclass(frozen=True)

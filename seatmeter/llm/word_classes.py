@@ -30,8 +30,8 @@ from seatmeter.llm.tasks import (
 BOUNDARY = 0
 PAIR_PACKET = "shard int, steps binary, counts binary"
 
-_CELLS_PER_SHARD = 2**22
-_PAIRS_PER_FLUSH = 2_000_000
+_CELLS_PER_SHARD = 2**21
+_PAIRS_PER_FLUSH = 1_000_000
 _SIDES = ("after", "before")
 
 
