@@ -18,12 +18,23 @@ from pyspark.sql import functions as F
 
 from seatmeter.llm.cuckoo import CuckooFilter
 from seatmeter.llm.documents import id_order, utf8
-from seatmeter.llm.tasks import Results, Slices, map_shards, map_slices, shards_for, shuffle_partitions, stored
+from seatmeter.llm.tasks import (
+    Results,
+    Slices,
+    computed,
+    map_shards,
+    map_slices,
+    shards_for,
+    share,
+    shuffle_partitions,
+    stored,
+)
 from seatmeter.llm.words import AS_WRITTEN
 from seatmeter.session import small_table
 from seatmeter.storage.folders import Folder
 
 DIGESTS_PER_BUCKET = 500_000
+SIEVE_BITS = 2**27
 
 _FILTERS = "shard int, filter binary"
 _KEYS = "doc_id long, digest binary"
@@ -106,7 +117,8 @@ class DigestIndex:
             content.withColumn("is_new", F.lit(True))
         )
         seniority = F.struct(id_order().alias("id"), "is_new", F.monotonically_increasing_id().alias("row"))
-        suspects = stored(everything.join(hits, "digest", "semi").withColumn("seniority", seniority), "suspects")
+        suspects = everything.where(_may_be_among(hits)).join(hits, "digest", "semi")
+        suspects = stored(suspects.withColumn("seniority", seniority), "suspects")
         groups = suspects.groupBy("digest", "content").agg(
             F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"), F.min("seniority").alias("first")
         )
@@ -146,6 +158,21 @@ def _content_and_keys(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return map_slices(texts, _normalize, _CONTENT), stored(map_slices(texts, _normalize, _KEYS), "digests")
 
 
+def _may_be_among(hits: DataFrame) -> Column:
+    """A test that every ``digest`` of ``hits`` passes, so that most other texts are left out before any shuffle.
+
+    Its bitmap has at most ``SIEVE_BITS`` bits. Beyond some ten million hits, more and more other digests pass too.
+    """
+    size = min(64 * (hits.count() + 1), SIEVE_BITS)
+    bit = F.crc32("digest") % size
+    filled = hits.select(bit.alias("bit")).groupBy(F.expr("bit DIV 64 AS place"))
+    filled = filled.agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits")).toArrow()
+    bitmap = np.zeros(size // 64, np.int64)
+    bitmap[filled["place"].to_numpy()] = filled["bits"].to_numpy()
+    shared = share(hits.sparkSession, bitmap)
+    return computed(lambda bits: shared.value[bits.to_numpy() // 64] >> bits.to_numpy() % 64 & 1 == 1, "boolean", bit)
+
+
 def _normalize(docs: pa.RecordBatch) -> Results:
     content = [_normal_form(text) for text in docs["text"].to_pylist()]
     yield {"doc_id": docs["doc_id"], "digest": [hashlib.sha256(text).digest() for text in content], "content": content}
