@@ -223,7 +223,12 @@ def _with_host_prior(evidence: DataFrame, n_languages: int, smoothing: float) ->
 
 def _shares(weights: Column) -> Column:
     def divided(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda a, b: a + b, lambda total: F.transform(values, lambda v: v / total))
+        return F.aggregate(
+            values,
+            F.lit(0.0),
+            merge=lambda total, value: total + value,
+            finish=lambda total: F.transform(values, lambda value: value / total),
+        )
 
     # Going through an array of one element evaluates ``weights`` once, however often it is used.
     return F.transform(F.array(weights), divided)[0]

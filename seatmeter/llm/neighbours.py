@@ -87,7 +87,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 def _dealt(vectors: DataFrame, numbers_per_shard: int) -> tuple[DataFrame, int]:
     """The vectors with an evenly spread ``shard``. They are stored, so that a repeated task deals them alike."""
-    numbered = vectors.select("*", F.size("embedding").alias("dimensions"), F.monotonically_increasing_id().alias("row"))
+    numbered = vectors.withColumns({"dimensions": F.size("embedding"), "row": F.monotonically_increasing_id()})
     numbered = stored(numbered, "vectors")
     shards = shards_for(numbered.agg(F.sum("dimensions")).first()[0], numbers_per_shard)
     return numbered.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards))), shards
@@ -118,7 +118,8 @@ def _bundle(block: int, vectors: Slices) -> Results:
 def _search(visits: pa.RecordBatch, k: int, relaxation: float, skip_own_id: bool) -> Results:
     for visit in visits.to_pylist():
         ids, query_ids = (np.frombuffer(visit[name], np.int64) for name in ("ids", "query_ids"))
-        points, queries = (np.frombuffer(visit[name]).reshape(-1, visit["dimensions"]) for name in ("points", "queries"))
+        shape = (-1, visit["dimensions"])
+        points, queries = (np.frombuffer(visit[name]).reshape(shape) for name in ("points", "queries"))
         nearest = Nearest(query_ids, queries, k, skip_own_id)
         VantageTree(ids, points, np.frombuffer(visit["radii"])).search(nearest, relaxation)
         query, place = np.nonzero(np.isfinite(nearest.distances))

@@ -11,7 +11,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from seatmeter.llm.arrays import bounds_of, lists, members, run_bounds, squeeze, unsqueeze
 from seatmeter.llm.tasks import (

@@ -61,7 +61,8 @@ def test_exchange_separates_parts_of_speech_and_so_notices_word_order(spark):
     used = [{classes[word] for word in kind} for kind in KINDS]
     assert sum(map(len, used)) == len(set().union(*used))
     held_out = sentences(100)
-    fluent, garbled = sorted(model.score(documents(spark, enumerate([held_out, " ".join(held_out.split()[::-1])]))).collect())
+    backwards = " ".join(reversed(held_out.split()))
+    fluent, garbled = sorted(model.score(documents(spark, enumerate([held_out, backwards]))).collect())
     assert fluent.base_score == pytest.approx(garbled.base_score)
     assert garbled.score < fluent.base_score < fluent.score
     assert fluent.perplexity < 9
@@ -90,7 +91,8 @@ def test_scores_match_brute_force(spark, any_scale):
         tokens = tokens_of(text)
         base = sum(math.log10((counts[token] + 0.5) / (total + 0.5 * (len(counts) + 1))) for token in tokens)
         score = sum(math.log10(probability(*pair)) for pair in pairwise([END, *tokens]))
-        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(tokens), sum(map(counts.__contains__, tokens)), total)
+        known = sum(token in counts for token in tokens)
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(tokens), known, total)
         assert (row.base_score, row.score) == pytest.approx((base, score), rel=1e-9)
     assert model.transitions().sum(axis=1) == pytest.approx(1)
 
@@ -100,4 +102,5 @@ def test_a_model_of_no_documents_scores_odd_rows_and_empty_tables(spark):
     assert model.score(documents(spark, [])).collect() == []
     scores = model.score(with_clashing_columns(documents(spark, odd_documents())))
     assert keeps_clashing_columns(scores)
-    assert [(row.n_known, row.train_tokens, row.base_score) for row in scores.collect()] == [(0, 0, pytest.approx(0, abs=1e-6))] * 15
+    figures = [(row.n_known, row.train_tokens, row.base_score) for row in scores.collect()]
+    assert figures == [(0, 0, pytest.approx(0, abs=1e-6))] * len(odd_documents())

@@ -18,7 +18,8 @@ def model(spark):
 
 
 def verdicts(spark, model, rows):
-    pages = small_table(spark, [(place, *row) for place, row in enumerate(rows)], "id int, text string, url string, tag string")
+    numbered = [(place, *row) for place, row in enumerate(rows)]
+    pages = small_table(spark, numbered, "id int, text string, url string, tag string")
     return sorted(language.identify(pages, model, address="url", declared="tag").collect())
 
 
@@ -63,7 +64,8 @@ def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, model
 
 def test_markup_gives_the_main_text_and_the_declaration(spark):
     pages = [
-        ('<HTML data-lang="x" LANG=fr-CA><script>a="</p>"</script><nav>Home</nav><!-- ad -->caf&eacute;', "café", "fr-CA"),
+        ('<HTML data-lang="x" LANG=fr-CA><nav>Home</nav><!-- ad -->caf&eacute;', "café", "fr-CA"),
+        ('<script>a="</p>"</script>text', "text", None),
         ("<meta content='de' http-equiv='Content-Language'><p>a<br>b<style>never closed", "a b", "de"),
         ("1 < 2", "1 < 2", None),
         (None, "", None),

@@ -17,7 +17,8 @@ def vectors(spark, rows):
 
 def clustered(count, dimensions):
     chance = np.random.default_rng(dimensions)
-    return chance.normal(size=(20, dimensions))[chance.integers(0, 20, count)] + chance.normal(0, 0.3, (count, dimensions))
+    centres = chance.normal(size=(20, dimensions))
+    return centres[chance.integers(0, 20, count)] + chance.normal(0, 0.3, (count, dimensions))
 
 
 def brute_force(points, k=10):

@@ -44,7 +44,9 @@ def test_the_bound_never_exceeds_the_optimum(sizes, capacity):
     assert -(-sum(sizes) // capacity) <= bound <= fewest_bins(sizes, capacity)
 
 
-@pytest.mark.parametrize(("sizes", "bound"), [([51] * 10, 10), ([34] * 10, 5), ([26] * 12, 4), ([80] * 4 + [21] * 4, 5)])
+@pytest.mark.parametrize(
+    ("sizes", "bound"), [([51] * 10, 10), ([34] * 10, 5), ([26] * 12, 4), ([80] * 4 + [21] * 4, 5)]
+)
 def test_the_bound_sees_more_than_the_volume(sizes, bound):
     assert bins.lower_bound(np.array(sizes), 100) == bound
 
@@ -94,7 +96,8 @@ def test_the_sequences_hold_exactly_the_tokens_of_odd_documents(spark, tokenizer
     assert bag(found) == bag(expected)
     placed = result.pieces.collect()
     assert sequences_of(placed, 4096) == result.certificates.first().lower_bound
-    assert sorted(row[:4] for row in placed if row.doc_id in (1, 2)) == [(1, 0, 0, 4096), (2, 0, 0, 4096), (2, 1, 4096, 1)]
+    at_the_limit = sorted(row[:4] for row in placed if row.doc_id in (1, 2))
+    assert at_the_limit == [(1, 0, 0, 4096), (2, 0, 0, 4096), (2, 1, 4096, 1)]
 
 
 def test_impossible_lengths_get_no_place_and_other_columns_pass_through(spark):

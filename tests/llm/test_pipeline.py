@@ -19,7 +19,7 @@ def essay(seed, n_words=400):
 
 
 def corpus(spark, folder, rows):
-    full = [(doc_id, text, "xx" if doc_id in range(20) else None, None, text and len(text) or 0) for doc_id, text in rows]
+    full = [(doc_id, text, "xx" if doc_id in range(20) else None, None, len(text or "")) for doc_id, text in rows]
     with_clashing_columns(small_table(spark, full, COLUMNS)).write.parquet(f"{folder}/documents.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")
 
@@ -33,12 +33,12 @@ def outputs(spark, docs, folder):
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
     clean = {doc_id: f"{essay(doc_id)}\n\n  {essay(doc_id + 100, 9)}\n" for doc_id in range(12)}
     passage = essay(200, 60)
-    planted = {30: "1234 5678", 31: None, 32: clean[3].upper(), 33: f"{essay(33)} {passage}", 34: f"{passage} {essay(34)}"}
+    passages = {33: f"{essay(33)} {passage}", 34: f"{passage} {essay(34)}"}
+    planted = {30: "1234 5678", 31: None, 32: clean[3].upper(), **passages}
     with_footer = {doc_id: f"{text}\nbadoki muneso" for doc_id, text in clean.items()}
     docs = corpus(spark, tmp_path, (with_footer | planted).items())
     *filtered, pieces = outputs(spark, docs, tmp_path)
 
-    passages = {doc_id: planted[doc_id] for doc_id in (33, 34)}
     assert [{row.doc_id: row.text for row in stage.collect()} for stage in filtered] == [
         with_footer | {32: planted[32]} | passages,
         clean | {32: planted[32]} | passages,

@@ -55,7 +55,8 @@ def test_segments_decode_to_all_their_nearest_codewords():
 @pytest.mark.parametrize("seed", range(8))
 def test_every_change_of_up_to_three_bits_leaves_a_common_key(seed):
     changes = [sum(bits) for size in range(4) for bits in combinations([1 << bit for bit in range(64)], size)]
-    places, keys = golay.fuzzy_keys(np.array(changes, np.uint64) ^ np.uint64(seed and random.Random(seed).getrandbits(64)))
+    original = np.uint64(random.Random(seed).getrandbits(64) if seed else 0)
+    places, keys = golay.fuzzy_keys(np.array(changes, np.uint64) ^ original)
     assert len(np.unique(places[np.isin(keys, keys[places == 0])])) == len(changes)
 
 
@@ -82,7 +83,8 @@ def test_crowded_keys_are_cut_into_blocks_without_losing_a_link(spark, max_dista
     chance = random.Random(2)
     values = {chance.getrandbits(12 + 4 * (max_distance - 1)) - 2**40 for _ in range(400)}
     links = simhash.spanning_links(small_table(spark, zip(values), "fingerprint long"), max_distance, block_size=8)
-    expected = {(value, min(group)) for value, group in plain_groups(values, max_distance).items() if value != min(group)}
+    groups = plain_groups(values, max_distance)
+    expected = {(value, min(group)) for value, group in groups.items() if value != min(group)}
     assert bag(connected_components(links)) == bag(expected)
     assert 20 < len(expected) < len(values) - 20
 
