@@ -18,10 +18,24 @@ FOLDER_LEVELS = (
     "path_hour",
 )
 
+# A restored file has the instant of its delivery in its name, since not every file system lets it keep its time.
+_DELIVERY_TAG = r"\.delivered_(-?[0-9]{1,18})(?=\.csv\z)"
+
 
 def report_path(location: Column | str) -> Column:
-    """A file's ``file_path``: its location with the report folder, wherever that is, as ``reports/``."""
-    return F.concat(F.lit(PATH_PREFIX), F.substring_index(location, "/", -len(FOLDER_LEVELS) - 1))
+    """A file's ``file_path``: its location with the report folder as ``reports/``, and without any delivery tag."""
+    below_folder = F.substring_index(location, "/", -len(FOLDER_LEVELS) - 1)
+    return F.concat(F.lit(PATH_PREFIX), F.regexp_replace(below_folder, _DELIVERY_TAG, ""))
+
+
+def with_delivery_tag(path: Column, instant: Column | str) -> Column:
+    """The path of a CSV file with an instant in its name."""
+    return F.regexp_replace(path, F.lit(r"\.csv\z"), F.format_string(".delivered_%d.csv", F.unix_micros(instant)))
+
+
+def tagged_delivery(location: Column | str) -> Column:
+    """The instant in a file's name, or null if it has none."""
+    return F.timestamp_micros(F.regexp_extract(location, _DELIVERY_TAG, 1).try_cast("long"))
 
 
 def folder_name(level: str) -> Column:

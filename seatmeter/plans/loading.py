@@ -5,18 +5,19 @@ All records of a file therefore appear in one step, and the table itself tells w
 """
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seatmeter.errors import JobFailed
+from seatmeter.functions.dates import report_day
 from seatmeter.functions.quoting import identifier, literal
 from seatmeter.operators.rows import stack
 from seatmeter.schema import LOAD_ID, TEXT, Family
 from seatmeter.session import side_by_side
-from seatmeter.sources.deliveries import BOOKKEEPING_COLUMNS, FILE_COLUMNS, VERDICT_COLUMNS, Contents, Deliveries
+from seatmeter.sources.deliveries import BOOKKEEPING_COLUMNS, FILE_COLUMNS, Contents, Deliveries
 from seatmeter.storage.folders import unique_name
 from seatmeter.storage.scratch import materialize
 from seatmeter.storage.warehouse import Table, Warehouse
@@ -47,6 +48,7 @@ def ensure_report_table(warehouse: Warehouse, family: Family) -> None:
 
 def load_files(warehouse: Warehouse, deliveries: Deliveries) -> LoadOutcome:
     """Build the family's report table from these files alone. Columns it does not declare are kept as text."""
+    deliveries = deliveries.staged()
     contents, load_id = deliveries.contents(), unique_name()
     records = deliveries.records(dict.fromkeys(contents.extra_columns, TEXT))
     warehouse.replace(report_table(deliveries.family), records.withColumn(LOAD_ID, F.lit(load_id)))
@@ -59,23 +61,23 @@ def add_files(warehouse: Warehouse, deliveries: Deliveries) -> LoadOutcome:
     Values go by column name. A header name that is new becomes a text column; no earlier row is rewritten.
     """
     table, load_id = report_table(deliveries.family), unique_name()
-    ensure_report_table(warehouse, deliveries.family)
-    stored_types = dict(warehouse.table(table.name).dtypes)
-    if warehouse.partitions(table.name):
+    deliveries = deliveries.staged()
+    if warehouse.has(table.name):
         files = deliveries.files()
         loaded = warehouse.rows_beside(table, files).select("file_path").distinct().join(files, "file_path", "semi")
         # Once its size is known, this list, nearly always empty, is joined without moving the files' text.
         deliveries = deliveries.without(materialize(loaded, "loaded_files"))
-    contents = deliveries.contents()
+    ensure_report_table(warehouse, deliveries.family)
+    contents, stored_types = deliveries.contents(), dict(warehouse.table(table.name).dtypes)
     records = deliveries.records({name: stored_types.get(name, TEXT) for name in contents.extra_columns})
     warehouse.append(table, records, load_id)
     return _account_for(warehouse, deliveries.family, load_id, contents)
 
 
 def import_history(warehouse: Warehouse, family: Family, report: DataFrame) -> None:
-    """Give the report table the rows that were loaded elsewhere. They belong to no file and no folder day."""
+    """Give the report table the rows that were loaded elsewhere. They belong to no file, and go by their own day."""
     rows = report.withColumns({name: F.lit(None).cast(sql_type) for name, sql_type in FILE_COLUMNS.items()})
-    warehouse.append(replace(report_table(family), gather=False), rows, HISTORY_LOAD)
+    warehouse.append(report_table(family), rows.withColumn("path_day", report_day(family)), HISTORY_LOAD)
 
 
 def column_growth(warehouse: Warehouse, family: Family, history_columns: list[str]) -> DataFrame:
@@ -84,8 +86,8 @@ def column_growth(warehouse: Warehouse, family: Family, history_columns: list[st
     columns = [column for column in rows.columns if column not in BOOKKEEPING_COLUMNS]
 
     def filled(part: DataFrame, is_history: bool) -> DataFrame:
-        counts = ", ".join(f"{literal(column)}, count({identifier(column)})" for column in columns)
-        return part.selectExpr(f"map({counts}) AS counts").selectExpr(
+        counts = F.array(*(F.count(identifier(column)) for column in columns))
+        return part.agg(F.map_from_arrays(F.lit(columns), counts).alias("counts")).selectExpr(
             "explode(counts) AS (column_name, filled)", f"{is_history} AS is_history"
         )
 
@@ -109,12 +111,17 @@ def load_with_quarantine(warehouse: Warehouse, *deliveries: Deliveries) -> dict[
     """
 
     def pass_on(files: Deliveries) -> tuple[LoadOutcome, DataFrame]:
+        files = files.staged()
         contents, load_id = files.contents(), unique_name()
         lines = materialize(files.checked_lines(dict.fromkeys(contents.extra_columns, TEXT)), "checked_lines")
-        sound = lines.where("line_fault IS NULL").drop(*VERDICT_COLUMNS)
+        sound = lines.where("line_fault IS NULL").select("record.*")
         warehouse.replace(report_table(files.family), sound.withColumn(LOAD_ID, F.lit(load_id)))
         faulty = lines.where("line_fault IS NOT NULL").selectExpr(
-            f"{literal(files.family.name)} AS family", "file_path", "line_number", "line_fault AS reason", "line_text"
+            f"{literal(files.family.name)} AS family",
+            "record.file_path",
+            "line_number",
+            "line_fault AS reason",
+            "line_text",
         )
         return _account_for(warehouse, files.family, load_id, contents), faulty
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatmeter.functions.numbers import sum_or_zero
-from seatmeter.functions.paths import FOLDER_LEVELS, PATH_PREFIX
+from seatmeter.functions.paths import FOLDER_LEVELS, PATH_PREFIX, with_delivery_tag
 from seatmeter.schema import Family
 from seatmeter.session import shipped
 from seatmeter.sources.deliveries import WHOLE_FILE_BYTES, Deliveries
@@ -34,8 +34,9 @@ def restore_files(archive: DataFrame, report_folder: str) -> int:
     """Have the executors write each archived file to its place in ``report_folder``, and count the files.
 
     A file appears under its name only when it is complete, and one that is already there is left alone. So the
-    folder may be watched meanwhile, and tasks may be repeated. Where the file system allows it, a file's
-    modification time is its ``delivered_at``.
+    folder may be watched meanwhile, and tasks may be repeated. Its name ends in its ``delivered_at``, as in
+    ``IDE_1.delivered_<microseconds>.csv``, which the readers take off again. Where the file system allows it, that is
+    its modification time too.
     """
     folder = Folder(archive.sparkSession, report_folder)
     folder.create()
@@ -44,8 +45,12 @@ def restore_files(archive: DataFrame, report_folder: str) -> int:
         F.raise_error(F.concat(F.lit("Not the path of a report file: "), path))
     )
     return (
-        archive.select(relative_path, F.unix_micros("delivered_at"), F.col("csv_text").cast("binary"))
-        .toDF("path", "micros", "content")
+        archive.select(
+            relative_path.alias("path"),
+            with_delivery_tag(relative_path, "delivered_at").alias("tagged_path"),
+            F.unix_micros("delivered_at").alias("micros"),
+            F.col("csv_text").cast("binary").alias("content"),
+        )
         .mapInArrow(partial(_write_files, folder.location), "files bigint")
         .agg(sum_or_zero("files"))
         .first()[0]
@@ -56,9 +61,9 @@ def restore_files(archive: DataFrame, report_folder: str) -> int:
 def _write_files(location: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = task_file_system(location)
     for batch in batches:
-        for path, micros, content in zip(*batch.columns, strict=True):
-            target = f"{root}/{path.as_py()}"
-            if system.get_file_info(target).is_file:
+        for path, tagged_path, micros, content in zip(*batch.columns, strict=True):
+            target = f"{root}/{tagged_path.as_py()}"
+            if any(found.is_file for found in system.get_file_info([target, f"{root}/{path.as_py()}"])):
                 continue
             parent = target.rpartition("/")[0]
             draft = f"{parent}/.{uuid4().hex}"

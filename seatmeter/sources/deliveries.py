@@ -4,30 +4,28 @@ Every file is read by its own header, in the task that holds it. So any number o
 a single plan, without a shuffle and without leaving the JVM.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatmeter.errors import JobFailed
 from seatmeter.functions.csv_fields import fields_sql, header_sql, lines_sql, typed_field_sql
 from seatmeter.functions.dates import report_day
 from seatmeter.functions.evaluation import once
 from seatmeter.functions.ids import is_blank_id
 from seatmeter.functions.paths import folder_day, folder_name
-from seatmeter.functions.quoting import identifier, literal
+from seatmeter.functions.quoting import literal
 from seatmeter.schema import DELIVERY_COLUMNS, LOAD_ID, TEXT, Family
+from seatmeter.storage.scratch import materialize
 
-# The columns that only keep track of where a record came from, and of what is wrong with a line.
+# The columns that only keep track of where a record came from.
 FILE_COLUMNS = {"log_root": TEXT, "file_path": TEXT, "path_day": "date"}
 BOOKKEEPING_COLUMNS = {**FILE_COLUMNS, LOAD_ID: TEXT}
-VERDICT_COLUMNS = ("line_number", "line_fault", "line_text")
 
 # A file up to this size is parsed by one task. A larger one is spread over several.
 WHOLE_FILE_BYTES = 16 * 2**20
-MAX_COLUMNS = 2000
 
 
 @dataclass(frozen=True)
@@ -45,7 +43,8 @@ class Deliveries:
     Attributes:
         family: The kind of report in the files.
         chunks: Runs of consecutive lines, with the columns ``file_path``, ``delivered_at``, ``header``,
-            ``first_line`` (the header is line 1) and ``lines``. A file of ordinary size is one chunk.
+            ``first_line`` (the header is line 1), ``lines`` and the number of ``data_lines`` among them.
+            A file of ordinary size is one chunk.
     """
 
     family: Family
@@ -54,15 +53,28 @@ class Deliveries:
     @classmethod
     def of_texts(cls, family: Family, files: DataFrame) -> Self:
         """The files in a table with one ``file_path``, ``delivered_at`` and ``csv_text`` per file."""
-        chunks = files.selectExpr("file_path", "delivered_at", "1L AS first_line", f"{lines_sql('csv_text')} AS lines")
-        return cls(family, chunks.withColumn("header", F.expr(header_sql("lines[0]"))))
+        parts = files.selectExpr("*", "1L AS first_line", r"substring_index(csv_text, '\n', 1) AS header_line")
+        return cls.of_parts(family, parts)
+
+    @classmethod
+    def of_parts(cls, family: Family, parts: DataFrame) -> Self:
+        """Like :meth:`of_texts`, for runs of whole lines that come with their ``first_line`` and ``header_line``."""
+        header = header_sql(f"{lines_sql('header_line')}[0]")
+        chunks = parts.selectExpr(
+            "file_path", "delivered_at", "first_line", f"{header} AS header", f"{lines_sql('csv_text')} AS lines"
+        )
+        return cls(family, _with_line_counts(chunks))
 
     def spread_out(self, lines_per_chunk: int = 10_000) -> Self:
         """The same files, cut into short chunks and shuffled, so that no task has to parse a large one alone."""
         pieces = f"""inline(transform(sequence(0, size(lines) - 1, {lines_per_chunk:d}), skipped ->
             struct(first_line + skipped AS first_line, slice(lines, skipped + 1, {lines_per_chunk:d}) AS lines)))"""
         chunks = self.chunks.selectExpr("file_path", "delivered_at", "header", pieces)
-        return replace(self, chunks=chunks.repartition("file_path", "first_line"))
+        return replace(self, chunks=_with_line_counts(chunks.repartition("file_path", "first_line")))
+
+    def staged(self) -> Self:
+        """The same files, read once into the shared folder. Their :meth:`contents` then need none of their text."""
+        return replace(self, chunks=materialize(self.chunks, "deliveries"))
 
     def plus(self, others: Self) -> Self:
         """These files together with others of the same family."""
@@ -77,17 +89,13 @@ class Deliveries:
         return self.chunks.where("first_line = 1").select("file_path", folder_day().alias("path_day"), "header")
 
     def contents(self) -> Contents:
-        """Look through the files once, without splitting their fields."""
-        data_lines = F.expr("size(filter(lines, (line, index) -> line != '' AND first_line + index > 1))")
+        """What the headers name and how many lines follow them. There is one row to fetch per column to be made."""
         names = (
-            self.chunks.select("header", data_lines.alias("lines"))
-            .select("lines", F.posexplode_outer("header").alias("position", "name"))
+            self.chunks.select("data_lines", F.posexplode_outer("header").alias("position", "name"))
             .groupBy("name")
-            .agg(F.expr("sum(if(position > 0, 0, lines)) AS lines"))
-            .take(MAX_COLUMNS + 1)
+            .agg(F.expr("sum(if(position > 0, 0, data_lines)) AS lines"))
+            .collect()
         )
-        if len(names) > MAX_COLUMNS:
-            raise JobFailed(f"The {self.family.name} files have over {MAX_COLUMNS} columns; do some lack a header?")
         extra = {row.name for row in names if row.name} - {*self.family.columns, *DELIVERY_COLUMNS}
         return Contents(tuple(sorted(extra)), sum(row.lines for row in names))
 
@@ -102,12 +110,12 @@ class Deliveries:
         """
         columns = _TypedColumns({**self.family.columns, **(extra_columns or {})})
         lines = self._split_lines(*columns.positions()).where("size(fields) = width")
-        return lines.selectExpr("*", *columns.values()).selectExpr(*columns.named(), *DELIVERY_COLUMNS, *FILE_COLUMNS)
+        return lines.selectExpr("*", *columns.values()).select(*columns.named(), *DELIVERY_COLUMNS, *FILE_COLUMNS)
 
     def checked_lines(self, extra_columns: Mapping[str, str] | None = None) -> DataFrame:
-        """Every data line, like :meth:`records` but with its ``line_number`` and its first ``line_fault``, if any.
+        """Every data line with its ``line_number``, its first ``line_fault`` and, if it has one, its ``line_text``.
 
-        Faulty lines also keep their ``line_text``.
+        The columns of :meth:`records` are in the struct ``record``, where any header name is free to use.
         """
         columns = _TypedColumns({**self.family.columns, **(extra_columns or {})})
         flaws = f"""struct(fields IS NULL AS is_open, size(fields) != width AS is_ragged,
@@ -115,8 +123,13 @@ class Deliveries:
         typed = (
             self._split_lines(*columns.positions())
             .selectExpr("*", *columns.values())
-            .withColumn("line_fault", F.expr(flaws))
-            .selectExpr(*columns.named(), *DELIVERY_COLUMNS, *FILE_COLUMNS, *VERDICT_COLUMNS)
+            .select(
+                F.struct(*columns.named(), *DELIVERY_COLUMNS, *FILE_COLUMNS).alias("record"),
+                *columns.named(only=("date", "userid")),
+                "line_number",
+                F.expr(flaws).alias("line_fault"),
+                "line_text",
+            )
         )
         fault = (
             F.when(F.col("line_fault.is_open"), "open_quote")
@@ -126,7 +139,7 @@ class Deliveries:
             .when(F.col("line_fault.has_bad_number"), "bad_number")
         )
         text_if_faulty = F.when(F.isnotnull("line_fault"), F.col("line_text"))
-        return typed.withColumn("line_fault", fault).withColumn("line_text", text_if_faulty)
+        return typed.withColumn("line_fault", fault).withColumn("line_text", text_if_faulty).drop("date", "userid")
 
     def _split_lines(self, *per_file_sql: str) -> DataFrame:
         """The non-empty lines after the headers. Whatever is the same for a whole file is worked out only once."""
@@ -154,7 +167,7 @@ class _TypedColumns:
 
     def __init__(self, types: Mapping[str, str]) -> None:
         self._types = types
-        self._names = {sql_type: [name for name in types if types[name] == sql_type] for sql_type in types.values()}
+        self._names = {kind: [name for name in types if types[name] == kind] for kind in dict.fromkeys(types.values())}
 
     def positions(self) -> list[str]:
         """For each type, where its columns are in the ``header``, from 0; -1 for absent ones."""
@@ -172,11 +185,12 @@ class _TypedColumns:
             for sql_type in self._names
         ]
 
-    def named(self) -> list[str]:
-        """The :meth:`values` as columns."""
+    def named(self, only: Sequence[str] = ()) -> list[Column]:
+        """The :meth:`values` as columns: all of them, or ``only`` some."""
+        places = {name: place for names in self._names.values() for place, name in enumerate(names)}
         return [
-            f"get(`{sql_type} values`, {self._names[sql_type].index(name)}) AS {identifier(_column_name(name))}"
-            for name, sql_type in self._types.items()
+            F.expr(f"get(`{self._types[name]} values`, {places[name]})").alias(_column_name(name))
+            for name in only or self._types
         ]
 
     def has_unreadable_number(self) -> str:
@@ -189,8 +203,11 @@ class _TypedColumns:
         )
 
 
+def _with_line_counts(chunks: DataFrame) -> DataFrame:
+    data_lines = "size(filter(lines, (line, index) -> line != '' AND first_line + index > 1))"
+    return chunks.withColumn("data_lines", F.expr(data_lines))
+
+
 def _column_name(header_name: str) -> str:
-    """A header's name, unless the loader needs that for itself or Spark's SQL would take it for a variable."""
-    if header_name in (*BOOKKEEPING_COLUMNS, *VERDICT_COLUMNS):
-        return f"csv_{header_name}"
-    return header_name.replace("${", "$_{")
+    """A header's name, unless the report tables have a column of that name for a record's origin."""
+    return f"csv_{header_name}" if header_name in BOOKKEEPING_COLUMNS else header_name

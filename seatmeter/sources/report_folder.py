@@ -1,33 +1,35 @@
 """The folder into which the service delivers its CSV files: reading it, watching it and listing it.
 
-A file's ``delivered_at`` is its modification time. Spark keeps the names of a scan's files in one process, so a
+A file's ``delivered_at`` is the instant in its name, if it was restored, and else its modification time. Batch jobs and
+streams read files in the same way, whatever their size. Spark keeps the names of a scan's files in one process, so a
 folder with tens of millions of files is best read in parts, by the first digits of the account.
 """
 
 import re
 from collections.abc import Iterable, Iterator
 from functools import partial
+from io import BufferedReader
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatmeter.errors import JobFailed
-from seatmeter.functions.csv_fields import header_sql
-from seatmeter.functions.paths import report_path
+from seatmeter.functions.paths import FOLDER_LEVELS, report_path, tagged_delivery
 from seatmeter.schema import Family
-from seatmeter.session import default_settings, listing_settings, shipped, small_table
+from seatmeter.session import default_settings, listing_settings, shipped, small_table, task_slots
 from seatmeter.sources.deliveries import WHOLE_FILE_BYTES, Deliveries
 from seatmeter.storage.folders import Folder, task_file_system
-from seatmeter.storage.scratch import materialize
 
 FILES_PER_BATCH = 100_000
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _NESTED_CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 _ANY_AGE = "36500d"
+_PART = "path string, modificationTime timestamp, first_line bigint, header_line binary, content binary"
 # Otherwise Spark takes the pattern for a folder that a stream may have written, and warns that it is missing.
 _NO_SINK_LOG = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
 
@@ -49,43 +51,32 @@ def read_deliveries(
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         scan = reader.load([])
-    return as_deliveries(family, _found_files(scan, whole_file_bytes))
+    return Deliveries.of_parts(family, _parts(scan, whole_file_bytes))
 
 
 def watch_files(spark: SparkSession, report_folder: str, family: Family, account_prefix: str = "") -> DataFrame:
-    """A stream of a family's files as they land, however old they are. Its batches suit :func:`as_deliveries`."""
-    return _found_files(_watch(spark, _family_pattern(spark, report_folder, family, account_prefix)), WHOLE_FILE_BYTES)
+    """A stream of a family's files as they land, however old they are. Its batches suit ``Deliveries.of_parts``."""
+    pattern = _family_pattern(spark, report_folder, family, account_prefix)
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**_NESTED_CSV_FILES)
+    return _parts(reader.load(pattern, maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge=_ANY_AGE), WHOLE_FILE_BYTES)
 
 
 def watch_records(spark: SparkSession, report_folder: str, family: Family) -> DataFrame:
-    """A stream of a family's typed records, in order of delivery. No file may exceed 2 GB."""
-    scan = _watch(spark, _family_pattern(spark, report_folder, family, ""))
-    small = Deliveries.of_texts(family, _with_text(scan.where(F.col("length") <= WHOLE_FILE_BYTES)))
-    large = Deliveries.of_texts(family, _with_text(scan.where(F.col("length") > WHOLE_FILE_BYTES)))
-    return small.plus(large.spread_out()).records()
-
-
-def as_deliveries(family: Family, found_files: DataFrame) -> Deliveries:
-    """The deliveries in a batch of :func:`watch_files`."""
-    small = Deliveries.of_texts(family, found_files.where("NOT is_large"))
-    # Spark needs the paths of a scan in any case, and each of these stands for many megabytes.
-    large_files = [row.path for row in found_files.where("is_large").select("path").collect()]
-    if not large_files:
-        return small
-    return small.plus(Deliveries(family, _line_chunks(found_files.sparkSession, large_files)))
+    """A stream of a family's typed records."""
+    return Deliveries.of_parts(family, watch_files(spark, report_folder, family)).records()
 
 
 def list_files(spark: SparkSession, report_folder: str) -> DataFrame:
     """The ``file_path`` and ``bytes`` of every report file, even the empty ones that Spark's readers pass over.
 
-    The executors walk the accounts' folders.
+    Tasks first find the folders of each account's months. Those are dealt out again, so no account is one task's work.
     """
-    folder = _existing(spark, report_folder)
-    return (
-        small_table(spark, [(account,) for account in folder.matching("[^._]*")], "account string")
-        .mapInArrow(partial(_walk_accounts, folder.location), "path string, bytes bigint")
-        .select(report_path("path").alias("file_path"), "bytes")
-    )
+    folder, tasks, entry = _existing(spark, report_folder), task_slots(spark), "path string, bytes bigint"
+    root = task_file_system(folder.location)[1]
+    accounts = small_table(spark, [(f"{root}/{account}",) for account in folder.matching("[^._]*")], "path string")
+    months = accounts.mapInArrow(partial(_walk, folder.location, FOLDER_LEVELS.index("path_month")), entry)
+    files = months.repartition(tasks, "path").mapInArrow(partial(_walk, folder.location, None), entry)
+    return files.select(report_path("path").alias("file_path"), "bytes")
 
 
 def _existing(spark: SparkSession, report_folder: str) -> Folder:
@@ -103,67 +94,54 @@ def _without_wildcards(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _watch(spark: SparkSession, pattern: str) -> DataFrame:
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**_NESTED_CSV_FILES)
-    return reader.load(pattern, maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge=_ANY_AGE)
-
-
-def _with_text(scan: DataFrame) -> DataFrame:
-    return scan.select(
+def _parts(scan: DataFrame, whole_file_bytes: int) -> DataFrame:
+    """Small files as they are, and large ones in parts that are dealt over the tasks. The listing tells them apart."""
+    is_large = F.col("_metadata.file_size") > whole_file_bytes
+    small = scan.where(~is_large).selectExpr(
+        "path",
+        "modificationTime",
+        "1L AS first_line",
+        r"binary(substring_index(string(content), '\n', 1)) AS header_line",
+        "content",
+    )
+    large = scan.where(is_large).select("path", "modificationTime").mapInArrow(partial(_cut, whole_file_bytes), _PART)
+    return small.union(large.repartition("path", "first_line")).select(
         report_path("path").alias("file_path"),
-        F.col("modificationTime").alias("delivered_at"),
+        F.coalesce(tagged_delivery("path"), "modificationTime").alias("delivered_at"),
+        "first_line",
+        F.col("header_line").cast("string"),
         F.col("content").cast("string").alias("csv_text"),
     )
 
 
-def _found_files(scan: DataFrame, whole_file_bytes: int) -> DataFrame:
-    """Small files with their text and large ones without. Both filters are decided from the listing."""
-    size = F.col("_metadata.file_size")
-    small = _with_text(scan.where(size <= whole_file_bytes)).withColumn("is_large", F.lit(False))
-    large = scan.where(size > whole_file_bytes).select(F.lit(True).alias("is_large"), "path")
-    return small.unionByName(large, allowMissingColumns=True)
-
-
-def _line_chunks(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Large files, read block by block, with every line as a chunk that knows its header and its number."""
-    location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    # The serial numbers rise by one within a block. Storing the lines pins them down for both uses below.
-    lines = materialize(
-        spark.read.text(list(map(_without_wildcards, paths)), lineSep="\n", recursiveFileLookup=True).select(
-            report_path(location).alias("file_path"),
-            F.col("_metadata.file_modification_time").alias("delivered_at"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
-        ),
-        "large_file_lines",
-    )
-    so_far = Window.partitionBy("file_path").orderBy("block")
-    blocks = materialize(
-        lines.groupBy("file_path", "block")
-        .agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"), F.min_by("line", "serial").alias("top"))
-        .select(
-            "file_path",
-            "block",
-            F.first("top").over(so_far).alias("header"),
-            (F.sum("size").over(so_far) - F.col("last_serial")).alias("shift"),
-        )
-        .withColumn("header", F.expr(header_sql("header"))),
-        "large_file_blocks",
-    )
-    return lines.join(blocks, ["file_path", "block"]).selectExpr(
-        "file_path", "delivered_at", "header", "serial + shift AS first_line", "array(line) AS lines"
-    )
+@shipped
+def _cut(part_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream each file once, holding only one run of whole lines at a time."""
+    for batch in batches:
+        for row, location in enumerate(batch["path"].to_pylist()):
+            system, path = task_file_system(location)
+            with BufferedReader(system.open_input_stream(path)) as file:
+                first_line, header = 1, None
+                while part := file.read(part_bytes) + file.readline():
+                    header = part.partition(b"\n")[0] if header is None else header
+                    values = {"first_line": [first_line], "header_line": [header], "content": [part]}
+                    yield pa.record_batch({name: batch[name][row : row + 1] for name in batch.column_names} | values)
+                    first_line += part.count(b"\n")
 
 
 @shipped
-def _walk_accounts(location: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = task_file_system(location)
+def _walk(location: str, depth: int | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The CSV files at or below some paths, listed a folder at a time. Folders ``depth`` levels down are passed on."""
+    system, _ = task_file_system(location)
+
+    def descend(entries: list[fs.FileInfo], level: int) -> Iterator[fs.FileInfo]:
+        for entry in entries:
+            if entry.type == fs.FileType.Directory and level != depth:
+                yield from descend(system.get_file_info(fs.FileSelector(entry.path)), level + 1)
+            elif not entry.is_file or re.fullmatch(r"[^._].*\.csv", entry.base_name):
+                yield entry
+
     for batch in batches:
-        for account in batch["account"].to_pylist():
-            if system.get_file_info(f"{root}/{account}").is_file:
-                continue
-            found = system.get_file_info(fs.FileSelector(f"{root}/{account}", recursive=True))
-            files = [file for file in found if file.is_file and re.fullmatch(r"[^._].*\.csv", file.base_name)]
-            if files:
-                yield pa.record_batch({"path": [file.path for file in files], "bytes": [file.size for file in files]})
+        found = descend(system.get_file_info(batch["path"].to_pylist()), 0)
+        while some := list(islice(found, 10_000)):
+            yield pa.RecordBatch.from_pylist([{"path": entry.path, "bytes": entry.size or 0} for entry in some])

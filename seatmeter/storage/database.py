@@ -1,13 +1,19 @@
 """One database of the session's catalog."""
 
 import json
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seatmeter.functions.quoting import identifier, literal
+from seatmeter.session import default_settings
 from seatmeter.storage.folders import Folder, unique_name
 
+# Column names come from delivered files, so none may be taken for a ``${variable}``.
+_LITERALLY = {"spark.sql.variable.substitute": "false"}
+_CURRENT_DATABASE_LOCK = Lock()
+
 
 class Database:
     """Looks up and defines the tables and views of a database, which is created on first use.
@@ -38,6 +44,19 @@ class Database:
         """The rows of a table or view."""
         return self.spark.table(self.qualified(name))
 
+    def query(self, text: str) -> DataFrame:
+        """The result of a SQL query whose plain names refer to this database. Any other statement is refused."""
+        catalog = self.spark.catalog
+        with _CURRENT_DATABASE_LOCK:
+            before = catalog.currentDatabase()
+            catalog.setCurrentDatabase(identifier(self.name))
+            try:
+                # Only a query can stand in brackets, and this one is merely analyzed.
+                self.spark.sql(f"(\n{text.strip().rstrip(';')}\n)")
+                return self.spark.sql(text)
+            finally:
+                catalog.setCurrentDatabase(before)
+
     def describe(self, name: str, partition_clause: str = "") -> dict[str, Any]:
         """What the catalog knows about a table, partition or view: its type, location, columns and so on."""
         description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)} {partition_clause} AS JSON")
@@ -56,12 +75,15 @@ class Database:
 
     def define(self, *statements: str) -> None:
         """Run statements that together make one change to the database's definitions."""
-        for statement in statements:
-            self.spark.sql(statement)
+        self._run(*statements)
         if self._scripts and statements:
             self._scripts.add_text(f"{unique_name()}.json", json.dumps(statements, indent=2))
 
     def _restore_definitions(self) -> None:
         for script in self._scripts.matching("*.json") if self._scripts else ():
-            for statement in json.loads(self._scripts.read_text(script)):
+            self._run(*json.loads(self._scripts.read_text(script)))
+
+    def _run(self, *statements: str) -> None:
+        with default_settings(self.spark, _LITERALLY):
+            for statement in statements:
                 self.spark.sql(statement)

@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seatmeter.plans.loading import add_files, ensure_report_table
 from seatmeter.schema import FAMILIES, Family
-from seatmeter.session import cached, default_settings, listing_settings
-from seatmeter.sources.report_folder import as_deliveries, watch_files
+from seatmeter.session import default_settings, listing_settings
+from seatmeter.sources.deliveries import Deliveries
+from seatmeter.sources.report_folder import watch_files
 from seatmeter.storage.warehouse import Warehouse
 from seatmeter.streaming.jobs import start_job
 
@@ -25,8 +26,7 @@ def load_arriving_files(
     ensure_report_table(warehouse, family)
 
     def store(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            add_files(warehouse, as_deliveries(family, batch))
+        add_files(warehouse, Deliveries.of_parts(family, batch))
 
     return start_job(warehouse, family.table + account_prefix, files, store, every, "append")
 

@@ -1,6 +1,8 @@
 """Reading, listing and restoring report folders. The files are made up and damaged on purpose."""
 
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,13 +10,17 @@ from pyspark.sql import functions as F
 from seatmeter.errors import SPARK_ERRORS, JobFailed
 from seatmeter.schema import ACTIVITY, CREDITS, TEXT
 from seatmeter.sources.archive import read_archive, restore_files
-from seatmeter.sources.deliveries import MAX_COLUMNS, Contents
+from seatmeter.sources.deliveries import Contents
 from seatmeter.sources.report_folder import list_files, read_deliveries
 from seatmeter.sources.snapshot import Snapshot
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import deliver, file_path, table
 
 
+def lines_of(deliveries):
+    return deliveries.checked_lines().select("record.*", "line_number", "line_fault", "line_text")
+
+
 def test_values_go_by_their_own_header(spark, tmp_path):
     deliver(tmp_path, file_path(CREDITS, "IDE_1"), "userid,total_messages\nu1,1\n")
     deliver(tmp_path, file_path(CREDITS, "IDE_2"), 'Bonus,TOTAL_MESSAGES,UserId\r\nx,2,"""u2"""\r\n\r\nshort\r\n')
@@ -34,27 +40,28 @@ def test_a_header_cannot_take_over_the_columns_of_its_file(spark, tmp_path):
     assert rows_of(records.select("account_id", "file_path", "csv_file_path")) == [("001", path, "main.py")]
 
 
-def test_a_restored_folder_reads_like_its_archive(spark, odd_snapshot):
+def test_a_restored_folder_reads_like_its_archive_whatever_its_modification_times(spark, odd_snapshot):
     snapshot = Snapshot(spark, odd_snapshot)
     folder = snapshot.report_folder(CREDITS)
+    for file in Path(urlparse(folder).path).rglob("*.csv"):
+        file.touch()
     assert_same_rows(read_deliveries(spark, folder, CREDITS).records(), snapshot.deliveries(CREDITS).records())
     sizes = snapshot.archive(CREDITS).select("file_path", F.octet_length("csv_text"))
     assert_same_rows(list_files(spark, folder), sizes)
 
 
-def test_large_files_are_split_over_tasks_and_read_the_same(spark, odd_snapshot, tmp_path, set_conf):
+def test_large_files_are_split_over_tasks_and_read_the_same(spark, odd_snapshot, tmp_path):
     folder = str(tmp_path / "reports")
     restore_files(Snapshot(spark, odd_snapshot).archive(CREDITS), folder)
     lines = "".join(f"2026-04-30,u{number},{number}\r\n" for number in range(2000))
     deliver(tmp_path, file_path(CREDITS, "IDE_[1] a+b%20"), f"date,userid,total_messages\r\n{lines}")
     whole = read_deliveries(spark, folder, CREDITS)
 
-    set_conf("spark.sql.files.maxPartitionBytes", "2000")
-    split = read_deliveries(spark, folder, CREDITS, whole_file_bytes=1500)
+    split = read_deliveries(spark, folder, CREDITS, whole_file_bytes=750)
 
     assert split.chunks.agg(F.max(F.size("lines"))).first()[0] < 50
     assert split.contents() == whole.contents()
-    assert_same_rows(split.checked_lines(), whole.checked_lines())
+    assert_same_rows(lines_of(split), lines_of(whole))
 
 
 def test_a_large_archived_file_is_cut_into_chunks_and_reads_the_same(spark):
@@ -66,7 +73,7 @@ def test_a_large_archived_file_is_cut_into_chunks_and_reads_the_same(spark):
 
     assert (whole.chunks.count(), split.chunks.count(), split.files().count()) == (2, 4, 2)
     assert split.contents() == whole.contents()
-    assert_same_rows(split.checked_lines(), whole.checked_lines())
+    assert_same_rows(lines_of(split), lines_of(whole))
 
 
 def test_a_family_without_files_is_empty_but_a_missing_folder_fails(spark, tmp_path):
@@ -76,12 +83,6 @@ def test_a_family_without_files_is_empty_but_a_missing_folder_fails(spark, tmp_p
         read_deliveries(spark, str(tmp_path / "elsewhere"), ACTIVITY)
 
 
-def test_an_absurd_number_of_columns_fails(spark, tmp_path):
-    deliver(tmp_path, file_path(CREDITS, "IDE_1"), ",".join(map(str, range(MAX_COLUMNS + 1))))
-    with pytest.raises(JobFailed, match="lack a header"):
-        read_deliveries(spark, str(tmp_path / "reports"), CREDITS).contents()
-
-
 def test_an_archive_cannot_write_outside_the_report_folder(spark, tmp_path):
     archive = table(spark, CREDITS.archive, {"file_path": "reports/../a/b/c/d/e/f/g/IDE_1.csv", "csv_text": ""})
     with pytest.raises(SPARK_ERRORS, match="Not the path of a report file"):
