@@ -34,8 +34,8 @@ class Dashboard:
         """The datasets that the visuals read."""
         return list(dict.fromkeys(visual.dataset for visual in self.visuals))
 
-    def cells(self, dataset: Dataset, dataset_rows: DataFrame) -> DataFrame:
-        """One row per group and measure of every visual that reads ``dataset``.
+    def cells(self, dataset: Dataset, report: DataFrame, mapping: DataFrame) -> DataFrame:
+        """One row per group and measure of every visual that reads ``dataset``, from the two tables behind it.
 
         ``value`` is a double, ready to be drawn. Sums, counts and maxima also have a decimal ``exact_value``.
         """
@@ -43,7 +43,7 @@ class Dashboard:
         for visual in self.visuals:
             if visual.dataset == dataset:
                 alike[visual.selection].append(visual)
-        results = compute_together([combined(visuals) for visuals in alike.values()], dataset_rows)
+        results = compute_together([combined(visuals) for visuals in alike.values()], report, mapping)
         return stack(self._as_cells(visuals, results[combined(visuals)]) for visuals in alike.values())
 
     def _as_cells(self, visuals: Sequence[Visual], result: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatmeter.functions.numbers import amount_sum, sum_or_zero
 from seatmeter.operators.rows import stack
 from seatmeter.schema import ACTIVITY, CREDITS, Family
 
@@ -33,6 +34,11 @@ class Dataset:
         """The dataset's rows for a report and a mapping that need not be in any catalog."""
         return report.sparkSession.sql(self.select, report=report, mapping=mapping)
 
+    def size(self, report: DataFrame, mapping: DataFrame) -> DataFrame:
+        """The dataset's ``name`` and ``row_count``, from a join of each id's count rather than of its rows."""
+        named = report.groupBy("userid").count().join(mapping, "userid", "left")
+        return named.agg(F.lit(self.name).alias("name"), sum_or_zero("count").alias("row_count"))
+
 
 # The counters that the behavior sheet can chart, in the order in which they are offered.
 ACTIVITY_DATASET = Dataset(
@@ -83,19 +89,21 @@ CREDIT_DATASET = Dataset(
 DATASETS = (ACTIVITY_DATASET, CREDIT_DATASET)
 
 
-def totals_by_name(activity_dataset: DataFrame, credit_dataset: DataFrame) -> DataFrame:
-    """Rows, code lines and credits for each ``username`` of either dataset. Unnamed rows form one group."""
-    used = activity_dataset.selectExpr("username", "true AS used", "chat_aicodelines", "inline_aicodelines")
-    billed = credit_dataset.selectExpr("username", "true AS billed", "credits_used", "overage_credits_used")
-    return (
-        stack([used, billed])
-        .groupBy("username")
-        .agg(
-            F.count("used").alias("activity_rows"),
-            F.count("billed").alias("credit_rows"),
-            F.sum("chat_aicodelines").alias("chat_lines"),
-            F.sum("inline_aicodelines").alias("inline_lines"),
-            F.sum("credits_used").alias("credits"),
-            F.sum("overage_credits_used").alias("overage_credits"),
-        )
+def totals_by_name(activity: DataFrame, credits: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Rows, code lines and credits for each ``username`` of either dataset. Unnamed rows form one group.
+
+    Each id is totalled first, so only one row per id meets the mapping.
+    """
+    used = activity.selectExpr(
+        "userid", "1 AS activity_rows", "chat_aicodelines AS chat_lines", "inline_aicodelines AS inline_lines"
+    )
+    billed = credits.selectExpr(
+        "userid", "1 AS credit_rows", "credits_used AS credits", "overage_credits_used AS overage_credits"
     )
+    totals = [
+        *(sum_or_zero(rows).alias(rows) for rows in ("activity_rows", "credit_rows")),
+        *(F.sum(lines).alias(lines) for lines in ("chat_lines", "inline_lines")),
+        *(amount_sum(amount).alias(amount) for amount in ("credits", "overage_credits")),
+    ]
+    by_id = stack([used, billed]).groupBy("userid").agg(*totals)
+    return by_id.join(mapping, "userid", "left").groupBy("username").agg(*totals)

@@ -1,7 +1,7 @@
 """Dashboard visuals as aggregations: KPIs, line charts, bar charts and tables.
 
 Every measure can be built up from subtotals. That lets a single visual total each id before it looks up
-names, and lets any number of visuals share one pass over their dataset.
+names, and lets any number of visuals share one pass over their report.
 """
 
 from collections.abc import Iterable, Sequence
@@ -101,6 +101,11 @@ class Visual:
         counted = (measure.column for measure in self.measures if measure.statistic is Statistic.DISTINCT)
         return frozenset((*self.groups, *counted))
 
+    @property
+    def report_grain(self) -> frozenset[str]:
+        """The grain before names are looked up, with the id in place of the name."""
+        return self.grain - {"username"} | {"userid"} if "username" in self.grain else self.grain
+
 
 def combined(visuals: Sequence[Visual]) -> Visual:
     """One visual with the measures of several that show the same groups, such as a sheet's KPIs."""
@@ -115,36 +120,34 @@ def compute(visual: Visual, report: DataFrame, mapping: DataFrame | None = None)
 
     Names are joined to each id's subtotals rather than to its rows, so a busy id is no heavier than any other.
     """
-    if "username" not in visual.grain:
-        return _finish(visual, _subtotals(report, visual.grain, visual.measures))
-    if mapping is None:
-        raise ValueError(f"{visual.name} shows user names, so it needs a mapping")
-    by_id = _subtotals(report, visual.grain - {"username"} | {"userid"}, visual.measures)
-    return _finish(visual, by_id.join(mapping.select("userid", "username"), "userid", "left"))
+    return _finish(visual, _subtotals(report, visual.report_grain, visual.measures), mapping)
 
 
-def compute_together(visuals: Sequence[Visual], dataset_rows: DataFrame) -> dict[Visual, DataFrame]:
-    """Several visuals of one dataset, from a single pass over its rows.
+def compute_together(
+    visuals: Sequence[Visual], report: DataFrame, mapping: DataFrame | None = None
+) -> dict[Visual, DataFrame]:
+    """Several visuals of one dataset, from a single pass over its report.
 
-    The pass stores subtotals at the finest grains that the visuals need. Each visual reads the first that fits.
+    The pass stores subtotals at the finest grains that the visuals need. Each visual reads the first that fits, and
+    only those that show names join the mapping, to these subtotals.
     """
-    needed = {visual.grain for visual in visuals}
+    needed = {visual.report_grain for visual in visuals}
     finest = [sorted(grain) for grain in needed if not any(grain < other for other in needed)]
     finest.sort(key=lambda grain: (len(grain), grain))
     columns = sorted({column for grain in finest for column in grain})
     kept_apart = F.concat_ws(",", *(F.when(F.grouping(column) == 0, column) for column in columns))
     subtotals = materialize(
-        dataset_rows.groupingSets(finest, *columns).agg(
+        report.groupingSets(finest, *columns).agg(
             kept_apart.alias("grain"), *_subtotal_columns(measure for visual in visuals for measure in visual.measures)
         ),
         "subtotals",
     )
 
     def subtotals_for(visual: Visual) -> DataFrame:
-        grain = next(grain for grain in finest if visual.grain.issubset(grain))
+        grain = next(grain for grain in finest if visual.report_grain.issubset(grain))
         return subtotals.where(F.col("grain") == ",".join(grain))
 
-    return {visual: _finish(visual, subtotals_for(visual)) for visual in visuals}
+    return {visual: _finish(visual, subtotals_for(visual), mapping) for visual in visuals}
 
 
 def _subtotal_columns(measures: Iterable[Measure]) -> list[Column]:
@@ -156,7 +159,11 @@ def _subtotals(rows: DataFrame, grain: Iterable[str], measures: Iterable[Measure
     return rows.groupBy(*sorted(grain)).agg(F.count("*").alias("row_count"), *_subtotal_columns(measures))
 
 
-def _finish(visual: Visual, subtotals: DataFrame) -> DataFrame:
+def _finish(visual: Visual, subtotals: DataFrame, mapping: DataFrame | None) -> DataFrame:
+    if "username" in visual.grain:
+        if mapping is None:
+            raise ValueError(f"{visual.name} shows user names, so it needs a mapping")
+        subtotals = subtotals.join(mapping.select("userid", "username"), "userid", "left")
     measures = (measure.from_subtotals(subtotals.schema) for measure in visual.measures)
     rows = subtotals.groupBy(*visual.groups).agg(*measures)
     by_group = [F.asc_nulls_last(group) for group in visual.groups]

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from seatmeter.errors import JobFailed
 from seatmeter.functions.policy import STANDARD_POLICY, Policy
 from seatmeter.operators.dashboard import USAGE_DASHBOARD, Dashboard
+from seatmeter.operators.datasets import Dataset
 from seatmeter.operators.rows import stack
 from seatmeter.operators.sketches import daily_user_sketches
 from seatmeter.operators.spend import monthly_statements
+from seatmeter.schema import MAPPING_TABLE
 from seatmeter.session import side_by_side
 from seatmeter.storage.folders import unique_name
 from seatmeter.storage.scratch import save
@@ -37,11 +39,15 @@ def stored_versions(warehouse: Warehouse, dashboard: Dashboard = USAGE_DASHBOARD
 def publish_dashboard(warehouse: Warehouse, dashboard: Dashboard = USAGE_DASHBOARD) -> int:
     """Compute all visuals from the warehouse's datasets as a new version, publish it and return its number.
 
-    Readers see the version before until every visual of this one has been written.
+    Each report is totalled before its dataset's names are joined. Readers see the version before until every visual
+    of this one has been written.
     """
-    cells = side_by_side(
-        warehouse.spark, lambda dataset: dashboard.cells(dataset, warehouse.table(dataset.name)), dashboard.datasets
-    )
+    mapping = warehouse.table(MAPPING_TABLE)
+
+    def cells_of(dataset: Dataset) -> DataFrame:
+        return dashboard.cells(dataset, warehouse.table(dataset.family.table), mapping)
+
+    cells = side_by_side(warehouse.spark, cells_of, dashboard.datasets)
     version = max(stored_versions(warehouse, dashboard), default=0) + 1
     warehouse.replace_partitions(versions_table(dashboard), stack(cells).withColumn("version", F.lit(version)))
     _show_version(warehouse, dashboard, version)

@@ -45,7 +45,8 @@ def test_subtotals_give_the_same_result_as_aggregating_the_dataset(spark, odd_sn
         F.sum("credits_used"), F.avg("total_messages"), F.max("total_messages"), F.count_distinct("date")
     )
     assert_same_rows(visuals.compute(EVERY_STATISTIC, snapshot.credits, snapshot.mapping), expected)
-    assert_same_rows(visuals.compute_together([EVERY_STATISTIC, *OVERVIEW_KPIS], dataset)[EVERY_STATISTIC], expected)
+    together = visuals.compute_together([EVERY_STATISTIC, *OVERVIEW_KPIS], snapshot.credits, snapshot.mapping)
+    assert_same_rows(together[EVERY_STATISTIC], expected)
 
 
 def test_impossible_definitions_are_refused(spark):

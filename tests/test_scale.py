@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatmeter.cli import snapshot_queries
-from seatmeter.operators.datasets import CREDIT_DATASET
+from seatmeter.operators import visuals
+from seatmeter.operators.dashboard import USAGE_DASHBOARD
+from seatmeter.operators.datasets import CREDIT_DATASET, DATASETS, totals_by_name
 from seatmeter.operators.ranking import standings
 from seatmeter.plans.compaction import ACTIVITY_BY_DAY, compact_activity
 from seatmeter.schema import ACTIVITY
@@ -82,6 +84,20 @@ def test_names_are_joined_to_subtotals_and_only_where_they_are_shown(plan_of):
     assert "ReadSchema: struct<userid:string,credits_used:decimal(18,2)>" in below_the_join
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_the_dashboard_totals_each_report_before_its_first_shuffle(spark, small_snapshot, monkeypatch):
+    snapshot = Snapshot(spark, small_snapshot)
+    results = [totals_by_name(snapshot.activity, snapshot.credits, snapshot.mapping)]
+    monkeypatch.setattr(visuals, "materialize", lambda rows, name: results.append(rows) or materialize(rows, name))
+    for dataset in DATASETS:
+        tables = snapshot.report(dataset.family), snapshot.mapping
+        results += [USAGE_DASHBOARD.cells(dataset, *tables), dataset.size(*tables)]
+    report_scan = re.compile(r"FileScan.*_report\.parquet")
+    above_scans = [part for rows in results for part in report_scan.split(executed_plan(rows))[:-1]]
+    assert len(above_scans) == 6
+    assert all("partial_" in part.rpartition("Exchange")[2] for part in above_scans if "Exchange" in part)
+
+
 def test_streaks_take_a_single_shuffle(plan_of):
     assert plan_of("activity_streaks").count("Exchange") == 1
 
