@@ -1,15 +1,22 @@
-"""Rebuilding and publishing the table from reported user ids to readable names."""
+"""Rebuilding and publishing the table from reported user ids to readable names.
+
+Readers use the view ``user_mapping``. It shows the names of the last sync, and over them any that a stream has found
+since. Each of the two jobs writes only its own table, so they can run at the same time.
+"""
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seatmeter.errors import SPARK_ERRORS, JobFailed, reason
-from seatmeter.operators.names import reported_ids, with_directory_names
+from seatmeter.operators.names import reported_ids, require_unique_ids, with_directory_names
 from seatmeter.schema import ACTIVITY, CREDITS, MAPPING_TABLE
+from seatmeter.storage.batch_log import BatchLog
+from seatmeter.storage.folders import Folder, unique_name
 from seatmeter.storage.scratch import materialize
 from seatmeter.storage.warehouse import Table, Warehouse
 
@@ -17,7 +24,7 @@ log = logging.getLogger(__name__)
 
 # RFC 4180 CSV. Spark's defaults would trim names, escape quotes with backslashes and end a row at any line break.
 PUBLISHED_MAPPING = Table(
-    MAPPING_TABLE,
+    "synced_names",
     file_format="csv",
     options={
         "header": "true",
@@ -31,17 +38,26 @@ PUBLISHED_MAPPING = Table(
         "ignoretrailingwhitespace": "false",
     },
 )
+ARRIVED_NAMES = BatchLog("arrived_names", keys=("userid",))
 CHECKED_ROWS = 5
 
+_COLUMNS = "userid string, username string"
+_MANIFEST = "manifest"
+
 
 @dataclass(frozen=True)
 class SyncOutcome:
-    """What a sync did: the sources it read, those it skipped and why, and the users it mapped and named."""
+    """What a sync did: the sources it read, those it skipped and why, and the users it mapped and named.
+
+    The CSV files are in ``folder``. ``address`` never changes, and always leads to the files of the latest sync.
+    """
 
     sources_read: tuple[str, ...]
     sources_skipped: dict[str, str]
     users: int
     named_users: int
+    address: str
+    folder: str
 
 
 def sync_user_mapping(
@@ -51,7 +67,7 @@ def sync_user_mapping(
 
     A source that cannot be read is skipped. If none can, the job fails rather than publish an empty mapping.
     """
-    ids, skipped = {}, {}
+    ids, skipped, started = {}, {}, unique_name()
     for source in sources:
         try:
             ids[source] = _distinct_ids(warehouse, source)
@@ -64,12 +80,53 @@ def sync_user_mapping(
     named = with_directory_names(reported_ids(*ids.values()), directory)
     named = materialize(named.select("userid", "username", "is_named"), "mapping")
     mapping = named.select("userid", "username").orderBy("userid")
+    adopt_mapping(warehouse, check=False)
     warehouse.replace(PUBLISHED_MAPPING, mapping)
-    if warehouse.table(MAPPING_TABLE).orderBy("userid").take(CHECKED_ROWS) != mapping.take(CHECKED_ROWS):
+    published = warehouse.table(PUBLISHED_MAPPING.name)
+    if published.orderBy("userid").take(CHECKED_ROWS) != mapping.take(CHECKED_ROWS):
         raise JobFailed("The mapping table does not read back as it was written")
+    _show_mapping(warehouse, arrived_after=started)
+    files = Folder(warehouse.spark, warehouse.describe(PUBLISHED_MAPPING.name)["location"])
+    address = Folder(warehouse.spark, f"{warehouse.folder}/{MAPPING_TABLE}_csv")
+    address.put_text(_MANIFEST, "".join(f"{files.location}/{name}\n" for name in files.matching("*.csv")))
     users, named_users = named.agg(F.count("*"), F.count_if("is_named")).first()
     log.info("Mapped %d users, of whom the directory names %d", users, named_users)
-    return SyncOutcome(tuple(ids), skipped, users, named_users)
+    return SyncOutcome(tuple(ids), skipped, users, named_users, address.location, files.location)
+
+
+def read_published_mapping(spark: SparkSession, address: str) -> DataFrame:
+    """The CSV files of the latest sync, found without a catalog.
+
+    The address holds a list of them, one per line, as engines that read Hive's symlink tables expect it.
+    """
+    files = Folder(spark, address).read_text(_MANIFEST).splitlines()
+    return spark.read.load(files, PUBLISHED_MAPPING.file_format, _COLUMNS, **PUBLISHED_MAPPING.options)
+
+
+def adopt_mapping(warehouse: Warehouse, check: bool = True) -> None:
+    """If ``user_mapping`` is a table that was made elsewhere, let it serve as the last sync. Its files stay."""
+    kind = warehouse.describe(MAPPING_TABLE)["type"] if warehouse.has(MAPPING_TABLE) else None
+    if kind == "MANAGED":
+        raise JobFailed(f"{MAPPING_TABLE} is not an external table, so it cannot be taken over")
+    if kind == "EXTERNAL":
+        if check:
+            require_unique_ids(warehouse.table(MAPPING_TABLE))
+        new_name = warehouse.qualified(PUBLISHED_MAPPING.name)
+        warehouse.define(f"ALTER TABLE {warehouse.qualified(MAPPING_TABLE)} RENAME TO {new_name}")
+    if kind != "VIEW" and warehouse.has(PUBLISHED_MAPPING.name):
+        _show_mapping(warehouse, arrived_after="")
+
+
+def _show_mapping(warehouse: Warehouse, arrived_after: str) -> None:
+    ARRIVED_NAMES.ensure(warehouse, StructType.fromDDL(f"{_COLUMNS}, named_at string"))
+    warehouse.create_view(
+        MAPPING_TABLE,
+        f"""WITH arrived AS (
+                SELECT userid, username FROM {warehouse.qualified(ARRIVED_NAMES.name)}
+                WHERE named_at > '{arrived_after}')
+            SELECT userid, username FROM {warehouse.qualified(PUBLISHED_MAPPING.name)} ANTI JOIN arrived USING (userid)
+            UNION ALL SELECT * FROM arrived""",
+    )
 
 
 def _distinct_ids(warehouse: Warehouse, source: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seatmeter.operators import names
 from seatmeter.plans import mapping
 from seatmeter.queries.sql_terms import CLEAN_ID, FRESH_MAPPING, mapping_of
-from seatmeter.schema import ACTIVITY, CREDITS, MAPPING_TABLE
+from seatmeter.schema import ACTIVITY, CREDITS
 from seatmeter.session import small_table
 from seatmeter.sources.snapshot import Snapshot
 
@@ -15,7 +15,7 @@ def sync_user_mapping(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     warehouse = snapshot.warehouse("mapping", ACTIVITY.table, CREDITS.table)
     mapping.sync_user_mapping(warehouse, snapshot.directory)
-    return warehouse.table(MAPPING_TABLE)
+    return warehouse.table(mapping.PUBLISHED_MAPPING.name)
 
 
 USER_MAPPING_SQL = f"SELECT userid, username FROM {FRESH_MAPPING}"

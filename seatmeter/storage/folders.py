@@ -70,12 +70,16 @@ class Folder:
     def add_text(self, name: str, text: str) -> None:
         """Add a small file to the folder. It gets its name only once it is complete."""
         draft = f".{name}.draft"
-        stream = self._system.create(self._path(f"{self.location}/{draft}"), False)
+        self.put_text(draft, text)
+        self.move(draft, name)
+
+    def put_text(self, name: str, text: str) -> None:
+        """Write a small file in the folder, or give it a new content."""
+        stream = self._system.create(self._path(f"{self.location}/{name}"), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, name)
 
 
 @shipped

@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from typing import Self
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -75,10 +75,11 @@ class Warehouse(Database):
         else:
             self._define_anew(table, rows.schema, folder)
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
+    def replace_partitions(self, table: Table, rows: DataFrame, load_id: str | None = None) -> None:
         """Replace the partitions in which ``rows`` fall, each in one step, and leave the others.
 
         Columns go by name. Those that the table lacks are added to it and are null in earlier rows.
+        If all rows have the same ``load_id``, the catalog is asked only about the partitions of that load.
         """
         folder = self._write(table, rows)
         if not self.has(table.name):
@@ -88,7 +89,7 @@ class Warehouse(Database):
         stored_columns = set(self.table(table.name).columns)
         new_columns = [column for column in rows.schema if column.name not in stored_columns]
         written = set(self._partitions_in(table, folder))
-        stored = set(self.partitions(table.name))
+        stored = set(self.partitions(table.name, load_id))
         statements = [f"ALTER TABLE {name} ADD COLUMNS ({_column_list(new_columns)})"] if new_columns else []
         statements += _add_partitions(name, folder, sorted(written - stored))
         statements += [
@@ -104,23 +105,26 @@ class Warehouse(Database):
         """
         if table.partition_by[-1:] != (LOAD_ID,):
             raise ValueError(f"{table.name} has to be partitioned by {LOAD_ID} to be appended to")
-        self.replace_partitions(table, rows.withColumn(LOAD_ID, F.lit(load_id)))
-
-    def upsert(self, table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Put ``changes`` in place of the rows with the same non-null ``keys``, rewriting only their partitions."""
-        unchanged = self.rows_beside(table, changes).join(changes, list(keys), "anti")
-        self.replace_partitions(table, unchanged.unionByName(changes))
+        self.replace_partitions(table, rows.withColumn(LOAD_ID, F.lit(load_id)), load_id)
 
     def rows_beside(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows that share a value of the first partition column with ``rows``. No others are read."""
-        column = table.partition_by[0]
-        values = [value for (value,) in rows.select(F.col(column).cast("string")).distinct().collect()]
-        is_touched = F.coalesce(F.col(column).cast("string").isin(values), F.isnull(column) & F.lit(None in values))
-        return self.table(table.name).where(is_touched)
+        return self.table(table.name).where(in_partitions_of(rows, table.partition_by[0]))
+
+    def partitions(self, name: str, load_id: str | None = None) -> list[str]:
+        """The ``column=value`` paths of a partitioned table, or of one of its loads."""
+        clause = f"PARTITION ({LOAD_ID} = {literal(load_id)})" if load_id else ""
+        return [row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)} {clause}").collect()]
+
+    def loads(self, name: str) -> DataFrame:
+        """Each ``partition`` of a table that is appended to, with its ``load_id``. No file is read."""
+        load_id = F.url_decode(F.substring_index("partition", f"{LOAD_ID}=", -1))
+        return self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").withColumn(LOAD_ID, load_id)
 
-    def partitions(self, name: str) -> list[str]:
-        """The ``column=value`` paths of a partitioned table."""
-        return [row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()]
+    def drop_loads(self, name: str, condition: Column) -> None:
+        """Take the loads whose ``load_id`` meets a condition out of a table. Their files stay."""
+        if specs := [_partition_spec(row.partition) for row in self.loads(name).where(condition).collect()]:
+            self.define(f"ALTER TABLE {self.qualified(name)} DROP {', '.join(specs)}")
 
     def new_folder(self, name: str) -> str:
         """A path that nothing has used yet, for one write of the table, model or result called ``name``."""
@@ -180,6 +184,12 @@ class Warehouse(Database):
         )
 
 
+def in_partitions_of(rows: DataFrame, column: str) -> Column:
+    """A condition on a calendar partition column that prunes a scan to the values that ``rows`` have in it."""
+    values = [value for (value,) in rows.select(F.col(column).cast("string")).distinct().collect()]
+    return F.coalesce(F.col(column).cast("string").isin(values), F.isnull(column) & F.lit(None in values))
+
+
 def _column_list(columns: Iterable[StructField]) -> str:
     return ", ".join(f"{identifier(column.name)} {column.dataType.simpleString()}" for column in columns)
 

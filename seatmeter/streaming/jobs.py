@@ -5,15 +5,16 @@ same table when that happens, which makes the jobs exactly-once.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seatmeter.schema import LOAD_ID
 from seatmeter.session import default_settings, task_slots
+from seatmeter.storage.batch_log import BatchLog
 from seatmeter.storage.scratch import batch_scope
-from seatmeter.storage.warehouse import Table, Warehouse
+from seatmeter.storage.warehouse import Warehouse
 
 # State grows with the users and, since no row is too late, with the days. RocksDB keeps it off the heap.
 _STATE_SETTINGS = {
@@ -55,17 +56,10 @@ def start_job(
         return writer.start()
 
 
-def start_appending(
-    warehouse: Warehouse, table_name: str, stream: DataFrame, every: str | None, output_mode: str = "update"
-) -> StreamingQuery:
-    """Append each batch of ``stream`` to a table, as a partition that a repeat of the batch replaces."""
-    table = Table(table_name, partition_by=(LOAD_ID,), gather=False)
-    warehouse.ensure(table, stream.withColumn(LOAD_ID, F.lit("")).schema)
-
-    def store(batch: DataFrame, batch_number: int) -> None:
-        warehouse.append(table, batch, f"batch_{batch_number}")
-
-    return start_job(warehouse, table_name, stream, store, every, output_mode)
+def start_logging(warehouse: Warehouse, log: BatchLog, updates: DataFrame, every: str | None) -> StreamingQuery:
+    """Add each batch of a stream of ``updates`` to a log."""
+    log.ensure(warehouse, updates.schema)
+    return start_job(warehouse, log.name, updates, partial(log.add, warehouse), every)
 
 
 def running_totals(stream: DataFrame, keys: list[str], *totals: Column) -> DataFrame:

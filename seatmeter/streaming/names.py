@@ -4,17 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seatmeter.operators.names import fresh_mapping, reported_ids, require_unique_ids
+from seatmeter.operators.names import fresh_mapping, reported_ids
 from seatmeter.operators.rows import stack
+from seatmeter.plans.mapping import ARRIVED_NAMES, adopt_mapping
 from seatmeter.schema import MAPPING_TABLE
+from seatmeter.storage.folders import unique_name
 from seatmeter.storage.scratch import materialize
-from seatmeter.storage.warehouse import Table, Warehouse
+from seatmeter.storage.warehouse import Warehouse
 from seatmeter.streaming.jobs import start_job
 
-# Ids are hashed into partitions, so that a few new users do not cause the whole mapping to be rewritten.
-LIVE_MAPPING = Table(MAPPING_TABLE, partition_by=("id_bucket",))
-ID_BUCKETS = 16
-
 
 def keep_mapping_current(
     warehouse: Warehouse, directory: DataFrame, *reports: DataFrame, every: str | None = None
@@ -22,20 +20,14 @@ def keep_mapping_current(
     """Insert or refresh the name of every id that arrives in the ``reports``. No id is ever removed.
 
     The job starts from the warehouse's ``user_mapping``, which has to hold each id once. A batch brings each id
-    once too, and that row takes the place of the stored one, so ids stay unique.
+    once too, and that row takes the place of the stored one, so ids stay unique. Only changes are written.
     """
-    stored = warehouse.table(MAPPING_TABLE)
-    if "id_bucket" not in stored.columns:
-        warehouse.replace(LIVE_MAPPING, _in_buckets(stored), require_unique_ids)
+    adopt_mapping(warehouse)
 
-    def store(batch: DataFrame, _: int) -> None:
-        arrived = _in_buckets(fresh_mapping(reported_ids(batch), directory))
-        new_or_renamed = arrived.join(warehouse.table(LIVE_MAPPING.name), ["userid", "username"], "anti")
-        warehouse.upsert(LIVE_MAPPING, materialize(new_or_renamed, "changes"), ["userid"])
+    def store(batch: DataFrame, batch_number: int) -> None:
+        arrived = fresh_mapping(materialize(reported_ids(batch), "ids", warehouse.spark), directory)
+        new_or_renamed = arrived.join(warehouse.table(MAPPING_TABLE), ["userid", "username"], "anti")
+        ARRIVED_NAMES.add(warehouse, new_or_renamed.withColumn("named_at", F.lit(unique_name())), batch_number)
 
     ids = stack(report.select("userid") for report in reports)
-    return start_job(warehouse, LIVE_MAPPING.name, ids, store, every, "append")
-
-
-def _in_buckets(mapping: DataFrame) -> DataFrame:
-    return mapping.select("userid", "username", F.pmod(F.xxhash64("userid"), F.lit(ID_BUCKETS)).alias("id_bucket"))
+    return start_job(warehouse, MAPPING_TABLE, ids, store, every, "append")

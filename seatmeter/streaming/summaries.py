@@ -16,14 +16,15 @@ from seatmeter.operators.rows import dated_user_rows, stack
 from seatmeter.operators.tiers import latest_tier
 from seatmeter.operators.views import DAILY_TOTALS
 from seatmeter.schema import ACTIVITY, CREDITS
+from seatmeter.storage.batch_log import BatchLog
 from seatmeter.storage.scratch import materialize
-from seatmeter.storage.warehouse import Table, Warehouse
+from seatmeter.storage.warehouse import Table, Warehouse, in_partitions_of
 from seatmeter.streaming.jobs import running_totals, start_job
 
 LIVE_DAILY_SUMMARY = Table("live_daily_summary")
-WEEKLY_CODELINES = Table("weekly_codelines", partition_by=("week_start",))
+WEEKLY_CODELINES = BatchLog("weekly_codelines", keys=("week_start", "userid"), partition_by=("week_start",))
 WEEKLY_LEADERS = Table("weekly_leaders", partition_by=("week_start",))
-MONTHLY_BALANCES = Table("monthly_balances", partition_by=("year_month",))
+MONTHLY_BALANCES = BatchLog("monthly_balances", keys=("year_month", "userid"), partition_by=("year_month",))
 
 
 def keep_daily_summary(warehouse: Warehouse, activity: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -73,13 +74,13 @@ def keep_weekly_leaders(
         .groupBy(week_start("report_day").alias("week_start"), "userid")
         .agg(F.sum(ai_codelines()).alias("ai_codelines"))
     )
-    warehouse.ensure(WEEKLY_CODELINES, totals.schema)
+    WEEKLY_CODELINES.ensure(warehouse, totals.schema)
     warehouse.ensure(WEEKLY_LEADERS, totals.withColumn("place", F.lit(1)).schema)
 
-    def store(batch: DataFrame, _: int) -> None:
+    def store(batch: DataFrame, batch_number: int) -> None:
         changes = materialize(batch, "changes", warehouse.spark)
-        warehouse.upsert(WEEKLY_CODELINES, changes, ["week_start", "userid"])
-        touched_weeks = warehouse.rows_beside(WEEKLY_CODELINES, changes)
+        WEEKLY_CODELINES.add(warehouse, changes, batch_number)
+        touched_weeks = warehouse.table(WEEKLY_CODELINES.name).where(in_partitions_of(changes, "week_start"))
         ranked = leaders(touched_weeks, "week_start", [F.desc("ai_codelines"), F.asc("userid")], places)
         warehouse.replace_partitions(WEEKLY_LEADERS, ranked)
 
@@ -101,10 +102,10 @@ def keep_monthly_balances(
         )
         .select("userid", year_month(), "credits", "overage_cost_usd", "last_day", "last_tier")
     )
-    warehouse.ensure(MONTHLY_BALANCES, balances.schema)
+    MONTHLY_BALANCES.ensure(warehouse, balances.schema)
 
-    def store(batch: DataFrame, _: int) -> None:
+    def store(batch: DataFrame, batch_number: int) -> None:
         changes = materialize(batch, "changes", warehouse.spark)
-        warehouse.upsert(MONTHLY_BALANCES, changes, ["userid", "year_month"])
+        MONTHLY_BALANCES.add(warehouse, changes, batch_number)
 
     return start_job(warehouse, MONTHLY_BALANCES.name, balances, store, every)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from seatmeter.errors import JobFailed
 from seatmeter.operators.names import shared_usernames
-from seatmeter.plans.mapping import PUBLISHED_MAPPING, sync_user_mapping
+from seatmeter.plans.mapping import PUBLISHED_MAPPING, read_published_mapping, sync_user_mapping
 from seatmeter.schema import ACTIVITY, CREDITS, DIRECTORY_TABLE, MAPPING_TABLE
 from seatmeter.storage.warehouse import Table, Warehouse
 from tests.comparison import rows_of
@@ -34,7 +34,7 @@ def test_the_files_are_standard_csv_sorted_by_id(spark, warehouse):
     sync_user_mapping(warehouse, directory, [ACTIVITY.table])
 
     published = []
-    for file in local_files(warehouse, MAPPING_TABLE):
+    for file in local_files(warehouse, PUBLISHED_MAPPING.name):
         with file.open(encoding="utf-8", newline="") as text:
             header, *rows = csv.reader(text)
         assert header == ["userid", "username"]
@@ -47,7 +47,7 @@ def test_any_text_survives_the_published_format(spark, texts):
     warehouse = Warehouse.fresh(spark, "test")
     mapping = table(spark, MAPPING_TABLE, *({"userid": text, "username": text} for text in texts))
     warehouse.replace(PUBLISHED_MAPPING, mapping)
-    assert rows_of(warehouse.table(MAPPING_TABLE)) == rows_of(mapping)
+    assert rows_of(warehouse.table(PUBLISHED_MAPPING.name)) == rows_of(mapping)
 
 
 def test_a_sync_replaces_the_mapping_and_falls_back_from_name_to_login_to_id(spark, warehouse):
@@ -60,7 +60,7 @@ def test_a_sync_replaces_the_mapping_and_falls_back_from_name_to_login_to_id(spa
     )
     store_ids(warehouse, ACTIVITY, "former")
     store_ids(warehouse, CREDITS, '"u1 "', ' "u1"', "u2", '" "', None)
-    sync_user_mapping(warehouse, directory)
+    first = sync_user_mapping(warehouse, directory)
     store_ids(warehouse, ACTIVITY, "u2", '"u3"')
 
     outcome = sync_user_mapping(warehouse, directory)
@@ -68,6 +68,8 @@ def test_a_sync_replaces_the_mapping_and_falls_back_from_name_to_login_to_id(spa
     assert (outcome.users, outcome.named_users) == (4, 2)
     expected = {'"u1 "': "Name", ' "u1"': '"u1', "u2": "login2", '"u3"': "u3"}
     assert dict(rows_of(warehouse.table(MAPPING_TABLE))) == expected
+    assert outcome.address == first.address
+    assert dict(rows_of(read_published_mapping(spark, first.address))) == expected
 
 
 def test_a_repeated_sync_switches_the_table_in_one_step(spark, warehouse, monkeypatch):
@@ -76,7 +78,8 @@ def test_a_repeated_sync_switches_the_table_in_one_step(spark, warehouse, monkey
     statements = []
     monkeypatch.setattr(warehouse, "define", lambda *given: statements.extend(given))
     sync_user_mapping(warehouse, table(spark, DIRECTORY_TABLE), [ACTIVITY.table])
-    assert ["SET LOCATION" in statement for statement in statements] == [True]
+    table_change, view_change = statements
+    assert "SET LOCATION" in table_change and view_change.startswith("CREATE OR REPLACE VIEW")
 
 
 def test_a_damaged_source_is_skipped_but_the_mapping_is_never_emptied(spark, warehouse, caplog):

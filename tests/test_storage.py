@@ -1,5 +1,6 @@
 """Tables stay whole whatever happens to the job that writes them."""
 
+from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from seatmeter.errors import SPARK_ERRORS, JobFailed
 from seatmeter.schema import LOAD_ID
 from seatmeter.session import default_settings, small_table
-from seatmeter.storage import scratch
+from seatmeter.storage import batch_log, scratch
+from seatmeter.storage.batch_log import BatchLog
 from seatmeter.storage.warehouse import Table, Warehouse
 from tests.comparison import rows_of
 
@@ -49,15 +51,40 @@ def test_only_the_partitions_with_new_rows_are_replaced(warehouse, rows):
     assert len(warehouse.superseded_folders(PARTITIONED.name)) == 2
 
 
-def test_an_upsert_reads_and_writes_only_its_partitions(warehouse, rows):
+def test_only_the_touched_partitions_are_read(warehouse, rows):
     warehouse.replace(PARTITIONED, rows((1, "a"), (2, "b"), (3, "b"), (4, None)))
     touched = warehouse.rows_beside(PARTITIONED, rows((0, "a"), (0, None)))
     assert rows_of(touched) == [(1, "a"), (4, None)]
     assert not any("part=b" in file for file in touched.inputFiles())
 
-    warehouse.upsert(PARTITIONED, rows((3, "b"), (5, "b")), ["id"])
-    assert rows_of(warehouse.table(PARTITIONED.name)) == [(1, "a"), (2, "b"), (3, "b"), (4, None), (5, "b")]
-    assert [folder.rpartition("/")[2] for folder in warehouse.superseded_folders(PARTITIONED.name)] == ["part=b"]
+
+@pytest.mark.parametrize("log", [BatchLog("feed"), BatchLog("latest", keys=("part", "id"), partition_by=("part",))])
+def test_a_log_merges_its_loads_and_reads_the_same_wherever_that_is_stopped(warehouse, rows, monkeypatch, log):
+    monkeypatch.setattr(batch_log, "LOAD_SIZES", (4, 2, 1))
+    define, expected = warehouse.define, {}
+
+    def shown():
+        return rows_of(warehouse.table(log.name).select("id", "part", "batch"))
+
+    def define_and_stop(*statements):
+        define(*statements)
+        if stop_at in "".join(statements):
+            raise JobFailed("made-up stop")
+
+    log.ensure(warehouse, rows().withColumn("batch", F.lit(0)).schema)
+    for number in range(8):
+        values = [(number % 3, "a"), (number, None)]
+        batch = rows(*values).withColumn("batch", F.lit(number))
+        for stop_at in (" ADD ", " VIEW ", " DROP ") if number == 4 else ():
+            with monkeypatch.context() as stop, pytest.raises(JobFailed):
+                stop.setattr(warehouse, "define", define_and_stop)
+                log.add(warehouse, batch, number)
+            assert Counter(shown()) == Counter(expected.values())
+        for _ in range(1 + (number == 6)):
+            log.add(warehouse, batch, number)
+        expected |= {value if log.keys else (*value, number): (*value, number) for value in values}
+    assert Counter(shown()) == Counter(expected.values())
+    assert warehouse.loads(log.table.name).select(LOAD_ID).distinct().count() == 4
 
 
 def test_a_repeated_append_doubles_nothing(warehouse, rows):

@@ -10,15 +10,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from seatmeter.operators.names import merge_outcomes
+from seatmeter.plans.mapping import ARRIVED_NAMES, sync_user_mapping
 from seatmeter.queries import streams
-from seatmeter.schema import ACTIVITY, CREDITS, FAMILIES, LOAD_ID, MAPPING_TABLE
+from seatmeter.schema import ACTIVITY, CREDITS, DIRECTORY_TABLE, FAMILIES, MAPPING_TABLE
 from seatmeter.sources import report_folder
 from seatmeter.sources.snapshot import Snapshot
+from seatmeter.storage import batch_log
+from seatmeter.storage.warehouse import Table
 from seatmeter.streaming import feeds, names, summaries
 from seatmeter.streaming.backfill import replay_reports
 from seatmeter.streaming.files import load_arriving_files, pick_up_new_files
 from tests.comparison import assert_matches_sql, rows_of, run_sql
-from tests.samples import DELIVERY, activity_rows, credit_rows, deliver, file_path
+from tests.samples import DELIVERY, activity_rows, credit_rows, deliver, file_path, table, written
 
 
 @pytest.fixture
@@ -64,7 +67,7 @@ def feed_in_disorder(spark, tmp_path, crash_after_next_write):
         (summaries.keep_daily_summary, ACTIVITY, summaries.LIVE_DAILY_SUMMARY.name, streams.LIVE_DAILY_SUMMARY_SQL),
         (summaries.keep_weekly_leaders, ACTIVITY, summaries.WEEKLY_LEADERS.name, streams.WEEKLY_LEADERS_SQL),
         (summaries.keep_monthly_balances, CREDITS, summaries.MONTHLY_BALANCES.name, streams.MONTHLY_BALANCES_SQL),
-        (feeds.pass_on_distinct_credits, CREDITS, feeds.DISTINCT_CREDITS, streams.DISTINCT_CREDITS_SQL),
+        (feeds.pass_on_distinct_credits, CREDITS, feeds.DISTINCT_CREDITS.name, streams.DISTINCT_CREDITS_SQL),
     ],
     ids=["summary", "leaders", "balances", "distinct"],
 )
@@ -80,7 +83,7 @@ def test_no_alert_is_lost_or_raised_twice(spark, warehouse, odd_snapshot, feed_i
     snapshot = Snapshot(spark, odd_snapshot)
     warehouse.register_parquet(MAPPING_TABLE, snapshot.location(MAPPING_TABLE))
     feed_in_disorder(partial(feeds.raise_usage_alerts, warehouse), snapshot.credits)
-    assert_matches_sql(warehouse.table(feeds.USAGE_ALERTS).drop(LOAD_ID), streams.USAGE_ALERTS_SQL, odd_snapshot)
+    assert_matches_sql(warehouse.table(feeds.USAGE_ALERTS.name), streams.USAGE_ALERTS_SQL, odd_snapshot)
 
 
 def test_the_live_mapping_keeps_each_id_once(spark, warehouse, odd_snapshot, feed_in_disorder):
@@ -102,7 +105,7 @@ def test_a_correction_lets_an_unranked_user_take_the_lead(spark, warehouse):
     assert rows_of(warehouse.table(summaries.WEEKLY_LEADERS.name).select("userid", "ai_codelines")) == [("second", 9)]
 
 
-def test_matching_reaches_across_batches_and_forgets_old_rows(spark, warehouse):
+def test_matching_reaches_across_batches_up_to_exactly_three_days(spark, warehouse):
     def row(day, hours, **values):
         seat = {"userid": "u1", "profileid": "p1", "client_type": "IDE"}
         return {"date": day, "delivered_at": DELIVERY + timedelta(hours=hours), **seat, **values}
@@ -111,23 +114,74 @@ def test_matching_reaches_across_batches_and_forgets_old_rows(spark, warehouse):
     activity = activity_rows(spark, *(row("04-30-2026", hours, chat_messagessent=hours) for hours in activity_hours))
     credit_hours = (-72.001, -72, 72, 72.001, 700, 1100, 1500)
     credits = credit_rows(spark, *(row("2026-04-30", hours, subscription_tier=str(hours)) for hours in credit_hours))
-    runs = []
+    replay_reports(partial(feeds.match_reports, warehouse), activity, credits, rows_per_wave=3)
+    pairs = warehouse.table(feeds.MATCHED_REPORTS.name).select("chat_messagessent", "subscription_tier")
+    assert rows_of(pairs) == [(0, "-72"), (0, "72")]
 
-    def start(*reports):
-        runs.append(feeds.match_reports(warehouse, *reports))
-        return runs[-1]
 
-    replay_reports(start, activity, credits, rows_per_wave=3)
+def test_matching_loses_no_pair_in_any_order_of_arrival(spark, warehouse, odd_snapshot, feed_in_disorder, monkeypatch):
+    monkeypatch.setattr(batch_log, "LOAD_SIZES", (2, 1))
+    feed_in_disorder(partial(feeds.match_reports, warehouse), *map(Snapshot(spark, odd_snapshot).report, FAMILIES))
+    assert_matches_sql(warehouse.table(feeds.MATCHED_REPORTS.name), streams.MATCHED_REPORTS_SQL, odd_snapshot)
 
-    pairs = warehouse.table(feeds.MATCHED_REPORTS).select("chat_messagessent", "subscription_tier")
-    assert rows_of(pairs) == [(0, "-72"), (0, "72")]
-    assert runs[-1].lastProgress["stateOperators"][0]["numRowsRemoved"] > 0
 
+def test_an_earlier_stamped_file_that_lands_two_batches_late_is_matched_once(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(report_folder, "WHOLE_FILE_BYTES", 40)
+
+    def land(family, userid, hours):
+        text = f"date,userid,profileid,client_type\n{written(date(2026, 4, 30), family)},{userid},p1,IDE\n"
+        stamp = DELIVERY.timestamp() + 3600 * hours
+        os.utime(deliver(tmp_path, file_path(family, f"IDE_{userid}"), text), (stamp, stamp))
 
-def test_splitting_keys_into_lanes_gives_the_same_pairs(spark, warehouse, odd_snapshot):
-    reports = (Snapshot(spark, odd_snapshot).report(family).repartition(4) for family in FAMILIES)
-    replay_reports(partial(feeds.match_reports, warehouse, lanes=3), *reports)
-    assert_matches_sql(warehouse.table(feeds.MATCHED_REPORTS).drop(LOAD_ID), streams.MATCHED_REPORTS_SQL, odd_snapshot)
+    for files in ([(ACTIVITY, "u1", 0)], [(ACTIVITY, "u2", 500), (CREDITS, "u3", 500)], [(CREDITS, "u1", -48)], []):
+        for file in files:
+            land(*file)
+        reports = (report_folder.watch_records(spark, str(tmp_path / "reports"), family) for family in FAMILIES)
+        feeds.match_reports(warehouse, *reports).awaitTermination()
+    assert rows_of(warehouse.table(feeds.MATCHED_REPORTS.name).select("userid")) == [("u1",)]
+
+
+@pytest.mark.parametrize(
+    ("job", "family", "log"),
+    [
+        (summaries.keep_monthly_balances, CREDITS, summaries.MONTHLY_BALANCES),
+        (summaries.keep_weekly_leaders, ACTIVITY, summaries.WEEKLY_CODELINES),
+    ],
+    ids=["balances", "leaders"],
+)
+def test_one_new_row_among_ten_thousand_users_writes_one_row(spark, warehouse, job, family, log):
+    row = {"date": written(date(2026, 4, 30), family), "chat_aicodelines": 1, "inline_aicodelines": 1}
+    rows = [{**row, "userid": f"u{number}"} for number in range(10_000)]
+    late = {**rows[7], "delivered_at": DELIVERY + timedelta(1)}
+    replay_reports(partial(job, warehouse), table(spark, family.table, *rows, late))
+    ever_written = spark.read.parquet(f"{warehouse.folder}/{log.table.name}", recursiveFileLookup=True)
+    assert (ever_written.count(), warehouse.table(log.name).count()) == (10_001, 10_000)
+
+
+def test_a_sync_and_a_running_name_stream_build_on_each_other(spark, warehouse, tmp_path):
+    def directory(name):
+        return table(spark, DIRECTORY_TABLE, *({"user_id": f"u{number}", "display_name": name} for number in range(4)))
+
+    def sync(name, *ids):
+        warehouse.replace(Table(CREDITS.table), credit_rows(spark, *({"userid": userid} for userid in ids)))
+        sync_user_mapping(warehouse, directory(name), [CREDITS.table])
+
+    def arrive(*ids):
+        credit_rows(spark, *({"userid": userid} for userid in ids)).coalesce(1).write.parquet(str(tmp_path), "append")
+        job.processAllAvailable()
+        job.processAllAvailable()
+
+    sync("streamed", "u0")
+    arrivals = spark.readStream.schema(CREDITS.schema()).parquet(str(tmp_path))
+    job = names.keep_mapping_current(warehouse, directory("streamed"), arrivals, every="100 milliseconds")
+    try:
+        arrive("u0", "u1")
+        assert rows_of(warehouse.table(ARRIVED_NAMES.table.name).select("userid")) == [("u1",)]
+        sync("synced", "u1", "u2")
+        arrive("u3")
+    finally:
+        job.stop()
+    assert rows_of(warehouse.table(MAPPING_TABLE)) == [("u1", "synced"), ("u2", "synced"), ("u3", "streamed")]
 
 
 def test_each_file_is_loaded_once_however_old_it_is(warehouse, tmp_path, crash_after_next_write):
