@@ -5,12 +5,14 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatmeter.functions.paths import FOLDER_LEVELS
 from seatmeter.operators import files
 from seatmeter.operators.rows import stack
 from seatmeter.schema import FAMILIES, LOAD_ID
 from seatmeter.sources.deliveries import Deliveries
 from seatmeter.sources.report_folder import list_files, read_deliveries
 from seatmeter.storage.folders import unique_name
+from seatmeter.storage.scratch import materialize
 from seatmeter.storage.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,10 +31,20 @@ def discover_schemas(warehouse: Warehouse, *deliveries: Deliveries) -> DataFrame
 
 
 def register_folders(warehouse: Warehouse, report_folder: str) -> DataFrame:
-    """Store and return the list of the report folder's partitions, with their sizes."""
+    """Bring the stored list of the report folder's partitions and their sizes up to date, and return it.
+
+    A partition whose files are gone stays on the list as it was last seen, and is counted in a warning.
+    """
     spark = warehouse.spark
     deliveries = [read_deliveries(spark, report_folder, family) for family in FAMILIES]
-    warehouse.replace(FOLDER_PARTITIONS, files.folder_statistics(list_files(spark, report_folder), deliveries))
+    partitions = files.folder_statistics(list_files(spark, report_folder), deliveries)
+    if warehouse.has(FOLDER_PARTITIONS.name):
+        found = materialize(partitions, "found_partitions")
+        gone = warehouse.table(FOLDER_PARTITIONS.name).join(found, list(FOLDER_LEVELS), "anti")
+        if kept := gone.count():
+            log.warning("Keeping %d partitions whose files are gone", kept)
+        partitions = stack([found, gone])
+    warehouse.replace(FOLDER_PARTITIONS, partitions)
     return warehouse.table(FOLDER_PARTITIONS.name)
 
 

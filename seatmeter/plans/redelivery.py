@@ -12,8 +12,9 @@ from seatmeter.functions.numbers import sum_or_zero
 from seatmeter.functions.paths import file_client
 from seatmeter.functions.quoting import identifier
 from seatmeter.operators.rows import stack
-from seatmeter.schema import ACTIVITY, CREDITS, DELIVERY_COLUMNS, REPORT_KEY, Family
-from seatmeter.sources.deliveries import FILE_COLUMNS, Deliveries
+from seatmeter.plans.loading import HISTORY_LOAD
+from seatmeter.schema import ACTIVITY, CREDITS, DELIVERY_COLUMNS, LOAD_ID, REPORT_KEY
+from seatmeter.sources.deliveries import BOOKKEEPING_COLUMNS, FILE_COLUMNS
 from seatmeter.storage.scratch import materialize
 from seatmeter.storage.warehouse import Table, Warehouse
 
@@ -27,18 +28,32 @@ ONE_REPORT = ("account_id", "cloud_region", "report_day", "client")
 _CREDIT_PRECEDENCE = ("delivered_at", "credits_used", "overage_credits_used", "total_messages")
 
 
-def merge_redeliveries(warehouse: Warehouse, activity_files: Deliveries, credit_files: Deliveries) -> None:
-    """Merge files into both current tables. One that does not exist yet starts from the imported history."""
+def merge_redeliveries(warehouse: Warehouse) -> dict[str, int]:
+    """Merge the loads that the report tables have gained since the last time, and count them for each family.
 
-    def history(family: Family) -> DataFrame:
-        return warehouse.table(family.table).where("file_path IS NULL").select(*family.columns, *DELIVERY_COLUMNS)
-
-    if not warehouse.has(CURRENT_ACTIVITY.name):
-        start_current_activity(warehouse, history(ACTIVITY))
-    if not warehouse.has(CURRENT_CREDITS.name):
-        start_current_credits(warehouse, history(CREDITS))
-    replace_redelivered_activity(warehouse, activity_files)
-    upsert_credits(warehouse, credit_files)
+    The rows come from the report tables, so it does not matter whether their files are still in the report folder.
+    """
+    steps = {
+        ACTIVITY: (CURRENT_ACTIVITY, start_current_activity, replace_redelivered_activity),
+        CREDITS: (CURRENT_CREDITS, start_current_credits, upsert_credits),
+    }
+    merged = {}
+    for family, (current, start, merge) in steps.items():
+        ledger = Table(f"{current.name}_loads")
+        loads = warehouse.loads(family.table).select(LOAD_ID).distinct()
+        warehouse.ensure(ledger, loads.schema)
+        new_loads = [load_id for (load_id,) in loads.subtract(warehouse.table(ledger.name)).collect()]
+        report = warehouse.table(family.table).select(*family.columns, *DELIVERY_COLUMNS, *BOOKKEEPING_COLUMNS)
+        if HISTORY_LOAD in new_loads or not warehouse.has(current.name):
+            warehouse.replace(ledger, loads.limit(0))
+            start(warehouse, report.where(F.col(LOAD_ID) == HISTORY_LOAD).drop(*BOOKKEEPING_COLUMNS))
+            new_loads = [load_id for (load_id,) in loads.collect()]
+        if new_loads:
+            is_new_file = F.col(LOAD_ID).isin(new_loads) & (F.col(LOAD_ID) != HISTORY_LOAD)
+            merge(warehouse, report.where(is_new_file).drop(LOAD_ID))
+            warehouse.replace(ledger, loads)
+        merged[family.name] = len(new_loads)
+    return merged
 
 
 def start_current_credits(warehouse: Warehouse, credits: DataFrame) -> None:
@@ -47,13 +62,13 @@ def start_current_credits(warehouse: Warehouse, credits: DataFrame) -> None:
     warehouse.replace(CURRENT_CREDITS, _latest_versions(versions))
 
 
-def upsert_credits(warehouse: Warehouse, deliveries: Deliveries) -> None:
-    """Merge credit files into ``current_credits``. An older delivery never overwrites a newer one.
+def upsert_credits(warehouse: Warehouse, records: DataFrame) -> None:
+    """Merge the records of credit files into ``current_credits``. An older delivery never overwrites a newer one.
 
     A key's ``outcome`` is ``kept`` if it was only in the starting report, ``inserted`` if it has only been in
     files, and ``matched`` if in both.
     """
-    records = deliveries.records().drop(*FILE_COLUMNS)
+    records = records.drop(*FILE_COLUMNS)
     new = materialize(records.withColumns({"report_day": report_day(CREDITS), "outcome": F.lit("inserted")}), "credits")
     stored = warehouse.rows_beside(CURRENT_CREDITS, new)
     warehouse.replace_partitions(CURRENT_CREDITS, _latest_versions(stack([stored, new])))
@@ -64,12 +79,12 @@ def start_current_activity(warehouse: Warehouse, activity: DataFrame) -> None:
     warehouse.replace(CURRENT_ACTIVITY, _with_report_columns(activity))
 
 
-def replace_redelivered_activity(warehouse: Warehouse, deliveries: Deliveries) -> None:
+def replace_redelivered_activity(warehouse: Warehouse, records: DataFrame) -> None:
     """Let the latest file with any record replace its whole report in ``current_activity``.
 
     Files merged earlier compete too, so the order in which files are applied does not matter.
     """
-    records = deliveries.records().withColumns(
+    records = records.withColumns(
         {"report_day": F.col("path_day"), "client": file_client(), "source_file": F.col("file_path")}
     )
     new = materialize(records.drop(*FILE_COLUMNS), "activity")

@@ -182,7 +182,7 @@ def upsert_credit_files(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     warehouse = snapshot.warehouse("credit_merge")
     redelivery.start_current_credits(warehouse, snapshot.credits)
-    redelivery.upsert_credits(warehouse, snapshot.deliveries(CREDITS))
+    redelivery.upsert_credits(warehouse, snapshot.deliveries(CREDITS).records())
     return warehouse.table(redelivery.CURRENT_CREDITS.name).select(*_MERGED_CREDITS, "outcome")
 
 
@@ -202,7 +202,7 @@ def replace_redelivered_activity(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     warehouse, history = snapshot.warehouse("activity_merge"), snapshot.activity
     redelivery.start_current_activity(warehouse, history)
-    redelivery.replace_redelivered_activity(warehouse, snapshot.deliveries(ACTIVITY))
+    redelivery.replace_redelivered_activity(warehouse, snapshot.deliveries(ACTIVITY).records())
     return redelivery.replacement_summary(warehouse, history)
 
 

@@ -10,7 +10,9 @@ from seatmeter.plans import compaction, crawling, loading, redelivery
 from seatmeter.plans.loading import LoadOutcome
 from seatmeter.schema import ACTIVITY, CREDITS, LOAD_ID
 from seatmeter.sources.deliveries import Contents, Deliveries
+from seatmeter.sources.report_folder import read_deliveries
 from seatmeter.sources.snapshot import Snapshot
+from seatmeter.streaming.files import pick_up_new_files
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import DELIVERY, activity_rows, credit_rows, deliver, file_path, table
 
@@ -48,6 +50,48 @@ def test_a_file_is_added_once_and_new_columns_leave_earlier_files_alone(warehous
     assert earlier_files < set(loaded.inputFiles())
 
 
+@pytest.mark.parametrize("streaming", [False, True])
+def test_a_file_with_thousands_of_columns_loads_beside_a_good_one(spark, warehouse, tmp_path, streaming):
+    names = ",".join(f"c{number}" for number in range(2001))
+    deliver(tmp_path, file_path(CREDITS, "IDE_1"), "userid\nu1\n")
+    deliver(tmp_path, file_path(CREDITS, "IDE_2"), f"{names}\n{names}\n")
+    if streaming:
+        pick_up_new_files(warehouse, str(tmp_path / "reports"))
+    else:
+        loading.load_files(warehouse, read_deliveries(spark, str(tmp_path / "reports"), CREDITS))
+    assert rows_of(warehouse.table(CREDITS.table).select("userid", "c2000")) == [("u1", None), (None, "c2000")]
+
+
+@pytest.mark.parametrize("load", [loading.add_files, loading.load_with_quarantine])
+def test_headers_keep_their_names_whatever_the_loader_calls_its_own_columns(warehouse, files, load):
+    names = ["${system:user.name}", "fields", "line_fault", "line_number", "record"]
+    load(warehouse, files(CREDITS, IDE_1=f"date,userid,{','.join(names)}\n2026-04-30,u1,a,b,c,d,e"))
+    row = warehouse.table(CREDITS.table).first()
+    assert [row[name] for name in names] == list("abcde")
+    assert set(names) < {row.column_name for row in loading.column_growth(warehouse, CREDITS, []).collect()}
+
+
+@pytest.mark.parametrize("load", [loading.load_files, loading.add_files, loading.load_with_quarantine])
+def test_a_load_reads_each_file_once(spark, warehouse, tmp_path, load):
+    for name in ("IDE_1", "IDE_2"):
+        deliver(tmp_path, file_path(CREDITS, name), "date,userid\n2026-04-30,u1\n")
+    loading.ensure_report_table(warehouse, CREDITS)
+    chunks, reads = read_deliveries(spark, str(tmp_path / "reports"), CREDITS).chunks, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    load(warehouse, Deliveries(CREDITS, chunks.mapInArrow(counted, chunks.schema)))
+    assert (reads.value, warehouse.table(CREDITS.table).count()) == (2, 2)
+
+
+def test_imported_history_is_partitioned_by_its_own_days(spark, warehouse):
+    loading.import_history(warehouse, CREDITS, credit_rows(spark, {"date": "2026-03-01"}, {"date": "unknown"}))
+    assert rows_of(warehouse.table(CREDITS.table).select("path_day")) == [(date(2026, 3, 1),), (None,)]
+
+
 def test_quarantine_gives_the_first_reason_and_passes_on_the_rest(warehouse, files):
     lines = ["date,userid,credits_used", '"open', "", "a,b", "never, ,x", '2026-04-30,"""""",x', "2026-04-30,u1,x"]
     deliveries = files(CREDITS, IDE_1="\n".join([*lines, "2026-04-30,u2,1.005"]))
@@ -72,7 +116,7 @@ def test_an_upsert_keeps_the_newest_version_and_can_be_finished_after_a_stop(spa
 
     def delivery(messages, days_late):
         lines = "".join(f"{day},u1,{messages}\n" for day in days)
-        return files(CREDITS, days_late, IDE_1=f"date,userid,total_messages\n{lines}")
+        return files(CREDITS, days_late, IDE_1=f"date,userid,total_messages\n{lines}").records()
 
     def figures():
         return rows_of(warehouse.table(redelivery.CURRENT_CREDITS.name).select("total_messages", "subscription_tier"))
@@ -97,7 +141,7 @@ def test_the_latest_file_with_records_replaces_its_report_in_any_order(spark, wa
     redelivery.start_current_activity(warehouse, history)
     latest = files(ACTIVITY, 2, IDE_2="userid\nlatest")
     for deliveries in (latest, files(ACTIVITY, 1, IDE_1="userid\nolder"), files(ACTIVITY, 3, IDE_3="userid\n"), latest):
-        redelivery.replace_redelivered_activity(warehouse, deliveries)
+        redelivery.replace_redelivered_activity(warehouse, deliveries.records())
         users = warehouse.table(redelivery.CURRENT_ACTIVITY.name).select("userid")
         assert rows_of(users) == [("latest",), ("other client",), ("other day",)]
     assert all(path.endswith("2026-04-30") for path in warehouse.superseded_folders(redelivery.CURRENT_ACTIVITY.name))
