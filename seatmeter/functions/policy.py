@@ -9,10 +9,20 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from seatmeter.functions.numbers import ratio_sql
+
 BASE_TIER = "PRO"
 UPPER_TIER = "PRO_PLUS"
 
 
+@dataclass(frozen=True)
+class Plan:
+    """What a seat costs in US dollars a month, and the credits that this includes."""
+
+    price: Decimal
+    credits: int
+
+
 @dataclass(frozen=True)
 class Policy:
     """Thresholds and prices. A value has to be strictly above a threshold to pass it.
@@ -22,12 +32,15 @@ class Policy:
         medium_lines: AI code lines above which use is ``Medium``.
         warning_share: The share of the cap above which a row gets a ``Warning``.
         overage_price: US dollars per overage credit.
+        base_plan, upper_plan: The terms of the two tiers.
     """
 
     heavy_lines: int = 500
     medium_lines: int = 50
     warning_share: Decimal = Decimal("0.8")
     overage_price: Decimal = Decimal("0.04")
+    base_plan: Plan = Plan(Decimal(4), 120)
+    upper_plan: Plan = Plan(Decimal(8), 300)
 
     def segment_sql(self, lines: str) -> str:
         """SQL for the segment of a number of code lines. An unknown number is ``Light``."""
@@ -37,10 +50,9 @@ class Policy:
     def usage_status_sql(self) -> str:
         """SQL for how a credit row stands against its cap.
 
-        The share is compared by decimal multiplication: in floating point, 0.56 / 0.70 is above 0.8.
+        The share is a floating-point quotient, like the utilization shown beside it. So 0.56 of 0.70 is above 0.8.
         """
-        mark = f"overage_cap * {self.warning_share:f}"
-        near_cap = f"overage_cap > 0 AND credits_used > {mark} OR overage_cap < 0 AND credits_used < {mark}"
+        near_cap = f"{ratio_sql('credits_used', 'overage_cap')} > {self.warning_share:f}D"
         return f"if(credits_used > overage_cap, 'Over Limit', if({near_cap}, 'Warning', 'Normal'))"
 
     def overage_cost_sql(self, overage: str) -> str:

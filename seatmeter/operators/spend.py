@@ -1,13 +1,17 @@
 """Where the credits go: statements, subtotals, unit costs, heavy users and breached caps."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatmeter.functions.dates import month_number, report_day, year_month
+from seatmeter.functions.ids import clean_id
 from seatmeter.functions.numbers import AI_CODELINES_SQL, amount_sum, amount_sum_or_zero, percent, ratio, sum_or_zero
-from seatmeter.functions.policy import STANDARD_POLICY, Policy
+from seatmeter.functions.policy import BASE_TIER, STANDARD_POLICY, UPPER_TIER, Plan, Policy
 from seatmeter.operators.ranking import leaders, standings
 from seatmeter.operators.rows import dated_user_rows, stack
+from seatmeter.operators.tiers import latest_tier
 from seatmeter.schema import ACTIVITY, AMOUNT_TOTAL, COUNT, CREDITS, REPORT_KEY
 from seatmeter.storage.scratch import materialize
 
@@ -20,7 +24,7 @@ def monthly_statements(credits: DataFrame, policy: Policy = STANDARD_POLICY) ->
     overage_cost = F.expr(policy.overage_cost_sql("nvl(sum(latest.overage_credits_used), 0)"))
     statements = materialize(
         credits.groupBy(*REPORT_KEY)
-        .agg(F.max(F.struct("delivered_at", "credits_used", "overage_credits_used")).alias("latest"))
+        .agg(_latest_delivery())
         .groupBy(month_number(report_day(CREDITS)).alias("month"), "account_id", "profileid")
         .agg(
             F.count_distinct("userid").alias("users"),
@@ -38,6 +42,52 @@ def monthly_statements(credits: DataFrame, policy: Policy = STANDARD_POLICY) ->
     )
 
 
+def seat_rightsizing(credits: DataFrame, last_month: date, policy: Policy = STANDARD_POLICY) -> DataFrame:
+    """Each seat's mean monthly cost under both plans, and what reclaiming, upgrading or downgrading it saves.
+
+    A seat is a person under a profile. Its months run from its first row through the month of ``last_month``, and
+    a month without use still costs the plan's price. Only the latest delivery of each row is billed.
+    """
+    last, tier = month_number(F.lit(last_month)), F.col("subscription_tier")
+
+    def beyond(plan: Plan) -> Column:
+        return amount_sum(F.greatest(F.col("credits") - plan.credits, F.lit(0))) * policy.overage_price
+
+    months = (last - F.min("month") + 1).cast("int")
+    seats = (
+        dated_user_rows(credits.where("profileid IS NOT NULL"), CREDITS)
+        .where(month_number("report_day") <= last)
+        .groupBy(*REPORT_KEY, "report_day")
+        .agg(_latest_delivery(), F.max(F.when(tier.isin(BASE_TIER, UPPER_TIER), tier)).alias("subscription_tier"))
+        .groupBy("profileid", clean_id().alias("user_id"), month_number("report_day").alias("month"))
+        .agg(amount_sum_or_zero("latest.credits_used").alias("credits"), latest_tier().alias("subscription_tier"))
+        .groupBy("profileid", "user_id")
+        .agg(
+            F.max_by(tier, F.when(tier.isNotNull(), F.col("month"))).alias("current_tier"),
+            months.alias("months"),
+            (F.max("month") < last).alias("is_idle"),
+            (months * policy.base_plan.price + beyond(policy.base_plan)).alias("base_cost"),
+            (months * policy.upper_plan.price + beyond(policy.upper_plan)).alias("upper_cost"),
+        )
+        .where("user_id != '' AND current_tier IS NOT NULL")
+    )
+    on_base, is_idle = F.col("current_tier") == BASE_TIER, F.col("is_idle")
+    gain = F.when(on_base, 1).otherwise(-1) * (F.col("base_cost") - F.col("upper_cost")).cast("double")
+    action = F.when(is_idle, "reclaim").when(gain <= 0, "keep").when(on_base, "upgrade").otherwise("downgrade")
+    price = F.when(on_base, policy.base_plan.price).otherwise(policy.upper_plan.price)
+    saving = F.when(is_idle, price.cast("double")).when(gain > 0, gain / F.col("months")).otherwise(0.0)
+    return seats.select(
+        "profileid",
+        "user_id",
+        "current_tier",
+        "months",
+        ratio("base_cost", "months").alias("pro_cost_usd"),
+        ratio("upper_cost", "months").alias("plus_cost_usd"),
+        action.alias("action"),
+        saving.alias("monthly_saving_usd"),
+    )
+
+
 def credit_cube(credits: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Every subtotal by month, tier and client.
 
@@ -192,3 +242,8 @@ def credit_spikes(
         .withColumn("baseline_mean", ratio("baseline_credits", "baseline_days"))
         .select("userid", "report_day", "username", "credits", "baseline_days", "baseline_mean")
     )
+
+
+def _latest_delivery() -> Column:
+    """Aggregates the versions of a credit row to the figures that are billed, as ``latest``."""
+    return F.max(F.struct("delivered_at", "credits_used", "overage_credits_used")).alias("latest")

@@ -1,10 +1,12 @@
 """What the assistant costs, and how subscriptions change."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seatmeter.operators import spend, tiers
 from seatmeter.plans.publishing import write_statements
-from seatmeter.queries.sql_terms import USER_ACTIVITY, USER_CREDITS, day_of
+from seatmeter.queries.sql_terms import CLEAN_ID, USER_ACTIVITY, USER_CREDITS, day_of
 from seatmeter.schema import CREDITS, REPORT_KEY
 from seatmeter.sources.snapshot import Snapshot
 
@@ -28,6 +30,37 @@ MONTHLY_STATEMENTS_SQL = f"""
 """
 
 
+def seat_rightsizing(spark: SparkSession, folder: str, last_month: date = date(2026, 4, 1)) -> DataFrame:
+    """Price each seat's use under both plans, and say what reclaiming it or changing its plan would save a month."""
+    return spend.seat_rightsizing(Snapshot(spark, folder).credits, last_month)
+
+
+SEAT_COSTS_SQL = f"""
+    WITH billed AS (
+        SELECT *, {CLEAN_ID} AS user_id, date_diff('month', report_day, DATE '2026-04-01') AS months_ago,
+               1 = row_number() OVER (PARTITION BY {", ".join(REPORT_KEY)}
+                                      ORDER BY delivered_at DESC, credits_used DESC) AS is_latest
+        FROM {USER_CREDITS} WHERE profileid IS NOT NULL AND year_month <= '2026-04'),
+    tiers AS (
+        SELECT profileid, user_id, first(subscription_tier ORDER BY report_day DESC, subscription_tier DESC) AS tier
+        FROM billed WHERE subscription_tier IN ('PRO', 'PRO_PLUS') AND user_id != '' GROUP BY ALL),
+    costs AS (
+        SELECT profileid, user_id, (max(months_ago) + 1)::INT AS months, min(months_ago) > 0 AS idle,
+               4 * months + 0.04 * sum(greatest(credits - 120, 0)) AS pro,
+               8 * months + 0.04 * sum(greatest(credits - 300, 0)) AS plus
+        FROM (SELECT profileid, user_id, months_ago, sum(credits_used) FILTER (is_latest) AS credits
+              FROM billed GROUP BY ALL)
+        GROUP BY profileid, user_id)
+    SELECT profileid, user_id, tier AS current_tier, months, pro::DOUBLE / months AS pro_cost_usd,
+           plus::DOUBLE / months AS plus_cost_usd,
+           CASE WHEN idle THEN 'reclaim' WHEN tier = 'PRO' AND plus < pro THEN 'upgrade'
+                WHEN tier = 'PRO_PLUS' AND pro < plus THEN 'downgrade' ELSE 'keep' END AS action,
+           CASE action WHEN 'reclaim' THEN if(tier = 'PRO', 4, 8) WHEN 'keep' THEN 0
+                ELSE abs(pro - plus)::DOUBLE / months END AS monthly_saving_usd
+    FROM tiers JOIN costs USING (profileid, user_id)
+"""
+
+
 def credit_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Users, credits and overage cost for every subtotal of month, tier and client."""
     return spend.credit_cube(Snapshot(spark, folder).credits)

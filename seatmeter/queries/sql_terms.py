@@ -10,7 +10,7 @@ DIRECTORY_NAME = "coalesce(nullif(display_name, ''), nullif(user_name, ''))"
 PATH_DAY = "array_to_string(string_split(file_path, '/')[6:8], '-')::DATE"
 USAGE_STATUS = """
     CASE WHEN credits_used > overage_cap THEN 'Over Limit'
-         WHEN sign(overage_cap) * (credits_used::DECIMAL(28,2) * 5 - overage_cap::DECIMAL(28,2) * 4) > 0 THEN 'Warning'
+         WHEN credits_used::DOUBLE / nullif(overage_cap, 0)::DOUBLE > 0.8::DOUBLE THEN 'Warning'
          ELSE 'Normal' END
 """
 
@@ -99,6 +99,15 @@ def records_of(family: Family) -> str:
     )"""
 
 
+def grown_reports(condition: str = "true") -> str:
+    """Common table expressions for both reports, with the archived records that meet a condition added."""
+    return ", ".join(
+        f"""{family.table} AS MATERIALIZED (
+                FROM {family.table} UNION ALL BY NAME FROM {records_of(family)} WHERE {condition})"""
+        for family in (ACTIVITY, CREDITS)
+    )
+
+
 USER_ACTIVITY = f"(FROM {dated(ACTIVITY)} WHERE userid IS NOT NULL)"
 USER_CREDITS = f"(FROM {dated(CREDITS)} WHERE userid IS NOT NULL)"
 ACTIVITY_RECORDS = records_of(ACTIVITY)

@@ -112,8 +112,8 @@ def test_segment_thresholds_are_strict_and_can_be_changed(evaluate):
 def test_usage_status_at_its_boundaries(evaluate):
     cases = {
         "Over Limit": [("10.01", "10"), ("1", "0")],
-        "Warning": [("10", "10"), ("8.01", "10"), ("-10", "-10")],
-        "Normal": [("8", "10"), ("0.56", "0.70"), ("0", "0"), ("5", None), (None, "5")],
+        "Warning": [("10", "10"), ("8.01", "10"), ("0.56", "0.70"), ("-10", "-10")],
+        "Normal": [("8", "10"), ("0", "0"), ("5", None), (None, "5")],
     }
     expected = {
         tuple(amount and Decimal(amount) for amount in pair): status for status in cases for pair in cases[status]
