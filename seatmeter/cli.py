@@ -15,7 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from seatmeter import queries
 from seatmeter.errors import SPARK_ERRORS, JobFailed, reason
 from seatmeter.operators.views import analysis_views, recent_credits
-from seatmeter.plans import catalog, compaction, crawling, deployment, loading, mapping, publishing, redelivery
+from seatmeter.plans import (
+    catalog,
+    compaction,
+    crawling,
+    deployment,
+    loading,
+    mapping,
+    publishing,
+    questions,
+    redelivery,
+)
 from seatmeter.schema import ACTIVITY, CREDITS, FAMILIES
 from seatmeter.session import build_session
 from seatmeter.sources.deliveries import Deliveries
@@ -31,21 +41,31 @@ _STREAMING_JOBS = {
     summaries.LIVE_DAILY_SUMMARY.name: (summaries.keep_daily_summary, ACTIVITY),
     summaries.WEEKLY_LEADERS.name: (summaries.keep_weekly_leaders, ACTIVITY),
     summaries.MONTHLY_BALANCES.name: (summaries.keep_monthly_balances, CREDITS),
-    feeds.DISTINCT_CREDITS: (feeds.pass_on_distinct_credits, CREDITS),
-    feeds.USAGE_ALERTS: (feeds.raise_usage_alerts, CREDITS),
-    feeds.MATCHED_REPORTS: (feeds.match_reports, ACTIVITY, CREDITS),
+    feeds.DISTINCT_CREDITS.name: (feeds.pass_on_distinct_credits, CREDITS),
+    feeds.USAGE_ALERTS.name: (feeds.raise_usage_alerts, CREDITS),
+    feeds.MATCHED_REPORTS.name: (feeds.match_reports, ACTIVITY, CREDITS),
 }
 
 
-def _deploy(warehouse: Warehouse, reports: str, directory: str, from_step: deployment.Step, strict_dates: bool) -> None:
+def _deploy(
+    warehouse: Warehouse,
+    reports: str,
+    directory: str,
+    from_step: deployment.Step,
+    strict_dates: bool,
+    account_prefixes: list[str],
+) -> None:
     """Build tables, views, mapping, datasets and dashboard from the delivered files."""
     people = warehouse.spark.read.parquet(directory)
-    deployment.deploy(warehouse, reports, people, from_step, strict_dates=strict_dates)
+    deployment.deploy(
+        warehouse, reports, people, from_step, strict_dates=strict_dates, account_prefixes=account_prefixes
+    )
 
 
-def _nightly(warehouse: Warehouse, reports: str, directory: str) -> dict:
-    """Load the new files, then rebuild the name mapping."""
-    return asdict(deployment.nightly_refresh(warehouse, reports, warehouse.spark.read.parquet(directory)))
+def _nightly(warehouse: Warehouse, reports: str, directory: str, account_prefixes: list[str]) -> dict:
+    """Load the new files, rebuild the name mapping and publish the dashboard."""
+    done = deployment.nightly_refresh(warehouse, reports, warehouse.spark.read.parquet(directory), account_prefixes)
+    return asdict(done.names) | {"dashboard_version": done.dashboard_version}
 
 
 def _load(warehouse: Warehouse, reports: str, every: str | None, account_prefix: str) -> None:
@@ -63,9 +83,10 @@ def _reload(warehouse: Warehouse, reports: str, quarantine: bool) -> dict:
     return {family.name: asdict(outcome) for family, outcome in outcomes.items()}
 
 
-def _merge(warehouse: Warehouse, reports: str) -> None:
-    """Merge the delivered files into the tables that keep only the latest figures."""
-    redelivery.merge_redeliveries(warehouse, *_both_families(warehouse.spark, reports))
+def _merge(warehouse: Warehouse, reports: str) -> dict:
+    """Load the new files, and merge the new loads into the tables that keep only the latest figures."""
+    pick_up_new_files(warehouse, reports)
+    return {"merged_loads": redelivery.merge_redeliveries(warehouse)}
 
 
 def _follow(warehouse: Warehouse, reports: str, job: str, every: str | None) -> None:
@@ -130,6 +151,14 @@ def _recent_credits(warehouse: Warehouse, results: str, as_of: date | None) -> d
     return {"rows": publishing.save_result(rows, results, "recent_credits").count()}
 
 
+def _ask(warehouse: Warehouse, results: str, question: str, sql: str | None, parameter: list[tuple]) -> dict:
+    """Answer a question from the deployed database, by name or as SQL text, and save the result."""
+    answer = questions.ask(warehouse, results, question, sql, **dict(parameter))
+    if answer.state == questions.FAILED:
+        raise JobFailed(f"{question} failed: {answer.reason}")
+    return asdict(answer)
+
+
 def _superseded(warehouse: Warehouse, table: str) -> dict:
     """List the folders that a table no longer reads."""
     return {"folders": warehouse.superseded_folders(table)}
@@ -158,6 +187,7 @@ COMMANDS: dict[str, Callable[..., dict | None]] = {
     "statements": _statements,
     "compact": _compact,
     "recent-credits": _recent_credits,
+    "ask": _ask,
     "superseded": _superseded,
     "query": _query,
 }
@@ -197,6 +227,11 @@ def _both_families(spark: SparkSession, reports: str) -> list[Deliveries]:
     return [read_deliveries(spark, reports, family) for family in FAMILIES]
 
 
+def _parameter(text: str) -> tuple[str, int | date]:
+    name, _, value = text.partition("=")
+    return name, int(value) if value.isdigit() else date.fromisoformat(value)
+
+
 def _parser() -> argparse.ArgumentParser:
     steps = deployment.Step
     options = {
@@ -208,6 +243,10 @@ def _parser() -> argparse.ArgumentParser:
         "strict_dates": {"action": "store_true", "help": "make the views fail on a malformed date"},
         "every": {"help": "keep looking for files at this interval, such as '10 minutes'"},
         "account_prefix": {"default": "", "help": "load only the accounts that start with these digits"},
+        "account_prefixes": {"nargs": "+", "default": [""], "help": "load in turns, by the accounts' first digits"},
+        "question": {"default": "sql", "help": f"one of {', '.join(questions.QUESTIONS)}; or a label for --sql"},
+        "sql": {"help": "a query over the database's tables and views"},
+        "parameter": {"type": _parameter, "action": "append", "default": [], "help": "such as as_of=2026-05-08"},
         "quarantine": {"action": "store_true", "help": "set lines with bad dates, ids or numbers aside"},
         "job": {"required": True, "choices": list(_STREAMING_JOBS), "help": "the table to keep current"},
         "version": {"type": int, "required": True, "help": "the version's number"},

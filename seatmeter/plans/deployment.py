@@ -1,6 +1,8 @@
 """The two jobs that tie everything together: the first deployment and the nightly refresh."""
 
 import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
 from enum import StrEnum, auto
 
 from pyspark.sql import DataFrame
@@ -10,16 +12,17 @@ from seatmeter.errors import SPARK_ERRORS, JobFailed, reason
 from seatmeter.functions.policy import STANDARD_POLICY, Policy
 from seatmeter.operators.dashboard import USAGE_DASHBOARD
 from seatmeter.operators.datasets import DATASETS
+from seatmeter.operators.rows import stack
 from seatmeter.operators.views import analysis_views
 from seatmeter.operators.visuals import Shape
 from seatmeter.plans.catalog import create_datasets, create_views, sizes, validate_report_tables
 from seatmeter.plans.loading import add_files
 from seatmeter.plans.mapping import SyncOutcome, sync_user_mapping
 from seatmeter.plans.publishing import publish_dashboard
-from seatmeter.schema import ACTIVITY, AMOUNT_TOTAL, CREDITS, FAMILIES, MAPPING_TABLE, Family
+from seatmeter.schema import ACTIVITY, AMOUNT_TOTAL, CREDITS, DIRECTORY_TABLE, FAMILIES, MAPPING_TABLE, Family
 from seatmeter.session import side_by_side
 from seatmeter.sources.report_folder import read_deliveries
-from seatmeter.storage.warehouse import Warehouse
+from seatmeter.storage.warehouse import Table, Warehouse
 from seatmeter.streaming.files import pick_up_new_files
 
 log = logging.getLogger(__name__)
@@ -36,6 +39,14 @@ class Step(StrEnum):
     DASHBOARD = auto()
 
 
+@dataclass(frozen=True)
+class Refresh:
+    """What a nightly run did with the ``names``, and which version of the dashboard it published."""
+
+    names: SyncOutcome
+    dashboard_version: int
+
+
 def deploy(
     warehouse: Warehouse,
     report_folder: str,
@@ -43,21 +54,23 @@ def deploy(
     from_step: Step = Step.LOAD,
     policy: Policy = STANDARD_POLICY,
     strict_dates: bool = False,
+    account_prefixes: Sequence[str] = ("",),
 ) -> None:
     """Build everything from the delivered files, and stop at the first step that fails.
 
     Steps pass their work on only through the warehouse, so a run can start from any of them, and repeating
-    one does no harm.
+    one does no harm. A folder with too many files for one listing is loaded in turns, by ``account_prefixes``.
     """
 
     def load(family: Family) -> None:
-        add_files(warehouse, read_deliveries(warehouse.spark, report_folder, family))
+        for prefix in account_prefixes:
+            add_files(warehouse, read_deliveries(warehouse.spark, report_folder, family, prefix))
 
     actions = {
         Step.LOAD: lambda: side_by_side(warehouse.spark, load, FAMILIES),
         Step.VALIDATE: lambda: validate_report_tables(warehouse),
         Step.VIEWS: lambda: create_views(warehouse, analysis_views(policy, strict_dates)),
-        Step.MAPPING: lambda: sync_user_mapping(warehouse, directory),
+        Step.MAPPING: lambda: _sync_names(warehouse, directory),
         Step.DATASETS: lambda: create_datasets(warehouse),
         Step.DASHBOARD: lambda: publish_dashboard(warehouse),
     }
@@ -70,19 +83,37 @@ def deploy(
             raise JobFailed(f"The step '{step}' failed, and the run can restart from it: {reason(error)}") from error
 
 
-def nightly_refresh(warehouse: Warehouse, report_folder: str, directory: DataFrame) -> SyncOutcome:
-    """Add the files delivered since the last run to both report tables, then bring the names up to date."""
-    pick_up_new_files(warehouse, report_folder)
-    outcome = sync_user_mapping(warehouse, directory)
+def nightly_refresh(
+    warehouse: Warehouse, report_folder: str, directory: DataFrame, account_prefixes: Sequence[str] = ("",)
+) -> Refresh:
+    """Add the files delivered since the last run, bring the names up to date, and publish the dashboard anew.
+
+    It catches up after any number of missed runs. If it fails, the last version of the dashboard stays readable.
+    """
+    for prefix in account_prefixes:
+        pick_up_new_files(warehouse, report_folder, account_prefix=prefix)
+    names = _sync_names(warehouse, directory)
     create_datasets(warehouse)
-    return outcome
+    return Refresh(names, publish_dashboard(warehouse))
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
     """What a deployment has built: the row count of every table, view and dataset, and the published KPIs."""
-    built = [*(family.table for family in FAMILIES), MAPPING_TABLE]
-    built += [definition.name for definition in (*analysis_views(), *DATASETS)]
-    counts = sizes(warehouse, built).replace({ACTIVITY.table: "activity_table", CREDITS.table: "credit_table"})
+    built = [*(family.table for family in FAMILIES), MAPPING_TABLE, *(view.name for view in analysis_views())]
+    mapping = warehouse.table(MAPPING_TABLE)
+    datasets = (
+        dataset.size(warehouse.table(dataset.family.table), mapping)
+        for dataset in DATASETS
+        if warehouse.has(dataset.name)
+    )
+    counts = stack([sizes(warehouse, built), *datasets])
+    counts = counts.replace({ACTIVITY.table: "activity_table", CREDITS.table: "credit_table"})
     kpis = warehouse.table(USAGE_DASHBOARD.name).where(F.col("shape") == Shape.KPI.value)
     items = counts.selectExpr("name AS item", f"CAST(row_count AS {AMOUNT_TOTAL}) AS value")
     return items.unionByName(kpis.selectExpr("visual AS item", "exact_value AS value"))
+
+
+def _sync_names(warehouse: Warehouse, directory: DataFrame) -> SyncOutcome:
+    """Sync the mapping, and keep the directory that it came from for questions about people."""
+    warehouse.replace(Table(DIRECTORY_TABLE), directory)
+    return sync_user_mapping(warehouse, warehouse.table(DIRECTORY_TABLE))

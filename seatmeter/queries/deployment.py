@@ -1,14 +1,34 @@
 """The jobs that build, check and refresh a whole warehouse."""
 
+from datetime import UTC, date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from seatmeter.operators.datasets import ACTIVITY_DATASET, CREDIT_DATASET, totals_by_name
-from seatmeter.plans import catalog, deployment
-from seatmeter.plans.loading import import_history
-from seatmeter.queries.sql_terms import ACTIVITY_RECORDS, CREDIT_RECORDS, mapping_of
-from seatmeter.schema import ACTIVITY, CREDITS, FAMILIES
+from seatmeter.functions.numbers import amount_sum
+from seatmeter.operators.dashboard import USAGE_DASHBOARD
+from seatmeter.operators.datasets import totals_by_name
+from seatmeter.operators.rows import stack
+from seatmeter.operators.views import analysis_views
+from seatmeter.plans import catalog, deployment, questions
+from seatmeter.plans.loading import add_files, import_history
+from seatmeter.plans.publishing import publish_dashboard
+from seatmeter.queries.dashboard import DASHBOARD_CELLS_SQL
+from seatmeter.queries.names import UNRESOLVED_USERS_SQL
+from seatmeter.queries.sql_terms import (
+    ACTIVITY_RECORDS,
+    CREDIT_RECORDS,
+    FRESH_MAPPING,
+    USAGE_STATUS,
+    grown_reports,
+    mapping_of,
+)
+from seatmeter.schema import ACTIVITY, CREDITS, DIRECTORY_TABLE, FAMILIES, MAPPING_TABLE
 from seatmeter.session import side_by_side, small_table
+from seatmeter.sources.archive import restore_files
 from seatmeter.sources.snapshot import Snapshot
+from seatmeter.storage.scratch import output_folder, working_folder
+from seatmeter.storage.warehouse import Warehouse
 
 
 def deploy_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,10 +62,9 @@ DEPLOYMENT_INVENTORY_SQL = f"""
 def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Add the new files to the history, rebuild the mapping, and total both datasets by name."""
     snapshot = Snapshot(spark, folder)
-    warehouse = snapshot.warehouse("refresh")
-    side_by_side(spark, lambda family: import_history(warehouse, family, snapshot.report(family)), FAMILIES)
+    warehouse = _with_history(snapshot, "refresh")
     deployment.nightly_refresh(warehouse, snapshot.report_folder(*FAMILIES), snapshot.directory)
-    return totals_by_name(warehouse.table(ACTIVITY_DATASET.name), warehouse.table(CREDIT_DATASET.name))
+    return totals_by_name(*map(warehouse.table, (ACTIVITY.table, CREDITS.table, MAPPING_TABLE)))
 
 
 REFRESHED_TOTALS_SQL = f"""
@@ -61,6 +80,80 @@ REFRESHED_TOTALS_SQL = f"""
 """
 
 
+def morning_dashboard(
+    spark: SparkSession, folder: str, first_night: datetime = datetime(2026, 5, 2, 2, tzinfo=UTC)
+) -> DataFrame:
+    """What viewers see at first (run 0), after the ``first_night`` (1), and after a run that catches up (2)."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = _with_history(snapshot, "mornings", MAPPING_TABLE)
+    archive, report_folder = stack(map(snapshot.archive, FAMILIES)), working_folder(spark, "reports")
+
+    def seen(run_number: int) -> DataFrame:
+        cells = warehouse.table(USAGE_DASHBOARD.name).select("visual", "group1", "group2", "group3", "measure", "value")
+        return cells.select(F.lit(run_number).alias("run_number"), "*")
+
+    catalog.create_datasets(warehouse)
+    publish_dashboard(warehouse)
+    mornings = [seen(0)]
+    for delivered in (archive.where(F.col("delivered_at") <= first_night), archive):
+        restore_files(delivered, report_folder)
+        deployment.nightly_refresh(warehouse, report_folder, snapshot.directory)
+        mornings.append(seen(len(mornings)))
+    return stack(mornings)
+
+
+MORNING_CELLS_SQL = f"""
+    SELECT 0 AS run_number, * FROM ({DASHBOARD_CELLS_SQL})
+    UNION ALL (WITH {grown_reports("delivered_at <= TIMESTAMPTZ '2026-05-02 02:00:00+00'")},
+                    user_mapping AS {FRESH_MAPPING}
+               SELECT 1, * FROM ({DASHBOARD_CELLS_SQL}))
+    UNION ALL (WITH {grown_reports()}, user_mapping AS {FRESH_MAPPING} SELECT 2, * FROM ({DASHBOARD_CELLS_SQL}))
+"""
+
+
+def query_deployed_database(spark: SparkSession, folder: str, as_of: date = date(2026, 5, 8)) -> DataFrame:
+    """Ask a deployed database five questions, of which the first fails, and sum up each saved result by user."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = _with_history(snapshot, "questions", MAPPING_TABLE, DIRECTORY_TABLE)
+    side_by_side(spark, lambda family: add_files(warehouse, snapshot.deliveries(family)), FAMILIES)
+    catalog.create_views(warehouse, analysis_views())
+    results = output_folder(spark, "results")
+
+    def summary(value: str, name: str, **question: str | date) -> DataFrame:
+        answer = questions.ask(warehouse, results, name, **question)
+        if answer.location:
+            saved = spark.read.parquet(answer.location)
+            rows = saved.groupBy("userid").agg(F.count("*").alias("result_rows"), amount_sum(value).alias("value"))
+        else:
+            rows = small_table(spark, [(None, None, None)], "userid string, result_rows bigint, value decimal(28,2)")
+        state = F.lit(answer.state).alias("state")
+        return rows.select(F.lit(name).alias("question"), "userid", state, "result_rows", "value")
+
+    over_limit = "SELECT * FROM user_credits_enhanced WHERE usage_status = 'Over Limit'"
+    return stack(
+        [
+            summary("credits_used", "missing_table", sql="SELECT * FROM no_such_table"),
+            summary("credits_used", "over_limit", sql=over_limit),
+            summary("credits_used", "recent_credits", as_of=as_of),
+            summary("chat_code", "user_code_totals"),
+            summary("report_rows", "unresolved_users"),
+        ]
+    )
+
+
+ANSWER_TOTALS_SQL = f"""
+    WITH {grown_reports()}
+    SELECT question, userid, 'SUCCEEDED' AS state, count(*) AS result_rows, sum(value)::DECIMAL(28,2) AS value
+    FROM (SELECT 'over_limit', userid, credits_used FROM credit_report WHERE {USAGE_STATUS} = 'Over Limit'
+          UNION ALL SELECT 'recent_credits', userid, credits_used FROM credit_report WHERE date >= '2026-05-01'
+          UNION ALL SELECT 'user_code_totals', userid, sum(chat_aicodelines)::BIGINT FROM activity_report GROUP BY ALL
+          UNION ALL SELECT 'unresolved_users', userid, report_rows FROM ({UNRESOLVED_USERS_SQL})
+    ) AS results(question, userid, value)
+    GROUP BY ALL
+    UNION ALL SELECT 'missing_table', NULL, 'FAILED', NULL, NULL
+"""
+
+
 def validate_report_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Check by name that both report tables are in the catalog and can be counted, and fail if not."""
     database = Snapshot(spark, folder).warehouse("validation", ACTIVITY.table, CREDITS.table)
@@ -77,3 +170,9 @@ TABLE_CHECKS_SQL = """
     FROM activity_report
     UNION ALL SELECT 'credit_report', true, count(*), true FROM credit_report
 """
+
+
+def _with_history(snapshot: Snapshot, purpose: str, *tables: str) -> Warehouse:
+    warehouse = snapshot.warehouse(purpose, *tables)
+    side_by_side(snapshot.spark, lambda family: import_history(warehouse, family, snapshot.report(family)), FAMILIES)
+    return warehouse

@@ -3,6 +3,7 @@
 import json
 import subprocess
 import sys
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from seatmeter.cli import main
 from seatmeter.errors import JobFailed
 from seatmeter.plans import deployment
 from seatmeter.schema import ACTIVITY, CREDITS, DIRECTORY_TABLE
+from seatmeter.storage.folders import Folder
 from seatmeter.storage.warehouse import Warehouse
 from tests.comparison import rows_of
 from tests.samples import deliver, file_path, write_snapshot
@@ -70,15 +72,19 @@ def test_nightly_runs_add_each_file_once_even_after_a_stop(warehouse, inputs, tm
     with monkeypatch.context() as outage:
         outage.setattr(deployment, "sync_user_mapping", fail)
         assert main(arguments(warehouse, "nightly", *inputs)) == 1
+    top_users = "SELECT group1, value FROM usage_dashboard WHERE visual = 'top_credits'"
+    assert rows_of(warehouse.query(top_users)) == [("First", 1.5)]
 
-    assert run("nightly", *inputs)["users"] == 2
+    outcome = run("nightly", *inputs, "--account-prefixes", "0", "1")
+    assert (outcome["users"], outcome["dashboard_version"]) == (2, 2)
+    assert rows_of(warehouse.query(top_users)) == [("First", 1.5), ("Second", 2)]
     named = warehouse.table("credit_dataset").select("username", "credits_used")
     assert rows_of(named) == [("First", 1.5), ("Second", 2)]
     assert run("validate") == {ACTIVITY.table: 1, CREDITS.table: 2}
-    assert run("publish") == {"version": 2}
+    assert run("publish") == {"version": 3}
     assert run("recent-credits", "--results", f"{tmp_path}/results", "--as-of", "2026-05-07") == {"rows": 2}
     assert run("sync-mapping", *inputs[2:])["named_users"] == 2
-    assert len(run("superseded", "--table", "user_mapping")["folders"]) == 2
+    assert len(run("superseded", "--table", "synced_names")["folders"]) == 2
     for command in (["statements"], ["compact"], ["views"], ["crawl", *inputs[:2]], ["roll-back", "--version", "1"]):
         run(*command)
 
@@ -103,6 +109,43 @@ def test_streams_and_merges_run_straight_from_the_report_folder(warehouse, input
     assert run("reload", *reports, "--quarantine")["activity"] == {"records": 2, "lines_left_out": 1}
 
 
+def test_merges_and_crawls_keep_what_has_left_the_folder(warehouse, inputs, tmp_path, run, caplog):
+    reports = inputs[:2]
+    old = deliver(tmp_path, file_path(CREDITS, "IDE_0", date(2026, 3, 1)), "date,userid\n2026-03-01,old\n")
+    run("load", *reports)
+    run("crawl", *reports)
+    old.unlink()
+    deliver(tmp_path, file_path(CREDITS, "IDE_2"), "date,userid\n2026-04-30,new\n")
+
+    assert run("merge", *reports) == {"merged_loads": {"activity": 1, "credits": 2}}
+    assert rows_of(warehouse.table("current_credits").select("userid")) == [("new",), ("old",), ("u1",)]
+    written = Folder(warehouse.spark, warehouse.folder).matching("current_*/*")
+    assert run("merge", *reports) == {"merged_loads": {"activity": 0, "credits": 0}}
+    assert Folder(warehouse.spark, warehouse.folder).matching("current_*/*") == written
+
+    deliver(tmp_path, file_path(CREDITS, "IDE_3"), "date,userid\n2026-04-30,newer\n")
+    assert run("merge", *reports) == {"merged_loads": {"activity": 0, "credits": 1}}
+    assert [folder[-10:] for folder in warehouse.superseded_folders("current_credits")] == ["2026-04-30"]
+    run("crawl", *reports)
+    partitions = warehouse.table("folder_partitions").select("path_month", "files")
+    assert rows_of(partitions) == [("03", 1), ("04", 1), ("04", 3)]
+    assert "Keeping 1 partitions whose files are gone" in caplog.text
+
+
+def test_a_deployed_database_answers_questions_but_takes_no_orders(warehouse, inputs, tmp_path, run, caplog):
+    run("deploy", *inputs)
+    ask = ["ask", "--results", f"{tmp_path}/results"]
+    answer = run(*ask, "--sql", "SELECT username, credits_used FROM credit_dataset; ")
+    assert rows_of(warehouse.spark.read.parquet(answer["location"])) == [("First", 1.5)]
+    assert run(*ask, "--question", "unresolved_users")["rows"] == 0
+    idle_seats = ["--question", "idle_seats"]
+    assert run(*ask, *idle_seats, "--parameter", "as_of=2026-05-09", "--parameter", "days=5")["rows"] == 1
+    for wrong in (["--sql", "DROP TABLE credit_report"], ["--sql", "SELECT * FROM nowhere"], idle_seats):
+        assert main(arguments(warehouse, *ask, *wrong)) == 1
+    assert "`nowhere` cannot be found" in caplog.text and "'as_of'" in caplog.text
+    assert warehouse.has(CREDITS.table) and warehouse.spark.catalog.currentDatabase() == "default"
+
+
 def test_validation_of_an_empty_database_ends_with_a_failure_status(warehouse):
     assert main(arguments(warehouse, "validate")) == 1
 
