@@ -58,19 +58,25 @@ def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.fresh(spark, "test")
 
 
+def given_snapshot(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_snapshot() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return given_snapshot("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_snapshot() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return given_snapshot("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_snapshot() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return given_snapshot("sf0.1")
 
 
 @pytest.fixture(scope="session")
