@@ -1,5 +1,7 @@
 """Usage styles: k-means over how much each user asks of the five main kinds of request."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -11,6 +13,9 @@ from seatmeter.session import side_by_side
 from seatmeter.storage.scratch import materialize
 from seatmeter.storage.warehouse import Table, Warehouse
 
+log = logging.getLogger(__name__)
+
+MAX_STEPS = 300
 CLUSTER_CENTERS = Table("usage_cluster_centers")
 COORDINATES = tuple(REQUEST_COUNTERS.values())
 
@@ -40,9 +45,13 @@ def _assign(points: DataFrame, clusters: int, starts: int) -> DataFrame:
 
     def fit(seed: int) -> KMeansModel:
         # Every seeding step finds a further distinct point if there is one, however rare it is.
-        return KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=300, predictionCol="cluster_id").fit(vectors)
+        means = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=MAX_STEPS, predictionCol="cluster_id")
+        return means.fit(vectors)
 
     def shortcoming(model: KMeansModel) -> tuple[int, float]:
         return model.summary.clusterSizes.count(0), model.summary.trainingCost
 
-    return min(side_by_side(points.sparkSession, fit, range(starts)), key=shortcoming).transform(vectors)
+    best = min(side_by_side(points.sparkSession, fit, range(starts)), key=shortcoming)
+    if best.summary.numIter >= MAX_STEPS:
+        log.warning("The usage clusters had not settled after %d steps", MAX_STEPS)
+    return best.transform(vectors)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from seatmeter.errors import JobFailed
 from seatmeter.functions.dates import report_day
+from seatmeter.operators.rows import stack
 from seatmeter.schema import ACTIVITY
 from seatmeter.storage.warehouse import Table, Warehouse
 
@@ -28,14 +29,17 @@ def compact_activity(warehouse: Warehouse, activity: DataFrame) -> None:
 
 def day_statistics(warehouse: Warehouse) -> DataFrame:
     """What each partition of ``activity_by_day`` holds, and how many deliveries went into it."""
-    return (
-        warehouse.table(ACTIVITY_BY_DAY.name)
-        .groupBy("report_day")
+    rows = warehouse.table(ACTIVITY_BY_DAY.name)
+    # Two narrow scans, each reduced before its shuffle. Three distinct counts in one would copy every row four times.
+    users = rows.groupBy("report_day").agg(F.count_distinct("userid").alias("users"))
+    accounts = (
+        rows.groupBy("report_day", "account_id")
         .agg(
             F.count("*").alias("row_count"),
-            F.count_distinct("account_id").alias("accounts"),
-            F.count_distinct("userid").alias("users"),
-            F.count_distinct("account_id", "cloud_region", "delivered_at").alias("deliveries"),
+            F.count_distinct("cloud_region", "delivered_at").alias("deliveries"),
             F.sum("transformation_linesgenerated").alias("transformed_lines"),
         )
+        .withColumn("accounts", F.lit(1))
     )
+    totals = ("row_count", "accounts", "users", "deliveries", "transformed_lines")
+    return stack([users, accounts]).groupBy("report_day").agg(*(F.sum(total).alias(total) for total in totals))

@@ -23,24 +23,38 @@ DELIVERY_COLUMNS = {"account_id": TEXT, "cloud_region": TEXT, "delivered_at": "t
 REPORT_KEY = ("account_id", "cloud_region", "profileid", "date", "userid", "client_type")
 
 # What the activity report counts for each feature. The columns are named <feature>_<measure>.
-FEATURE_MEASURES = {
-    "chat": ("aicodelines", "messagesinteracted", "messagessent"),
-    "inline": ("aicodelines", "acceptancecount", "suggestionscount"),
-    "codefix": ("acceptanceeventcount", "acceptedlines", "generatedlines", "generationeventcount"),
-    "codereview": ("failedeventcount", "findingscount", "succeededeventcount"),
-    "dev": ("acceptanceeventcount", "acceptedlines", "generatedlines", "generationeventcount"),
-    "testgeneration": ("acceptedlines", "acceptedtests", "eventcount", "generatedlines", "generatedtests"),
-    "inlinechat": (
-        "acceptanceeventcount",
-        "acceptedlineadditions",
-        "acceptedlinedeletions",
-        "totaleventcount",
-    ),
-    "docgeneration": ("eventcount", "acceptedfilescreations", "acceptedlineadditions"),
-    "transformation": ("eventcount", "linesgenerated"),
-}
-FEATURE_COUNTERS = tuple(
-    f"{feature}_{measure}" for feature, measures in FEATURE_MEASURES.items() for measure in measures
+FEATURE_COUNTERS = (
+    "chat_aicodelines",
+    "chat_messagesinteracted",
+    "chat_messagessent",
+    "inline_aicodelines",
+    "inline_acceptancecount",
+    "inline_suggestionscount",
+    "codefix_acceptanceeventcount",
+    "codefix_acceptedlines",
+    "codefix_generatedlines",
+    "codefix_generationeventcount",
+    "codereview_failedeventcount",
+    "codereview_findingscount",
+    "codereview_succeededeventcount",
+    "dev_acceptanceeventcount",
+    "dev_acceptedlines",
+    "dev_generatedlines",
+    "dev_generationeventcount",
+    "testgeneration_acceptedlines",
+    "testgeneration_acceptedtests",
+    "testgeneration_eventcount",
+    "testgeneration_generatedlines",
+    "testgeneration_generatedtests",
+    "inlinechat_acceptanceeventcount",
+    "inlinechat_acceptedlineadditions",
+    "inlinechat_acceptedlinedeletions",
+    "inlinechat_totaleventcount",
+    "docgeneration_eventcount",
+    "docgeneration_acceptedfilescreations",
+    "docgeneration_acceptedlineadditions",
+    "transformation_eventcount",
+    "transformation_linesgenerated",
 )
 
 # For each feature, the counter of how often it was used and, if it has one, of how often that was accepted.
