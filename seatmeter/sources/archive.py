@@ -14,20 +14,16 @@ from seatmeter.functions.numbers import sum_or_zero
 from seatmeter.functions.paths import FOLDER_LEVELS, PATH_PREFIX, with_delivery_tag
 from seatmeter.schema import Family
 from seatmeter.session import shipped
-from seatmeter.sources.deliveries import WHOLE_FILE_BYTES, Deliveries
+from seatmeter.sources.deliveries import Deliveries
 from seatmeter.storage.folders import Folder, task_file_system
 
 # No segment may start with a dot, so no path can lead out of the report folder.
 _REPORT_PATH = rf"^{PATH_PREFIX}(?:[^./][^/]*/){{{len(FOLDER_LEVELS)}}}[^./][^/]*\.csv\z"
 
 
-def read_archive(archive: DataFrame, family: Family, whole_file_bytes: int = WHOLE_FILE_BYTES) -> Deliveries:
-    """The archived files of a family. Only large ones are shuffled, and only if there are any."""
-    is_large = F.octet_length("csv_text") > whole_file_bytes
-    if archive.where(is_large).isEmpty():
-        return Deliveries.of_texts(family, archive)
-    small, large = (Deliveries.of_texts(family, archive.where(part)) for part in (~is_large, is_large))
-    return small.plus(large.spread_out())
+def read_archive(archive: DataFrame, family: Family) -> Deliveries:
+    """The archived files of a family, from one scan. A long file comes in several chunks."""
+    return Deliveries.of_texts(family, archive).in_short_chunks()
 
 
 def restore_files(archive: DataFrame, report_folder: str) -> int:

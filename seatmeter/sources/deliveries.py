@@ -24,9 +24,6 @@ from seatmeter.storage.scratch import materialize
 FILE_COLUMNS = {"log_root": TEXT, "file_path": TEXT, "path_day": "date"}
 BOOKKEEPING_COLUMNS = {**FILE_COLUMNS, LOAD_ID: TEXT}
 
-# A file up to this size is parsed by one task. A larger one is spread over several.
-WHOLE_FILE_BYTES = 16 * 2**20
-
 
 @dataclass(frozen=True)
 class Contents:
@@ -65,21 +62,17 @@ class Deliveries:
         )
         return cls(family, _with_line_counts(chunks))
 
-    def spread_out(self, lines_per_chunk: int = 10_000) -> Self:
-        """The same files, cut into short chunks and shuffled, so that no task has to parse a large one alone."""
+    def in_short_chunks(self, lines_per_chunk: int = 10_000) -> Self:
+        """The same files, cut into short chunks, so that several tasks can share a large one once it is staged."""
         pieces = f"""inline(transform(sequence(0, size(lines) - 1, {lines_per_chunk:d}), skipped ->
             struct(first_line + skipped AS first_line, slice(lines, skipped + 1, {lines_per_chunk:d}) AS lines)))"""
         chunks = self.chunks.selectExpr("file_path", "delivered_at", "header", pieces)
-        return replace(self, chunks=_with_line_counts(chunks.repartition("file_path", "first_line")))
+        return replace(self, chunks=_with_line_counts(chunks))
 
     def staged(self) -> Self:
         """The same files, read once into the shared folder. Their :meth:`contents` then need none of their text."""
         return replace(self, chunks=materialize(self.chunks, "deliveries"))
 
-    def plus(self, others: Self) -> Self:
-        """These files together with others of the same family."""
-        return replace(self, chunks=self.chunks.unionByName(others.chunks))
-
     def without(self, file_paths: DataFrame) -> Self:
         """The files other than those in a table of ``file_path`` values."""
         return replace(self, chunks=self.chunks.join(file_paths, "file_path", "anti"))

@@ -21,10 +21,12 @@ from seatmeter.errors import JobFailed
 from seatmeter.functions.paths import FOLDER_LEVELS, report_path, tagged_delivery
 from seatmeter.schema import Family
 from seatmeter.session import default_settings, listing_settings, shipped, small_table, task_slots
-from seatmeter.sources.deliveries import WHOLE_FILE_BYTES, Deliveries
+from seatmeter.sources.deliveries import Deliveries
 from seatmeter.storage.folders import Folder, task_file_system
 
 FILES_PER_BATCH = 100_000
+# A file up to this size is parsed by one task. A larger one is cut into parts of this size.
+WHOLE_FILE_BYTES = 16 * 2**20
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _NESTED_CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seatmeter.errors import SPARK_ERRORS, JobFailed
 from seatmeter.schema import ACTIVITY, CREDITS, TEXT
 from seatmeter.sources.archive import read_archive, restore_files
-from seatmeter.sources.deliveries import Contents
+from seatmeter.sources.deliveries import Contents, Deliveries
 from seatmeter.sources.report_folder import list_files, read_deliveries
 from seatmeter.sources.snapshot import Snapshot
 from tests.comparison import assert_same_rows, rows_of
@@ -69,7 +69,7 @@ def test_a_large_archived_file_is_cut_into_chunks_and_reads_the_same(spark):
     texts = {"IDE_1": f"userid\n{lines}", "IDE_2": "userid\nsmall"}
     files = ({"file_path": file_path(CREDITS, name), "csv_text": text} for name, text in texts.items())
     archive = table(spark, CREDITS.archive, *files)
-    whole, split = read_archive(archive, CREDITS), read_archive(archive, CREDITS, whole_file_bytes=100)
+    whole, split = Deliveries.of_texts(CREDITS, archive), read_archive(archive, CREDITS)
 
     assert (whole.chunks.count(), split.chunks.count(), split.files().count()) == (2, 4, 2)
     assert split.contents() == whole.contents()
