@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatmeter.llm.arrays import ranges
 from seatmeter.llm.documents import ROW_KEY, unwrapped, utf8, without_text, wrapped
 from seatmeter.llm.tasks import Results, computed, map_slices, share, stored
 from seatmeter.llm.words import Words
@@ -41,6 +42,7 @@ COUNTRY_SUFFIXES = {
 }
 
 _BUCKET_BITS = 17
+_PASSAGE_LETTERS = 200
 # ASCII letters are lowered, all other ASCII characters separate words, and further bytes stay as they are.
 _LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)).lower()
 _LEVELS = ["suffix", "domain", "host"]
@@ -58,15 +60,26 @@ class TextModel:
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
 
-    def log_likelihoods(self, texts: pa.BinaryArray) -> list[np.ndarray | None]:
-        """For each whole text, a value per language, the largest being 0; none for a text without letters."""
+    def read(self, texts: pa.BinaryArray) -> list[tuple[np.ndarray | None, float]]:
+        """For each whole text: a log-likelihood per language, the largest being 0, and its purity.
+
+        The purity is the share of its passages that agree on one language. A text without letters has no likelihoods.
+        """
         buckets, bounds = _trigrams(texts)
-        has_letters = np.diff(bounds) > 0
-        firsts = bounds[:-1][has_letters]
-        sums = np.array([np.add.reduceat(row[buckets], firsts, dtype=np.float64) for row in self.log_probabilities])
+        lengths = np.diff(bounds)
+        passages = np.maximum(lengths // _PASSAGE_LETTERS, lengths > 0)
+        row = np.repeat(np.arange(len(texts)), passages)
+        firsts = bounds[row] + ranges(np.zeros_like(passages), passages) * lengths[row] // passages[row]
+        logs = [np.add.reduceat(language[buckets], firsts, dtype=np.float64) for language in self.log_probabilities]
+        sums, votes = np.zeros((2, len(texts), len(logs)))
+        np.add.at(sums, row, np.transpose(logs))
+        np.add.at(votes, (row, np.argmax(logs, axis=0)), 1)
         # Each byte is in three trigrams, but should count as evidence only once.
-        values = iter(((sums - sums.max(axis=0)) / 3).T.copy())
-        return [next(values) if filled else None for filled in has_letters]
+        likelihoods = (sums - sums.max(axis=1, keepdims=True)) / 3
+        return [
+            (values, agreeing / count) if count else (None, 0.0)
+            for values, agreeing, count in zip(likelihoods, votes.max(axis=1), passages, strict=True)
+        ]
 
 
 @dataclass(frozen=True)
@@ -78,12 +91,14 @@ class Trust:
         suffix: The same for a country suffix.
         smoothing: How many pages' worth of weight the level above has in the prior of a host, domain or suffix.
         min_confidence: The posterior that the best language needs for a text to be accepted.
+        min_purity: The share of its passages that have to agree as well. A posterior is sure even of a mixed text.
     """
 
     declared: float = 0.8
     suffix: float = 0.6
     smoothing: float = 5.0
     min_confidence: float = 0.5
+    min_purity: float = 0.65
 
     def __post_init__(self) -> None:
         if not (0 <= self.declared < 1 and 0 <= self.suffix < 1 and self.smoothing > 0):
@@ -133,22 +148,23 @@ def read_markup(pages: DataFrame) -> DataFrame:
 def identify(
     rows: DataFrame, model: TextModel, address: str | None = None, declared: str | None = None, trust: Trust = Trust()
 ) -> DataFrame:
-    """Every row without its ``text``, and with ``language``, ``confidence``, ``text_language`` and ``accepted``.
+    """Every row without its ``text``, and with its ``language``, the ``confidence`` and whether it is ``accepted``.
 
     ``address`` names a column of URLs or host names, and ``declared`` one of language tags. A null or unknown tag is
-    no evidence, and the rows without an address form one host. ``text_language`` is what the text alone says. A text
-    that is null, has no letters or resembles no known language is ``und`` and not accepted. Ties go to the language
-    that sorts first. Repeated rows each count, and the results replace columns of the same names.
+    no evidence, and the rows without an address form one host. ``text_language`` and ``purity`` are what the text
+    alone says. A text that is null, has no letters or resembles no known language is ``und``; it is not accepted, and
+    neither is a doubtful or a mixed one. Ties go to the language that sorts first. Repeated rows each count, and the
+    results replace columns of the same names.
     """
     shared = share(rows.sparkSession, model)
-    likelihoods = computed(lambda texts: shared.value.log_likelihoods(texts), "array<double>", utf8())
+    reading = computed(lambda texts: shared.value.read(texts), "likelihoods array<double>, purity double", utf8())
     evidence = rows.select(
         without_text(rows),
         _host(F.col(address) if address else F.lit(None)).alias("host"),
         _primary_tag(F.col(declared) if declared else F.lit(None)).alias("declared"),
-        likelihoods.alias("likelihoods"),
+        reading.alias("reading"),
     )
-    evidence = stored(evidence, "language_evidence").withColumns(
+    evidence = stored(evidence.select("document", "host", "declared", "reading.*"), "language_evidence").withColumns(
         {
             "domain": F.regexp_extract("host", r"[^.]*(\.(ac|co|com|edu|gov|net|org)(?=\.\w\w$))?(\.[^.]+)?$", 0),
             "suffix": F.regexp_extract("host", r"\.([^.]+)$", 1),
@@ -173,12 +189,14 @@ def identify(
     fused = _with_host_prior(evidence, len(model.languages), trust.smoothing)
     fused = fused.withColumn("posterior", _softmax(F.transform(languages, log_posterior)))
     confidence = F.coalesce(F.array_max("posterior"), F.lit(0.0))
+    is_clear = (confidence >= trust.min_confidence) & (F.col("purity") >= trust.min_purity)
     return unwrapped(
         fused,
         language=best("posterior"),
         confidence=confidence,
         text_language=best("likelihoods"),
-        accepted=(best("posterior") != UNDETERMINED) & (confidence >= trust.min_confidence),
+        purity=F.col("purity"),
+        accepted=(best("posterior") != UNDETERMINED) & is_clear,
     )
 
 

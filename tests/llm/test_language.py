@@ -62,6 +62,13 @@ def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, model
     assert {(row.language, row.accepted) for row in verdicts(spark, model, rows)} == {("und", False)}
 
 
+def test_a_mixed_text_is_rejected_but_a_quotation_does_no_harm(spark, model):
+    texts = [GERMAN * 21 + FRENCH * 20, GERMAN * 36 + FRENCH * 5, GERMAN * 2 + FRENCH]
+    found = verdicts(spark, model, [(text, None, None) for text in texts])
+    assert [(row.language, row.accepted) for row in found] == [("de", False), ("de", True), ("de", True)]
+    assert [row.purity for row in found] == [6 / 11, 10 / 11, 1]
+
+
 def test_markup_gives_the_main_text_and_the_declaration(spark):
     pages = [
         ('<HTML data-lang="x" LANG=fr-CA><nav>Home</nav><!-- ad -->caf&eacute;', "café", "fr-CA"),
