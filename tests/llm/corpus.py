@@ -57,7 +57,7 @@ def odd_documents() -> list[Document]:
         (1002, ""),
         (1003, " \t\r\n\v\f"),
         (1004, "one"),
-        (1005, "École  ÉCOLE école \x1f\x85 \x00 😀\r\n"),
+        (1005, "École  ÉCOLE\xa0école\u2003\x1f\x85 \x00 😀\r\n"),
         (1006, prose(1006, 60)),
         (1006, prose(1006, 60)),
         (1006, prose(1007, 60)),

@@ -19,7 +19,7 @@ from seatmeter.llm.tokenization import Tokenizer, vocabulary_path
 from seatmeter.session import small_table
 from tests.llm.corpus import documents, keeps_clashing_columns, odd_documents, with_clashing_columns
 
-TRICKY = [*"aeistIΣİßé1²'.!< \n\t\x1c\x85  ́’", "  ", "'ll", "</w>", "<|endoftext|>", "<|ENDOFTEXT|>"]
+TRICKY = [*"aeistIΣİßé1²'.!< \n\t\x1c\x85\xa0\u2003\u0301’", "  ", "'ll", "</w>", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -78,7 +78,7 @@ def test_very_long_words_are_exact(pair):
 
 def test_invalid_bytes_are_replacement_characters(tokenizer):
     # Deliberately corrupted text, made up for the test.
-    broken, mended = tokenizer.encode(pa.array([b"a\xff b\xc3", "a� b�".encode()])).to_pylist()
+    broken, mended = tokenizer.encode(pa.array([b"a\xff b\xc3", "a\ufffd b\ufffd".encode()])).to_pylist()
     assert broken == mended
 
 
