@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seatmeter.llm.arrays import bounds_of, lists, members, run_bounds, squeeze, unsqueeze
 from seatmeter.llm.tasks import (
@@ -37,9 +38,9 @@ _SIDES = ("after", "before")
 class PairCounter:
     """Counts which units follow each other. A shard adds up the rows and columns of its units in a dense array."""
 
-    def __init__(self, units: int, partitions: int) -> None:
+    def __init__(self, units: int) -> None:
         self.units = units
-        self.shards = min(units, max(partitions, shards_for(2 * units**2, _CELLS_PER_SHARD)))
+        self.shards = min(units, shards_for(len(_SIDES) * units**2, _CELLS_PER_SHARD))
 
     def packets(self, sequences: Iterator[np.ndarray]) -> Results:
         """Partial counts of the neighbours in some sequences of units, for rows of ``PAIR_PACKET``."""
@@ -47,14 +48,16 @@ class PairCounter:
         for pending in gathered(pairs, _PAIRS_PER_FLUSH):
             yield from self._flush(np.concatenate(pending))
 
+    def combined(self, lane: int, packets: Slices) -> Results:
+        """One packet for all those in a lane, which is a shard's number plus a multiple of ``shards``."""
+        shard = lane % self.shards
+        counts = self._sums(shard, packets).ravel()
+        cells = np.flatnonzero(counts)
+        yield self._rows([(shard, cells, counts[cells])])
+
     def neighbours(self, shard: int, packets: Slices) -> Results:
-        """Add up one shard's packets."""
-        own_units = np.arange(shard, self.units, self.shards)
-        counts = np.zeros((len(own_units), len(_SIDES), self.units), np.int64)
-        for piece in packets:
-            for packet in piece.to_pylist():
-                cells = np.cumsum(unsqueeze(packet["steps"], np.int32))
-                counts.reshape(-1)[cells] += unsqueeze(packet["counts"], np.int32)
+        """The rows of one shard's units, from all of its packets."""
+        own_units, counts = np.arange(shard, self.units, self.shards), self._sums(shard, packets)
         result = {"unit": own_units}
         for side, name in enumerate(_SIDES):
             row, neighbour = np.nonzero(counts[:, side])
@@ -62,6 +65,14 @@ class PairCounter:
             result |= {name: lists(bounds, neighbour), f"{name}_counts": lists(bounds, counts[row, side, neighbour])}
         yield result
 
+    def _sums(self, shard: int, packets: Slices) -> np.ndarray:
+        counts = np.zeros((len(range(shard, self.units, self.shards)), len(_SIDES), self.units), np.int64)
+        for piece in packets:
+            for packet in piece.to_pylist():
+                cells = np.cumsum(unsqueeze(packet["steps"], np.int32))
+                counts.reshape(-1)[cells] += unsqueeze(packet["counts"], np.int64)
+        return counts
+
     def _flush(self, pairs: np.ndarray) -> Results:
         for side in range(len(_SIDES)):
             if side:
@@ -69,13 +80,16 @@ class PairCounter:
             pairs.sort()
             bounds = run_bounds(pairs)
             unit, neighbour = np.divmod(pairs[bounds[:-1]], self.units)
-            cells = ((unit // self.shards * len(_SIDES) + side) * self.units + neighbour).astype(np.int32)
-            counts = np.diff(bounds).astype(np.int32)
-            packets = [
-                (shard, squeeze(np.diff(cells[chosen], prepend=np.int32(0))), squeeze(counts[chosen]))
-                for shard, chosen in members(unit % self.shards)
-            ]
-            yield dict(zip(("shard", "steps", "counts"), zip(*packets, strict=True), strict=True))
+            cells, counts = (unit // self.shards * len(_SIDES) + side) * self.units + neighbour, np.diff(bounds)
+            yield self._rows([(shard, cells[own], counts[own]) for shard, own in members(unit % self.shards)])
+
+    @staticmethod
+    def _rows(packets: list[tuple[int, np.ndarray, np.ndarray]]) -> dict:
+        return {
+            "shard": [shard for shard, _, _ in packets],
+            "steps": [squeeze(np.diff(cells, prepend=0).astype(np.int32)) for _, cells, _ in packets],
+            "counts": [squeeze(counts) for _, _, counts in packets],
+        }
 
 
 def count_neighbours(texts: DataFrame, to_units: Callable[[pa.RecordBatch], np.ndarray], units: int) -> DataFrame:
@@ -83,8 +97,13 @@ def count_neighbours(texts: DataFrame, to_units: Callable[[pa.RecordBatch], np.n
 
     ``to_units`` turns a slice of ``texts`` into one sequence of units, with the boundary around every text.
     """
-    counter = PairCounter(units, shuffle_partitions(texts.sparkSession))
+    counter = PairCounter(units)
     packets = map_partitions(texts, lambda pieces: counter.packets(map(to_units, pieces)), PAIR_PACKET)
+    # The number of shards depends only on the units. A cluster with more partitions first adds up parts of each shard.
+    lanes = shards_for(shuffle_partitions(texts.sparkSession), counter.shards)
+    if lanes > 1:
+        in_lanes = packets.withColumn("shard", F.col("shard") + F.spark_partition_id() % lanes * counter.shards)
+        packets = map_shards(in_lanes, lanes * counter.shards, counter.combined, PAIR_PACKET)
     columns = ", ".join(["unit int", *(f"{side} array<int>, {side}_counts array<long>" for side in _SIDES)])
     return stored(map_shards(packets, counter.shards, counter.neighbours, columns), "neighbours")
 

@@ -11,6 +11,7 @@ import pytest
 from seatmeter.llm import word_classes
 from seatmeter.llm.class_model import ClassModel, Settings
 from seatmeter.llm.words import Words
+from seatmeter.session import small_table
 from tests.llm.corpus import (
     documents,
     keeps_clashing_columns,
@@ -54,6 +55,19 @@ def test_gains_are_the_true_changes_of_the_likelihood():
         assert gains == pytest.approx(expected, abs=1e-8)
 
 
+def test_neighbours_are_counted_exactly_when_each_shard_is_split_into_lanes(spark, as_at_scale):
+    sequences = [[0, *random.Random(seed).choices(range(1, 9), k=30), 0] for seed in range(40)]
+    texts = small_table(spark, zip(sequences), "units array<long>").repartition(5)
+
+    def to_units(piece):
+        return np.array([0, *(unit for units in piece["units"].to_pylist() for unit in units[1:])])
+
+    rows = word_classes.count_neighbours(texts, to_units, 9).collect()
+    after = {(row.unit, other): count for row in rows for other, count in zip(row.after, row.after_counts)}
+    before = {(other, row.unit): count for row in rows for other, count in zip(row.before, row.before_counts)}
+    assert after == before == Counter(pair for units in sequences for pair in pairwise(units))
+
+
 def test_exchange_separates_parts_of_speech_and_so_notices_word_order(spark):
     docs = documents(spark, [(seed, sentences(seed)) for seed in range(60)])
     model = ClassModel.fit(docs, Settings(classes=9))
