@@ -13,7 +13,6 @@ Equal hashes within a slice of documents are settled on the spot, and only one o
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
-from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
@@ -22,29 +21,18 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatmeter.llm.arrays import bounds_of, lists, members, ranges, run_bounds, run_starts, squeeze, unsqueeze
+from seatmeter.llm.arrays import lists, ranges, run_bounds, run_starts
 from seatmeter.llm.documents import ROW_KEY, ROW_KEY_COLUMNS, keyed_texts, unwrapped, utf8, wrapped
-from seatmeter.llm.tasks import (
-    Results,
-    Slices,
-    computed,
-    gathered,
-    map_shards,
-    map_slices,
-    shards_for,
-    shuffle_partitions,
-    stored,
-)
+from seatmeter.llm.packets import PACKET, Entries, Route, in_bulk, receive
+from seatmeter.llm.tasks import Results, computed, map_slices, shards_for, shuffle_partitions, stored
 from seatmeter.llm.words import SPACES, Words, word_starts
 
-# What one task holds at a time: the blocks of so much text, or so many places.
+# What one task holds at a time: the blocks of so much text, or so many extensions.
 TEXT_BYTES_PER_SHARD = 64 * 2**20
-PLACES_PER_SHARD = 500_000
+EXTENSIONS_PER_SHARD = 500_000
 
-# The kinds of packets, in the order in which a shard reads them.
-_INDEXED, _PROBE, _SETTLED = range(3)
-_PACKET = "shard int, kind int, hashes binary, places array<binary>"
-_FOUND = "shard int, places array<binary>"
+# The kinds of entries, in the order in which a shard reads them.
+_INDEXED, _PROBE, _SETTLED = map(np.int8, range(3))
 _SPANS = "array<struct<start: int, stop: int>>"
 
 _BYTE_HASHES = np.array([xxhash.xxh3_64_intdigest(bytes([byte])) for byte in range(256)], np.uint64)
@@ -77,6 +65,7 @@ def repeated_spans(docs: DataFrame, window: int = 35) -> DataFrame:
     A word is repeated if it lies in a run of ``window`` words that also starts anywhere else, be it in the same
     document or in a repeated row. Every occurrence counts, the first too. Spans number the words from 0 and exclude
     their ``stop``. Null texts and texts shorter than a window have none; a null id is as good as any other.
+    ``docs`` is read several times, so it should be a stored table rather than the outcome of a shuffle.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
@@ -85,57 +74,29 @@ def repeated_spans(docs: DataFrame, window: int = 35) -> DataFrame:
     partitions = shuffle_partitions(docs.sparkSession)
 
     text_bytes = texts.agg(F.sum(F.length("text"))).first()[0]
-    shards = max(partitions, shards_for(text_bytes, TEXT_BYTES_PER_SHARD))
-    probes = map_slices(texts, partial(_blocks_and_probes, block=block, shards=shards), _PACKET)
-    window_starts = stored(_spans_found(probes, shards, _probe_blocks, before=window - block, after=1), "anchor_hits")
+    route = Route(max(partitions, shards_for(text_bytes, TEXT_BYTES_PER_SHARD)))
+    probes = map_slices(texts, partial(_blocks_and_probes, block=block, route=route), PACKET)
+    window_starts = stored(_spans_found(probes, route, _probe_blocks, before=window - block, after=1), "anchor_hits")
 
     windows = window_starts.select(F.inline("spans")).agg(F.sum(F.col("stop") - F.col("start"))).first()[0]
-    shards = max(partitions, shards_for(windows, PLACES_PER_SHARD))
-    extend = partial(_extend_hits, window=window, shards=shards)
-    extensions = map_slices(texts.join(window_starts, ROW_KEY), extend, _PACKET)
-    return stored(_spans_found(extensions, shards, _confirm_extensions, before=0, after=window), "repeated_spans")
+    route = Route(max(partitions, shards_for(windows, EXTENSIONS_PER_SHARD)))
+    extensions = map_slices(texts.join(window_starts, ROW_KEY), partial(_extend, window=window, route=route), PACKET)
+    return stored(_spans_found(extensions, route, _confirm_extensions, before=0, after=window), "repeated_spans")
 
 
-class _Places(NamedTuple):
-    """Word positions in documents."""
-
-    doc_key: np.ndarray
-    variant: np.ndarray
-    position: np.ndarray
-
-    @classmethod
-    def joined(cls, parts: list[Self]) -> Self:
-        nowhere = [np.empty(0, np.int64)] * len(cls._fields)
-        return cls(*map(np.concatenate, zip(nowhere, *parts, strict=True)))
-
-    @classmethod
-    def unpacked(cls, packed: list[bytes]) -> Self:
-        key_steps, variants, counts = (unsqueeze(part, np.int64) for part in packed[:3])
-        totals = bounds_of(unsqueeze(packed[3], np.int32))
-        positions = totals[1:] - np.repeat(totals[bounds_of(counts)[:-1]], counts)
-        return cls(np.repeat(np.cumsum(key_steps), counts), np.repeat(variants, counts), positions)
-
-    def packed(self) -> list[bytes]:
-        """Each document once, and its positions as steps. That takes under two bytes for a typical place."""
-        bounds = run_bounds(self.doc_key, self.variant)
-        firsts = bounds[:-1]
-        steps = np.diff(self.position, prepend=0).astype(np.int32)
-        steps[firsts] = self.position[firsts]
-        key_steps = np.diff(self.doc_key[firsts], prepend=0)
-        return [squeeze(part) for part in (key_steps, self.variant[firsts], np.diff(bounds), steps)]
-
-    def at(self, chosen: np.ndarray) -> Self:
-        return self._make(column[chosen] for column in self)
-
-
-def _blocks_and_probes(docs: pa.RecordBatch, block: int, shards: int) -> Results:
+def _blocks_and_probes(docs: pa.RecordBatch, block: int, route: Route) -> Results:
     """Send 32 bits of each rolling hash to its shard. A chance hit is harmless, since its extensions fail."""
     words = Words(docs["text"].to_pylist())
     row, first_word = words.windows(block)
-    places = _Places(*(docs[name].to_numpy()[row] for name in ROW_KEY), first_word - words.bounds[row])
-    hashes = _rolling_hashes(words, first_word, block)
-    shard = (hashes >> 32).astype(np.uint32) % shards
-    yield from _packets(pa.array(hashes), hashes.astype(np.uint32), shard, places, places.position % block == 0)
+    position, hashes = first_word - words.bounds[row], _rolling_hashes(words, first_word, block)
+    entries = Entries(
+        *(docs[name].to_numpy()[row] for name in ROW_KEY),
+        position,
+        hash=hashes.astype(np.uint32),
+        kind=np.where(position % block == 0, _INDEXED, _PROBE),
+        shard=(hashes >> 33).astype(np.int32) % route.shards,
+    )
+    return _send_distinct(entries, pa.array(hashes), route)
 
 
 def _rolling_hashes(words: Words, first_words: np.ndarray, width: int) -> np.ndarray:
@@ -153,104 +114,100 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
     return spread ^ spread >> 29
 
 
-def _extend_hits(docs: pa.RecordBatch, window: int, shards: int) -> Results:
+def _extend(docs: pa.RecordBatch, window: int, route: Route) -> Results:
     """Send the digest of each window that holds a hit to its shard."""
     words = Words(docs["text"].to_pylist())
-    span_row = docs["spans"].value_parent_indices().to_numpy()
+    span_row = np.repeat(np.arange(len(docs)), docs["spans"].value_lengths().to_numpy())
     start, stop = (field.to_numpy() for field in docs["spans"].flatten().flatten())
     lengths = np.maximum(np.minimum(stop, words.counts[span_row] - window + 1) - start, 0)
     row, position = np.repeat(span_row, lengths), ranges(start, lengths)
-    places = _Places(*(docs[name].to_numpy()[row] for name in ROW_KEY), position)
     phrases = words.phrases(words.bounds[row] + position, window)
     digests = np.fromiter(map(xxhash.xxh3_128_digest, phrases), "V16", len(row))
-    shard = digests.view(np.uint32)[::4] % shards
-    yield from _packets(_digest_array(digests.tobytes()), digests, shard, places, np.ones(len(row), bool))
+    entries = Entries(
+        *(docs[name].to_numpy()[row] for name in ROW_KEY),
+        position,
+        hash=digests,
+        kind=np.full(len(row), _INDEXED),
+        shard=digests.view(np.int32)[::4] % route.shards,
+    )
+    return _send_distinct(entries, _digest_array(digests), route)
 
 
-def _packets(keys: pa.Array, hashes: np.ndarray, shard: np.ndarray, places: _Places, to_index: np.ndarray) -> Results:
-    """One row per shard and kind. Of equal ``keys`` only the first is compared further, and all are settled."""
+def _send_distinct(entries: Entries, keys: pa.Array, route: Route) -> Results:
+    """Of entries with equal ``keys``, send only the first to be compared. All are settled, and may go to any shard."""
     group = keys.dictionary_encode().indices.to_numpy()
-    firsts = np.flatnonzero(run_starts(np.maximum.accumulate(group)))
-    kinds = np.full(len(firsts), _PROBE)
-    kinds[group[to_index]] = _INDEXED
-    packets = []
-    for label, chosen in members(shard[firsts] * 2 + kinds):
-        sent = firsts[chosen]
-        packets.append((*divmod(label, 2), hashes[sent].tobytes(), places.at(sent).packed()))
-    settled = places.at(np.bincount(group)[group] > 1)
-    if len(settled.position):
-        packed = settled.packed()
-        any_shard = shard[firsts[xxhash.xxh3_64_intdigest(b"".join(packed)) % len(firsts)]]
-        packets.append((int(any_shard), _SETTLED, b"", packed))
-    if packets:
-        yield dict(zip(("shard", "kind", "hashes", "places"), zip(*packets, strict=True), strict=True))
-
-
-def _read_index(packets: Slices) -> tuple[bytes, _Places, Iterator[dict]]:
-    """The hashes and places of a shard's indexed packets, and its other packets, still unread."""
-    unread = (packet for piece in packets for packet in piece.to_pylist())
-    hashes, places = [], []
-    for packet in unread:
-        if packet["kind"] != _INDEXED:
-            unread = chain([packet], unread)
+    firsts = entries.at(np.flatnonzero(run_starts(np.maximum.accumulate(group))))
+    firsts.kind[group[entries.kind == _INDEXED]] = _INDEXED
+    yield from route.send(firsts)
+    yield from route.send(_homeward(entries.at(np.flatnonzero(np.bincount(group)[group] > 1)), route))
+
+
+def _homeward(found: Entries, route: Route) -> Entries:
+    """Entries as settled, without their hashes and bound for the shard of their document."""
+    home = _mixed((found.doc_key ^ found.variant).view(np.uint64)) % route.shards
+    count = len(home)
+    return found._replace(hash=np.empty(count, "V0"), kind=np.full(count, _SETTLED), shard=home.astype(np.int32))
+
+
+def _read_index(packets: Iterator[Entries]) -> tuple[Entries | None, Iterator[Entries]]:
+    """A shard's indexed entries, if it has any, and its other packets, still unread."""
+    indexed = []
+    for packet in packets:
+        if packet.kind[0] != _INDEXED:
+            packets = chain([packet], packets)
             break
-        hashes.append(packet["hashes"])
-        places.append(_Places.unpacked(packet["places"]))
-    return b"".join(hashes), _Places.joined(places), unread
+        indexed.append(packet)
+    return Entries.joined(indexed) if indexed else None, packets
 
 
-def _probe_blocks(packets: Slices) -> Iterator[_Places]:
+def _probe_blocks(packets: Iterator[Entries]) -> Iterator[Entries]:
     """Stream a shard's probes past its blocks, and yield both sides of every match."""
-    hashes, blocks, others = _read_index(packets)
-    entry, distinct = pd.factorize(np.frombuffer(hashes, np.uint32))
-    index, is_hit = pd.Index(distinct), np.bincount(entry) > 1
+    blocks, others = _read_index(packets)
+    anchor, distinct = pd.factorize(blocks.hash.view(np.uint32) if blocks else np.empty(0, np.uint32))
+    index, is_hit = pd.Index(distinct), np.bincount(anchor) > 1
     for packet in others:
-        places = _Places.unpacked(packet["places"])
-        if packet["kind"] == _PROBE:
-            found = index.get_indexer(np.frombuffer(packet["hashes"], np.uint32))
+        if packet.kind[0] == _PROBE:
+            found = index.get_indexer(packet.hash.view(np.uint32))
             is_hit[found[found >= 0]] = True
-            places = places.at(found >= 0)
-        yield places
-    yield blocks.at(is_hit[entry])
+            packet = packet.at(np.flatnonzero(found >= 0))
+        yield packet
+    if blocks:
+        yield blocks.at(is_hit[anchor])
 
 
-def _confirm_extensions(packets: Slices) -> Iterator[_Places]:
-    digests, windows, settled = _read_index(packets)
-    group = _digest_array(digests).dictionary_encode().indices.to_numpy()
-    yield windows.at(np.bincount(group)[group] > 1)
-    for packet in settled:
-        yield _Places.unpacked(packet["places"])
+def _confirm_extensions(packets: Iterator[Entries]) -> Iterator[Entries]:
+    windows, settled = _read_index(packets)
+    if windows:
+        group = _digest_array(windows.hash).dictionary_encode().indices.to_numpy()
+        yield windows.at(np.bincount(group)[group] > 1)
+    yield from settled
 
 
-def _digest_array(digests: bytes) -> pa.Array:
-    return pa.Array.from_buffers(pa.binary(16), len(digests) // 16, [None, pa.py_buffer(digests)])
+def _digest_array(digests: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(16), len(digests), [None, pa.py_buffer(digests.view(np.uint8))])
 
 
 def _spans_found(
-    packets: DataFrame, shards: int, find: Callable[[Slices], Iterator[_Places]], before: int, after: int
+    packets: DataFrame, route: Route, find: Callable[[Iterator[Entries]], Iterator[Entries]], before: int, after: int
 ) -> DataFrame:
     """Search each shard, and chain the spans from ``before`` words before each found place to ``after`` it."""
 
-    def send_home(_: int, pieces: Slices) -> Results:
-        for parts in gathered(find(pieces), PLACES_PER_SHARD, lambda places: len(places.position)):
-            found = _Places.joined(parts)
-            homes = dict(members(_mixed((found.doc_key ^ found.variant).view(np.uint64)) % shards))
-            yield {"shard": list(homes), "places": [found.at(chosen).packed() for chosen in homes.values()]}
+    def search(arrivals: Iterator[Entries]) -> Results:
+        for found in in_bulk(_homeward(part, route) for part in find(arrivals)):
+            yield from route.send(found)
 
-    def chain_at_home(_: int, pieces: Slices) -> Results:
+    def chain_at_home(arrivals: Iterator[Entries]) -> Results:
         spans = np.empty((4, 0), np.int64)
-        arrivals = (_Places.unpacked(packed) for piece in pieces for packed in piece["places"].to_pylist())
-        for parts in gathered(arrivals, PLACES_PER_SHARD, lambda places: len(places.position)):
-            *document, position = _Places.joined(parts)
-            spans = _chained(np.hstack([spans, [*document, np.maximum(position - before, 0), position + after]]))
+        for found in in_bulk(arrivals):
+            reach = np.maximum(found.position - before, 0), found.position + after
+            spans = _chained(np.hstack([spans, [found.doc_key, found.variant, *reach]]))
         bounds = run_bounds(*spans[:2])
         yield {
             **dict(zip(ROW_KEY, spans[:2, bounds[:-1]], strict=True)),
             "spans": lists(bounds, pa.StructArray.from_arrays(list(spans[2:]), ["start", "stop"])),
         }
 
-    replies = map_shards(packets, shards, send_home, _FOUND, order_by=["kind"])
-    return map_shards(replies, shards, chain_at_home, f"{ROW_KEY_COLUMNS}, spans {_SPANS}")
+    return receive(receive(packets, route, search, PACKET), route, chain_at_home, f"{ROW_KEY_COLUMNS}, spans {_SPANS}")
 
 
 def _chained(spans: np.ndarray) -> np.ndarray:

@@ -64,7 +64,9 @@ def test_a_text_can_repeat_itself_even_with_overlap(spark):
     assert cleaned(spark, rows, 35) == bag(expected)
 
 
-def test_a_passage_in_every_document_goes_from_all(spark, as_at_scale):
+@pytest.mark.parametrize("fan_out", [256, 3, 2])
+def test_a_passage_in_every_document_goes_however_many_steps_lead_to_a_shard(spark, as_at_scale, monkeypatch, fan_out):
+    monkeypatch.setattr("seatmeter.llm.packets.FAN_OUT", fan_out)
     rows = [(doc_id, f"{'own ' * (doc_id % 20)}d{doc_id} {prose(9, 60)} e{doc_id}") for doc_id in range(300)]
     assert cleaned(spark, rows, 35) == bag(brute_force(rows, 35))
 
