@@ -14,7 +14,7 @@ from seatmeter.llm.tasks import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language cannot be told, among them null texts and those without letters.
+    """Drop the documents that are not in one known language, among them null texts and those without letters.
 
     The text model learns from the labelled documents of the folder, and each document's source serves as its host.
     """
@@ -60,8 +60,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
-    """Keep the whole row in a struct, where none of the columns that an operator adds can replace one of its own."""
-    return docs.select("doc_id", "text", F.struct("*").alias("document"))
+    """Keep the rest of the row in a struct, where no column that an operator adds can replace one of its own."""
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("document"))
 
 
 def _with_new_text(edited: DataFrame) -> DataFrame:
