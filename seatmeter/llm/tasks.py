@@ -64,6 +64,7 @@ def map_partitions(rows: DataFrame, task: Callable[[Slices], Results], columns:
     def run(batches: Slices) -> Slices:
         for result in task(piece for batch in batches for piece in _slices(batch)):
             yield pa.RecordBatch.from_pydict(result, arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -128,6 +129,7 @@ def computed(function: Callable[..., Any], result_type: str, *arguments: Column)
         for batch in batches:
             for piece in _slices(pa.RecordBatch.from_struct_array(batch)):
                 yield pa.array(function(*piece.columns), arrow_type)
+        pa.default_memory_pool().release_unused()
 
     # The optimizer would repeat a deterministic function for each filter on its result.
     only_once = F.arrow_udf(run, data_type).asNondeterministic()
