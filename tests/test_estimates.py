@@ -1,6 +1,7 @@
 """Sketches and models, against exact answers, brute force and held-out data. Built rows are made up."""
 
 import random
+from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
 from functools import partial
@@ -289,6 +290,20 @@ def test_a_held_out_feature_is_recommended_ahead_of_more_popular_ones(spark):
     assert rows_of(found.where("user_id = 'new'").select("place", "feature"))[0] == (1, "testgeneration")
 
 
+def test_hidden_features_are_recommended_far_more_often_than_by_chance(spark, large_snapshot):
+    statement = " UNION ".join(
+        f"SELECT {CLEAN_ID} AS person, '{feature}' FROM activity_report WHERE {uses} > 0 AND person != ''"
+        for feature, uses in FEATURE_USES.items()
+    )
+    adopted = sorted(exact(statement, large_snapshot))
+    hidden = dict(random.Random(1).sample(adopted, 1000))
+    rows = ({"userid": person, FEATURE_USES[used]: int(hidden.get(person) != used)} for person, used in adopted)
+    found = recommendations.feature_recommendations(activity_rows(spark, *rows), places=1).collect()
+    hits = sum(hidden.get(row.user_id) == row.feature for row in found)
+    known = Counter(person for person, _ in adopted)
+    assert hits >= 2 * sum(1 / (len(FEATURE_USES) - known[person] + 1) for person in hidden)
+
+
 def test_a_day_is_unusual_only_if_it_is_unlike_both_the_own_past_and_the_peers(spark):
     def spend(user, day):
         special = {"steadily heavy": 900, "suddenly heavy": 900 if day == 15 else 10}
