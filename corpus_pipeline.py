@@ -1,16 +1,25 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, all documents that the stage before it kept, and the folder of the input tables. All but
-the last return the columns that they were given.
+the last return the columns that they were given, whatever their names. Texts are read whole, ids and sources may be
+null or repeat, and an empty table passes through as an empty table.
+
+Run as a script, it writes the cleaned documents and their token sequences:
+
+    spark-submit corpus_pipeline.py <folder of the tables> <new output folder>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatmeter.llm import language, line_dedup, simhash, substring_dedup
+from seatmeter.llm import language, line_dedup, packing, simhash, substring_dedup
 from seatmeter.llm.documents import unwrapped
 from seatmeter.llm.queries import packing_plan, table
 from seatmeter.llm.tasks import stored
+from seatmeter.llm.tokenization import Tokenizer, vocabulary_path
+from seatmeter.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +62,20 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read again by the next."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def export(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Like :func:`run`, but write the cleaned ``documents``, the ``sequences`` of tokens and their ``certificates``."""
+    docs = _apply(STAGES[:-1], spark, sf_dir)
+    packed = packing.pack(packing.cut_pieces(docs, Tokenizer(vocabulary_path())))
+    for name, rows in (("documents", docs), ("sequences", packed.sequences()), ("certificates", packed.certificates)):
+        rows.write.parquet(f"{output}/{name}.parquet")
+
+
+def _apply(stages: list[tuple], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
 
@@ -68,3 +89,11 @@ def _with_new_text(edited: DataFrame) -> DataFrame:
     has_length = "n_chars" in edited.schema["document"].dataType.names
     length = {"n_chars": F.length("text").cast("long")} if has_length else {}
     return unwrapped(edited, text=F.col("text"), **length)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the results")
+    arguments = parser.parse_args()
+    export(build_session(), arguments.tables, arguments.output)
