@@ -105,7 +105,8 @@ def format_conversations(
     ``unnumbered``, ``repeated_turn``, ``out_of_order`` and ``unfinished``. Faulty turns are formatted all the same.
 
     A null text or role is empty, and roles are URL-encoded. The rows without a ``conv_id`` are one conversation.
-    Turns without a number come last, equal numbers go by role and then text, and repeated rows all stay.
+    Turns without a number come last, equal numbers go by role and then text, and repeated rows all stay. No text is
+    shortened, and an empty table gives no rows.
     """
     last = F.lit(2**63 - 1)
     rows = turns.select(

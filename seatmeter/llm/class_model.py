@@ -133,7 +133,8 @@ class ClassModel:
         ``n_tokens`` counts the text's tokens, ``n_known`` those seen in training, and ``train_tokens`` all training
         tokens. ``score`` is the model's log10 probability of the whole text, with its ``perplexity`` per token.
         ``base_score`` is that of a unigram model with the same half-count smoothing, as a yardstick. A null text is
-        empty. Ids are not used, so they may be null or repeat. A model of no documents knows no token.
+        empty. Ids are not used, so they may be null or repeat. A model of no documents knows no token, and an empty
+        table gives no rows.
         """
         texts_seen, train_tokens = int(self.pairs[BOUNDARY].sum()), int(self.pairs.sum())
         distinct_tokens = int(self.distinct_words.sum()) + (texts_seen > 0)

@@ -1,7 +1,7 @@
 """What the operators expect of a table of documents, and how their findings get back to its rows.
 
-A document has a ``doc_id`` and a ``text``. Either may be null and ids may repeat, so findings are keyed by the id
-together with a hash of the text. Other columns travel in a struct, where no working column can clash with them.
+A document has an integer ``doc_id`` and a ``text``. Either may be null and ids may repeat, so findings are keyed by the
+id together with a hash of the text. Other columns travel in a struct, where no working column can clash with them.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -110,6 +110,7 @@ class DigestIndex:
         Each row gives its ``doc_id``, the ``keep_id`` (the smallest id with an equal text), the ``group_size``,
         whether it is ``kept``, and the ``text_sha256`` of its normal form. Other columns are ignored. Exactly one
         row of a group is kept, even among repeated rows: a live one before a new one, and one without an id last.
+        Null and empty texts are one group, texts of any length are compared whole, and an empty table gives no rows.
         """
         content, keys = _content_and_keys(docs)
         hits = self._hits(keys)

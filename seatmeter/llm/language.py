@@ -154,7 +154,7 @@ def identify(
     no evidence, and the rows without an address form one host. ``text_language`` and ``purity`` are what the text
     alone says. A text that is null, has no letters or resembles no known language is ``und``; it is not accepted, and
     neither is a doubtful or a mixed one. Ties go to the language that sorts first. Repeated rows each count, and the
-    results replace columns of the same names.
+    results replace columns of the same names. Texts of any length are read whole, and an empty table gives no rows.
     """
     shared = share(rows.sparkSession, model)
     reading = computed(lambda texts: shared.value.read(texts), "likelihoods array<double>, purity double", utf8())

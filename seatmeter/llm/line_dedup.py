@@ -29,7 +29,8 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool
     """``docs`` with the lines that :func:`keep_bitmaps` rejects taken out of their ``text``.
 
     Every row is returned, with ``n_lines`` (before dropping) and ``n_dropped``, which replace columns of those names.
-    A null text comes back empty, and so does one that loses all its lines.
+    A null text comes back empty, and so does one that loses all its lines. Texts of any length are read whole, other
+    columns pass through, and an empty table gives no rows.
     """
     rows = wrapped(docs).join(keep_bitmaps(docs, min_documents, keep_first), ROW_KEY, "left")
     outcome = computed(

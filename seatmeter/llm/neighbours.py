@@ -52,7 +52,8 @@ class VantageIndex:
 
         With a ``relaxation`` of one the search is exact. A larger factor skips more of each tree, and the neighbour at
         any rank is then at most that many times as far as the true one. Scores are always exact, and ties go to the
-        smaller id. Queries that share an id are answered once, for the smallest of their vectors.
+        smaller id. Queries that share an id are answered once, for the smallest of their vectors. An empty index or
+        an empty table of queries gives no rows.
         """
         if k < 1 or relaxation < 1:
             raise ValueError("Both k and the relaxation have to be at least 1")

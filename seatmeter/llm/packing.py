@@ -93,7 +93,7 @@ def pack(
 
     Every row is a piece of its own, repeated ones too. One whose length is null or not within 1 to ``capacity`` gets
     a null place. Partitions that miss their bound exchange documents up to ``exchanges`` times; that never adds a
-    sequence.
+    sequence. Equal lengths are placed in the order read, other columns pass through, and an empty table gives no rows.
     """
     numbered = pieces.select(F.monotonically_increasing_id().alias("item"), F.struct("*").alias("document"))
     numbered = stored(numbered, "pieces")

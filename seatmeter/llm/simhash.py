@@ -44,7 +44,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
     Fingerprints link if they differ in at most ``max_distance`` bits; zero links like any other. Repeated rows each
     get their row, and other columns are ignored. Rows without an id link too, and a group of only such rows has a
-    null ``component_id``.
+    null ``component_id``. Null and blank texts have the fingerprint zero, texts of any length count whole, and an
+    empty table gives no rows.
     """
     prints, components, heads = _components(docs, shingle_words, max_distance)
     labels = stored(components.join(heads, "root").select("fingerprint", "component_id"), "labels")
@@ -52,7 +53,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Exactly one row, unchanged, from each group of :func:`near_duplicates`: one with the smallest id."""
+    """Exactly one row, unchanged, from each group of :func:`near_duplicates`: one with the smallest id.
+
+    Rows without an id come last, and between different texts under one id, their hash decides.
+    """
     *_, heads = _components(docs, shingle_words, max_distance)
     repeats = Window.partitionBy(*ROW_KEY).orderBy(F.lit(0))
     unrepeated = wrapped(docs).withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")

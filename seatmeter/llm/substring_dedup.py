@@ -44,7 +44,8 @@ def remove_repeats(docs: DataFrame, window: int = 35, single_spaces: bool = Fals
 
     Every row is returned, with ``n_words`` (before removal), ``n_removed`` and ``removed_spans``, which replace
     columns of those names. White space between kept words stays as written, so a text without repeats is unchanged,
-    unless ``single_spaces`` asks for the kept words joined by one space. A null text comes back empty.
+    unless ``single_spaces`` asks for the kept words joined by one space. A null text comes back empty. Texts of any
+    length are read whole, other columns pass through, and an empty table gives no rows.
     """
     rows = wrapped(docs).join(repeated_spans(docs, window), ROW_KEY, "left")
     rows = rows.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))

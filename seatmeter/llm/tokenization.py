@@ -126,7 +126,11 @@ class Tokenizer:
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Every row with the ``ids`` of its whole ``text``, in place of any column of that name. Null counts as empty."""
+    """Every row with the ``ids`` of its whole ``text``, in place of any column of that name.
+
+    A null text is empty and has no ids, and no text is too long. Other columns pass through, null or not, repeated
+    rows are each encoded, and an empty table gives no rows.
+    """
     shared = share(docs.sparkSession, tokenizer)
     return docs.withColumn("ids", computed(lambda texts: shared.value.encode(texts), "array<int>", utf8()))
 

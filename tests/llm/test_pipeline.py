@@ -3,9 +3,11 @@
 import random
 
 import pytest
+import tokenizers
 
 import corpus_pipeline
 from seatmeter.llm.tasks import stored
+from seatmeter.llm.tokenization import vocabulary_path
 from seatmeter.session import small_table
 from tests.llm.corpus import bag, keeps_clashing_columns, odd_documents, with_clashing_columns
 
@@ -63,5 +65,17 @@ def test_a_stage_takes_odd_rows_and_returns_the_columns_it_was_given(spark, tmp_
     assert set(bag(result.select("n_lines", "n_words", "language"))) == {("mine",) * 3}
 
 
+def test_an_export_holds_the_tokens_of_the_cleaned_documents(spark, tmp_path):
+    corpus(spark, tmp_path, [(1, essay(1)), (2, essay(1)), (3, None)])
+    corpus_pipeline.export(spark, str(tmp_path), f"{tmp_path}/out")
+    (document,), (sequence,), (certificate,) = (
+        spark.read.parquet(f"{tmp_path}/out/{name}.parquet").collect()
+        for name in ("documents", "sequences", "certificates")
+    )
+    ids = tokenizers.Tokenizer.from_file(vocabulary_path()).encode(essay(1), add_special_tokens=False).ids
+    assert (document.doc_id, list(memoryview(sequence.ids).cast("I"))) == (1, [*ids, 1])
+    assert certificate.n_sequences == certificate.lower_bound == 1
+
+
 def test_an_empty_corpus_goes_through_every_stage(spark, tmp_path):
     assert [stage.count() for stage in outputs(spark, corpus(spark, tmp_path, []), tmp_path)] == [0] * 5
