@@ -87,6 +87,12 @@ def test_a_log_merges_its_loads_and_reads_the_same_wherever_that_is_stopped(ware
     assert warehouse.loads(log.table.name).select(LOAD_ID).distinct().count() == 4
 
 
+def test_a_log_does_not_hide_behind_a_table_of_its_name(warehouse, rows):
+    warehouse.replace(PLAIN, rows((1, "a")))
+    with pytest.raises(JobFailed, match="not as a view"):
+        BatchLog(PLAIN.name).ensure(warehouse, rows().schema)
+
+
 def test_a_repeated_append_doubles_nothing(warehouse, rows):
     table = Table("appended", partition_by=(LOAD_ID,))
     for load_id in ("first", "second", "second"):
