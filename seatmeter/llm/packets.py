@@ -14,10 +14,10 @@ import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from seatmeter.llm.arrays import bounds_of, members, run_bounds, squeeze, unsqueeze
+from seatmeter.llm.arrays import members, squeeze, unsqueeze
 from seatmeter.llm.tasks import Results, Slices, gathered, map_shards, shards_for
 
-PACKET = "shard int, kind int, hashes binary, columns array<binary>"
+PACKET = "shard int, kind int, hashes binary, steps binary, destinations binary"
 FAN_OUT = 256
 KINDS = 4
 
@@ -25,11 +25,9 @@ _ENTRIES_AT_A_TIME = 400_000
 
 
 class Entries(NamedTuple):
-    """Word positions in documents, each with a ``hash`` of some bytes, a ``kind`` and the ``shard`` that it is for."""
+    """Words by their ``place``, each with a ``hash`` of some bytes, a ``kind`` and the ``shard`` that it is for."""
 
-    doc_key: np.ndarray
-    variant: np.ndarray
-    position: np.ndarray
+    place: np.ndarray
     hash: np.ndarray
     kind: np.ndarray
     shard: np.ndarray
@@ -65,45 +63,40 @@ def receive(packets: DataFrame, route: Route, task: Callable[[Iterator[Entries]]
     return map_shards(packets, route.shards, lambda _, pieces: task(_unpacked(pieces)), columns, ["kind"])
 
 
+def by_kind(parts: Iterable[Entries]) -> Iterator[tuple[int, Iterator[Entries]]]:
+    """Parts of one kind each, in runs of the same kind. Empty parts are left out."""
+    return groupby((part for part in parts if len(part.place)), lambda part: part.kind[0])
+
+
 def in_bulk(parts: Iterable[Entries]) -> Iterator[Entries]:
-    """The same entries in fewer parts, of bounded size."""
-    filled = (part for part in parts if len(part.position))
-    return map(Entries.joined, gathered(filled, _ENTRIES_AT_A_TIME, lambda part: len(part.position)))
+    """The same entries in fewer parts of bounded size, which still have one kind each."""
+    for _, same_kind in by_kind(parts):
+        yield from map(Entries.joined, gathered(same_kind, _ENTRIES_AT_A_TIME, lambda part: len(part.place)))
 
 
 def _relay(station: int, pieces: Slices, stride: int) -> Results:
-    for _, same_kind in groupby(_unpacked(pieces), lambda packet: packet.kind[0]):
-        for entries in in_bulk(same_kind):
-            yield from _packets(entries, stride, station)
+    for entries in in_bulk(_unpacked(pieces)):
+        yield from _packets(entries, stride, station)
 
 
 def _packets(entries: Entries, stride: int, sender: int) -> Results:
-    """Each document is named once in a packet, and its positions are given as steps."""
+    """Places are given as steps from one to the next, which take little more than a byte."""
     rows = []
     for label, chosen in members(entries.shard // stride * KINDS + entries.kind):
         part, (stretch, kind) = entries.at(chosen), divmod(label, KINDS)
-        bounds = run_bounds(part.doc_key, part.variant)
-        firsts = bounds[:-1]
-        steps = np.diff(part.position, prepend=0).astype(np.int32)
-        steps[firsts] = part.position[firsts]
-        documents = np.diff(part.doc_key[firsts], prepend=0), part.variant[firsts], np.diff(bounds)
-        columns = [squeeze(column) for column in (*documents, steps, part.shard.astype(np.int32))]
-        rows.append((stretch * stride + sender % stride, kind, part.hash.tobytes(), columns))
+        steps, destinations = squeeze(np.diff(part.place, prepend=0)), squeeze(part.shard.astype(np.int32))
+        rows.append((stretch * stride + sender % stride, kind, part.hash.tobytes(), steps, destinations))
     if rows:
-        yield dict(zip(("shard", "kind", "hashes", "columns"), zip(*rows, strict=True), strict=True))
+        yield dict(zip(("shard", "kind", "hashes", "steps", "destinations"), zip(*rows, strict=True), strict=True))
 
 
 def _unpacked(pieces: Slices) -> Iterator[Entries]:
     for piece in pieces:
         for packet in piece.to_pylist():
-            key_steps, variants, counts = (unsqueeze(column, np.int64) for column in packet["columns"][:3])
-            steps, shard = (unsqueeze(column, np.int32) for column in packet["columns"][3:])
-            totals = bounds_of(steps)
+            place = np.cumsum(unsqueeze(packet["steps"], np.int64))
             yield Entries(
-                doc_key=np.repeat(np.cumsum(key_steps), counts),
-                variant=np.repeat(variants, counts),
-                position=totals[1:] - np.repeat(totals[bounds_of(counts)[:-1]], counts),
-                hash=np.ndarray(len(steps), f"V{len(packet['hashes']) // len(steps)}", packet["hashes"]),
-                kind=np.full(len(steps), packet["kind"], np.int8),
-                shard=shard,
+                place,
+                hash=np.ndarray(len(place), f"V{len(packet['hashes']) // len(place)}", packet["hashes"]),
+                kind=np.full(len(place), packet["kind"], np.int8),
+                shard=unsqueeze(packet["destinations"], np.int32),
             )

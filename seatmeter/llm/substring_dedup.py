@@ -7,24 +7,27 @@
 
 Extensions are grouped by a 128-bit digest of their words rather than compared in pairs. A passage with a million
 copies therefore costs a million steps, and two places that agree with each other but not with a third are still found.
-Equal hashes within a slice of documents are settled on the spot, and only one of them is shuffled.
+Equal hashes are settled wherever they first meet, and only one of them is shuffled or held in memory.
+
+A hash travels without the name of its document. Each task numbers its words through, and sends only that place along.
+The places that found a match return to one home shard per task, where the list of that task's documents awaits them.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatmeter.llm.arrays import lists, ranges, run_bounds, run_starts
+from seatmeter.llm.arrays import bounds_of, lists, ranges, run_starts
 from seatmeter.llm.documents import ROW_KEY, ROW_KEY_COLUMNS, keyed_texts, unwrapped, utf8, wrapped
-from seatmeter.llm.packets import PACKET, Entries, Route, in_bulk, receive
-from seatmeter.llm.tasks import Results, computed, map_slices, shards_for, shuffle_partitions, stored
+from seatmeter.llm.packets import PACKET, Entries, Route, by_kind, in_bulk, receive
+from seatmeter.llm.tasks import Results, Slices, computed, map_partitions, shards_for, shuffle_partitions, stored
 from seatmeter.llm.words import SPACES, Words, word_starts
 
 # What one task holds at a time: the blocks of so much text, or so many extensions.
@@ -32,8 +35,12 @@ TEXT_BYTES_PER_SHARD = 64 * 2**20
 EXTENSIONS_PER_SHARD = 500_000
 
 # The kinds of entries, in the order in which a shard reads them.
-_INDEXED, _PROBE, _SETTLED = map(np.int8, range(3))
+_INDEXED, _PROBE, _SETTLED, _DOCUMENT = map(np.int8, range(4))
 _SPANS = "array<struct<start: int, stop: int>>"
+# A place is the number of a task, followed by so many bits for the number of a word.
+_WORD_BITS = 38
+# From a slice of documents, their words and each one's first place: entries, and keys that tell which of them match.
+_Hashing = Callable[[pa.RecordBatch, Words, np.ndarray], tuple[Entries, pa.Array]]
 
 _BYTE_HASHES = np.array([xxhash.xxh3_64_intdigest(bytes([byte])) for byte in range(256)], np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -76,28 +83,56 @@ def repeated_spans(docs: DataFrame, window: int = 35) -> DataFrame:
 
     text_bytes = texts.agg(F.sum(F.length("text"))).first()[0]
     route = Route(max(partitions, shards_for(text_bytes, TEXT_BYTES_PER_SHARD)))
-    probes = map_slices(texts, partial(_blocks_and_probes, block=block, route=route), PACKET)
-    window_starts = stored(_spans_found(probes, route, _probe_blocks, before=window - block, after=1), "anchor_hits")
+    probes = partial(_blocks_and_probes, block=block, shards=route.shards)
+    window_starts = stored(_matching_spans(texts, probes, route, before=window - block, after=1), "anchor_hits")
 
     windows = window_starts.select(F.inline("spans")).agg(F.sum(F.col("stop") - F.col("start"))).first()[0]
     route = Route(max(partitions, shards_for(windows, EXTENSIONS_PER_SHARD)))
-    extensions = map_slices(texts.join(window_starts, ROW_KEY), partial(_extend, window=window, route=route), PACKET)
-    return stored(_spans_found(extensions, route, _confirm_extensions, before=0, after=window), "repeated_spans")
+    extensions = partial(_extensions, window=window, shards=route.shards)
+    with_hits = texts.join(window_starts, ROW_KEY)
+    return stored(_matching_spans(with_hits, extensions, route, before=0, after=window), "repeated_spans")
+
+
+def _matching_spans(texts: DataFrame, hashing: _Hashing, route: Route, before: int, after: int) -> DataFrame:
+    """Find the places whose hashes match, and chain the spans from ``before`` words before each to ``after`` it."""
+
+    def send(pieces: Slices) -> Results:
+        next_place = TaskContext.get().partitionId() << _WORD_BITS
+        for docs in pieces:
+            words = Words(docs["text"].to_pylist())
+            # Unused places after each document keep its spans from touching those of the next.
+            bounds = next_place + bounds_of(words.counts + before + after)
+            first_places, next_place = bounds[:-1], bounds[-1]
+            distinct, repeated = _distinct_and_repeated(*hashing(docs, words, first_places))
+            yield from route.send(distinct)
+            yield from route.send(_homeward(repeated, route))
+            yield from route.send(_document_list(docs, words, first_places, route))
+
+    def search(arrivals: Iterator[Entries]) -> Results:
+        for found in in_bulk(_matches(arrivals, route)):
+            yield from route.send(found)
+
+    # The sort lets a repeated task give every word the same place again, in whatever order its rows arrive.
+    packets = map_partitions(texts.sortWithinPartitions(*ROW_KEY), send, PACKET)
+    at_home = partial(_spans_by_document, before=before, after=after)
+    spans = receive(receive(packets, route, search, PACKET), route, at_home, f"{ROW_KEY_COLUMNS}, spans {_SPANS}")
+    # Each of some repeated rows has its own spans, and any one's will do for all.
+    return spans.groupBy(*ROW_KEY).agg(F.max("spans").alias("spans"))
 
 
-def _blocks_and_probes(docs: pa.RecordBatch, block: int, route: Route) -> Results:
-    """Send 32 bits of each rolling hash to its shard. A chance hit is harmless, since its extensions fail."""
-    words = Words(docs["text"].to_pylist())
+def _blocks_and_probes(
+    _: pa.RecordBatch, words: Words, first_places: np.ndarray, block: int, shards: int
+) -> tuple[Entries, pa.Array]:
+    """32 bits of each rolling hash. A chance hit is harmless, since its extensions fail."""
     row, first_word = words.windows(block)
     position, hashes = first_word - words.bounds[row], _rolling_hashes(words, first_word, block)
     entries = Entries(
-        *(docs[name].to_numpy()[row] for name in ROW_KEY),
-        position,
+        place=first_places[row] + position,
         hash=hashes.astype(np.uint32),
         kind=np.where(position % block == 0, _INDEXED, _PROBE),
-        shard=(hashes >> 33).astype(np.int32) % route.shards,
+        shard=(hashes >> 33).astype(np.int32) % shards,
     )
-    return _send_distinct(entries, pa.array(hashes), route)
+    return entries, pa.array(hashes)
 
 
 def _rolling_hashes(words: Words, first_words: np.ndarray, width: int) -> np.ndarray:
@@ -115,9 +150,10 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
     return spread ^ spread >> 29
 
 
-def _extend(docs: pa.RecordBatch, window: int, route: Route) -> Results:
-    """Send the digest of each window that holds a hit to its shard."""
-    words = Words(docs["text"].to_pylist())
+def _extensions(
+    docs: pa.RecordBatch, words: Words, first_places: np.ndarray, window: int, shards: int
+) -> tuple[Entries, pa.Array]:
+    """The digest of each window that holds a hit."""
     span_row = np.repeat(np.arange(len(docs)), docs["spans"].value_lengths().to_numpy())
     start, stop = (field.to_numpy() for field in docs["spans"].flatten().flatten())
     lengths = np.maximum(np.minimum(stop, words.counts[span_row] - window + 1) - start, 0)
@@ -125,99 +161,90 @@ def _extend(docs: pa.RecordBatch, window: int, route: Route) -> Results:
     phrases = words.phrases(words.bounds[row] + position, window)
     digests = np.fromiter(map(xxhash.xxh3_128_digest, phrases), "V16", len(row))
     entries = Entries(
-        *(docs[name].to_numpy()[row] for name in ROW_KEY),
-        position,
+        place=first_places[row] + position,
         hash=digests,
         kind=np.full(len(row), _INDEXED),
-        shard=digests.view(np.int32)[::4] % route.shards,
+        shard=digests.view(np.int32)[::4] % shards,
     )
-    return _send_distinct(entries, _digest_array(digests), route)
+    return entries, _as_keys(digests)
+
 
+def _as_keys(hashes: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(hashes.itemsize), len(hashes), [None, pa.py_buffer(hashes.view(np.uint8))])
 
-def _send_distinct(entries: Entries, keys: pa.Array, route: Route) -> Results:
-    """Of entries with equal ``keys``, send only the first to be compared. All are settled, and may go to any shard."""
+
+def _distinct_and_repeated(entries: Entries, keys: pa.Array) -> tuple[Entries, Entries]:
+    """The first entry of each key, which is indexed if any of them is; and all entries whose key has several."""
     group = keys.dictionary_encode().indices.to_numpy()
     firsts = entries.at(np.flatnonzero(run_starts(np.maximum.accumulate(group))))
     firsts.kind[group[entries.kind == _INDEXED]] = _INDEXED
-    yield from route.send(firsts)
-    yield from route.send(_homeward(entries.at(np.flatnonzero(np.bincount(group)[group] > 1)), route))
+    return firsts, entries.at(np.flatnonzero(np.bincount(group)[group] > 1))
 
 
-def _homeward(found: Entries, route: Route) -> Entries:
-    """Entries as settled, without their hashes and bound for the shard of their document."""
-    home = _mixed((found.doc_key ^ found.variant).view(np.uint64)) % route.shards
-    count = len(home)
-    return found._replace(hash=np.empty(count, "V0"), kind=np.full(count, _SETTLED), shard=home.astype(np.int32))
-
-
-def _read_index(packets: Iterator[Entries]) -> tuple[Entries | None, Iterator[Entries]]:
-    """A shard's indexed entries, if it has any, and its other packets, still unread."""
-    indexed = []
-    for packet in packets:
-        if packet.kind[0] != _INDEXED:
-            packets = chain([packet], packets)
-            break
-        indexed.append(packet)
-    return Entries.joined(indexed) if indexed else None, packets
-
-
-def _probe_blocks(packets: Iterator[Entries]) -> Iterator[Entries]:
-    """Stream a shard's probes past its blocks, and yield both sides of every match."""
-    blocks, others = _read_index(packets)
-    anchor, distinct = pd.factorize(blocks.hash.view(np.uint32) if blocks else np.empty(0, np.uint32))
-    index, is_hit = pd.Index(distinct), np.bincount(anchor) > 1
-    for packet in others:
-        if packet.kind[0] == _PROBE:
-            found = index.get_indexer(packet.hash.view(np.uint32))
-            is_hit[found[found >= 0]] = True
-            packet = packet.at(np.flatnonzero(found >= 0))
-        yield packet
-    if blocks:
-        yield blocks.at(is_hit[anchor])
-
-
-def _confirm_extensions(packets: Iterator[Entries]) -> Iterator[Entries]:
-    windows, settled = _read_index(packets)
-    if windows:
-        group = _digest_array(windows.hash).dictionary_encode().indices.to_numpy()
-        yield windows.at(np.bincount(group)[group] > 1)
-    yield from settled
-
-
-def _digest_array(digests: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(pa.binary(16), len(digests), [None, pa.py_buffer(digests.view(np.uint8))])
-
-
-def _spans_found(
-    packets: DataFrame, route: Route, find: Callable[[Iterator[Entries]], Iterator[Entries]], before: int, after: int
-) -> DataFrame:
-    """Search each shard, and chain the spans from ``before`` words before each found place to ``after`` it."""
+def _home(places: np.ndarray, route: Route) -> np.ndarray:
+    return ((places >> _WORD_BITS) % route.shards).astype(np.int32)
 
-    def search(arrivals: Iterator[Entries]) -> Results:
-        for found in in_bulk(_homeward(part, route) for part in find(arrivals)):
-            yield from route.send(found)
 
-    def chain_at_home(arrivals: Iterator[Entries]) -> Results:
-        spans = np.empty((4, 0), np.int64)
-        for found in in_bulk(arrivals):
-            reach = np.maximum(found.position - before, 0), found.position + after
-            spans = _chained(np.hstack([spans, [found.doc_key, found.variant, *reach]]))
-        bounds = run_bounds(*spans[:2])
+def _homeward(found: Entries, route: Route) -> Entries:
+    """Entries as settled, without their hashes."""
+    count = len(found.place)
+    return Entries(found.place, np.empty(count, "V0"), np.full(count, _SETTLED), _home(found.place, route))
+
+
+def _document_list(docs: pa.RecordBatch, words: Words, first_places: np.ndarray, route: Route) -> Entries:
+    """An entry for each document, which carries its row key and its number of words instead of a hash."""
+    facts = np.column_stack([*(docs[name].to_numpy() for name in ROW_KEY), words.counts])
+    return Entries(first_places, facts.ravel().view("V24"), np.full(len(docs), _DOCUMENT), _home(first_places, route))
+
+
+def _matches(arrivals: Iterator[Entries], route: Route) -> Iterator[Entries]:
+    """What one shard sends home: both sides of every match, and the entries that only pass through."""
+    index = None
+    for kind, parts in by_kind(in_bulk(arrivals)):
+        if kind == _INDEXED:
+            for part in parts:
+                so_far = Entries.joined([index, part]) if index else part
+                index, repeated = _distinct_and_repeated(so_far, _as_keys(so_far.hash))
+                yield _homeward(repeated, route)
+        elif kind != _PROBE:
+            yield from parts
+        elif index:
+            yield from (_homeward(hits, route) for hits in _probe(index, parts))
+
+
+def _probe(blocks: Entries, probes: Iterator[Entries]) -> Iterator[Entries]:
+    """Stream probes past distinct blocks. Yield those that hit, and then the blocks that were hit."""
+    index, is_hit = pd.Index(blocks.hash.view(np.uint32)), np.zeros(len(blocks.place), bool)
+    for part in probes:
+        found = index.get_indexer(part.hash.view(np.uint32))
+        is_hit[found[found >= 0]] = True
+        yield part.at(np.flatnonzero(found >= 0))
+    yield blocks.at(is_hit)
+
+
+def _spans_by_document(arrivals: Iterator[Entries], before: int, after: int) -> Results:
+    """Chain the spans around a home's settled places, and then hand them to its documents as those stream by."""
+    starts, stops = np.empty((2, 0), np.int64)
+    for part in in_bulk(arrivals):
+        if part.kind[0] == _SETTLED:
+            starts, stops = _chained(np.append(starts, part.place - before), np.append(stops, part.place + after))
+            continue
+        *row_key, n_words = part.hash.view(np.int64).reshape(len(part.place), -1).T
+        first_span = np.searchsorted(stops, part.place, "right")
+        counts = np.searchsorted(starts, part.place + n_words) - first_span
+        own, origin = ranges(first_span, counts), np.repeat(part.place, counts)
+        within = [np.maximum(places[own] - origin, 0) for places in (starts, stops)]
         yield {
-            **dict(zip(ROW_KEY, spans[:2, bounds[:-1]], strict=True)),
-            "spans": lists(bounds, pa.StructArray.from_arrays(list(spans[2:]), ["start", "stop"])),
+            **{name: column[counts > 0] for name, column in zip(ROW_KEY, row_key, strict=True)},
+            "spans": lists(bounds_of(counts[counts > 0]), pa.StructArray.from_arrays(within, ["start", "stop"])),
         }
 
-    return receive(receive(packets, route, search, PACKET), route, chain_at_home, f"{ROW_KEY_COLUMNS}, spans {_SPANS}")
-
 
-def _chained(spans: np.ndarray) -> np.ndarray:
-    """Merge the spans of a document that touch. The four rows are the row key, the starts and the stops."""
-    spans = spans[:, np.lexsort(spans[2::-1])]
-    document = np.cumsum(run_starts(*spans[:2])) << 32
-    reach = np.maximum.accumulate(document + spans[3])
-    opens = np.append(True, (document + spans[2])[1:] > reach[:-1])
-    return np.vstack([spans[:3, opens], (reach - document)[np.roll(opens, -1)]])
+def _chained(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Merge the spans that touch. There is a gap wherever as many spans have stopped as have started."""
+    starts, stops = np.sort(starts), np.sort(stops)
+    is_gap = starts[1:] > stops[:-1]
+    return starts[np.append(True, is_gap)], stops[np.append(is_gap, True)]
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array, single_spaces: bool) -> list[tuple[bytes, int, int]]:
