@@ -71,6 +71,15 @@ def test_a_passage_in_every_document_goes_however_many_steps_lead_to_a_shard(spa
     assert cleaned(spark, rows, 35) == bag(brute_force(rows, 35))
 
 
+def test_spans_end_with_their_document_when_entries_are_read_a_few_at_a_time(spark, as_at_scale, monkeypatch):
+    monkeypatch.setattr("seatmeter.llm.packets._ENTRIES_AT_A_TIME", 5)
+    rows = [(doc_id, prose(doc_id % 4, 40) if doc_id % 5 else "") for doc_id in range(60)]
+    # More partitions than shards, so that some tasks share a home.
+    result = remove_repeats(documents(spark, rows, partitions=10)).collect()
+    spans = {row.doc_id: list(map(tuple, row.removed_spans)) for row in result}
+    assert spans == {doc_id: [(0, 40)] if text else [] for doc_id, text in rows}
+
+
 def test_other_columns_pass_through(spark):
     assert keeps_clashing_columns(remove_repeats(with_clashing_columns(documents(spark, [(1, "a a a")])), 2))
 
