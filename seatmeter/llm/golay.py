@@ -7,13 +7,17 @@ common, and its 12-bit index can serve as a join key.
 If two fingerprints differ in at most three bits, one of their four 16-bit quarters is the same. Of the two 24-bit
 segments that remain, one differs in at most one bit. A key is therefore a quarter together with a codeword index of
 one remaining segment. That gives about 25 keys of 28 bits per fingerprint, and no such pair lacks a common key.
+
+Other distances work alike, with one more part than differing bits, and more than half as many segments. Keys then get
+shorter and more numerous as the distance grows, so more pairs have to be verified.
 """
 
 from itertools import combinations
 
 import numpy as np
 
-GUARANTEED_DISTANCE = 3
+# Beyond this, one in a hundred unrelated fingerprints would share a key.
+LARGEST_DISTANCE = 6
 
 # x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1 generates the 23-bit code, and a parity bit extends it.
 _GENERATOR = 0b110001110101
@@ -52,16 +56,20 @@ def nearest_codewords(segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return place, segments[place] >> 12 ^ corrections[place, choice]
 
 
-def fuzzy_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a place in ``fingerprints`` and one of that fingerprint's keys."""
+def fuzzy_keys(fingerprints: np.ndarray, max_distance: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a place in ``fingerprints`` and one of its keys. Any two within ``max_distance`` bits share a key."""
+    n_parts, n_segments = max(max_distance + 1, 2), max_distance // 2 + 1
+    part_bits = 64 // n_parts
+    segment_bits = min((64 - part_bits) // n_segments, 24)
     bits = fingerprints.view(np.uint64)
     places, keys = [], []
-    for _ in range(4):
-        quarter = (bits >> 48).astype(np.int64)
-        for segment in (bits >> 24 & 0xFFFFFF, bits & 0xFFFFFF):
+    for _ in range(n_parts):
+        part = bits >> (64 - part_bits)
+        for number in range(n_segments):
+            segment = (bits >> number * segment_bits) % 2**segment_bits
             place, index = nearest_codewords(segment.astype(np.int64))
             table = len(keys)
             places.append(place)
-            keys.append(table << 28 | quarter[place] << 12 | index)
-        bits = bits << 16 | bits >> 48
+            keys.append((table << part_bits | part[place].astype(np.int64)) << 12 | index)
+        bits = bits << part_bits | part
     return np.concatenate(places), np.concatenate(keys)

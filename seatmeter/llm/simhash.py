@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from seatmeter.llm.arrays import ranges
 from seatmeter.llm.components import EDGE, connected_components, stars
 from seatmeter.llm.documents import ROW_KEY, row_key, unwrapped, utf8, wrapped
-from seatmeter.llm.golay import GUARANTEED_DISTANCE, fuzzy_keys
+from seatmeter.llm.golay import LARGEST_DISTANCE, fuzzy_keys
 from seatmeter.llm.tasks import Results, Slices, computed, map_partitions, map_slices, stored, whole_groups
 from seatmeter.llm.words import LOWER_CASE, Words
 
@@ -65,9 +65,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 def spanning_links(fingerprints: DataFrame, max_distance: int = 3, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Edges that connect exactly those distinct values of ``fingerprint`` that links would connect."""
-    if not 0 <= max_distance <= GUARANTEED_DISTANCE:
-        raise ValueError(f"The keys find links of 0 to {GUARANTEED_DISTANCE} bits")
-    keyed = map_slices(fingerprints.select("fingerprint"), _keys, "key long, fingerprint long")
+    if not 0 <= max_distance <= LARGEST_DISTANCE:
+        raise ValueError(f"The keys find links of 0 to {LARGEST_DISTANCE} bits")
+    keys = partial(_keys, max_distance=max_distance)
+    keyed = map_slices(fingerprints.select("fingerprint"), keys, "key long, fingerprint long")
     crowded = keyed.groupBy("key").agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 1")
     blocks = F.coalesce("blocks", F.lit(1))
     meetings = keyed.join(stored(crowded, "crowded_keys"), "key", "left").select(
@@ -108,9 +109,9 @@ def _fingerprints(texts: pa.BinaryArray, shingle_words: int) -> np.ndarray:
     return result.view(np.int64).ravel()
 
 
-def _keys(rows: pa.RecordBatch) -> Results:
+def _keys(rows: pa.RecordBatch, max_distance: int) -> Results:
     fingerprints = rows["fingerprint"].to_numpy()
-    places, keys = fuzzy_keys(fingerprints)
+    places, keys = fuzzy_keys(fingerprints, max_distance)
     yield {"key": keys, "fingerprint": fingerprints[places]}
 
 

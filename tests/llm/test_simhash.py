@@ -60,6 +60,19 @@ def test_every_change_of_up_to_three_bits_leaves_a_common_key(seed):
     assert len(np.unique(places[np.isin(keys, keys[places == 0])])) == len(changes)
 
 
+@pytest.mark.parametrize("distance", range(golay.LARGEST_DISTANCE + 1))
+def test_changes_of_any_allowed_distance_leave_a_common_key_and_strangers_seldom_have_one(distance):
+    def sharing_a_key(values):
+        places, keys = golay.fuzzy_keys(np.array(values, np.uint64), distance)
+        return len(np.unique(places[np.isin(keys, keys[places == 0])])) - 1
+
+    chance = random.Random(distance)
+    for original in (chance.getrandbits(64) for _ in range(5)):
+        changed = [original ^ sum(1 << bit for bit in chance.sample(range(64), distance)) for _ in range(4000)]
+        assert sharing_a_key([original, *changed]) == 4000
+        assert sharing_a_key([original, *(chance.getrandbits(64) for _ in range(4000))]) < 40
+
+
 def test_matches_brute_force(spark, any_scale):
     rows = odd_documents()
     for doc_id in range(160):
@@ -78,7 +91,7 @@ def test_matches_brute_force(spark, any_scale):
     assert max(map(len, groups.values())) > 5
 
 
-@pytest.mark.parametrize("max_distance", [1, 3])
+@pytest.mark.parametrize("max_distance", [1, 3, 5])
 def test_crowded_keys_are_cut_into_blocks_without_losing_a_link(spark, max_distance):
     chance = random.Random(2)
     values = {chance.getrandbits(12 + 4 * (max_distance - 1)) - 2**40 for _ in range(400)}
@@ -104,8 +117,8 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 
 def test_a_distance_that_the_keys_cannot_guarantee_is_refused(spark):
-    with pytest.raises(ValueError, match="0 to 3 bits"):
-        simhash.spanning_links(small_table(spark, [], "fingerprint long"), max_distance=4)
+    with pytest.raises(ValueError, match="0 to 6 bits"):
+        simhash.spanning_links(small_table(spark, [], "fingerprint long"), max_distance=7)
 
 
 def test_an_empty_table_gives_no_rows(spark):
