@@ -1,6 +1,6 @@
-"""Scoring texts with a class-based bigram model (Brown and others, 1992).
+"""Scoring texts with a class-based n-gram model (Brown and others, 1992).
 
-    P(word | previous word) = P(class of word | class of previous word) P(word | its class)
+    P(word | previous words) = P(class of word | classes of previous words) P(word | its class)
 
 Tokens are the words of a text, with A-Z in lower case, and then one end token. Every count covers the whole training
 corpus, and every word has its own exact count, so the vocabulary is a table that grows with the corpus. Only its most
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatmeter.llm.arrays import bounds_of, lists
+from seatmeter.llm.class_grams import count_grams, gram_cells, shortened, smoothed
 from seatmeter.llm.documents import unwrapped, utf8, without_text
 from seatmeter.llm.tasks import Results, Slices, computed, gathered, map_partitions, share, stored
 from seatmeter.llm.word_classes import BOUNDARY, count_neighbours, exchange
@@ -27,6 +28,7 @@ from seatmeter.llm.words import LOWER_CASE, Words
 _HALF = 0.5
 _ENDINGS = 4093
 _LONGEST_BROADCAST_WORD = 64
+_MOST_CLASS_GRAMS = 2**22
 _PARTIAL_COUNTS_PER_FLUSH = 400_000
 
 
@@ -41,6 +43,8 @@ class Settings:
         exchange_steps: How many times a part of the units may change class.
         broadcast_words: How many words are looked up in memory, at most. Beyond ``clustered_words`` it only
             affects speed.
+        order: The length of the class n-grams. Classes are always found by their bigrams, and a higher order takes
+            one more pass over the texts.
     """
 
     classes: int = 64
@@ -48,10 +52,13 @@ class Settings:
     min_count: int = 10
     exchange_steps: int = 8
     broadcast_words: int = 250_000
+    order: int = 2
 
     def __post_init__(self) -> None:
         if self.classes < 2 or not 0 <= self.clustered_words <= self.broadcast_words:
             raise ValueError("A model needs at least two classes, and has to broadcast the words that it clusters")
+        if self.order < 2 or self.classes**self.order > _MOST_CLASS_GRAMS:
+            raise ValueError(f"The order has to be at least 2, and give at most {_MOST_CLASS_GRAMS:,} class n-grams")
 
 
 @dataclass(frozen=True)
@@ -85,14 +92,14 @@ class ClassModel:
         vocabulary: Every training ``word`` with its count ``n``.
         lexicon: The part of it that is broadcast.
         classes: The class of each unit.
-        pairs: How often each class is followed by each class.
+        grams: The count of each class n-gram, with one axis for each of its classes.
         distinct_words: How many different words each class has.
     """
 
     vocabulary: DataFrame
     lexicon: Lexicon
     classes: np.ndarray
-    pairs: np.ndarray
+    grams: np.ndarray
     distinct_words: np.ndarray
 
     @classmethod
@@ -103,28 +110,30 @@ class ClassModel:
         vocabulary = stored(partial_counts.groupBy("word", "ending").agg(F.sum("n").alias("n")), "vocabulary")
         lexicon = _most_frequent(vocabulary, settings)
         shared = share(docs.sparkSession, lexicon)
-        neighbours = count_neighbours(
-            texts, lambda piece: shared.value.look_up(Words(piece["text"].to_pylist(), LOWER_CASE))[1], lexicon.units
-        )
-        classes, pairs = exchange(neighbours, lexicon.units, settings.classes, settings.exchange_steps)
+
+        def to_units(piece: pa.RecordBatch) -> np.ndarray:
+            return shared.value.look_up(Words(piece["text"].to_pylist(), LOWER_CASE))[1]
+
+        neighbours = count_neighbours(texts, to_units, lexicon.units)
+        classes, grams = exchange(neighbours, lexicon.units, settings.classes, settings.exchange_steps)
+        if settings.order > grams.ndim:
+            grams = count_grams(texts, lambda piece: classes[to_units(piece)], settings.classes, settings.order)
 
         by_ending = vocabulary.groupBy("ending").count().toArrow()
         words_of_unit = np.bincount(by_ending["ending"].to_numpy(), by_ending["count"].to_numpy(), lexicon.units)
         words_of_unit -= np.bincount(_ending_units(lexicon.words[: lexicon.clustered]), minlength=lexicon.units)
         words_of_unit[1 + _ENDINGS :] = 1
-        return cls(vocabulary, lexicon, classes, pairs, np.bincount(classes, words_of_unit, settings.classes))
+        return cls(vocabulary, lexicon, classes, grams, np.bincount(classes, words_of_unit, settings.classes))
 
     def transitions(self) -> np.ndarray:
-        """The probability of each class after each class, with Witten-Bell smoothing towards the classes' shares."""
-        seen = self.pairs.sum(axis=1)
-        shares = (seen + _HALF) / (seen + _HALF).sum()
-        novel = np.maximum(np.count_nonzero(self.pairs, axis=1), 1)[:, None]
-        return (self.pairs + novel * shares) / (seen[:, None] + novel)
+        """The smoothed probability of each class (last axis) after each history of classes."""
+        return smoothed(self.grams, _HALF)
 
     def class_weights(self) -> np.ndarray:
         """What a word's count plus a half is divided by for its emission. Each class allows for an unknown word."""
-        weights = self.pairs.sum(axis=1) + _HALF * (self.distinct_words + 1)
-        weights[BOUNDARY] = self.pairs[BOUNDARY].sum() + _HALF
+        sizes = shortened(self.grams, 1)
+        weights = sizes + _HALF * (self.distinct_words + 1)
+        weights[BOUNDARY] = sizes[BOUNDARY] + _HALF
         return weights
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -136,7 +145,7 @@ class ClassModel:
         empty. Ids are not used, so they may be null or repeat. A model of no documents knows no token, and an empty
         table gives no rows.
         """
-        texts_seen, train_tokens = int(self.pairs[BOUNDARY].sum()), int(self.pairs.sum())
+        texts_seen, train_tokens = int(self.grams[..., BOUNDARY].sum()), int(self.grams.sum())
         distinct_tokens = int(self.distinct_words.sum()) + (texts_seen > 0)
         steps = np.log10(self.transitions() / self.class_weights())
         shared = share(docs.sparkSession, (self.lexicon, self.classes, steps))
@@ -200,7 +209,7 @@ def _score_in_memory(texts: pa.BinaryArray, lexicon: Lexicon, classes: np.ndarra
     row = np.repeat(np.arange(len(texts)), words.counts)
     n_others = np.bincount(row[places < 0], minlength=len(texts))
     count_logs = np.log10(np.append(lexicon.counts, 0) + _HALF)[places]
-    class_logs = steps[classes[units[:-1]], classes[units[1:]]]
+    class_logs = steps.ravel()[gram_cells(classes[units], len(steps), steps.ndim)]
     fields = {
         "n_tokens": words.counts + 1,
         "n_found": words.counts - n_others,

@@ -17,6 +17,7 @@ from tests.llm.corpus import (
     keeps_clashing_columns,
     lower_ascii,
     odd_documents,
+    prose,
     with_clashing_columns,
     words_of,
 )
@@ -111,8 +112,41 @@ def test_scores_match_brute_force(spark, any_scale):
     assert model.transitions().sum(axis=1) == pytest.approx(1)
 
 
-def test_a_model_of_no_documents_scores_odd_rows_and_empty_tables(spark):
-    model = ClassModel.fit(documents(spark, []), Settings(exchange_steps=1))
+def test_longer_histories_match_brute_force_and_stop_at_the_start_of_a_text(spark, as_at_scale):
+    texts = [*(sentences(seed, seed % 4) for seed in range(60)), None, "one", "verb1 the2", prose(1, 400)]
+    docs = documents(spark, enumerate(texts))
+    model = ClassModel.fit(docs, Settings(classes=5, exchange_steps=1, order=4))
+    counts = Counter(token for text in texts for token in tokens_of(text))
+    classes, weights = classes_of(model, counts), model.class_weights()
+
+    def grams_of(text):
+        padded = [classes[token] for token in [END] * 3 + tokens_of(text)]
+        return [tuple(padded[start : start + 4]) for start in range(len(padded) - 3)]
+
+    seen = Counter(gram[cut:] for text in texts for gram in grams_of(text) for cut in range(4))
+
+    def transition(gram):
+        if len(gram) == 1:
+            return (seen[gram] + 0.5) / (counts.total() + 0.5 * 5)
+        followers = [seen[*gram[:-1], follower] for follower in range(5)]
+        novel = max(np.count_nonzero(followers), 1)
+        return (seen[gram] + novel * transition(gram[1:])) / (sum(followers) + novel)
+
+    for row, text in zip(sorted(model.score(docs).collect()), texts, strict=True):
+        emissions = [(counts[token] + 0.5) / weights[classes[token]] for token in tokens_of(text)]
+        assert row.score == pytest.approx(sum(map(math.log10, [*emissions, *map(transition, grams_of(text))])))
+    assert model.transitions().sum(axis=-1) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("order", [1, 4])
+def test_an_order_that_is_too_low_or_too_large_to_broadcast_is_refused(order):
+    with pytest.raises(ValueError, match="order"):
+        Settings(order=order)
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_a_model_of_no_documents_scores_odd_rows_and_empty_tables(spark, order):
+    model = ClassModel.fit(documents(spark, []), Settings(exchange_steps=1, order=order))
     assert model.score(documents(spark, [])).collect() == []
     scores = model.score(with_clashing_columns(documents(spark, odd_documents())))
     assert keeps_clashing_columns(scores)
