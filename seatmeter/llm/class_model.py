@@ -52,7 +52,7 @@ class Settings:
     min_count: int = 10
     exchange_steps: int = 8
     broadcast_words: int = 250_000
-    order: int = 2
+    order: int = 3
 
     def __post_init__(self) -> None:
         if self.classes < 2 or not 0 <= self.clustered_words <= self.broadcast_words:

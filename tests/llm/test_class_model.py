@@ -83,9 +83,10 @@ def test_exchange_separates_parts_of_speech_and_so_notices_word_order(spark):
     assert fluent.perplexity < 9
 
 
-def test_scores_match_brute_force(spark, any_scale):
+def test_bigram_scores_match_brute_force(spark, any_scale):
     training = [(seed, f"{sentences(seed, 3)} Rare{seed % 25} once{seed}") for seed in range(50)] + odd_documents()
-    model = ClassModel.fit(documents(spark, training), Settings(6, 12, 2, exchange_steps=2, broadcast_words=30))
+    settings = Settings(6, 12, 2, exchange_steps=2, broadcast_words=30, order=2)
+    model = ClassModel.fit(documents(spark, training), settings)
     scored = [*training, (7000, "never seen NOUN1"), (7001, None)]
 
     counts = Counter(token for _, text in training for token in tokens_of(text))
