@@ -1,7 +1,8 @@
 """Nearest neighbours by Euclidean distance, from one vantage-point tree per shard of the vectors.
 
-A tree is one row of bounded size, and so is a block of queries. Every block visits every tree through an ordinary
-join, so neither the vectors nor the queries are broadcast or collected.
+A tree is one row of bounded size, and so is a block of queries. A task holds a panel of many blocks while a lane of
+trees streams past it, so neither the vectors nor the queries are broadcast or collected. The neighbours found in one
+tree prune the search of the next, and only the best of a whole lane leave the task.
 """
 
 from collections.abc import Iterator
@@ -12,19 +13,22 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatmeter.llm.arrays import run_bounds
-from seatmeter.llm.tasks import Results, Slices, map_shards, map_slices, shards_for, shuffle_partitions, stored
+from seatmeter.llm.tasks import Results, Slices, map_shards, shards_for, shuffle_partitions, stored
 from seatmeter.llm.vantage_tree import Nearest, VantageTree
 
 # Sizes are counted in vector components, so that they bound memory whatever the dimension.
 NUMBERS_PER_TREE = 2**18
 NUMBERS_PER_QUERY_BLOCK = 2**16
+BLOCKS_PER_PANEL = 128
+TREES_PER_LANE = 64
 RELAXATION = 2.0
 
 _BLOCK = "shard int, dimensions int, ids binary, points binary"
+_FOUND = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
@@ -58,25 +62,28 @@ class VantageIndex:
         if k < 1 or relaxation < 1:
             raise ValueError("Both k and the relaxation have to be at least 1")
         distinct = _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-        asking, n_blocks = _dealt(distinct, NUMBERS_PER_QUERY_BLOCK)
-        n_shards = (self.trees.agg(F.max("shard")).first()[0] or 0) + 1
-        blocks = map_shards(asking, n_blocks, _bundle, _BLOCK, ["dimensions", "vec_id"]).selectExpr(
-            "shard AS block",
-            "dimensions",
-            "ids AS query_ids",
-            "points AS queries",
-            f"explode(sequence(0, {n_shards - 1})) AS shard",
+        asking, n_blocks = _dealt(distinct, NUMBERS_PER_QUERY_BLOCK, more_per_vector=2 * k)
+        blocks = map_shards(asking, n_blocks, _bundle, _BLOCK, ["dimensions", "vec_id"])
+        n_trees = (self.trees.agg(F.max("shard")).first()[0] or 0) + 1
+        panels = shards_for(n_blocks, BLOCKS_PER_PANEL)
+        to_fill_the_cluster = shards_for(shuffle_partitions(queries.sparkSession), panels)
+        lanes = min(n_trees, max(to_fill_the_cluster, shards_for(n_trees, TREES_PER_LANE)))
+        blocks = blocks.withColumns({"panel": F.col("shard") % panels, "lane": _each_below(lanes)})
+        trees = self.trees.withColumns({"panel": _each_below(panels), "lane": F.col("shard") % lanes})
+        meetings = blocks.unionByName(trees, allowMissingColumns=True).withColumns(
+            {"is_tree": F.isnotnull("radii"), "number": F.col("shard"), "shard": F.col("panel") * lanes + F.col("lane")}
         )
-        trees = self.trees.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        # These few rows stand for much work, so their partitions must not be merged by size.
-        tasks = min(n_shards * n_blocks, shuffle_partitions(queries.sparkSession))
-        trees, blocks = (side.repartition(tasks, "shard", "block", "dimensions") for side in (trees, blocks))
-        visits = trees.join(blocks.hint("merge"), ["shard", "block", "dimensions"])
         search = partial(_search, k=k, relaxation=relaxation, skip_own_id=skip_own_id)
-        found = map_slices(visits, search, "query_id long, vec_id long, score double")
+        found = map_shards(meetings, panels * lanes, search, _FOUND, ["is_tree", "number"])
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
+    def recall(self, queries: DataFrame, k: int = 10, relaxation: float = RELAXATION) -> float:
+        """The share of the exact neighbours that a search at this ``relaxation`` finds; one if there are none."""
+        exact, relaxed = (self.search(queries, k, factor).select("query_id", "vec_id") for factor in (1, relaxation))
+        marked = exact.join(relaxed.distinct().withColumn("found", F.lit(1)), exact.columns, "left")
+        return marked.agg(F.coalesce(F.avg(F.zeroifnull("found")), F.lit(1.0))).first()[0]
+
 
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
@@ -86,11 +93,15 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("vec_id") & (magnitude > 0) & (magnitude < float("inf")) & is_complete)
 
 
-def _dealt(vectors: DataFrame, numbers_per_shard: int) -> tuple[DataFrame, int]:
+def _each_below(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
+def _dealt(vectors: DataFrame, numbers_per_shard: int, more_per_vector: int = 0) -> tuple[DataFrame, int]:
     """The vectors with an evenly spread ``shard``. They are stored, so that a repeated task deals them alike."""
     numbered = vectors.withColumns({"dimensions": F.size("embedding"), "row": F.monotonically_increasing_id()})
     numbered = stored(numbered, "vectors")
-    shards = shards_for(numbered.agg(F.sum("dimensions")).first()[0], numbers_per_shard)
+    shards = shards_for(numbered.agg(F.sum(F.col("dimensions") + more_per_vector)).first()[0], numbers_per_shard)
     return numbered.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards))), shards
 
 
@@ -116,16 +127,22 @@ def _bundle(block: int, vectors: Slices) -> Results:
         yield _row(block, ids=ids, points=points)
 
 
-def _search(visits: pa.RecordBatch, k: int, relaxation: float, skip_own_id: bool) -> Results:
-    for visit in visits.to_pylist():
-        ids, query_ids = (np.frombuffer(visit[name], np.int64) for name in ("ids", "query_ids"))
-        shape = (-1, visit["dimensions"])
-        points, queries = (np.frombuffer(visit[name]).reshape(shape) for name in ("points", "queries"))
-        nearest = Nearest(query_ids, queries, k, skip_own_id)
-        VantageTree(ids, points, np.frombuffer(visit["radii"])).search(nearest, relaxation)
+def _search(_: int, rows: Slices, k: int, relaxation: float, skip_own_id: bool) -> Results:
+    """Read the blocks of a panel, and then search each tree that follows for all of their queries."""
+    panel: list[Nearest] = []
+    for row in (row for piece in rows for row in piece.to_pylist()):
+        ids, points = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["points"]).reshape(-1, row["dimensions"])
+        if not row["is_tree"]:
+            panel.append(Nearest(ids, points, k, skip_own_id))
+            continue
+        tree = VantageTree(ids, points, np.frombuffer(row["radii"]))
+        for nearest in panel:
+            if nearest.queries.shape[1] == row["dimensions"]:
+                tree.search(nearest, relaxation)
+    for nearest in panel:
         query, place = np.nonzero(np.isfinite(nearest.distances))
         yield {
-            "query_id": query_ids[query],
+            "query_id": nearest.query_ids[query],
             "vec_id": nearest.ids[query, place],
             "score": nearest.distances[query, place],
         }

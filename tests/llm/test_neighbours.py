@@ -40,8 +40,11 @@ def test_factor_one_is_exact_even_among_ties(spark, any_scale):
     assert searched(spark, on_a_grid, relaxation=1) == list(brute_force(on_a_grid))
 
 
-def test_many_blocks_of_queries_each_visit_every_tree(spark, monkeypatch):
+@pytest.mark.parametrize(("blocks_per_panel", "trees_per_lane"), [(128, 64), (2, 64), (5, 1)])
+def test_many_blocks_of_queries_each_visit_every_tree(spark, monkeypatch, blocks_per_panel, trees_per_lane):
     monkeypatch.setattr("seatmeter.llm.neighbours.NUMBERS_PER_QUERY_BLOCK", 40)
+    monkeypatch.setattr("seatmeter.llm.neighbours.BLOCKS_PER_PANEL", blocks_per_panel)
+    monkeypatch.setattr("seatmeter.llm.neighbours.TREES_PER_LANE", trees_per_lane)
     points = clustered(2000, 8)
     assert searched(spark, points, relaxation=1) == list(brute_force(points))
 
@@ -54,6 +57,19 @@ def test_the_usual_factor_recalls_nine_in_ten(spark, dimensions):
     assert all(best[3] <= row[3] <= 2 * best[3] for row, best in zip(found, true, strict=True))
 
 
+@pytest.mark.parametrize(("relaxation", "least", "most"), [(2, 0.9, 1), (1000, 0.2, 0.99)])
+def test_the_measured_recall_is_that_against_brute_force(spark, set_conf, relaxation, least, most):
+    # With one partition all trees are in one lane, where the relaxed bound is at its tightest.
+    set_conf("spark.sql.shuffle.partitions", "1")
+    points = clustered(6000, 4)
+    table = vectors(spark, enumerate(points.tolist()))
+    index, queries = VantageIndex.build(table, numbers_per_tree=points.size // 4), table.where("vec_id % 100 = 0")
+    found = {(row.query_id, row.vec_id) for row in index.search(queries, relaxation=relaxation).collect()}
+    recall = np.mean([row[0:3:2] in found for row in brute_force(points)])
+    assert index.recall(queries, relaxation=relaxation) == pytest.approx(recall)
+    assert least <= recall <= most
+
+
 def test_a_larger_factor_prunes_more():
     points = clustered(4000, 8)
     tree, work = VantageTree.build(np.arange(4000), points), []
@@ -76,3 +92,4 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
 def test_empty_tables_give_no_rows(spark):
     nothing, one = vectors(spark, []), vectors(spark, [(1, [1.0])])
     assert VantageIndex.build(nothing).search(one).collect() == VantageIndex.build(one).search(nothing).collect() == []
+    assert VantageIndex.build(nothing).recall(one) == 1
