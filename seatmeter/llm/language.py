@@ -46,6 +46,8 @@ _PASSAGE_LETTERS = 200
 # ASCII letters are lowered, all other ASCII characters separate words, and further bytes stay as they are.
 _LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)).lower()
 _LEVELS = ["suffix", "domain", "host"]
+# A host's last two labels, or three as in example.co.uk. Trying only whole labels keeps the search linear.
+_DOMAIN = r"(?<![^.])[^.]*+(\.(ac|co|com|edu|gov|net|org)(?=\.\w\w$))?(\.[^.]++)?$"
 
 
 @dataclass(frozen=True)
@@ -131,7 +133,8 @@ def fit_text_model(labelled: DataFrame, examples_per_language: int = 2000) -> Te
 def read_markup(pages: DataFrame) -> DataFrame:
     """``pages`` with their ``html`` turned into the main ``text`` and the ``declared`` language, null if none is.
 
-    Scripts, styles, comments, navigation and footers are left out. A null page has an empty text.
+    Scripts, styles, comments, navigation and footers are left out. A null page has an empty text, and a numeric
+    reference that names no character becomes the replacement character.
     """
     page = F.col("html").cast("string")
     declarations = (
@@ -141,6 +144,8 @@ def read_markup(pages: DataFrame) -> DataFrame:
     declared = F.coalesce(*(F.nullif(F.regexp_extract(page, pattern, 1), F.lit("")) for pattern in declarations))
     not_text = r"(?is)<(script|style|nav|footer|aside)[\s>].*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>"
     visible = F.coalesce(F.regexp_replace(page, not_text, " "), F.lit(""))
+    # Python refuses to read numbers of thousands of digits, and eight are beyond Unicode already.
+    visible = F.regexp_replace(visible, r"&#(?=\d{9})0*(\d{1,8})\d*", "&#$1")
     text = computed(lambda texts: [html.unescape(text) for text in texts.to_pylist()], "string", visible)
     return pages.withColumns({"text": text, "declared": declared}).drop("html")
 
@@ -166,7 +171,7 @@ def identify(
     )
     evidence = stored(evidence.select("document", "host", "declared", "reading.*"), "language_evidence").withColumns(
         {
-            "domain": F.regexp_extract("host", r"[^.]*(\.(ac|co|com|edu|gov|net|org)(?=\.\w\w$))?(\.[^.]+)?$", 0),
+            "domain": F.regexp_extract("host", _DOMAIN, 0),
             "suffix": F.regexp_extract("host", r"\.([^.]+)$", 1),
             "own_votes": F.coalesce(_softmax(F.col("likelihoods")), F.array_repeat(F.lit(0.0), len(model.languages))),
         }

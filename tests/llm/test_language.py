@@ -81,6 +81,18 @@ def test_markup_gives_the_main_text_and_the_declaration(spark):
     assert [(row.text.strip(), row.declared) for row in read.collect()] == [page[1:] for page in pages]
 
 
+def test_character_references_of_any_length_are_read(spark):
+    pages = [(f"a&#{digits};b",) for digits in ("9" * 5000, "0" * 5000, "0" * 5000 + "233", "128512")]
+    read = language.read_markup(small_table(spark, pages, "html string"))
+    assert [row.text for row in read.collect()] == ["a\ufffdb", "a\ufffdb", "aéb", "a😀b"]
+
+
+def test_hosts_of_any_length_find_their_domain(spark, model):
+    known = [(GERMAN, "www.one.co.zz", None)] * 20 + [(FRENCH, "www.two.co.zz", None)] * 40
+    doubtful = [(EITHER, f"{'a' * 200_000}.{'b' * 200_000}.{domain}.co.zz", None) for domain in ("one", "two")]
+    assert [row.language for row in verdicts(spark, model, doubtful + known)[:2]] == ["de", "fr"]
+
+
 def test_odd_rows_each_get_a_verdict_and_keep_their_columns(spark, model):
     docs = with_clashing_columns(documents(spark, odd_documents())).withColumn("Language", F.lit("mine"))
     result = language.identify(docs, model)
