@@ -13,6 +13,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seatmeter.llm import language, line_dedup, packing, simhash, substring_dedup
 from seatmeter.llm.documents import unwrapped
@@ -33,7 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that ten or more documents hold. A document that loses all its lines stays, empty."""
-    return _with_new_text(line_dedup.drop_common_lines(_set_aside(docs), min_documents=10))
+    return _with_new_text(line_dedup.drop_common_lines(_set_aside(docs), min_documents=10), docs.schema)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every run of 35 words that still occurs more than once. Other texts stay exactly as they are."""
-    return _with_new_text(substring_dedup.remove_repeats(_set_aside(docs), window=35))
+    return _with_new_text(substring_dedup.remove_repeats(_set_aside(docs), window=35), docs.schema)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -85,10 +86,10 @@ def _set_aside(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("document"))
 
 
-def _with_new_text(edited: DataFrame) -> DataFrame:
-    has_length = "n_chars" in edited.schema["document"].dataType.names
-    length = {"n_chars": F.length("text").cast("long")} if has_length else {}
-    return unwrapped(edited, text=F.col("text"), **length)
+def _with_new_text(edited: DataFrame, given: StructType) -> DataFrame:
+    """The rows that were set aside, with the edited text and its length, under the ``given`` names and types."""
+    length = {"n_chars": F.length("text").cast(field.dataType) for field in given if field.name.lower() == "n_chars"}
+    return unwrapped(edited, text=F.col("text"), **length).toDF(*given.names)
 
 
 if __name__ == "__main__":
