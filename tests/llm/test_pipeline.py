@@ -65,6 +65,15 @@ def test_a_stage_takes_odd_rows_and_returns_the_columns_it_was_given(spark, tmp_
     assert set(bag(result.select("n_lines", "n_words", "language"))) == {("mine",) * 3}
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_common_lines, corpus_pipeline.remove_repeated_passages])
+def test_an_edited_text_gets_its_length_however_the_columns_are_spelled_and_typed(spark, tmp_path, stage):
+    rows = [(doc_id, f"own{doc_id}\n{essay(0, 40)}", 284) for doc_id in range(10)]
+    docs = small_table(spark, rows, "DOC_ID int, Text string, N_CHARS int")
+    result = stage(spark, docs, str(tmp_path))
+    assert result.dtypes == docs.dtypes
+    assert bag(result) == bag((doc_id, f"own{doc_id}", 4) for doc_id in range(10))
+
+
 def test_an_export_holds_the_tokens_of_the_cleaned_documents(spark, tmp_path):
     corpus(spark, tmp_path, [(1, essay(1)), (2, essay(1)), (3, None)])
     corpus_pipeline.export(spark, str(tmp_path), f"{tmp_path}/out")
