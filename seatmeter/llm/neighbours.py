@@ -1,33 +1,57 @@
 """Nearest neighbours by Euclidean distance, from one vantage-point tree per shard of the vectors.
 
-A tree is one row of bounded size, and so is a block of queries. A task holds a panel of many blocks while a lane of
-trees streams past it, so neither the vectors nor the queries are broadcast or collected. The neighbours found in one
-tree prune the search of the next, and only the best of a whole lane leave the task.
+A few levels of vantage points part the space into regions, and each region's vectors are dealt into trees of bounded
+size. A query first searches the trees of its own region. It then goes only to those other regions that the triangle
+inequality cannot rule out, given the neighbours that it has found at home.
+
+A tree is one row, and so is a block of queries. A task holds a panel of many blocks while a lane of one region's trees
+streams past it, and a region gets as many panels and lanes as its load asks for. The neighbours found in one tree
+prune the search of the next, and only the best of a whole lane leave the task. Only the regions are broadcast.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import groupby
+from operator import itemgetter
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatmeter.llm.arrays import run_bounds
-from seatmeter.llm.tasks import Results, Slices, map_shards, shards_for, shuffle_partitions, stored
-from seatmeter.llm.vantage_tree import Nearest, VantageTree
+from seatmeter.llm.arrays import members
+from seatmeter.llm.tasks import (
+    Results,
+    Slices,
+    computed,
+    gathered,
+    map_shards,
+    map_slices,
+    shards_for,
+    share,
+    shuffle_partitions,
+    stored,
+)
+from seatmeter.llm.vantage_tree import Nearest, Regions, VantageTree, fitted
+from seatmeter.session import small_table
 
 # Sizes are counted in vector components, so that they bound memory whatever the dimension.
 NUMBERS_PER_TREE = 2**18
 NUMBERS_PER_QUERY_BLOCK = 2**16
+NUMBERS_IN_SAMPLE = 2**23
 BLOCKS_PER_PANEL = 128
 TREES_PER_LANE = 64
 RELAXATION = 2.0
 
-_BLOCK = "shard int, dimensions int, ids binary, points binary"
+_FEWEST_SAMPLED_PER_REGION, _MOST_SAMPLED_PER_REGION = 16, 128
+_MOST_REGIONS = 2**13
+# The row of an index that holds the regions instead of a tree.
+_TOP = -1
+# A tree, or a block of queries with the reach of each as its radius.
+_BLOCK = "region int, number long, dimensions int, ids binary, points binary, radii binary"
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -43,40 +67,53 @@ class VantageIndex:
     trees: DataFrame
 
     @classmethod
-    def build(cls, vectors: DataFrame, numbers_per_tree: int = NUMBERS_PER_TREE) -> Self:
-        """Index every usable vector."""
-        usable, shards = _dealt(_usable(vectors), numbers_per_tree)
-        trees = map_shards(usable, shards, _plant, f"{_BLOCK}, radii binary", ["dimensions", "vec_id"])
-        return cls(stored(trees, "trees"))
+    def build(
+        cls, vectors: DataFrame, numbers_per_tree: int = NUMBERS_PER_TREE, numbers_in_sample: int = NUMBERS_IN_SAMPLE
+    ) -> Self:
+        """Index every usable vector. The regions are fitted on a sample of at most ``numbers_in_sample`` components."""
+        spark, usable = vectors.sparkSession, _usable(vectors)
+        regions = _fit_regions(usable, numbers_per_tree, numbers_in_sample)
+        home = computed(partial(_homes, regions=share(spark, regions)), "int", F.col("embedding"))
+        # Stored, so that a repeated task deals the vectors alike.
+        placed = stored(usable.withColumns({"region": home, "row": F.monotonically_increasing_id()}), "vectors")
+        shares, n_trees = [], 0
+        for region, numbers in sorted(placed.groupBy("region").agg(F.sum(F.size("embedding"))).collect()):
+            shares.append((region, n_trees, shards_for(numbers, numbers_per_tree)))
+            n_trees += shares[-1][-1]
+        dealt = placed.join(F.broadcast(small_table(spark, shares, "region int, first int, trees int")), "region")
+        dealt = dealt.withColumn("shard", F.col("first") + F.pmod(F.xxhash64("row"), "trees"))
+        trees = map_shards(dealt.drop("trees"), max(n_trees, 1), _plant, _BLOCK, ["vec_id", "row"])
+        top = (_TOP, 0, regions.points.shape[1], b"", regions.points.tobytes(), regions.radii.tobytes())
+        return cls(stored(trees.union(small_table(spark, [top], _BLOCK)), "trees"))
 
     def search(
         self, queries: DataFrame, k: int = 10, relaxation: float = RELAXATION, skip_own_id: bool = True
     ) -> DataFrame:
         """Up to ``k`` rows per query: ``query_id``, ``rank`` (from 1), ``vec_id`` and the distance as ``score``.
 
-        With a ``relaxation`` of one the search is exact. A larger factor skips more of each tree, and the neighbour at
-        any rank is then at most that many times as far as the true one. Scores are always exact, and ties go to the
-        smaller id. Queries that share an id are answered once, for the smallest of their vectors. An empty index or
-        an empty table of queries gives no rows.
+        With a ``relaxation`` of one the search is exact. A larger factor skips more regions and more of each tree,
+        and the neighbour at any rank is then at most that many times as far as the true one. Scores are always exact,
+        and ties go to the smaller id. Queries that share an id are answered once, for the smallest of their vectors.
+        An empty index or an empty table of queries gives no rows, nor does a distance that exceeds every double.
         """
         if k < 1 or relaxation < 1:
             raise ValueError("Both k and the relaxation have to be at least 1")
-        distinct = _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-        asking, n_blocks = _dealt(distinct, NUMBERS_PER_QUERY_BLOCK, more_per_vector=2 * k)
-        blocks = map_shards(asking, n_blocks, _bundle, _BLOCK, ["dimensions", "vec_id"])
-        n_trees = (self.trees.agg(F.max("shard")).first()[0] or 0) + 1
-        panels = shards_for(n_blocks, BLOCKS_PER_PANEL)
-        to_fill_the_cluster = shards_for(shuffle_partitions(queries.sparkSession), panels)
-        lanes = min(n_trees, max(to_fill_the_cluster, shards_for(n_trees, TREES_PER_LANE)))
-        blocks = blocks.withColumns({"panel": F.col("shard") % panels, "lane": _each_below(lanes)})
-        trees = self.trees.withColumns({"panel": _each_below(panels), "lane": F.col("shard") % lanes})
-        meetings = blocks.unionByName(trees, allowMissingColumns=True).withColumns(
-            {"is_tree": F.isnotnull("radii"), "number": F.col("shard"), "shard": F.col("panel") * lanes + F.col("lane")}
-        )
+        regions = Regions(*_arrays(self.trees.where(F.col("region") == _TOP).collect())[1:])
+        sizes = dict(self.trees.where(F.col("region") != _TOP).groupBy("region").count().collect())
+        send = partial(_send, regions=share(queries.sparkSession, regions), k=k, relaxation=relaxation)
         search = partial(_search, k=k, relaxation=relaxation, skip_own_id=skip_own_id)
-        found = map_shards(meetings, panels * lanes, search, _FOUND, ["is_tree", "number"])
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+        def visit(asking: DataFrame, at_home: bool) -> DataFrame:
+            return self._visit(asking, partial(send, at_home=at_home), search, sizes)
+
+        asking = stored(_usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding")), "queries")
+        at_home = _best(visit(asking.withColumn("reach", F.lit(np.inf)), at_home=True), k)
+        if not len(regions.radii):
+            return at_home
+        at_home = stored(at_home, "neighbours_at_home")
+        reach = at_home.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS reach")
+        bounded = stored(asking.join(reach, "vec_id", "left").fillna(np.inf, "reach"), "bounded_queries")
+        return _best(at_home.drop("rank").unionByName(visit(bounded, at_home=False)), k)
 
     def recall(self, queries: DataFrame, k: int = 10, relaxation: float = RELAXATION) -> float:
         """The share of the exact neighbours that a search at this ``relaxation`` finds; one if there are none."""
@@ -84,6 +121,29 @@ class VantageIndex:
         marked = exact.join(relaxed.distinct().withColumn("found", F.lit(1)), exact.columns, "left")
         return marked.agg(F.coalesce(F.avg(F.zeroifnull("found")), F.lit(1.0))).first()[0]
 
+    def _visit(self, queries: DataFrame, send: Callable, search: Callable, trees_of: dict[int, int]) -> DataFrame:
+        """Let the blocks that ``send`` makes meet every tree of their region. No other tree is shuffled."""
+        spark = queries.sparkSession
+        demand = dict(map_slices(queries, send, "region int, size long").groupBy("region").sum("size").collect())
+        work = {region: demand[region] * trees_of[region] for region in sorted(demand.keys() & trees_of.keys())}
+        work_per_task = shards_for(sum(work.values()), shuffle_partitions(spark))
+        grids, n_cells = [], 0
+        for region, amount in work.items():
+            panels = shards_for(demand[region], BLOCKS_PER_PANEL * NUMBERS_PER_QUERY_BLOCK)
+            to_fill_the_cluster = min(round(amount / work_per_task / panels), trees_of[region])
+            lanes = max(to_fill_the_cluster, shards_for(trees_of[region], TREES_PER_LANE))
+            grids.append((region, n_cells, panels, lanes))
+            n_cells += panels * lanes
+        grid = F.broadcast(small_table(spark, grids, "region int, first int, panels int, lanes int"))
+        blocks = map_slices(queries, send, f"{_BLOCK}, size long").join(grid, "region")
+        blocks = blocks.withColumns({"panel": F.pmod(F.xxhash64("number"), "panels"), "lane": _each_below("lanes")})
+        trees = self.trees.join(grid, "region")
+        trees = trees.withColumns({"panel": _each_below("panels"), "lane": F.col("number") % F.col("lanes")})
+        meetings = blocks.unionByName(trees, allowMissingColumns=True).withColumns(
+            {"is_tree": F.isnull("size"), "shard": F.col("first") + F.col("panel") * F.col("lanes") + F.col("lane")}
+        )
+        return map_shards(meetings, max(n_cells, 1), search, _FOUND, ["is_tree", "dimensions", "number"])
+
 
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
@@ -93,56 +153,89 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("vec_id") & (magnitude > 0) & (magnitude < float("inf")) & is_complete)
 
 
-def _each_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _dealt(vectors: DataFrame, numbers_per_shard: int, more_per_vector: int = 0) -> tuple[DataFrame, int]:
-    """The vectors with an evenly spread ``shard``. They are stored, so that a repeated task deals them alike."""
-    numbered = vectors.withColumns({"dimensions": F.size("embedding"), "row": F.monotonically_increasing_id()})
-    numbered = stored(numbered, "vectors")
-    shards = shards_for(numbered.agg(F.sum(F.col("dimensions") + more_per_vector)).first()[0], numbers_per_shard)
-    return numbered.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards))), shards
+def _each_below(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
-def _by_dimensions(vectors: Slices) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    shard = pa.concat_batches(list(vectors))
-    for start, stop in pairwise(run_bounds(shard["dimensions"].to_numpy())):
-        rows = shard[start:stop]
-        yield rows["vec_id"].to_numpy(), rows["embedding"].flatten().to_numpy().reshape(len(rows), -1)
+def _fit_regions(vectors: DataFrame, numbers_per_tree: int, numbers_in_sample: int) -> Regions:
+    """About one region for each lane of trees or for each task, as far as the sample can tell so many apart."""
+    count, numbers = vectors.agg(F.count("*"), F.sum(F.size("embedding"))).first()
+    width, n_trees = shards_for(numbers, max(count, 1)), shards_for(numbers, numbers_per_tree)
+    wanted = max(shuffle_partitions(vectors.sparkSession), 2 * n_trees // TREES_PER_LANE)
+    n_regions = min(wanted, n_trees, numbers_in_sample // width // _FEWEST_SAMPLED_PER_REGION, _MOST_REGIONS)
+    sample, levels = [np.empty((0, width))], max(n_regions, 1).bit_length() - 1
+    if levels:
+        size = min(_MOST_SAMPLED_PER_REGION << levels, numbers_in_sample // width, count)
+        drawn = vectors.sample(size / count, seed=0).select(F.slice("embedding", 1, width)).limit(size).toArrow()
+        sample += [fitted(points, width) for _, points in _by_dimensions(drawn.column(0).combine_chunks())]
+    return Regions.fit(np.vstack(sample), levels)
 
 
-def _row(shard: int, **arrays: np.ndarray) -> dict:
-    packed = {name: [array.tobytes()] for name, array in arrays.items()}
-    return {"shard": [shard], "dimensions": [arrays["points"].shape[1]], **packed}
+def _by_dimensions(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of the vectors of each length, and those vectors as a matrix."""
+    for dimensions, places in members(vectors.value_lengths().to_numpy()):
+        yield places, vectors.take(places).flatten().to_numpy().reshape(-1, dimensions)
+
+
+def _homes(vectors: pa.ListArray, regions: Broadcast) -> np.ndarray:
+    homes = np.empty(len(vectors), np.int32)
+    for places, points in _by_dimensions(vectors):
+        homes[places] = regions.value.homes(points)
+    return homes
+
+
+def _row(region: int, number: int, ids: np.ndarray, points: np.ndarray, radii: np.ndarray) -> dict:
+    arrays = {"ids": [ids.tobytes()], "points": [points.tobytes()], "radii": [radii.tobytes()]}
+    return {"region": [region], "number": [number], "dimensions": [points.shape[1]], **arrays}
+
+
+def _arrays(rows: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids, points and radii of one or more rows with the same dimensions."""
+    ids, points, radii = (b"".join(row[name] for row in rows) for name in VantageTree._fields)
+    return np.frombuffer(ids, np.int64), np.frombuffer(points).reshape(-1, rows[0]["dimensions"]), np.frombuffer(radii)
+
+
+def _plant(number: int, vectors: Slices) -> Results:
+    shard = pa.concat_batches(list(vectors))
+    for places, points in _by_dimensions(shard["embedding"]):
+        yield _row(shard["region"][0].as_py(), number, *VantageTree.build(shard["vec_id"].to_numpy()[places], points))
 
 
-def _plant(shard: int, vectors: Slices) -> Results:
-    for ids, points in _by_dimensions(vectors):
-        yield _row(shard, **VantageTree.build(ids, points)._asdict())
+def _send(queries: pa.RecordBatch, regions: Broadcast, k: int, relaxation: float, at_home: bool) -> Results:
+    """Blocks of queries for their own regions, or else for all others in reach. ``size`` allows for the results."""
+    for places, points in _by_dimensions(queries["embedding"]):
+        ids, reach = (queries[name].to_numpy()[places] for name in ("vec_id", "reach"))
+        size = points.shape[1] + 2 * k
+        for region, asking in _visitors(regions.value, points, reach / relaxation, at_home):
+            for block in map(np.array, gathered(asking.tolist(), NUMBERS_PER_QUERY_BLOCK // size, lambda _: 1)):
+                row = _row(region, ids[block[0]], ids[block], points[block], reach[block])
+                yield row | {"size": [len(block) * size]}
 
 
-def _bundle(block: int, vectors: Slices) -> Results:
-    for ids, points in _by_dimensions(vectors):
-        yield _row(block, ids=ids, points=points)
+def _visitors(regions: Regions, points: np.ndarray, reach: np.ndarray, at_home: bool) -> Iterable[tuple]:
+    homes = regions.homes(points)
+    if at_home:
+        return members(homes)
+    return ((region, asking[homes[asking] != region]) for region, asking in regions.within(points, reach))
 
 
-def _search(_: int, rows: Slices, k: int, relaxation: float, skip_own_id: bool) -> Results:
+def _search(_: int, pieces: Slices, k: int, relaxation: float, skip_own_id: bool) -> Results:
     """Read the blocks of a panel, and then search each tree that follows for all of their queries."""
     panel: list[Nearest] = []
-    for row in (row for piece in rows for row in piece.to_pylist()):
-        ids, points = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["points"]).reshape(-1, row["dimensions"])
-        if not row["is_tree"]:
-            panel.append(Nearest(ids, points, k, skip_own_id))
+    rows = (row for piece in pieces for row in piece.to_pylist())
+    for (is_tree, dimensions), alike in groupby(rows, itemgetter("is_tree", "dimensions")):
+        if not is_tree:
+            for ids, points, reach in map(_arrays, gathered(alike, NUMBERS_PER_QUERY_BLOCK, itemgetter("size"))):
+                panel.append(Nearest(ids, points, k, skip_own_id, reach))
             continue
-        tree = VantageTree(ids, points, np.frombuffer(row["radii"]))
-        for nearest in panel:
-            if nearest.queries.shape[1] == row["dimensions"]:
-                tree.search(nearest, relaxation)
+        for tree in (VantageTree(*_arrays([row])) for row in alike):
+            for nearest in panel:
+                if nearest.queries.shape[1] == dimensions:
+                    tree.search(nearest, relaxation)
     for nearest in panel:
-        query, place = np.nonzero(np.isfinite(nearest.distances))
-        yield {
-            "query_id": nearest.query_ids[query],
-            "vec_id": nearest.ids[query, place],
-            "score": nearest.distances[query, place],
-        }
+        yield dict(zip(("query_id", "vec_id", "score"), nearest.found(), strict=True))

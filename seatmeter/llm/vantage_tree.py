@@ -1,5 +1,7 @@
-"""A vantage-point tree in three flat arrays, searched for many queries at once."""
+"""Vantage-point trees in flat arrays, searched for many queries at once."""
 
+from collections import deque
+from collections.abc import Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -7,6 +9,51 @@ import numpy as np
 LEAF_SIZE = 64
 
 _NO_ID = np.iinfo(np.int64).max
+_ROUNDING = 1e-12
+
+
+class Regions(NamedTuple):
+    """The top levels of one vantage-point tree over all vectors. Its leaves, numbered from 0, are the regions.
+
+    Node ``n`` sends what is nearer than ``radii[n]`` to ``points[n]`` on to node ``2n + 1``, and the rest to the one
+    after. Vectors of other lengths are cut or padded to fit, which never makes two of one length seem farther apart.
+    """
+
+    points: np.ndarray
+    radii: np.ndarray
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, levels: int) -> Self:
+        """Halve a sample so many times."""
+        regions, nodes = cls(np.zeros((2**levels - 1, sample.shape[1])), np.zeros(2**levels - 1)), deque([sample])
+        for number in range(len(regions.radii)):
+            node, away = nodes.popleft(), np.empty(0)
+            if len(node):
+                regions.points[number] = _vantage_point(node)
+                away = distances(node, regions.points[number])
+                regions.radii[number] = np.median(away)
+            nodes += [node[away < regions.radii[number]], node[away >= regions.radii[number]]]
+        return regions
+
+    def homes(self, points: np.ndarray) -> np.ndarray:
+        """The region in which each point lies."""
+        points, node = fitted(points, self.points.shape[1]), np.zeros(len(points), np.int32)
+        for _ in range(len(self.radii).bit_length()):
+            node = 2 * node + 1 + (distances(points, self.points[node]) >= self.radii[node])
+        return node - len(self.radii)
+
+    def within(self, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each region with the places of the points that it may come within ``reach`` of."""
+        points, nodes = fitted(points, self.points.shape[1]), [(0, np.arange(len(points)))]
+        while nodes:
+            node, asking = nodes.pop()
+            if node >= len(self.radii):
+                yield node - len(self.radii), asking
+            elif len(asking):
+                away, radius = distances(points[asking], self.points[node]), self.radii[node]
+                slack = reach[asking] + _ROUNDING * (away + radius)
+                for child, gap in ((2 * node + 1, away - radius), (2 * node + 2, radius - away)):
+                    nodes.append((child, asking[~(gap > slack)]))
 
 
 class VantageTree(NamedTuple):
@@ -24,15 +71,14 @@ class VantageTree(NamedTuple):
 
     @classmethod
     def build(cls, ids: np.ndarray, points: np.ndarray) -> Self:
-        """Arrange the points. A node's vantage point is the one farthest from its mean, which spreads the distances."""
+        """Arrange the points."""
         order, radii = np.arange(len(ids)), np.zeros(len(ids))
         nodes = [(0, len(ids))]
         while nodes:
             start, stop = nodes.pop()
             if stop - start > LEAF_SIZE:
                 node = points[order[start:stop]]
-                vantage = node[np.argmax(distances(node, node.mean(axis=0)))]
-                away = distances(node, vantage)
+                away = distances(node, _vantage_point(node))
                 nearest_first = np.argsort(away, kind="stable")
                 order[start:stop] = order[start:stop][nearest_first]
                 middle = _middle(start, stop)
@@ -63,7 +109,7 @@ class VantageTree(NamedTuple):
                     continue
                 away = distances(nearest.queries[asking], self.points[start])
                 outside, middle = away - self.radii[start], _middle(start, stop)
-                rounding = 1e-12 * (away + self.radii[start])
+                rounding = _ROUNDING * (away + self.radii[start])
                 if not descending:
                     nearest.offer(asking, self.ids[start : start + 1], self.points[start : start + 1])
                 for half, gap, is_home in (
@@ -77,19 +123,29 @@ class VantageTree(NamedTuple):
 class Nearest:
     """The ``k`` nearest points offered so far to each of some queries, ties going to the smaller id.
 
+    Points beyond a query's ``reach`` are of no interest.
+
     Attributes:
-        ids, distances: One row per query, nearest first. Places that are still open have an infinite distance.
+        ids, distances: One row per query, nearest first. Places that are still open lie just beyond its reach.
         comparisons: How many points have been offered to a query, summed over the queries.
     """
 
-    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int, skip_own_id: bool) -> None:
+    def __init__(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, skip_own_id: bool, reach: np.ndarray | float = np.inf
+    ) -> None:
+        self._beyond = np.nextafter(reach, np.inf).reshape(-1, 1)
         self.query_ids, self.queries = query_ids, queries
         self.ids = np.full((len(queries), k), _NO_ID)
-        self.distances = np.full((len(queries), k), np.inf)
+        self.distances = np.full((len(queries), k), self._beyond)
         self.comparisons = 0
         self._skip_own_id = skip_own_id
         self._squares = np.square(queries).sum(axis=1)
 
+    def found(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each place that is filled: the id of its query, that of the point, and their distance."""
+        query, place = np.nonzero(self.distances < self._beyond)
+        return self.query_ids[query], self.ids[query, place], self.distances[query, place]
+
     def offer(self, asking: np.ndarray, ids: np.ndarray, points: np.ndarray) -> None:
         """Offer some points to the queries at the places ``asking``."""
         self.comparisons += len(asking) * len(ids)
@@ -113,7 +169,21 @@ class Nearest:
 
 def distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The Euclidean distances between rows, or from each row to one point."""
-    return np.sqrt(np.square(points - others).sum(axis=1))
+    lengths = np.sqrt(np.square(points - others).sum(axis=1))
+    # Squares leave the range of doubles long before distances do.
+    if (overflowed := np.isinf(lengths)).any():
+        lengths[overflowed] = np.hypot.reduce((points - others)[overflowed], axis=1, initial=0)
+    return lengths
+
+
+def fitted(points: np.ndarray, width: int) -> np.ndarray:
+    """The points cut, or padded with zeros, to so many dimensions."""
+    return np.pad(points[:, :width], ((0, 0), (0, max(width - points.shape[1], 0))))
+
+
+def _vantage_point(points: np.ndarray) -> np.ndarray:
+    """The point farthest from the mean, which spreads the distances."""
+    return points[np.argmax(distances(points, points.mean(axis=0)))]
 
 
 def _middle(start: int, stop: int) -> int:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from seatmeter.llm.neighbours import VantageIndex
-from seatmeter.llm.vantage_tree import Nearest, VantageTree
+from seatmeter.llm.vantage_tree import Nearest, Regions, VantageTree
 from seatmeter.session import small_table
 from tests.llm.corpus import with_clashing_columns
 
@@ -41,7 +41,7 @@ def test_factor_one_is_exact_even_among_ties(spark, any_scale):
 
 
 @pytest.mark.parametrize(("blocks_per_panel", "trees_per_lane"), [(128, 64), (2, 64), (5, 1)])
-def test_many_blocks_of_queries_each_visit_every_tree(spark, monkeypatch, blocks_per_panel, trees_per_lane):
+def test_many_blocks_of_queries_each_visit_every_tree_in_reach(spark, monkeypatch, blocks_per_panel, trees_per_lane):
     monkeypatch.setattr("seatmeter.llm.neighbours.NUMBERS_PER_QUERY_BLOCK", 40)
     monkeypatch.setattr("seatmeter.llm.neighbours.BLOCKS_PER_PANEL", blocks_per_panel)
     monkeypatch.setattr("seatmeter.llm.neighbours.TREES_PER_LANE", trees_per_lane)
@@ -80,6 +80,43 @@ def test_a_larger_factor_prunes_more():
     assert 50 * 4000 / 2 > work[0] > work[1] > work[2]
 
 
+def test_regions_are_even_and_a_query_reaches_few_but_all_with_its_neighbours():
+    points = clustered(20_000, 3)
+    regions = Regions.fit(points[::4], levels=6)
+    homes, queries = regions.homes(points), points[:100]
+    away = np.linalg.norm(queries[:, None] - points, axis=2)
+    reach = np.sort(away)[:, 10]
+    visits = {(query, region) for region, asking in regions.within(queries, reach) for query in asking}
+    assert visits >= {(query, homes[other]) for query, other in np.argwhere(away <= reach[:, None])}
+    assert len(visits) < 4 * len(queries)
+    assert np.bincount(homes).max() < 1.5 * len(points) / 64
+
+
+def test_a_saved_index_of_many_regions_is_exact_for_strangers_and_for_mixed_lengths(spark, set_conf, tmp_path):
+    set_conf("spark.sql.shuffle.partitions", "8")
+    points = [*clustered(300, 2), *clustered(300, 5), *[np.ones(2)] * 300, *clustered(4, 9)]
+    table = vectors(spark, [(vec_id, point.tolist()) for vec_id, point in enumerate(points)])
+    VantageIndex.build(table, numbers_per_tree=200).trees.write.parquet(str(tmp_path / "index"))
+    trees = spark.read.parquet(str(tmp_path / "index"))
+    assert trees.select("region").distinct().count() > 4
+    assert max(len(tree.points) for tree in trees.collect()) < 8 * 2 * 200
+
+    queries = [np.full(length, value) for length in (2, 5, 9, 11) for value in (1.0, -0.5, 40.0)]
+    expected = []
+    for number, query in enumerate(queries):
+        alike = [(math.dist(query, point), vec_id) for vec_id, point in enumerate(points) if len(point) == len(query)]
+        expected += [(number, rank, vec_id) for rank, (_, vec_id) in enumerate(sorted(alike)[:10], 1)]
+    asking = vectors(spark, [(number, query.tolist()) for number, query in enumerate(queries)])
+    found = VantageIndex(trees).search(asking, relaxation=1, skip_own_id=False)
+    assert sorted(row[:3] for row in found.collect()) == expected
+
+
+def test_distances_whose_squares_overflow_are_still_measured(spark):
+    table = vectors(spark, [(0, [3e200, 0.0]), (1, [0.0, 4e200]), (2, [3e200, 2.0])])
+    found = sorted(VantageIndex.build(table).search(table.where("vec_id = 0")).collect())
+    assert [(row.vec_id, row.score) for row in found] == [(2, 2.0), (1, pytest.approx(5e200))]
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, math.inf], [-math.inf, 1.0]]
     rows = [(0, [1.0, 0.0]), (0, [2.0, 0.0]), (1, [4.0, 4.0]), (1, [4.0, 4.0]), (2, [-1.0, 0.0]), (3, [1.0, 0.0, 0.0])]
