@@ -17,10 +17,12 @@ from urllib.parse import unquote_plus
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatmeter.llm.tasks import Results, Slices, gathered, map_partitions
+from seatmeter.llm.tasks import Results, Slices, gathered, map_partitions, shuffle_partitions, stored
 
 TURNS_PER_PART = 1024
 
+# Spark finds the bounds of ranges from a sample of some hundred turns for each.
+_MOST_RANGES = 1000
 _AUDIT = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, "
     "fault string"
@@ -114,14 +116,13 @@ def format_conversations(
         F.coalesce(F.col("turn").cast("long"), last).alias("turn"),
         *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
     )
-    # As a struct, the key of a stretch also joins where the conversation's id is null.
-    rows = rows.withColumn("stretch", F.struct("conv_id", F.expr(f"turn DIV {turns_per_part:d}").alias("number")))
+    rows = _with_stretches(rows, turns_per_part)
     in_stretch = Window.partitionBy("stretch").orderBy("turn", "role", "text")
     steps = rows.join(_entry_states(rows), "stretch").withColumns(
         {
             "step": F.row_number().over(in_stretch) - 1,
             "state": F.coalesce(F.lag("role").over(in_stretch), "entry_state"),
-            "previous_turn": F.lag("turn").over(in_stretch),
+            "previous_turn": F.coalesce(F.lag("turn").over(in_stretch), "entry_turn"),
         }
     )
     position, role = F.col("turns_before") + F.col("step"), F.col("role")
@@ -159,16 +160,33 @@ def audit(formatted: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
     return map_partitions(formatted.where("is_whole"), digest, _AUDIT).union(map_partitions(in_parts, digest, _AUDIT))
 
 
+def _with_stretches(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's ``stretch``. As a struct, it also joins where the conversation's id is null.
+
+    Stretches go by turn number. Where numbers repeat or are missing, one stretch could hold any share of all rows, so
+    it is cut further into ranges of the order of its turns. Even identical rows are spread over those.
+    """
+    number = F.expr(f"turn DIV {turns_per_part:d}").alias("number")
+    rows = rows.withColumn("stretch", F.struct("conv_id", number, F.lit(0).alias("range")))
+    crowded = stored(rows.groupBy("stretch").count().where(F.col("count") > turns_per_part), "crowded_stretches")
+    if crowded.isEmpty():
+        return rows
+    tied = stored(rows.join(crowded, "stretch", "semi").withColumn("row", F.monotonically_increasing_id()), "ties")
+    n_ranges = min(shuffle_partitions(rows.sparkSession), _MOST_RANGES)
+    in_ranges = tied.repartitionByRange(n_ranges, "conv_id", "turn", "role", "text", "row").drop("row")
+    cut = in_ranges.withColumn("stretch", F.col("stretch").withField("range", F.spark_partition_id()))
+    return rows.join(crowded, "stretch", "anti").unionByName(stored(cut, "ranges_of_ties"))
+
+
 def _entry_states(rows: DataFrame) -> DataFrame:
-    """For each stretch: the state in which it is entered, null at the start, and its place in the conversation."""
-    stretches = rows.groupBy("stretch").agg(
-        F.count("*").alias("turns"), F.max(F.struct("turn", "role"))["role"].alias("exit_state")
-    )
+    """For each stretch: the state and the turn before it, null at the start, and its place in the conversation."""
+    stretches = rows.groupBy("stretch").agg(F.count("*").alias("turns"), F.max(F.struct("turn", "role")).alias("exit"))
     conversation = Window.partitionBy("stretch.conv_id")
-    in_order = conversation.orderBy("stretch.number")
+    in_order = conversation.orderBy("stretch.number", "stretch.range")
     return stretches.select(
         "stretch",
-        F.lag("exit_state").over(in_order).alias("entry_state"),
+        F.lag("exit.role").over(in_order).alias("entry_state"),
+        F.lag("exit.turn").over(in_order).alias("entry_turn"),
         (F.sum("turns").over(in_order) - F.col("turns")).alias("turns_before"),
         F.sum("turns").over(conversation).alias("all_turns"),
     )

@@ -64,6 +64,18 @@ def test_a_long_conversation_is_split_and_digested_in_order(spark, as_at_scale):
     )
 
 
+def test_turns_that_share_their_numbers_are_spread_over_tasks_and_stay_in_order(spark, as_at_scale):
+    tied = [(None, 0, "user", "the same")] * 1500 + [(None, 1, "assistant", f"{place:04}") for place in range(600)]
+    rows = turns(spark, [*reversed(tied), (1, 0, "user", "a"), (1, 1, "assistant", "b")])
+    stretches = bag(chat._with_stretches(rows, turns_per_part=100).select("stretch"))
+    assert max(stretches.values()) < len(tied) / 4
+    audit = chat.audit(chat.format_conversations(rows, turns_per_part=100))
+    whole = "".join(f"{role}\n{text}\n" for *_, role, text in tied)
+    assert bag(audit.select("conv_id", "n_turns", "turns_sha256", "fault")) == bag(
+        [(None, 2100, sha256(whole), "repeated_turn"), (1, 2, sha256("user\na\nassistant\nb\n"), None)]
+    )
+
+
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     long = "x" * 500_000
     said = [(0, "", "b"), (0, "user", ""), (0, "user", "a"), (0, "user", "a"), (None, "assistant", long)]
