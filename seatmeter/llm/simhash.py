@@ -2,10 +2,14 @@
 
 Equal fingerprints are merged first. The distinct ones are joined on their Golay keys, and each pair that meets is
 verified by its bit distance. Pairs never leave their task: it passes on just enough edges to keep them connected.
+
+A huge family of near copies puts many distinct fingerprints under one key, and comparing them all would be quadratic.
+Those are keyed again, once for each way to blank out as many hex digits as bits may differ. Linked fingerprints agree
+under one such mask, and at a distance of three, no more than 4,096 can. So the work for each fingerprint is bounded.
 """
 
 from functools import partial
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +21,16 @@ from seatmeter.llm.arrays import ranges
 from seatmeter.llm.components import EDGE, connected_components, stars
 from seatmeter.llm.documents import ROW_KEY, row_key, unwrapped, utf8, wrapped
 from seatmeter.llm.golay import LARGEST_DISTANCE, fuzzy_keys
-from seatmeter.llm.tasks import Results, Slices, computed, map_partitions, map_slices, stored, whole_groups
+from seatmeter.llm.tasks import (
+    Results,
+    Slices,
+    computed,
+    map_partitions,
+    map_slices,
+    shuffle_partitions,
+    stored,
+    whole_groups,
+)
 from seatmeter.llm.words import LOWER_CASE, Words
 
 SEED = 42
@@ -26,6 +39,7 @@ BLOCK_SIZE = 1024
 
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
 _PENDING_LINKS = 500_000
+_USUAL_GOLAY_KEYS = 25
 
 
 def fingerprint(shingle_words: int = 3) -> Column:
@@ -67,19 +81,49 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = 3, block_size: i
     """Edges that connect exactly those distinct values of ``fingerprint`` that links would connect."""
     if not 0 <= max_distance <= LARGEST_DISTANCE:
         raise ValueError(f"The keys find links of 0 to {LARGEST_DISTANCE} bits")
+    by_cell = _cells(fingerprints, max_distance, block_size).repartition("cell").sortWithinPartitions("cell")
+    return map_partitions(by_cell, partial(_verify, max_distance=max_distance), EDGE)
+
+
+def _cells(fingerprints: DataFrame, max_distance: int, block_size: int) -> DataFrame:
+    """Each ``fingerprint`` with every ``cell`` in which it is compared. Cells have a few blocks at most."""
     keys = partial(_keys, max_distance=max_distance)
     keyed = map_slices(fingerprints.select("fingerprint"), keys, "key long, fingerprint long")
-    crowded = keyed.groupBy("key").agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 1")
+    crowded, masks = _crowded(keyed, block_size), _digit_masks(max_distance)
+    # Here a row for each mask costs less than a row for each block of each key.
+    dense = crowded.where(F.col("blocks") * _USUAL_GOLAY_KEYS > len(masks))
+    if not dense.isEmpty():
+        masked = _masked_keys(keyed.join(dense, "key", "semi"), masks)
+        keyed = keyed.join(dense, "key", "anti").unionByName(masked)
+        most_under_one_mask = 16**max_distance
+        if most_under_one_mask > 4 * block_size:
+            crowded = crowded.union(_crowded(masked, block_size))
     blocks = F.coalesce("blocks", F.lit(1))
-    meetings = keyed.join(stored(crowded, "crowded_keys"), "key", "left").select(
+    meetings = keyed.join(crowded, "key", "left").select(
         "key",
         "fingerprint",
         F.pmod(F.xxhash64("fingerprint"), blocks).alias("own"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
     )
     cell = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("cell")
-    by_cell = meetings.select(cell, "fingerprint").repartition("cell").sortWithinPartitions("cell")
-    return map_partitions(by_cell, partial(_verify, max_distance=max_distance), EDGE)
+    return meetings.select(cell, "fingerprint")
+
+
+def _crowded(keyed: DataFrame, block_size: int) -> DataFrame:
+    sizes = keyed.groupBy("key").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    return stored(sizes.where("blocks > 1"), "crowded_keys")
+
+
+def _digit_masks(blanks: int) -> list[int]:
+    """As signed longs, the masks that blank out so many of the 16 hex digits."""
+    blanked = [sum(0xF << 4 * digit for digit in digits) for digits in combinations(range(16), blanks)]
+    return (~np.array(blanked, np.uint64)).view(np.int64).tolist()
+
+
+def _masked_keys(rows: DataFrame, masks: list[int]) -> DataFrame:
+    distinct = rows.select("fingerprint").repartition(shuffle_partitions(rows.sparkSession), "fingerprint").distinct()
+    key = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    return distinct.withColumn("mask", F.explode(F.lit(masks))).select(key.alias("key"), "fingerprint")
 
 
 def _components(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -102,6 +102,30 @@ def test_crowded_keys_are_cut_into_blocks_without_losing_a_link(spark, max_dista
     assert 20 < len(expected) < len(values) - 20
 
 
+def near_family(size, flips):
+    """Distinct fingerprints that all differ from one in a few bits, anywhere."""
+    chance, values = random.Random(5), set()
+    while len(values) < size:
+        values.add(sum(1 << bit for bit in chance.sample(range(64), chance.choice(flips))) - 2**63)
+    return values
+
+
+@pytest.mark.parametrize("max_distance", [0, 2, 3])
+def test_a_dense_family_is_keyed_by_masks_without_losing_a_link(spark, max_distance):
+    values = near_family(600, flips=[3, 4, 5])
+    links = simhash.spanning_links(small_table(spark, zip(values), "fingerprint long"), max_distance, block_size=2)
+    groups = plain_groups(values, max_distance)
+    expected = {(value, min(group)) for value, group in groups.items() if value != min(group)}
+    assert bag(connected_components(links)) == bag(expected)
+    assert not max_distance or 20 < len(expected) < len(values) - 20
+
+
+def test_the_work_on_a_dense_family_grows_only_with_its_size(spark):
+    families = (small_table(spark, zip(near_family(size, flips=[3, 4])), "fingerprint long") for size in (1000, 4000))
+    few, many = (simhash._cells(family, max_distance=3, block_size=8).count() for family in families)
+    assert many < 4.5 * few
+
+
 def test_a_long_chain_and_a_large_star_are_resolved(spark, as_at_scale):
     chain = random.Random(4).sample(range(300), 300)
     edges = [(max(pair), min(pair)) for pair in pairwise(chain)] + [(9999, leaf) for leaf in range(1000, 1400)]
