@@ -117,8 +117,9 @@ def format_conversations(
         *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
     )
     rows = _with_stretches(rows, turns_per_part)
-    in_stretch = Window.partitionBy("stretch").orderBy("turn", "role", "text")
-    steps = rows.join(_entry_states(rows), "stretch").withColumns(
+    # With ``is_whole`` among the keys, a filter on it applies before any turn is formatted.
+    in_stretch = Window.partitionBy("stretch", "is_whole").orderBy("turn", "role", "text")
+    steps = rows.join(_entry_states(rows, turns_per_part), "stretch").withColumns(
         {
             "step": F.row_number().over(in_stretch) - 1,
             "state": F.coalesce(F.lag("role").over(in_stretch), "entry_state"),
@@ -134,13 +135,13 @@ def format_conversations(
         .when((position == F.col("all_turns") - 1) & ~role.isin(*template.last_roles), "unfinished")
     )
     emitted = F.struct(position.alias("position"), _segments(template).alias("segments"), fault.alias("fault"))
-    parts = steps.groupBy("stretch", F.expr(f"step DIV {turns_per_part:d}"), "all_turns").agg(
+    parts = steps.groupBy("stretch", F.expr(f"step DIV {turns_per_part:d}"), "is_whole").agg(
         F.sort_array(F.collect_list(emitted)).alias("turns")
     )
     return parts.select(
         "stretch.conv_id",
         F.col("turns")[0]["position"].alias("turns_before"),
-        (F.size("turns") == F.col("all_turns")).alias("is_whole"),
+        "is_whole",
         F.flatten("turns.segments").alias("segments"),
         F.array_join(F.flatten("turns.segments")["text"], "").alias("text"),
         F.get(F.array_compact("turns.fault"), 0).alias("fault"),
@@ -178,7 +179,7 @@ def _with_stretches(rows: DataFrame, turns_per_part: int) -> DataFrame:
     return rows.join(crowded, "stretch", "anti").unionByName(stored(cut, "ranges_of_ties"))
 
 
-def _entry_states(rows: DataFrame) -> DataFrame:
+def _entry_states(rows: DataFrame, turns_per_part: int) -> DataFrame:
     """For each stretch: the state and the turn before it, null at the start, and its place in the conversation."""
     stretches = rows.groupBy("stretch").agg(F.count("*").alias("turns"), F.max(F.struct("turn", "role")).alias("exit"))
     conversation = Window.partitionBy("stretch.conv_id")
@@ -189,6 +190,7 @@ def _entry_states(rows: DataFrame) -> DataFrame:
         F.lag("exit.turn").over(in_order).alias("entry_turn"),
         (F.sum("turns").over(in_order) - F.col("turns")).alias("turns_before"),
         F.sum("turns").over(conversation).alias("all_turns"),
+        (F.sum("turns").over(conversation) <= F.least("turns", F.lit(turns_per_part))).alias("is_whole"),
     )
 
 
