@@ -10,7 +10,7 @@ from seatmeter.functions.ids import clean_id
 from seatmeter.functions.numbers import ai_codelines, amount_sum_or_zero, percent, sum_or_zero
 from seatmeter.functions.policy import STANDARD_POLICY, Policy
 from seatmeter.operators.names import with_directory_names
-from seatmeter.operators.ranking import standings
+from seatmeter.operators.ranking import with_rank
 from seatmeter.operators.rows import dated_user_rows, stack
 from seatmeter.operators.tiers import latest_tier
 from seatmeter.schema import ACTIVITY, COUNT, CREDITS
@@ -42,8 +42,7 @@ def user_scorecard(
         ),
         "people",
     ).where("user_id != ''")
-    ranks = standings(people, "ai_codelines").select("ai_codelines", (F.col("above") + 1).alias("code_rank"))
-    return with_directory_names(people.join(ranks, "ai_codelines"), directory).select(
+    return with_directory_names(with_rank(people, "ai_codelines", "code_rank"), directory).select(
         "user_id", "username", *people.columns[1:], "code_rank"
     )
 

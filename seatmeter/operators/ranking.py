@@ -3,8 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatmeter.storage.scratch import materialize
+
 # Values are sliced on a logarithmic scale. A slice spans 0.1% of its values, and 180,000 slices cover every decimal.
 _SLICES_PER_LOG_UNIT = 1000
+# A value is common if more than one row in so many has it, so fewer than this many values are.
+_COMMON_ONE_IN = 10_000
 
 
 def standings(rows: DataFrame, column: str) -> DataFrame:
@@ -37,6 +41,17 @@ def standings(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
+def with_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """The rows that have a value in a numeric column, with its rank from the top as ``name``. Ties share a rank.
+
+    Common values, such as zero, get their rank from a broadcast, so that their rows are never shuffled to one task.
+    """
+    ranks = materialize(standings(rows, column), "standings").withColumn(name, F.col("above") + 1)
+    common = F.broadcast(ranks.where(F.col("ties") * _COMMON_ONE_IN > F.col("total")).select(column, name))
+    others = rows.join(common, column, "anti").join(ranks.select(column, name), column)
+    return rows.join(common, column).unionByName(others)
+
+
 def leaders(rows: DataFrame, group: str, order: list[Column], places: int) -> DataFrame:
     """The first rows of each group, numbered as ``place``.
 

@@ -11,7 +11,7 @@ from seatmeter.cli import snapshot_queries
 from seatmeter.operators import visuals
 from seatmeter.operators.dashboard import USAGE_DASHBOARD
 from seatmeter.operators.datasets import CREDIT_DATASET, DATASETS, totals_by_name
-from seatmeter.operators.ranking import standings
+from seatmeter.operators.ranking import standings, with_rank
 from seatmeter.plans.compaction import ACTIVITY_BY_DAY, compact_activity
 from seatmeter.schema import ACTIVITY
 from seatmeter.session import small_table
@@ -141,3 +141,12 @@ def test_standings_are_exact_across_signs_magnitudes_and_ties(spark):
         (value, values.count(value), sum(other > value for other in values), len(values))
         for value in sorted(set(values))
     ]
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_common_value_is_ranked_without_gathering_its_rows(spark):
+    rows = spark.range(40_000, numPartitions=10).selectExpr("if(id % 2 = 0, 0, nullif(id, 1)) AS value")
+    ranked = with_rank(rows, "value", "place").withColumn("task", F.spark_partition_id()).collect()
+    expected = {(value, (40_001 - value) // 2): 1 for value in range(3, 40_000, 2)} | {(0, 20_000): 20_000}
+    assert Counter((row.value, row.place) for row in ranked) == expected
+    assert len({row.task for row in ranked if row.value == 0}) == 10
