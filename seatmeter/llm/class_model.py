@@ -4,8 +4,9 @@
 
 Tokens are the words of a text, with A-Z in lower case, and then one end token. Every count covers the whole training
 corpus, and every word has its own exact count, so the vocabulary is a table that grows with the corpus. Only its most
-frequent words are broadcast; the counts of all others are joined. Classes are found for units: a frequent word is a
-unit by itself, and the rarer and the unseen words share a unit with those that end alike.
+frequent words are broadcast; the counts and units of all others are joined. Classes are found for units: every word
+that occurs ``min_count`` times is a unit by itself, and the rarer and the unseen words share a unit with those that end
+alike.
 """
 
 from dataclasses import dataclass
@@ -14,15 +15,16 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatmeter.llm.arrays import bounds_of, lists
 from seatmeter.llm.class_grams import count_grams, gram_cells, shortened, smoothed
 from seatmeter.llm.documents import unwrapped, utf8, without_text
-from seatmeter.llm.tasks import Results, Slices, computed, gathered, map_partitions, share, stored
+from seatmeter.llm.tasks import Results, Slices, computed, gathered, map_partitions, map_slices, share, stored
 from seatmeter.llm.word_classes import BOUNDARY, count_neighbours, exchange
 from seatmeter.llm.words import LOWER_CASE, Words
+from seatmeter.session import small_table
 
 # Added to the count of every word, and of one unknown word.
 _HALF = 0.5
@@ -30,6 +32,8 @@ _ENDINGS = 4093
 _LONGEST_BROADCAST_WORD = 64
 _MOST_CLASS_GRAMS = 2**22
 _PARTIAL_COUNTS_PER_FLUSH = 400_000
+# ``monotonically_increasing_id`` counts a partition's rows in so many bits, below the partition's number.
+_ROW_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -38,48 +42,44 @@ class Settings:
 
     Attributes:
         classes: The number of word classes, the end token's own included.
-        clustered_words: How many of the most frequent words are units by themselves, at most.
-        min_count: How often a word has to occur to be one.
+        min_count: How often a word has to occur to be a unit by itself.
         exchange_steps: How many times a part of the units may change class.
-        broadcast_words: How many words are looked up in memory, at most. Beyond ``clustered_words`` it only
-            affects speed.
+        broadcast_words: How many words are looked up in memory, at most. It only affects speed.
         order: The length of the class n-grams. Classes are always found by their bigrams, and a higher order takes
             one more pass over the texts.
     """
 
     classes: int = 64
-    clustered_words: int = 12_000
     min_count: int = 10
     exchange_steps: int = 8
     broadcast_words: int = 250_000
     order: int = 3
 
     def __post_init__(self) -> None:
-        if self.classes < 2 or not 0 <= self.clustered_words <= self.broadcast_words:
-            raise ValueError("A model needs at least two classes, and has to broadcast the words that it clusters")
+        if self.classes < 2 or self.broadcast_words < 0:
+            raise ValueError("A model needs at least two classes, and cannot broadcast a negative number of words")
         if self.order < 2 or self.classes**self.order > _MOST_CLASS_GRAMS:
             raise ValueError(f"The order has to be at least 2, and give at most {_MOST_CLASS_GRAMS:,} class n-grams")
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The most frequent ``words`` with their ``counts``, most frequent first. The first ``clustered`` are units."""
+    """The most frequent ``words`` with their ``counts`` and ``units``, most frequent first."""
 
     words: pa.BinaryArray
     counts: np.ndarray
-    clustered: int
-
-    @property
-    def units(self) -> int:
-        """The boundary, the endings and the clustered words, which are numbered in that order."""
-        return 1 + _ENDINGS + self.clustered
-
-    def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The place of each word here, or -1; and the units of all texts, with the boundary around each text."""
-        encoded = words.to_arrow().dictionary_encode()
-        places = pc.index_in(encoded.dictionary, self.words).fill_null(-1).to_numpy().astype(np.int64)
-        is_unit = (places >= 0) & (places < self.clustered)
-        units = np.where(is_unit, 1 + _ENDINGS + places, _ending_units(encoded.dictionary))
+    units: np.ndarray
+
+    def look_up(self, words: Words, joined: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each word here, or -1; and the units of all texts, with the boundary around each text.
+
+        ``joined`` lists the texts' words that are units by themselves and are missing here, as ``word`` and ``unit``.
+        """
+        encoded, further = words.to_arrow().dictionary_encode(), joined.flatten()
+        places, further_places = (_places(encoded.dictionary, known) for known in (self.words, further.field("word")))
+        units = _ending_units(encoded.dictionary)
+        for found, known_units in ((places, self.units), (further_places, further.field("unit").to_numpy())):
+            units[found >= 0] = known_units[found[found >= 0]]
         tokens = encoded.indices.to_numpy()
         return places[tokens], np.insert(units[tokens], words.bounds, BOUNDARY)
 
@@ -89,8 +89,10 @@ class ClassModel:
     """A fitted model.
 
     Attributes:
-        vocabulary: Every training ``word`` with its count ``n``.
+        vocabulary: Every training ``word`` with its count ``n`` and its ``unit``. The boundary, the endings and the
+            words that are units by themselves are numbered in that order.
         lexicon: The part of it that is broadcast.
+        further_units: The words that are units by themselves and are not broadcast, if there are any.
         classes: The class of each unit.
         grams: The count of each class n-gram, with one axis for each of its classes.
         distinct_words: How many different words each class has.
@@ -98,6 +100,7 @@ class ClassModel:
 
     vocabulary: DataFrame
     lexicon: Lexicon
+    further_units: DataFrame | None
     classes: np.ndarray
     grams: np.ndarray
     distinct_words: np.ndarray
@@ -107,23 +110,34 @@ class ClassModel:
         """Learn from the whole ``text`` of every row, repeated ones too. A null text is empty: just its end token."""
         texts = docs.select(utf8().alias("text"))
         partial_counts = map_partitions(texts, _count_words, "word binary, ending int, n long")
-        vocabulary = stored(partial_counts.groupBy("word", "ending").agg(F.sum("n").alias("n")), "vocabulary")
-        lexicon = _most_frequent(vocabulary, settings)
+        counts = stored(partial_counts.groupBy("word", "ending").agg(F.sum("n").alias("n")), "vocabulary")
+        frequent, units = _numbered(counts.where(F.col("n") >= settings.min_count), first=1 + _ENDINGS)
+        rare = counts.where(F.col("n") < settings.min_count).withColumnRenamed("ending", "unit")
+        vocabulary = frequent.unionByName(rare)
+        is_broadcast = _most_frequent(counts, settings.broadcast_words)
+        lexicon = _lexicon_of(vocabulary.where(is_broadcast))
+        all_broadcast = 1 + _ENDINGS + np.count_nonzero(lexicon.units > _ENDINGS) == units
+        further_units = None if all_broadcast else frequent.where(~is_broadcast)
+        texts = _with_joined_units(texts, lexicon, further_units)
         shared = share(docs.sparkSession, lexicon)
 
         def to_units(piece: pa.RecordBatch) -> np.ndarray:
-            return shared.value.look_up(Words(piece["text"].to_pylist(), LOWER_CASE))[1]
+            return shared.value.look_up(Words(piece["text"].to_pylist(), LOWER_CASE), piece["joined"])[1]
+
+        most_pairs = counts.agg(F.sum(F.least("n", F.lit(units)))).first()[0] or 0
+        neighbours = count_neighbours(texts, to_units, units, most_pairs)
+        classes, grams = exchange(neighbours, units, settings.classes, settings.exchange_steps)
+
+        def to_classes(piece: pa.RecordBatch) -> np.ndarray:
+            return classes[to_units(piece)].astype(np.int64)
 
-        neighbours = count_neighbours(texts, to_units, lexicon.units)
-        classes, grams = exchange(neighbours, lexicon.units, settings.classes, settings.exchange_steps)
         if settings.order > grams.ndim:
-            grams = count_grams(texts, lambda piece: classes[to_units(piece)], settings.classes, settings.order)
+            grams = count_grams(texts, to_classes, settings.classes, settings.order)
 
-        by_ending = vocabulary.groupBy("ending").count().toArrow()
-        words_of_unit = np.bincount(by_ending["ending"].to_numpy(), by_ending["count"].to_numpy(), lexicon.units)
-        words_of_unit -= np.bincount(_ending_units(lexicon.words[: lexicon.clustered]), minlength=lexicon.units)
-        words_of_unit[1 + _ENDINGS :] = 1
-        return cls(vocabulary, lexicon, classes, grams, np.bincount(classes, words_of_unit, settings.classes))
+        by_ending = rare.groupBy("unit").count().toArrow()
+        distinct_words = np.bincount(classes[1 + _ENDINGS :], minlength=settings.classes)
+        np.add.at(distinct_words, classes[by_ending["unit"].to_numpy()], by_ending["count"].to_numpy())
+        return cls(vocabulary, lexicon, further_units, classes, grams, distinct_words)
 
     def transitions(self) -> np.ndarray:
         """The smoothed probability of each class (last axis) after each history of classes."""
@@ -150,14 +164,17 @@ class ClassModel:
         steps = np.log10(self.transitions() / self.class_weights())
         shared = share(docs.sparkSession, (self.lexicon, self.classes, steps))
         parts = computed(
-            lambda texts: _score_in_memory(texts, *shared.value),
+            lambda texts, joined: _score_in_memory(texts, joined, *shared.value),
             "n_tokens long, n_found long, class_logs double, count_logs double, others array<binary>",
-            utf8(),
+            F.col("text"),
+            F.col("joined"),
         )
-        numbered = docs.select(without_text(docs), F.monotonically_increasing_id().alias("row"), parts.alias("parts"))
+        texts = docs.select(without_text(docs), utf8().alias("text"))
+        texts = _with_joined_units(texts, self.lexicon, self.further_units)
+        numbered = texts.select("document", F.monotonically_increasing_id().alias("row"), parts.alias("parts"))
         rows = stored(numbered, "partial_scores").select("document", "row", "parts.*")
-        # So far the other words are scored as unseen. Those that the vocabulary has are corrected.
-        others = rows.select("row", F.explode("others").alias("word")).join(self.vocabulary.drop("ending"), "word")
+        # So far the other words have the count of unseen ones. Those that the vocabulary has are corrected.
+        others = rows.select("row", F.explode("others").alias("word")).join(self.vocabulary.drop("unit"), "word")
         corrections = others.groupBy("row").agg(
             F.count("*").alias("n_joined"), F.sum(F.log10((F.col("n") + _HALF) / _HALF)).alias("joined_logs")
         )
@@ -174,16 +191,54 @@ class ClassModel:
         )
 
 
-def _most_frequent(vocabulary: DataFrame, settings: Settings) -> Lexicon:
-    """Find the least count that qualifies from the counts of counts, which spares sorting the vocabulary."""
-    short = vocabulary.where(F.length("word") <= _LONGEST_BROADCAST_WORD)
-    histogram = short.groupBy("n").count().orderBy(F.desc("n")).limit(settings.broadcast_words).toArrow()
-    fitting = histogram["n"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) <= settings.broadcast_words]
-    qualifies = F.col("n") >= int(fitting[-1]) if len(fitting) else F.lit(False)
-    head = short.where(qualifies).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    counts = head["n"].to_numpy()
-    clustered = min(settings.clustered_words, int(np.count_nonzero(counts >= settings.min_count)))
-    return Lexicon(head["word"].combine_chunks().cast(pa.binary()), counts, clustered)
+def _numbered(words: DataFrame, first: int) -> tuple[DataFrame, int]:
+    """The words, each with a ``unit`` counted from ``first`` by falling frequency; and the next free number."""
+    in_order = words.orderBy(F.desc("n"), "word").select("word", "n", F.monotonically_increasing_id().alias("id"))
+    rows = stored(in_order, "units").withColumn("part", F.shiftright("id", _ROW_BITS))
+    shifts = []
+    for part, size in sorted(rows.groupBy("part").count().collect()):
+        shifts.append((part, first - (part << _ROW_BITS)))
+        first += size
+    shifted = rows.join(F.broadcast(small_table(words.sparkSession, shifts, "part long, shift long")), "part")
+    return shifted.select("word", "n", (F.col("id") + F.col("shift")).alias("unit")), first
+
+
+def _most_frequent(counts: DataFrame, most: int) -> Column:
+    """Which words to broadcast. Their least count comes from the counts of counts, which spares sorting them all."""
+    is_short = F.length("word") <= _LONGEST_BROADCAST_WORD
+    histogram = counts.where(is_short).groupBy("n").count().orderBy(F.desc("n")).limit(most).toArrow()
+    fitting = histogram["n"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) <= most]
+    return is_short & (F.col("n") >= int(fitting[-1])) if len(fitting) else F.lit(False)
+
+
+def _lexicon_of(words: DataFrame) -> Lexicon:
+    head = words.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    return Lexicon(head["word"].combine_chunks().cast(pa.binary()), head["n"].to_numpy(), head["unit"].to_numpy())
+
+
+def _with_joined_units(texts: DataFrame, lexicon: Lexicon, further_units: DataFrame | None) -> DataFrame:
+    """Add ``joined``: those of the ``further_units`` that occur in the ``text``.
+
+    Texts find their lists by a hash. Two that share it get the words of both, which does no harm.
+    """
+    if further_units is None:
+        return texts.withColumn("joined", F.array().cast("array<struct<word: binary, unit: long>>"))
+    shared = share(texts.sparkSession, lexicon.words)
+
+    def other_words(piece: pa.RecordBatch) -> Results:
+        words = Words(piece["text"].to_pylist(), LOWER_CASE)
+        tokens = words.to_arrow()
+        is_other = _places(tokens, shared.value) < 0
+        yield {"key": np.repeat(piece["key"].to_numpy(), words.counts)[is_other], "word": tokens.filter(is_other)}
+
+    keyed = texts.withColumn("key", F.xxhash64("text"))
+    found = map_slices(keyed.select("key", "text"), other_words, "key long, word binary").join(further_units, "word")
+    by_text = found.distinct().groupBy("key").agg(F.collect_list(F.struct("word", "unit")).alias("joined"))
+    return keyed.join(stored(by_text, "joined_units"), "key", "left").drop("key")
+
+
+def _places(words: pa.BinaryArray, among: pa.BinaryArray) -> np.ndarray:
+    return pc.index_in(words, among).fill_null(-1).to_numpy().astype(np.int64)
 
 
 def _ending_units(words: pa.BinaryArray) -> np.ndarray:
@@ -202,14 +257,16 @@ def _count_words(texts: Slices) -> Results:
         yield {"word": words, "ending": _ending_units(words), "n": sums["counts_sum"].combine_chunks()}
 
 
-def _score_in_memory(texts: pa.BinaryArray, lexicon: Lexicon, classes: np.ndarray, steps: np.ndarray) -> pa.StructArray:
-    """What needs no join: each text's class terms, the count terms of its frequent words, and its other words."""
+def _score_in_memory(
+    texts: pa.BinaryArray, joined: pa.ListArray, lexicon: Lexicon, classes: np.ndarray, steps: np.ndarray
+) -> pa.StructArray:
+    """Each text's class terms, the count terms of its broadcast words, and its other words."""
     words = Words(texts.to_pylist(), LOWER_CASE)
-    places, units = lexicon.look_up(words)
+    places, units = lexicon.look_up(words, joined)
     row = np.repeat(np.arange(len(texts)), words.counts)
     n_others = np.bincount(row[places < 0], minlength=len(texts))
     count_logs = np.log10(np.append(lexicon.counts, 0) + _HALF)[places]
-    class_logs = steps.ravel()[gram_cells(classes[units], len(steps), steps.ndim)]
+    class_logs = steps.ravel()[gram_cells(classes[units].astype(np.int64), len(steps), steps.ndim)]
     fields = {
         "n_tokens": words.counts + 1,
         "n_found": words.counts - n_others,

@@ -25,22 +25,27 @@ from seatmeter.llm.tasks import (
     shuffle_partitions,
     stored,
 )
+from seatmeter.session import default_settings
 
 # Unit 0 is the boundary between texts. It is alone in class 0.
 BOUNDARY = 0
 PAIR_PACKET = "shard int, steps binary, counts binary"
 
 _CELLS_PER_SHARD = 2**21
+_LEAST_SHARDS = 256
+_CELLS_PER_MERGE = 500_000
 _PAIRS_PER_FLUSH = 1_000_000
 _SIDES = ("after", "before")
+# A block holds a whole slice of rows, so Spark must not read thousands of them at a time.
+_BLOCK_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "8", "spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 
 class PairCounter:
-    """Counts which units follow each other. A shard adds up the rows and columns of its units in a dense array."""
+    """Counts which units follow each other. A shard adds up the filled cells in the rows and columns of its units."""
 
-    def __init__(self, units: int) -> None:
+    def __init__(self, units: int, most_pairs: int) -> None:
         self.units = units
-        self.shards = min(units, shards_for(len(_SIDES) * units**2, _CELLS_PER_SHARD))
+        self.shards = min(units, max(_LEAST_SHARDS, shards_for(len(_SIDES) * most_pairs, _CELLS_PER_SHARD)))
 
     def packets(self, sequences: Iterator[np.ndarray]) -> Results:
         """Partial counts of the neighbours in some sequences of units, for rows of ``PAIR_PACKET``."""
@@ -50,28 +55,34 @@ class PairCounter:
 
     def combined(self, lane: int, packets: Slices) -> Results:
         """One packet for all those in a lane, which is a shard's number plus a multiple of ``shards``."""
-        shard = lane % self.shards
-        counts = self._sums(shard, packets).ravel()
-        cells = np.flatnonzero(counts)
-        yield self._rows([(shard, cells, counts[cells])])
+        yield self._rows([(lane % self.shards, *self._sums(packets))])
 
     def neighbours(self, shard: int, packets: Slices) -> Results:
         """The rows of one shard's units, from all of its packets."""
-        own_units, counts = np.arange(shard, self.units, self.shards), self._sums(shard, packets)
+        own_units, (cells, counts) = np.arange(shard, self.units, self.shards), self._sums(packets)
+        row, sides, neighbour = np.unravel_index(cells, (len(own_units), len(_SIDES), self.units))
         result = {"unit": own_units}
         for side, name in enumerate(_SIDES):
-            row, neighbour = np.nonzero(counts[:, side])
-            bounds = bounds_of(np.bincount(row, minlength=len(own_units)))
-            result |= {name: lists(bounds, neighbour), f"{name}_counts": lists(bounds, counts[row, side, neighbour])}
+            chosen = sides == side
+            bounds = bounds_of(np.bincount(row[chosen], minlength=len(own_units)))
+            result |= {name: lists(bounds, neighbour[chosen]), f"{name}_counts": lists(bounds, counts[chosen])}
         yield result
 
-    def _sums(self, shard: int, packets: Slices) -> np.ndarray:
-        counts = np.zeros((len(range(shard, self.units, self.shards)), len(_SIDES), self.units), np.int64)
-        for piece in packets:
-            for packet in piece.to_pylist():
-                cells = np.cumsum(unsqueeze(packet["steps"], np.int32))
-                counts.reshape(-1)[cells] += unsqueeze(packet["counts"], np.int64)
-        return counts
+    @staticmethod
+    def _sums(packets: Slices) -> tuple[np.ndarray, np.ndarray]:
+        """The cells that occur in the packets, ascending, and their total counts."""
+        parts = (
+            (np.cumsum(unsqueeze(packet["steps"], np.int64)), unsqueeze(packet["counts"], np.int64))
+            for piece in packets
+            for packet in piece.to_pylist()
+        )
+        cells = counts = np.zeros(0, np.int64)
+        for pending in gathered(parts, _CELLS_PER_MERGE, lambda part: len(part[0])):
+            cells, counts = map(np.concatenate, zip((cells, counts), *pending, strict=True))
+            order = np.argsort(cells, kind="stable")
+            starts = run_bounds(cells[order])[:-1]
+            cells, counts = cells[order[starts]], np.add.reduceat(counts[order], starts)
+        return cells, counts
 
     def _flush(self, pairs: np.ndarray) -> Results:
         for side in range(len(_SIDES)):
@@ -87,36 +98,40 @@ class PairCounter:
     def _rows(packets: list[tuple[int, np.ndarray, np.ndarray]]) -> dict:
         return {
             "shard": [shard for shard, _, _ in packets],
-            "steps": [squeeze(np.diff(cells, prepend=0).astype(np.int32)) for _, cells, _ in packets],
+            "steps": [squeeze(np.diff(cells, prepend=0)) for _, cells, _ in packets],
             "counts": [squeeze(counts) for _, _, counts in packets],
         }
 
 
-def count_neighbours(texts: DataFrame, to_units: Callable[[pa.RecordBatch], np.ndarray], units: int) -> DataFrame:
+def count_neighbours(
+    texts: DataFrame, to_units: Callable[[pa.RecordBatch], np.ndarray], units: int, most_pairs: int = 0
+) -> DataFrame:
     """For each ``unit``, the units ``after`` and ``before`` it, with ``after_counts`` and ``before_counts``.
 
     ``to_units`` turns a slice of ``texts`` into one sequence of units, with the boundary around every text.
+    ``most_pairs`` estimates the different pairs from above. It only sets the number of shards.
     """
-    counter = PairCounter(units)
+    counter = PairCounter(units, most_pairs)
     packets = map_partitions(texts, lambda pieces: counter.packets(map(to_units, pieces)), PAIR_PACKET)
-    # The number of shards depends only on the units. A cluster with more partitions first adds up parts of each shard.
+    # The number of shards depends only on the texts. A cluster with more partitions first adds up parts of each shard.
     lanes = shards_for(shuffle_partitions(texts.sparkSession), counter.shards)
     if lanes > 1:
         in_lanes = packets.withColumn("shard", F.col("shard") + F.spark_partition_id() % lanes * counter.shards)
         packets = map_shards(in_lanes, lanes * counter.shards, counter.combined, PAIR_PACKET)
     columns = ", ".join(["unit int", *(f"{side} array<int>, {side}_counts array<long>" for side in _SIDES)])
-    return stored(map_shards(packets, counter.shards, counter.neighbours, columns), "neighbours")
+    return map_shards(packets, counter.shards, counter.neighbours, columns)
 
 
 def exchange(neighbours: DataFrame, units: int, n_classes: int, steps: int) -> tuple[np.ndarray, np.ndarray]:
     """The class of each unit, and how often each class follows each other. Units start out dealt in turn."""
-    classes = np.append(BOUNDARY, np.arange(units - 1) % (n_classes - 1) + 1)
-    pairs = class_pairs(neighbours, classes, n_classes)
+    blocks = stored(map_slices(neighbours, _to_block, "block binary"), "neighbours")
+    classes = np.append(BOUNDARY, np.arange(units - 1) % (n_classes - 1) + 1).astype(np.min_scalar_type(n_classes))
+    pairs = class_pairs(blocks, classes, n_classes)
     turn = np.random.default_rng(0).permutation(units)
     parts = 2
     for step in range(steps):
-        moved = _best_classes(neighbours, classes, pairs, may_move=turn % parts == step % parts)
-        moved_pairs = pairs if np.array_equal(moved, classes) else class_pairs(neighbours, moved, n_classes)
+        moved = _best_classes(blocks, classes, pairs, may_move=turn % parts == step % parts)
+        moved_pairs = pairs if np.array_equal(moved, classes) else class_pairs(blocks, moved, n_classes)
         if log_likelihood(moved_pairs) >= log_likelihood(pairs):
             classes, pairs = moved, moved_pairs
         else:
@@ -124,16 +139,17 @@ def exchange(neighbours: DataFrame, units: int, n_classes: int, steps: int) -> t
     return classes, pairs
 
 
-def class_pairs(neighbours: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
+def class_pairs(blocks: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
     """How often a word of each class (row) is followed by one of each class (column)."""
 
     def add_up(pieces: Slices) -> Results:
         total = np.zeros((n_classes, n_classes))
-        for piece in pieces:
+        for piece in _from_blocks(pieces, sides=1):
             np.add.at(total, classes[piece["unit"].to_numpy()], _profiles(piece, "after", classes, n_classes))
         yield {"counts": [squeeze(total.astype(np.int64).ravel())]}
 
-    parts = map_partitions(neighbours.select("unit", "after", "after_counts"), add_up, "counts binary").collect()
+    with default_settings(blocks.sparkSession, _BLOCK_SETTINGS):
+        parts = map_partitions(blocks, add_up, "counts binary").collect()
     totals = sum((unsqueeze(part.counts, np.int64) for part in parts), np.zeros(n_classes**2))
     return totals.reshape(n_classes, n_classes)
 
@@ -166,8 +182,8 @@ def move_gains(pairs: np.ndarray, own: int, after: np.ndarray, before: np.ndarra
     return gains - gains[own]
 
 
-def _best_classes(neighbours: DataFrame, classes: np.ndarray, pairs: np.ndarray, may_move: np.ndarray) -> np.ndarray:
-    def propose(piece: pa.RecordBatch) -> Results:
+def _best_classes(blocks: DataFrame, classes: np.ndarray, pairs: np.ndarray, may_move: np.ndarray) -> np.ndarray:
+    def propose(piece: pa.RecordBatch) -> dict:
         units = piece["unit"].to_numpy()
         piece = piece.filter(may_move[units] & (units != BOUNDARY) & (piece["after"].value_lengths().to_numpy() > 0))
         units = piece["unit"].to_numpy()
@@ -178,14 +194,32 @@ def _best_classes(neighbours: DataFrame, classes: np.ndarray, pairs: np.ndarray,
         for own, *profile in zip(classes[units], after, before, loops, strict=True):
             gains = move_gains(pairs, own, *profile)[1:]
             best.append(1 + int(gains.argmax()) if gains.max() > 1e-6 else int(own))
-        yield {"unit": units, "best": best}
+        return {"unit": units, "best": best}
 
-    moves = map_slices(neighbours, propose, "unit int, best int").toArrow()
+    proposals = map_partitions(blocks, lambda pieces: map(propose, _from_blocks(pieces)), "unit int, best int")
+    with default_settings(blocks.sparkSession, _BLOCK_SETTINGS):
+        moves = proposals.toArrow()
     moved = classes.copy()
     moved[moves["unit"].to_numpy()] = moves["best"].to_numpy()
     return moved
 
 
+def _to_block(piece: pa.RecordBatch) -> Results:
+    """Some rows of neighbours as one value, which spares Spark converting every number each time they are read."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, piece.schema, options=options) as writer:
+        writer.write_batch(piece)
+    yield {"block": [sink.getvalue().to_pybytes()]}
+
+
+def _from_blocks(pieces: Slices, sides: int = len(_SIDES)) -> Slices:
+    """The rows of each block, with their ``unit`` and the columns of the first so many ``sides``."""
+    options = pa.ipc.IpcReadOptions(included_fields=list(range(1 + 2 * sides)), use_threads=False)
+    for piece in pieces:
+        for block in piece["block"].to_pylist():
+            yield from pa.ipc.open_stream(block, options=options)
+
+
 def _entries(piece: pa.RecordBatch, side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     neighbours = piece[side]
     row = np.repeat(np.arange(len(piece)), neighbours.value_lengths().to_numpy())

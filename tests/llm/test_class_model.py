@@ -6,11 +6,11 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from seatmeter.llm import word_classes
-from seatmeter.llm.class_model import ClassModel, Settings
-from seatmeter.llm.words import Words
+from seatmeter.llm import class_model, word_classes
+from seatmeter.llm.class_model import ClassModel, Settings, _ending_units
 from seatmeter.session import small_table
 from tests.llm.corpus import (
     documents,
@@ -37,7 +37,8 @@ def tokens_of(text):
 
 def classes_of(model, words):
     words = sorted(set(words) - {END})
-    units = model.lexicon.look_up(Words([" ".join(words).encode()]))[1][1:-1]
+    seen = {bytes(row.word).decode(): row.unit for row in model.vocabulary.collect()}
+    units = list(map(seen.get, words, _ending_units(pa.array(words, pa.binary()))))
     return {END: 0, **dict(zip(words, model.classes[units].tolist(), strict=True))}
 
 
@@ -83,9 +84,41 @@ def test_exchange_separates_parts_of_speech_and_so_notices_word_order(spark):
     assert fluent.perplexity < 9
 
 
+def test_every_word_that_occurs_often_enough_has_its_own_pair_counts(spark, monkeypatch):
+    rows = []
+
+    def exchange(neighbours, *arguments):
+        rows.extend(neighbours.where("size(after) > 0").collect())
+        return word_classes.exchange(neighbours, *arguments)
+
+    monkeypatch.setattr(class_model, "exchange", exchange)
+    text = " ".join(f"the word{number}ing" for number in range(13_000))
+    ClassModel.fit(documents(spark, enumerate([text] * 10)), Settings(classes=2))
+    assert Counter(sum(row.after_counts) for row in rows if row.unit) == {130_000: 1, 10: 13_000}
+
+
+def test_units_and_scores_do_not_depend_on_which_words_are_broadcast(spark, as_at_scale):
+    long_word = "long" * 20
+    texts = [f"{sentences(seed, 4)} {long_word} ten{seed % 3} rare{seed % 4}" for seed in range(30)] + [None]
+    docs = documents(spark, enumerate(texts))
+    counts = Counter(word for text in texts for word in tokens_of(text)[:-1])
+    frequent = sorted((word for word in counts if counts[word] >= 10), key=lambda word: (-counts[word], word))
+    scores = []
+    for broadcast_words in (0, 1000):
+        model = ClassModel.fit(docs, Settings(classes=6, broadcast_words=broadcast_words))
+        own_units = {bytes(row.word).decode(): row.unit for row in model.vocabulary.where("unit > 4093").collect()}
+        assert own_units == {word: unit for unit, word in enumerate(frequent, 4094)}
+        assert len(model.lexicon.words) <= broadcast_words
+        classes = classes_of(model, counts)
+        sizes = np.bincount([classes[token] for text in texts for token in tokens_of(text)], minlength=6)
+        assert model.grams.sum(axis=(0, 1)).tolist() == sizes.tolist()
+        scores.append([row.score for row in sorted(model.score(docs).collect())])
+    assert scores[0] == pytest.approx(scores[1], rel=1e-9)
+
+
 def test_bigram_scores_match_brute_force(spark, any_scale):
     training = [(seed, f"{sentences(seed, 3)} Rare{seed % 25} once{seed}") for seed in range(50)] + odd_documents()
-    settings = Settings(6, 12, 2, exchange_steps=2, broadcast_words=30, order=2)
+    settings = Settings(6, 2, exchange_steps=2, broadcast_words=30, order=2)
     model = ClassModel.fit(documents(spark, training), settings)
     scored = [*training, (7000, "never seen NOUN1"), (7001, None)]
 
