@@ -43,7 +43,8 @@ class Settings:
     Attributes:
         classes: The number of word classes, the end token's own included.
         min_count: How often a word has to occur to be a unit by itself.
-        exchange_steps: How many times a part of the units may change class.
+        tolerance: Clustering ends with the first sweep over all units that raises the log-likelihood by no more than
+            this per token. It is about the share by which that sweep lowers the training perplexity.
         broadcast_words: How many words are looked up in memory, at most. It only affects speed.
         order: The length of the class n-grams. Classes are always found by their bigrams, and a higher order takes
             one more pass over the texts.
@@ -51,13 +52,15 @@ class Settings:
 
     classes: int = 64
     min_count: int = 10
-    exchange_steps: int = 8
+    tolerance: float = 0.001
     broadcast_words: int = 250_000
     order: int = 3
 
     def __post_init__(self) -> None:
         if self.classes < 2 or self.broadcast_words < 0:
             raise ValueError("A model needs at least two classes, and cannot broadcast a negative number of words")
+        if not self.tolerance >= 0:
+            raise ValueError("The tolerance has to be at least 0")
         if self.order < 2 or self.classes**self.order > _MOST_CLASS_GRAMS:
             raise ValueError(f"The order has to be at least 2, and give at most {_MOST_CLASS_GRAMS:,} class n-grams")
 
@@ -126,7 +129,7 @@ class ClassModel:
 
         most_pairs = counts.agg(F.sum(F.least("n", F.lit(units)))).first()[0] or 0
         neighbours = count_neighbours(texts, to_units, units, most_pairs)
-        classes, grams = exchange(neighbours, units, settings.classes, settings.exchange_steps)
+        classes, grams = exchange(neighbours, units, settings.classes, settings.tolerance)
 
         def to_classes(piece: pa.RecordBatch) -> np.ndarray:
             return classes[to_units(piece)].astype(np.int64)

@@ -2,14 +2,16 @@
 
 With ``f(x) = x log x``, the likelihood to raise is the sum of ``f`` over all class pair counts, less twice its sum
 over all class counts. Each step sends out the current classes, and tasks find the best class for a part of the words.
-Moves made at the same time can spoil each other, so a step that lowers the likelihood is undone and later steps move
-fewer words (after Uszkoreit and Brants, 2008).
+Moves made at the same time can spoil each other, so a step that does not raise the likelihood is undone and its words
+try again in two halves (after Uszkoreit and Brants, 2008). A sweep ends when every word has had its turn.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -122,21 +124,22 @@ def count_neighbours(
     return map_shards(packets, counter.shards, counter.neighbours, columns)
 
 
-def exchange(neighbours: DataFrame, units: int, n_classes: int, steps: int) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit, and how often each class follows each other. Units start out dealt in turn."""
+def exchange(neighbours: DataFrame, units: int, n_classes: int, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each unit, and how often each class follows each other. Units start out dealt in turn.
+
+    Sweeps over all units go on until one raises the log-likelihood by no more than ``tolerance`` per token.
+    """
     blocks = stored(map_slices(neighbours, _to_block, "block binary"), "neighbours")
     classes = np.append(BOUNDARY, np.arange(units - 1) % (n_classes - 1) + 1).astype(np.min_scalar_type(n_classes))
     pairs = class_pairs(blocks, classes, n_classes)
     turn = np.random.default_rng(0).permutation(units)
-    parts = 2
-    for step in range(steps):
-        moved = _best_classes(blocks, classes, pairs, may_move=turn % parts == step % parts)
-        moved_pairs = pairs if np.array_equal(moved, classes) else class_pairs(blocks, moved, n_classes)
-        if log_likelihood(moved_pairs) >= log_likelihood(pairs):
-            classes, pairs = moved, moved_pairs
-        else:
-            parts *= 2
-    return classes, pairs
+    while True:
+        start = log_likelihood(pairs)
+        classes, pairs = _sweep(blocks, classes, pairs, turn)
+        gain = (log_likelihood(pairs) - start) / max(pairs.sum(), 1)
+        logging.getLogger(__name__).info("A sweep over %d units gained %.6f per token", units, gain)
+        if gain <= tolerance:
+            return classes, pairs
 
 
 def class_pairs(blocks: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
@@ -159,27 +162,53 @@ def log_likelihood(pairs: np.ndarray) -> float:
     return float(_f(pairs).sum() - 2 * _f(pairs.sum(axis=1)).sum())
 
 
-def move_gains(pairs: np.ndarray, own: int, after: np.ndarray, before: np.ndarray, loops: float) -> np.ndarray:
-    """By how much the likelihood rises if one unit leaves its ``own`` class for each class.
+def move_gains(pairs: np.ndarray, own: ArrayLike, after: ArrayLike, before: ArrayLike, loops: ArrayLike) -> np.ndarray:
+    """By how much the likelihood rises if a unit alone leaves its ``own`` class for each class.
 
     ``after`` and ``before`` count its neighbours by class, and ``loops`` says how often it follows itself.
+    Many units may be given at once, with a row for each.
     """
-    count = after.sum()
-    after, before, rest = after.copy(), before.copy(), pairs.copy()
-    after[own] -= loops
-    before[own] -= loops
-    rest[own] -= after
-    rest[:, own] -= before
-    rest[own, own] -= loops
-    gains = np.zeros(len(pairs))
-    for cells, added in ((rest, after), (rest.T, before)):
-        touched = cells[:, added > 0]
-        gains += (_f(touched + added[added > 0]) - _f(touched)).sum(axis=1)
-    within, sizes = rest.diagonal(), pairs.sum(axis=1)
-    sizes[own] -= count
-    gains += _f(within + after + before + loops) - _f(within + after) - _f(within + before) + _f(within)
-    gains -= 2 * (_f(sizes + count) - _f(sizes))
-    return gains - gains[own]
+    shape, own, loops = np.shape(after), np.atleast_1d(own), np.atleast_1d(loops)
+    after, before = (np.array(side, np.float64, ndmin=2) for side in (after, before))
+    at_own, count = (np.arange(len(own)), own), after.sum(axis=1)
+    after[at_own] -= loops
+    before[at_own] -= loops
+    # The counts as they are with the unit taken out of its class.
+    within, sizes = (np.tile(counts, (len(own), 1)) for counts in (pairs.diagonal(), pairs.sum(axis=1)))
+    within[at_own] -= after[at_own] + before[at_own] + loops
+    sizes[at_own] -= count
+    own_row, own_column = pairs[own] - after, pairs.T[own] - before
+    own_row[at_own] = own_column[at_own] = within[at_own]
+
+    gains = _rise(within + after, before + loops[:, None]) - _rise(within, before) - 2 * _rise(sizes, count[:, None])
+    for cells, added, along, across in ((pairs.T, after, own_row, own_column), (pairs, before, own_column, own_row)):
+        side = _rise(across, added[at_own][:, None])
+        for other in np.flatnonzero(added.any(axis=0)):
+            # Most units have one of a few small counts, so each count is worked out once.
+            rows = np.flatnonzero((added[:, other] > 0) & (own != other))
+            amounts, places = np.unique(added[rows, other], return_inverse=True)
+            side[rows] += _rise(cells[other], amounts[:, None])[places]
+        side[at_own] = _rise(along, added).sum(axis=1)
+        gains += side
+    return (gains - gains[at_own][:, None]).reshape(shape)
+
+
+def _sweep(
+    blocks: DataFrame, classes: np.ndarray, pairs: np.ndarray, turn: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The classes and their pair counts after every unit in ``turn`` has had the chance to move."""
+    waiting = np.array_split(turn, 2)
+    while waiting:
+        part, may_move = waiting.pop(), np.zeros(len(classes), bool)
+        may_move[part] = True
+        moved = _best_classes(blocks, classes, pairs, may_move)
+        movers = part[moved[part] != classes[part]]
+        moved_pairs = class_pairs(blocks, moved, len(pairs)) if len(movers) else pairs
+        if log_likelihood(moved_pairs) > log_likelihood(pairs):
+            classes, pairs = moved, moved_pairs
+        elif len(movers) > 1:
+            waiting += np.array_split(movers, 2)
+    return classes, pairs
 
 
 def _best_classes(blocks: DataFrame, classes: np.ndarray, pairs: np.ndarray, may_move: np.ndarray) -> np.ndarray:
@@ -190,11 +219,9 @@ def _best_classes(blocks: DataFrame, classes: np.ndarray, pairs: np.ndarray, may
         after, before = (_profiles(piece, side, classes, len(pairs)) for side in _SIDES)
         row, neighbour, counts = _entries(piece, "after")
         loops = np.bincount(row, counts * (neighbour == units[row]), len(units))
-        best = []
-        for own, *profile in zip(classes[units], after, before, loops, strict=True):
-            gains = move_gains(pairs, own, *profile)[1:]
-            best.append(1 + int(gains.argmax()) if gains.max() > 1e-6 else int(own))
-        return {"unit": units, "best": best}
+        gains = move_gains(pairs, classes[units], after, before, loops)[:, 1:]
+        is_better = gains.max(axis=1) > 1e-6
+        return {"unit": units[is_better], "best": 1 + gains.argmax(axis=1)[is_better]}
 
     proposals = map_partitions(blocks, lambda pieces: map(propose, _from_blocks(pieces)), "unit int, best int")
     with default_settings(blocks.sparkSession, _BLOCK_SETTINGS):
@@ -232,5 +259,9 @@ def _profiles(piece: pa.RecordBatch, side: str, classes: np.ndarray, n_classes:
     return np.bincount(row * n_classes + classes[neighbour], counts, len(piece) * n_classes).reshape(-1, n_classes)
 
 
+def _rise(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _f(counts + added) - _f(counts)
+
+
 def _f(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))

@@ -84,6 +84,20 @@ def test_exchange_separates_parts_of_speech_and_so_notices_word_order(spark):
     assert fluent.perplexity < 9
 
 
+def test_exchange_goes_on_until_no_unit_has_a_better_class(spark):
+    sequence = np.array([0, *random.Random(0).choices(range(1, 60), k=1500), 0])
+    neighbours = word_classes.count_neighbours(spark.range(1), lambda _: sequence, 60)
+    classes, pairs = word_classes.exchange(neighbours, 60, 6, tolerance=0)
+
+    def likelihood(assignment):
+        cells = assignment[sequence[:-1]] * 6 + assignment[sequence[1:]]
+        return word_classes.log_likelihood(np.bincount(cells, minlength=36).reshape(6, 6))
+
+    moves = [np.where(np.arange(60) == unit, target, classes) for unit in range(1, 60) for target in range(1, 6)]
+    assert word_classes.log_likelihood(pairs) == pytest.approx(likelihood(classes))
+    assert max(map(likelihood, moves)) <= likelihood(classes) + 1e-6
+
+
 def test_every_word_that_occurs_often_enough_has_its_own_pair_counts(spark, monkeypatch):
     rows = []
 
@@ -97,6 +111,16 @@ def test_every_word_that_occurs_often_enough_has_its_own_pair_counts(spark, monk
     assert Counter(sum(row.after_counts) for row in rows if row.unit) == {130_000: 1, 10: 13_000}
 
 
+def test_a_crowd_of_like_words_is_classed_by_their_neighbours(spark):
+    # All these words end alike, so only their neighbours tell the two kinds apart.
+    kinds = {kind: [f"{kind}{number}ing" for number in range(6500)] for kind in ("left", "right")}
+    texts = [" ".join(f"{kind} {word} {kind}most" for word in words) for kind, words in kinds.items()]
+    model = ClassModel.fit(documents(spark, enumerate(texts * 10)))
+    probes = [f"{kind} {word} {kind}most" for word in ("left999ing", "right999ing") for kind in kinds]
+    scores = [row.score for row in sorted(model.score(documents(spark, enumerate(probes))).collect())]
+    assert scores[0] > scores[1] and scores[3] > scores[2]
+
+
 def test_units_and_scores_do_not_depend_on_which_words_are_broadcast(spark, as_at_scale):
     long_word = "long" * 20
     texts = [f"{sentences(seed, 4)} {long_word} ten{seed % 3} rare{seed % 4}" for seed in range(30)] + [None]
@@ -118,7 +142,7 @@ def test_units_and_scores_do_not_depend_on_which_words_are_broadcast(spark, as_a
 
 def test_bigram_scores_match_brute_force(spark, any_scale):
     training = [(seed, f"{sentences(seed, 3)} Rare{seed % 25} once{seed}") for seed in range(50)] + odd_documents()
-    settings = Settings(6, 2, exchange_steps=2, broadcast_words=30, order=2)
+    settings = Settings(6, 2, broadcast_words=30, order=2)
     model = ClassModel.fit(documents(spark, training), settings)
     scored = [*training, (7000, "never seen NOUN1"), (7001, None)]
 
@@ -149,7 +173,7 @@ def test_bigram_scores_match_brute_force(spark, any_scale):
 def test_longer_histories_match_brute_force_and_stop_at_the_start_of_a_text(spark, as_at_scale):
     texts = [*(sentences(seed, seed % 4) for seed in range(60)), None, "one", "verb1 the2", prose(1, 400)]
     docs = documents(spark, enumerate(texts))
-    model = ClassModel.fit(docs, Settings(classes=5, exchange_steps=1, order=4))
+    model = ClassModel.fit(docs, Settings(classes=5, order=4))
     counts = Counter(token for text in texts for token in tokens_of(text))
     classes, weights = classes_of(model, counts), model.class_weights()
 
@@ -180,7 +204,7 @@ def test_an_order_that_is_too_low_or_too_large_to_broadcast_is_refused(order):
 
 @pytest.mark.parametrize("order", [2, 3])
 def test_a_model_of_no_documents_scores_odd_rows_and_empty_tables(spark, order):
-    model = ClassModel.fit(documents(spark, []), Settings(exchange_steps=1, order=order))
+    model = ClassModel.fit(documents(spark, []), Settings(order=order))
     assert model.score(documents(spark, [])).collect() == []
     scores = model.score(with_clashing_columns(documents(spark, odd_documents())))
     assert keeps_clashing_columns(scores)
