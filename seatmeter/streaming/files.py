@@ -1,6 +1,8 @@
 """Loading report files as they land."""
 
+from collections.abc import Callable
 from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -9,8 +11,9 @@ from seatmeter.plans.loading import add_files, ensure_report_table
 from seatmeter.schema import FAMILIES, Family
 from seatmeter.session import default_settings, listing_settings
 from seatmeter.sources.deliveries import Deliveries
-from seatmeter.sources.report_folder import watch_files
+from seatmeter.sources.report_folder import tasks_can_open, watch_files
 from seatmeter.storage.warehouse import Warehouse
+from seatmeter.streaming.arrivals import Arrivals
 from seatmeter.streaming.jobs import start_job
 
 
@@ -22,13 +25,24 @@ def load_arriving_files(
     The checkpoint spares later runs from opening old files. The table itself guards against loading one twice.
     Jobs with account prefixes that do not overlap can share the work.
     """
-    files = watch_files(warehouse.spark, report_folder, family, account_prefix)
-    ensure_report_table(warehouse, family)
-
-    def store(batch: DataFrame, _: int) -> None:
-        add_files(warehouse, Deliveries.of_parts(family, batch))
-
-    return start_job(warehouse, family.table + account_prefix, files, store, every, "append")
+    spark, name = warehouse.spark, family.table + account_prefix
+
+    def start(job_name: str, files: DataFrame, read: Callable[[DataFrame], Deliveries]) -> StreamingQuery:
+        def store(batch: DataFrame, _: int) -> None:
+            add_files(warehouse, read(batch))
+
+        ensure_report_table(warehouse, family)
+        return start_job(warehouse, job_name, files, store, every, "append")
+
+    if not tasks_can_open(spark, report_folder):
+        files = watch_files(spark, report_folder, family, account_prefix)
+        return start(name, files, partial(Deliveries.of_parts, family))
+    arrivals = Arrivals(spark, f"{warehouse.folder}/_arrivals/{name}", report_folder, family, account_prefix)
+    arrivals.look()
+    job = start(f"{name}_arrivals", arrivals.stream(), arrivals.read)
+    if every:
+        arrivals.keep_looking(job, every)
+    return job
 
 
 def pick_up_new_files(
