@@ -50,3 +50,23 @@ def test_a_running_job_fails_when_its_folder_cannot_be_listed(warehouse, tmp_pat
             job.awaitTermination(60)
     finally:
         job.stop()
+
+
+def test_small_files_share_their_tasks(spark, crowded_folder):
+    with few_names_in_one_process(spark):
+        chunks = report_folder.read_deliveries(spark, crowded_folder, CREDITS).chunks
+    assert chunks.rdd.getNumPartitions() <= task_slots(spark)
+    assert chunks.count() == FILES
+
+
+def test_a_folder_that_only_hadoop_reaches_reads_the_same(spark, tmp_path):
+    path = file_path(CREDITS, "IDE_1")
+    for place in (path, path.replace("/00/", "/_draft/"), path.replace("IDE", ".IDE"), "reports/001/stray.csv"):
+        deliver(tmp_path, place, "userid\nu1\n")
+    deliver(tmp_path, file_path(CREDITS, "IDE_2"), "")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.reports.link./in", tmp_path.as_uri())
+    by_tasks, by_hadoop = (
+        rows_of(report_folder.read_deliveries(spark, folder, CREDITS).chunks.select("file_path", "delivered_at"))
+        for folder in (str(tmp_path / "reports"), "viewfs://reports/in/reports")
+    )
+    assert by_tasks == by_hadoop and [found for found, _ in by_tasks] == [path]
