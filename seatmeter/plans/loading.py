@@ -64,7 +64,10 @@ def add_files(warehouse: Warehouse, deliveries: Deliveries) -> LoadOutcome:
     deliveries = deliveries.staged()
     if warehouse.has(table.name):
         files = deliveries.files()
-        loaded = warehouse.rows_beside(table, files).select("file_path").distinct().join(files, "file_path", "semi")
+        # Grouped rather than joined: paths compress so well that Spark would broadcast even a long list of them.
+        stored = warehouse.rows_beside(table, files).selectExpr("file_path", "true AS is_stored")
+        paths = stack([stored, files.selectExpr("file_path", "false AS is_stored")]).groupBy("file_path")
+        loaded = paths.agg(F.expr("any(is_stored) AND any(NOT is_stored) AS in_both")).where("in_both").drop("in_both")
         # Once its size is known, this list, nearly always empty, is joined without moving the files' text.
         deliveries = deliveries.without(materialize(loaded, "loaded_files"))
     ensure_report_table(warehouse, deliveries.family)

@@ -70,3 +70,12 @@ def test_a_folder_that_only_hadoop_reaches_reads_the_same(spark, tmp_path):
         for folder in (str(tmp_path / "reports"), "viewfs://reports/in/reports")
     )
     assert by_tasks == by_hadoop and [found for found, _ in by_tasks] == [path]
+
+
+def test_a_later_night_finds_its_new_files_without_gathering_the_old_ones(spark, warehouse, crowded_folder, tmp_path):
+    loading.add_files(warehouse, report_folder.read_deliveries(spark, crowded_folder, CREDITS))
+    for night in (1, 2):
+        deliver(tmp_path, file_path(CREDITS, f"CLI_{night}"), "userid\nlate\n")
+        with few_names_in_one_process(spark):
+            pick_up_new_files(warehouse, crowded_folder)
+        assert warehouse.table(CREDITS.table).count() == FILES + night
