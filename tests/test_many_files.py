@@ -79,3 +79,9 @@ def test_a_later_night_finds_its_new_files_without_gathering_the_old_ones(spark,
         with few_names_in_one_process(spark):
             pick_up_new_files(warehouse, crowded_folder)
         assert warehouse.table(CREDITS.table).count() == FILES + night
+
+
+def test_a_refresh_names_every_user_without_gathering_the_files(spark, warehouse, crowded_folder):
+    with few_names_in_one_process(spark):
+        deployment.nightly_refresh(warehouse, crowded_folder, table(spark, DIRECTORY_TABLE))
+    assert warehouse.table(MAPPING_TABLE).count() == FILES
