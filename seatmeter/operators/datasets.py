@@ -22,11 +22,13 @@ class Dataset:
     def select(self) -> str:
         """The dataset as SQL over ``{report}`` and ``{mapping}``. Unmapped ids keep their rows.
 
-        The mapping grows with the organisation, so there is no hint. Spark broadcasts it while it measures
-        small. Beyond that both sides are plain shuffles, whose hot partitions adaptive execution can split.
+        The mapping grows with the organisation, so it is not broadcast. Each task holds its share of the mapping, in
+        which no id repeats, and the report's rows stream past it unsorted. So a busy id takes no more memory than any
+        other, and adaptive execution can still split its partition.
         """
         return f"""
-            SELECT r.date, r.userid, m.username, {", ".join(f"r.{column}" for column in self.columns)}
+            SELECT /*+ SHUFFLE_HASH(m) */
+                   r.date, r.userid, m.username, {", ".join(f"r.{column}" for column in self.columns)}
             FROM {{report}} AS r LEFT JOIN {{mapping}} AS m ON r.userid = m.userid
         """
 

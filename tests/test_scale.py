@@ -150,3 +150,9 @@ def test_a_common_value_is_ranked_without_gathering_its_rows(spark):
     expected = {(value, (40_001 - value) // 2): 1 for value in range(3, 40_000, 2)} | {(0, 20_000): 20_000}
     assert Counter((row.value, row.place) for row in ranked) == expected
     assert len({row.task for row in ranked if row.value == 0}) == 10
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_dataset_holds_only_names_in_memory_and_sorts_no_report_rows(plan_of):
+    plan = plan_of("activity_dataset")
+    assert re.search("ShuffledHashJoin.*LeftOuter, BuildRight", plan) and "Sort" not in plan
