@@ -125,6 +125,22 @@ def test_matching_loses_no_pair_in_any_order_of_arrival(spark, warehouse, odd_sn
     assert_matches_sql(warehouse.table(feeds.MATCHED_REPORTS.name), streams.MATCHED_REPORTS_SQL, odd_snapshot)
 
 
+def test_matching_joins_only_the_days_that_both_reports_have(spark, warehouse, monkeypatch):
+    seat, joined, append = {"userid": "u1", "profileid": "p1", "client_type": "IDE"}, [], warehouse.append
+
+    def note_inputs(target, rows, load_id):
+        if target == feeds.MATCHED_REPORTS.table:
+            joined.extend(rows.inputFiles())
+        append(target, rows, load_id)
+
+    monkeypatch.setattr(warehouse, "append", note_inputs)
+    activity = activity_rows(spark, *({"date": day, **seat} for day in ("04-28-2026", "04-30-2026")))
+    credits = credit_rows(spark, *({"date": day, **seat} for day in ("2026-04-29", "2026-04-30")))
+    replay_reports(partial(feeds.match_reports, warehouse), activity, credits)
+    assert rows_of(warehouse.table(feeds.MATCHED_REPORTS.name).select("report_day")) == [(date(2026, 4, 30),)]
+    assert joined and all("report_day=2026-04-30" in file for file in joined)
+
+
 def test_an_earlier_stamped_file_that_lands_two_batches_late_is_matched_once(spark, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(report_folder, "WHOLE_FILE_BYTES", 40)
 
