@@ -4,6 +4,7 @@ A single aggregation reduces the observations of all fits to their means and cov
 is one small system of equations per row.
 """
 
+import math
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,9 @@ from seatmeter.functions.dates import month_number, year_month
 from seatmeter.functions.policy import BASE_TIER, UPPER_TIER
 from seatmeter.operators.rows import dated_rows, stack
 from seatmeter.schema import ACTIVITY, CREDITS, REQUEST_COUNTERS
+from seatmeter.session import task_slots
+
+ROWS_PER_TASK = 200_000
 
 _SEAT_DAY = ["report_day", "account_id", "cloud_region", "profileid", "userid", "client_type"]
 _TIERS = [BASE_TIER, UPPER_TIER]
@@ -26,7 +30,12 @@ _SQUARED_MEAN_NOISE = 1e-24
 
 
 def observations(activity: DataFrame, credits: DataFrame) -> DataFrame:
-    """Each seat, client and day that both reports know, once per tier: its mean requests and mean credits."""
+    """Each seat, client and day that both reports know, once per tier: its mean requests and mean credits.
+
+    A report has about one row for each, so averaging ahead of the shuffle would only hold a whole scan task's rows in
+    memory. They are dealt out first, over as many tasks as the size of the reports calls for.
+    """
+    tasks = max(task_slots(activity.sparkSession), math.ceil((activity.count() + credits.count()) / ROWS_PER_TASK))
     requests = dated_rows(activity, ACTIVITY).selectExpr(
         *_SEAT_DAY, *(f"nvl({counter}, 0) AS {request}" for request, counter in REQUEST_COUNTERS.items())
     )
@@ -37,6 +46,7 @@ def observations(activity: DataFrame, credits: DataFrame) -> DataFrame:
     return (
         stack([requests, charges])
         .dropna(subset=_SEAT_DAY)
+        .repartition(tasks, *_SEAT_DAY)
         .groupBy(*_SEAT_DAY)
         .agg(*(F.avg(column).alias(column) for column in (*_INPUTS, *_TIERS)))
         .unpivot(["report_day", *_INPUTS], _TIERS, "subscription_tier", _TARGET)
