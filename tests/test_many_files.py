@@ -85,3 +85,9 @@ def test_a_refresh_names_every_user_without_gathering_the_files(spark, warehouse
     with few_names_in_one_process(spark):
         deployment.nightly_refresh(warehouse, crowded_folder, table(spark, DIRECTORY_TABLE))
     assert warehouse.table(MAPPING_TABLE).count() == FILES
+
+
+def test_partitions_are_registered_without_gathering_the_files(spark, warehouse, crowded_folder):
+    with few_names_in_one_process(spark):
+        partitions = crawling.register_folders(warehouse, crowded_folder)
+    assert rows_of(partitions.selectExpr("count(*)", "sum(files)", "sum(records)")) == [(40, FILES, FILES)]
