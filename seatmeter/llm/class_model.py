@@ -6,7 +6,7 @@ Tokens are the words of a text, with A-Z in lower case, and then one end token.
 corpus, and every word has its own exact count, so the vocabulary is a table that grows with the corpus. Only its most
 frequent words are broadcast; the counts and units of all others are joined. Classes are found for units: every word
 that occurs ``min_count`` times is a unit by itself, and the rarer and the unseen words share a unit with those that end
-alike.
+alike. No text is shuffled: its words are first turned into numbers, and the joins correct those numbers.
 """
 
 from dataclasses import dataclass
@@ -18,19 +18,32 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatmeter.llm.arrays import bounds_of, lists
+from seatmeter.llm.arrays import bounds_of, lists, squeeze, unsqueeze
 from seatmeter.llm.class_grams import count_grams, gram_cells, shortened, smoothed
 from seatmeter.llm.documents import unwrapped, utf8, without_text
-from seatmeter.llm.tasks import Results, Slices, computed, gathered, map_partitions, map_slices, share, stored
+from seatmeter.llm.tasks import (
+    Results,
+    Slices,
+    computed,
+    gathered,
+    map_partitions,
+    map_slices,
+    share,
+    stored,
+    stored_result,
+)
 from seatmeter.llm.word_classes import BOUNDARY, count_neighbours, exchange
 from seatmeter.llm.words import LOWER_CASE, Words
 from seatmeter.session import small_table
+from seatmeter.storage.scratch import batch_scope
 
 # Added to the count of every word, and of one unknown word.
 _HALF = 0.5
 _ENDINGS = 4093
 _LONGEST_BROADCAST_WORD = 64
 _MOST_CLASS_GRAMS = 2**22
+_MOST_UNITS = 2**32
+_BITMAP_CELLS = 2**16
 _PARTIAL_COUNTS_PER_FLUSH = 400_000
 # ``monotonically_increasing_id`` counts a partition's rows in so many bits, below the partition's number.
 _ROW_BITS = 33
@@ -73,18 +86,12 @@ class Lexicon:
     counts: np.ndarray
     units: np.ndarray
 
-    def look_up(self, words: Words, joined: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of each word here, or -1; and the units of all texts, with the boundary around each text.
-
-        ``joined`` lists the texts' words that are units by themselves and are missing here, as ``word`` and ``unit``.
-        """
-        encoded, further = words.to_arrow().dictionary_encode(), joined.flatten()
-        places, further_places = (_places(encoded.dictionary, known) for known in (self.words, further.field("word")))
-        units = _ending_units(encoded.dictionary)
-        for found, known_units in ((places, self.units), (further_places, further.field("unit").to_numpy())):
-            units[found >= 0] = known_units[found[found >= 0]]
-        tokens = encoded.indices.to_numpy()
-        return places[tokens], np.insert(units[tokens], words.bounds, BOUNDARY)
+    def look_up(self, words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each word here, or -1; and its unit, which for a word that is missing is that of its ending."""
+        places = pc.index_in(words, self.words).fill_null(-1).to_numpy().astype(np.int64)
+        units = np.append(self.units, 0)[places]
+        units[places < 0] = _ending_units(words.filter(places < 0))
+        return places, units
 
 
 @dataclass(frozen=True)
@@ -95,7 +102,6 @@ class ClassModel:
         vocabulary: Every training ``word`` with its count ``n`` and its ``unit``. The boundary, the endings and the
             words that are units by themselves are numbered in that order.
         lexicon: The part of it that is broadcast.
-        further_units: The words that are units by themselves and are not broadcast, if there are any.
         classes: The class of each unit.
         grams: The count of each class n-gram, with one axis for each of its classes.
         distinct_words: How many different words each class has.
@@ -103,7 +109,6 @@ class ClassModel:
 
     vocabulary: DataFrame
     lexicon: Lexicon
-    further_units: DataFrame | None
     classes: np.ndarray
     grams: np.ndarray
     distinct_words: np.ndarray
@@ -121,26 +126,26 @@ class ClassModel:
         lexicon = _lexicon_of(vocabulary.where(is_broadcast))
         all_broadcast = 1 + _ENDINGS + np.count_nonzero(lexicon.units > _ENDINGS) == units
         further_units = None if all_broadcast else frequent.where(~is_broadcast)
-        texts = _with_joined_units(texts, lexicon, further_units)
-        shared = share(docs.sparkSession, lexicon)
+        most_pairs = counts.agg(F.sum(F.least("n", F.lit(units)))).first()[0] or 0
+        spark = docs.sparkSession
 
         def to_units(piece: pa.RecordBatch) -> np.ndarray:
-            return shared.value.look_up(Words(piece["text"].to_pylist(), LOWER_CASE), piece["joined"])[1]
-
-        most_pairs = counts.agg(F.sum(F.least("n", F.lit(units)))).first()[0] or 0
-        neighbours = count_neighbours(texts, to_units, units, most_pairs)
-        classes, grams = exchange(neighbours, units, settings.classes, settings.tolerance)
+            return _decoded(piece, units)
 
         def to_classes(piece: pa.RecordBatch) -> np.ndarray:
             return classes[to_units(piece)].astype(np.int64)
 
-        if settings.order > grams.ndim:
-            grams = count_grams(texts, to_classes, settings.classes, settings.order)
+        with batch_scope(spark):
+            runs = stored_result(spark, lambda: _encoded(texts, lexicon, further_units, units), "runs")
+            neighbours = count_neighbours(runs, to_units, units, most_pairs)
+            classes, grams = exchange(neighbours, units, settings.classes, settings.tolerance)
+            if settings.order > grams.ndim:
+                grams = count_grams(runs, to_classes, settings.classes, settings.order)
 
         by_ending = rare.groupBy("unit").count().toArrow()
         distinct_words = np.bincount(classes[1 + _ENDINGS :], minlength=settings.classes)
         np.add.at(distinct_words, classes[by_ending["unit"].to_numpy()], by_ending["count"].to_numpy())
-        return cls(vocabulary, lexicon, further_units, classes, grams, distinct_words)
+        return cls(vocabulary, lexicon, classes, grams, distinct_words)
 
     def transitions(self) -> np.ndarray:
         """The smoothed probability of each class (last axis) after each history of classes."""
@@ -165,26 +170,28 @@ class ClassModel:
         texts_seen, train_tokens = int(self.grams[..., BOUNDARY].sum()), int(self.grams.sum())
         distinct_tokens = int(self.distinct_words.sum()) + (texts_seen > 0)
         steps = np.log10(self.transitions() / self.class_weights())
-        shared = share(docs.sparkSession, (self.lexicon, self.classes, steps))
+        lexicon, model = share(docs.sparkSession, self.lexicon), share(docs.sparkSession, (self.classes, steps))
         parts = computed(
-            lambda texts, joined: _score_in_memory(texts, joined, *shared.value),
-            "n_tokens long, n_found long, class_logs double, count_logs double, others array<binary>",
-            F.col("text"),
-            F.col("joined"),
+            lambda texts: _look_up_texts(texts, lexicon.value, model.value[0]),
+            "n_tokens long, n_found long, count_logs double, classes binary, others array<struct<word binary, at int>>",
+            utf8(),
         )
-        texts = docs.select(without_text(docs), utf8().alias("text"))
-        texts = _with_joined_units(texts, self.lexicon, self.further_units)
-        numbered = texts.select("document", F.monotonically_increasing_id().alias("row"), parts.alias("parts"))
+        numbered = docs.select(without_text(docs), F.monotonically_increasing_id().alias("row"), parts.alias("parts"))
         rows = stored(numbered, "partial_scores").select("document", "row", "parts.*")
-        # So far the other words have the count of unseen ones. Those that the vocabulary has are corrected.
-        others = rows.select("row", F.explode("others").alias("word")).join(self.vocabulary.drop("unit"), "word")
+        # So far the other words have the count and class of unseen ones. Those that the vocabulary has are corrected.
+        others = rows.select("row", F.inline("others")).join(self.vocabulary, "word")
         corrections = others.groupBy("row").agg(
-            F.count("*").alias("n_joined"), F.sum(F.log10((F.col("n") + _HALF) / _HALF)).alias("joined_logs")
+            F.count("*").alias("n_joined"),
+            F.sum(F.log10((F.col("n") + _HALF) / _HALF)).alias("joined_logs"),
+            F.collect_list(F.when(F.col("unit") > _ENDINGS, _correction())).alias("joined"),
+        )
+        class_logs = computed(
+            lambda *columns: _class_logs(*columns, *model.value), "double", F.col("classes"), F.col("joined")
         )
         count_logs = F.col("count_logs") + F.zeroifnull("joined_logs") + float(np.log10(texts_seen + _HALF))
         score = count_logs + F.col("class_logs")
         return unwrapped(
-            rows.join(corrections, "row", "left"),
+            rows.join(corrections, "row", "left").withColumn("class_logs", class_logs),
             n_tokens=F.col("n_tokens"),
             n_known=F.col("n_found") + F.zeroifnull("n_joined") + int(texts_seen > 0),
             train_tokens=F.lit(train_tokens).cast("long"),
@@ -219,29 +226,64 @@ def _lexicon_of(words: DataFrame) -> Lexicon:
     return Lexicon(head["word"].combine_chunks().cast(pa.binary()), head["n"].to_numpy(), head["unit"].to_numpy())
 
 
-def _with_joined_units(texts: DataFrame, lexicon: Lexicon, further_units: DataFrame | None) -> DataFrame:
-    """Add ``joined``: those of the ``further_units`` that occur in the ``text``.
+def _encoded(texts: DataFrame, lexicon: Lexicon, further_units: DataFrame | None, units: int) -> DataFrame:
+    """Runs of texts as ``codes``: the unit of each token, or ``units`` plus its place among the run's other words.
 
-    Texts find their lists by a hash. Two that share it get the words of both, which does no harm.
+    The other words are those that the lexicon lacks. They have the units of their ``endings``, except for the
+    ``further_units``, whose corrections are in ``joined``.
     """
-    if further_units is None:
-        return texts.withColumn("joined", F.array().cast("array<struct<word: binary, unit: long>>"))
-    shared = share(texts.sparkSession, lexicon.words)
+    shared = share(texts.sparkSession, lexicon)
 
-    def other_words(piece: pa.RecordBatch) -> Results:
+    def encode(piece: pa.RecordBatch) -> Results:
         words = Words(piece["text"].to_pylist(), LOWER_CASE)
-        tokens = words.to_arrow()
-        is_other = _places(tokens, shared.value) < 0
-        yield {"key": np.repeat(piece["key"].to_numpy(), words.counts)[is_other], "word": tokens.filter(is_other)}
+        tokens = words.to_arrow().dictionary_encode()
+        places, own_units = shared.value.look_up(tokens.dictionary)
+        is_other = places < 0
+        codes = np.where(is_other, units + np.cumsum(is_other) - 1, own_units).astype(np.uint32)
+        yield {
+            "codes": [squeeze(np.insert(codes[tokens.indices.to_numpy()], words.bounds[1:], BOUNDARY))],
+            "endings": [squeeze(own_units[is_other].astype(np.uint32))],
+            "others": lists([0, np.count_nonzero(is_other)], tokens.dictionary.filter(is_other)),
+        }
+
+    runs = map_slices(texts, encode, "codes binary, endings binary, others array<binary>")
+    if further_units is None:
+        return runs.select("codes", "endings", F.array().cast("array<long>").alias("joined"))
+    runs = stored(runs.withColumn("run", F.monotonically_increasing_id()), "codes")
+    others = runs.select("run", F.posexplode("others").alias("at", "word"))
+    found = _maybe_among(others, further_units).join(further_units, "word")
+    by_run = stored(found.groupBy("run").agg(F.collect_list(_correction()).alias("joined")), "joined_units")
+    return runs.join(by_run, "run", "left").select("codes", "endings", "joined")
 
-    keyed = texts.withColumn("key", F.xxhash64("text"))
-    found = map_slices(keyed.select("key", "text"), other_words, "key long, word binary").join(further_units, "word")
-    by_text = found.distinct().groupBy("key").agg(F.collect_list(F.struct("word", "unit")).alias("joined"))
-    return keyed.join(stored(by_text, "joined_units"), "key", "left").drop("key")
 
+def _maybe_among(rows: DataFrame, words: DataFrame) -> DataFrame:
+    """All rows whose ``word`` is among ``words``, and some others. A bitmap of fixed size spares the rest a shuffle."""
+    cell, bit = F.pmod(F.xxhash64("word"), F.lit(_BITMAP_CELLS)), F.expr("shiftleft(1L, pmod(hash(word), 64))")
+    bitmap = words.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
+    return rows.join(F.broadcast(bitmap), (cell == F.col("cell")) & (bit.bitwiseAND(F.col("bits")) != 0), "semi")
 
-def _places(words: pa.BinaryArray, among: pa.BinaryArray) -> np.ndarray:
-    return pc.index_in(words, among).fill_null(-1).to_numpy().astype(np.int64)
+
+def _decoded(runs: pa.RecordBatch, units: int) -> np.ndarray:
+    """Some rows of :func:`_encoded` as one sequence of units, with the boundary around every text."""
+    sequences = [np.array([BOUNDARY], np.int64)]
+    for row in range(len(runs)):
+        codes, others = (unsqueeze(runs[name][row].as_py(), np.uint32).copy() for name in ("codes", "endings"))
+        places, joined_units = _corrections(runs["joined"][row : row + 1])
+        others[places] = joined_units
+        is_other = codes >= units
+        codes[is_other] = others[codes[is_other] - units]
+        sequences.append(codes)
+    return np.concatenate(sequences)
+
+
+def _correction() -> Column:
+    """The place ``at`` which a word stands and its ``unit``, as one number."""
+    return F.col("at").cast("long") * _MOST_UNITS + F.col("unit")
+
+
+def _corrections(joined: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The places and the units in some lists of :func:`_correction`."""
+    return np.divmod(joined.flatten().to_numpy(), _MOST_UNITS)
 
 
 def _ending_units(words: pa.BinaryArray) -> np.ndarray:
@@ -260,21 +302,30 @@ def _count_words(texts: Slices) -> Results:
         yield {"word": words, "ending": _ending_units(words), "n": sums["counts_sum"].combine_chunks()}
 
 
-def _score_in_memory(
-    texts: pa.BinaryArray, joined: pa.ListArray, lexicon: Lexicon, classes: np.ndarray, steps: np.ndarray
-) -> pa.StructArray:
-    """Each text's class terms, the count terms of its broadcast words, and its other words."""
+def _look_up_texts(texts: pa.BinaryArray, lexicon: Lexicon, classes: np.ndarray) -> pa.StructArray:
+    """Each text's classes and count terms as far as the lexicon tells them, and its other words with their places."""
     words = Words(texts.to_pylist(), LOWER_CASE)
-    places, units = lexicon.look_up(words, joined)
-    row = np.repeat(np.arange(len(texts)), words.counts)
-    n_others = np.bincount(row[places < 0], minlength=len(texts))
-    count_logs = np.log10(np.append(lexicon.counts, 0) + _HALF)[places]
-    class_logs = steps.ravel()[gram_cells(classes[units].astype(np.int64), len(steps), steps.ndim)]
+    tokens = words.to_arrow().dictionary_encode()
+    (places, units), entries = lexicon.look_up(tokens.dictionary), tokens.indices.to_numpy()
+    row, others = np.repeat(np.arange(len(texts)), words.counts), np.flatnonzero((places < 0)[entries])
+    n_others = np.bincount(row[others], minlength=len(texts))
+    count_logs = np.log10(np.append(lexicon.counts, 0)[places] + _HALF)[entries]
+    other_words = [tokens.dictionary.take(entries[others]), (others - words.bounds[row[others]]).astype(np.int32)]
     fields = {
         "n_tokens": words.counts + 1,
         "n_found": words.counts - n_others,
-        "class_logs": np.add.reduceat(class_logs, bounds_of(words.counts + 1)[:-1]),
         "count_logs": np.bincount(row, count_logs, len(texts)).astype(np.float64),
-        "others": lists(bounds_of(n_others), words.to_arrow().filter(places < 0)),
+        "classes": [part.tobytes() for part in np.split(classes[units][entries], words.bounds[1:-1])],
+        "others": lists(bounds_of(n_others), pa.StructArray.from_arrays(other_words, ["word", "at"])),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _class_logs(texts: pa.BinaryArray, joined: pa.ListArray, classes: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """The class terms of texts that are given by the classes of their words, once the ``joined`` ones are corrected."""
+    sequence = np.frombuffer(bytearray().join(texts.to_pylist()), classes.dtype)
+    counts = pc.binary_length(texts).to_numpy() // classes.itemsize
+    (places, units), bounds = _corrections(joined), bounds_of(counts)
+    sequence[np.repeat(bounds[:-1], joined.value_lengths().fill_null(0).to_numpy()) + places] = classes[units]
+    cells = gram_cells(np.insert(sequence, bounds, BOUNDARY).astype(np.int32), len(steps), steps.ndim)
+    return np.add.reduceat(steps.ravel()[cells], bounds_of(counts + 1)[:-1])

@@ -12,6 +12,7 @@ import pytest
 from seatmeter.llm import class_model, word_classes
 from seatmeter.llm.class_model import ClassModel, Settings, _ending_units
 from seatmeter.session import small_table
+from seatmeter.storage.scratch import materialize
 from tests.llm.corpus import (
     documents,
     keeps_clashing_columns,
@@ -140,6 +141,23 @@ def test_units_and_scores_do_not_depend_on_which_words_are_broadcast(spark, as_a
     assert scores[0] == pytest.approx(scores[1], rel=1e-9)
 
 
+def test_words_that_are_not_broadcast_are_joined_without_shuffling_the_texts(spark, as_at_scale):
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    # Made-up words of random digits, which do not compress. The first of each text is too long to be broadcast.
+    chance = random.Random(0)
+    words = [chance.randbytes(32).hex() for _ in range(2000)]
+    texts = [" ".join(["long" * 20, *chance.choices(words, k=1000)]) for _ in range(100)]
+    docs = materialize(documents(spark, enumerate(texts)), "test").coalesce(2)
+    before = shuffled_bytes()
+    scores = ClassModel.fit(docs, Settings(classes=2)).score(docs).collect()
+    assert [row.n_known for row in scores] == [1002] * 100
+    assert shuffled_bytes() - before < sum(map(len, texts)) / 2
+
+
 def test_bigram_scores_match_brute_force(spark, any_scale):
     training = [(seed, f"{sentences(seed, 3)} Rare{seed % 25} once{seed}") for seed in range(50)] + odd_documents()
     settings = Settings(6, 2, broadcast_words=30, order=2)
