@@ -9,6 +9,7 @@ from seatmeter.plans import crawling, deployment, loading
 from seatmeter.schema import CREDITS, DIRECTORY_TABLE, MAPPING_TABLE
 from seatmeter.session import task_slots
 from seatmeter.sources import report_folder
+from seatmeter.storage.scratch import materialize
 from seatmeter.streaming.arrivals import Arrivals
 from seatmeter.streaming.files import load_arriving_files, pick_up_new_files
 from tests.comparison import rows_of
@@ -59,6 +60,18 @@ def test_small_files_share_their_tasks(spark, crowded_folder):
     assert chunks.count() == FILES
 
 
+def test_a_long_listing_is_dealt_out_without_fetching_its_paths(spark):
+    listing = spark.range(200_000, numPartitions=2).selectExpr(
+        "'file:/reports' AS folder", "'/' || sha2(string(id), 256) || '.csv' AS path", "10L AS bytes"
+    )
+    files = materialize(listing.selectExpr("*", "0L AS modified_millis"), "test")
+    executor = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    result_bytes = executor.metricRegistry().counter("resultSize")
+    before = result_bytes.getCount()
+    assert report_folder.read_files(files, CREDITS).chunks.rdd.getNumPartitions() == 41
+    assert 0 < result_bytes.getCount() - before < 200_000
+
+
 def test_a_folder_that_only_hadoop_reaches_reads_the_same(spark, tmp_path):
     path = file_path(CREDITS, "IDE_1")
     for place in (path, path.replace("/00/", "/_draft/"), path.replace("IDE", ".IDE"), "reports/001/stray.csv"):
