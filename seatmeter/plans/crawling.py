@@ -40,7 +40,8 @@ def register_folders(warehouse: Warehouse, report_folder: str) -> DataFrame:
     partitions = files.folder_statistics(list_files(spark, report_folder), deliveries)
     if warehouse.has(FOLDER_PARTITIONS.name):
         found = materialize(partitions, "found_partitions")
-        gone = warehouse.table(FOLDER_PARTITIONS.name).join(found, list(FOLDER_LEVELS), "anti")
+        # Folder names compress so well that Spark would take a long list of them for a small one, and broadcast it.
+        gone = warehouse.table(FOLDER_PARTITIONS.name).join(found.hint("merge"), list(FOLDER_LEVELS), "anti")
         if kept := gone.count():
             log.warning("Keeping %d partitions whose files are gone", kept)
         partitions = stack([found, gone])

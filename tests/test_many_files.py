@@ -14,6 +14,7 @@ from seatmeter.streaming.arrivals import Arrivals
 from seatmeter.streaming.files import load_arriving_files, pick_up_new_files
 from tests.comparison import rows_of
 from tests.samples import deliver, file_path, table
+from tests.test_scale import executed_plan
 
 FILES = 1500
 
@@ -104,3 +105,14 @@ def test_partitions_are_registered_without_gathering_the_files(spark, warehouse,
     with few_names_in_one_process(spark):
         partitions = crawling.register_folders(warehouse, crowded_folder)
     assert rows_of(partitions.selectExpr("count(*)", "sum(files)", "sum(records)")) == [(40, FILES, FILES)]
+
+
+def test_a_repeated_crawl_does_not_broadcast_its_partitions(warehouse, crowded_folder, tmp_path, monkeypatch):
+    for account in ("000", "gone"):
+        deliver(tmp_path / "earlier", file_path(CREDITS, "IDE_0", account=account), "userid\nu0\n")
+    crawling.register_folders(warehouse, str(tmp_path / "earlier" / "reports"))
+    written, replace = [], warehouse.replace
+    monkeypatch.setattr(warehouse, "replace", lambda target, rows: written.append(rows) or replace(target, rows))
+    partitions = crawling.register_folders(warehouse, crowded_folder)
+    assert rows_of(partitions.selectExpr("count(*)", "sum(files)", "sum(records)")) == [(41, FILES + 1, FILES + 1)]
+    assert "Broadcast" not in executed_plan(*written)
